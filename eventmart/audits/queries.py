@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmart.audits import arrivals, differences, exports, json_fields, tracking
 from eventmart.operators.queries import mart_view
 from eventmart.periods import REPORT_DATE
-from eventmart.plans.queries import MART_RUNS, source_mart
+from eventmart.plans.queries import source_mart
+from eventmart.plans.rehearsal import MART_RUNS
 from eventmart.runtime import new_folder
 from eventmart.schema import FLAT_COLUMNS
 from eventmart.sources.feeds import FeedTables

@@ -24,15 +24,15 @@ ACTION_TAGS = {
     "backfill": ("refresh", "monthly"),
     "validate": ("validation", "daily"),
 }
+TAGS = sorted(set().union(*ACTION_TAGS.values()))
 
 
 def choose_actions(names: Collection[str] = (), tags: Collection[str] = ()) -> list[str]:
     """The actions with one of these names or tags; all of them if neither is given."""
-    known_tags = set().union(*ACTION_TAGS.values())
-    if unknown := set(names).difference(ACTION_TAGS) | set(tags).difference(known_tags):
+    if unknown := set(names).difference(ACTION_TAGS) | set(tags).difference(TAGS):
         raise ValueError(
             f"unknown: {', '.join(sorted(unknown))}. The actions are {', '.join(ACTION_TAGS)}; "
-            f"the tags are {', '.join(sorted(known_tags))}"
+            f"the tags are {', '.join(TAGS)}"
         )
     if not names and not tags:
         return list(ACTION_TAGS)

@@ -16,44 +16,33 @@ from eventmart.checks.suite import run_checks
 from eventmart.functions.dates import date_literal
 from eventmart.functions.params import param_count
 from eventmart.operators.flatten import flatten, unnest
-from eventmart.periods import BACKFILL_LOOKBACK_DAYS, REPORT_DATE, REPORT_TIME, days_before
+from eventmart.periods import (
+    BACKFILL_LOOKBACK_DAYS,
+    REPORT_DATE,
+    REPORT_TIME,
+    DateWindow,
+    days_before,
+)
 from eventmart.plans import checkpoint, merging, overwrite, two_tier
 from eventmart.plans.actions import run_actions
 from eventmart.plans.comparison import compare_strategies
 from eventmart.plans.publishing import publish_checked
+from eventmart.plans.rehearsal import (
+    BACKFILL_RUNS,
+    CHECKPOINT_RUNS,
+    MART_RUNS,
+    OVERWRITE_RUNS,
+    fresh_start,
+    play_two_tiers,
+)
 from eventmart.plans.settings import Settings
 from eventmart.plans.warehouse import Warehouse
 from eventmart.runtime import described_as, materialize, new_folder
 from eventmart.schema import CHECKPOINT_LAYOUT, FLAT_COLUMNS, MART_LAYOUT, OVERWRITE_LAYOUT
 from eventmart.sources.event_log import read_job_history, recording
-from eventmart.sources.feeds import Feeds, FeedTables, ShardFolders
+from eventmart.sources.feeds import FeedTables, ShardFolders
 from eventmart.sources.logs import read_jobs, read_runs
 
-OVERWRITE_RUNS = (date(2024, 1, 25), date(2024, 1, 28), REPORT_DATE)
-CHECKPOINT_RUNS = (date(2024, 1, 15), date(2024, 1, 28), REPORT_DATE)
-BACKFILL_RUNS = (date(2024, 1, 1), REPORT_DATE)
-# The first of these loads all history.
-MART_RUNS = (date(2024, 1, 26), date(2024, 1, 28), REPORT_DATE)
-
-
-def fresh_start(spark: SparkSession, data_dir: str) -> tuple[Feeds, Warehouse]:
-    """The feeds in ``data_dir`` and a new, empty warehouse."""
-    return FeedTables(spark, data_dir), Warehouse(spark, new_folder(spark, "warehouse"))
-
-
-def play_two_tiers(
-    spark: SparkSession,
-    data_dir: str,
-    run_dates: Sequence[date],
-    models: Sequence[str] = two_tier.SESSIONS_ONLY,
-) -> tuple[Feeds, Warehouse]:
-    """A warehouse after a history load on the first date and a run on each of the others."""
-    feeds, tables = fresh_start(spark, data_dir)
-    two_tier.load_history(feeds.as_of(run_dates[0]), tables, models)
-    for run_date in run_dates[1:]:
-        two_tier.refresh_tiers(feeds, tables, run_date, models=models)
-    return feeds, tables
-
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event mart rebuilt from all history."""
@@ -187,7 +176,7 @@ def catch_up_refresh(spark: SparkSession, data_dir: str, run_date: date = REPORT
     return both.groupBy("event_date", "event_name").agg(
         F.sum("events_before").alias("events_before"),
         F.sum("events_after").alias("events_after"),
-        window.covers().alias("in_window"),
+        DateWindow(window.start).covers().alias("in_window"),
     )
 
 

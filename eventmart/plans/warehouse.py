@@ -4,23 +4,36 @@ from pyspark.sql import SparkSession
 
 from eventmart.tables.dated import DateTable
 
+# Each table's files are sorted by the column that its readers filter on most.
+TABLE_CLUSTERING = {
+    "overwrite": "event_name",
+    "checkpoint": "event_name",
+    "backfill": "event_name",
+    "mart": "event_name",
+    "sessions": "session_source",
+    "funnel": "step_no",
+    "lifetime_value": "user_pseudo_id",
+    "published": "event_name",
+    "held": "event_name",
+}
+
 
 class Warehouse:
     """A folder of tables, all partitioned by ``event_date``. Each is created when first written."""
 
     def __init__(self, spark: SparkSession, root: str):
-        def table(name: str, cluster_by: str) -> DateTable:
-            return DateTable(spark, f"{root}/{name}", cluster_by=(cluster_by,))
+        def table(name: str) -> DateTable:
+            return DateTable(spark, f"{root}/{name}", cluster_by=(TABLE_CLUSTERING[name],))
 
         self.spark = spark
         self.root = root
-        self.overwrite = table("overwrite", "event_name")
-        self.checkpoint = table("checkpoint", "event_name")
-        self.backfill = table("backfill", "event_name")
-        self.mart = table("mart", "event_name")
-        self.sessions = table("sessions", "session_source")
-        self.funnel = table("funnel", "step_no")
-        self.lifetime_value = table("lifetime_value", "user_pseudo_id")
-        self.published = table("published", "event_name")
-        self.held = table("held", "event_name")
+        self.overwrite = table("overwrite")
+        self.checkpoint = table("checkpoint")
+        self.backfill = table("backfill")
+        self.mart = table("mart")
+        self.sessions = table("sessions")
+        self.funnel = table("funnel")
+        self.lifetime_value = table("lifetime_value")
+        self.published = table("published")
+        self.held = table("held")
         self.check_results = f"{root}/checks"

@@ -31,6 +31,9 @@ TASK_METRICS = {
     "task_millis": "`Executor Run Time`",
 }
 
+# Vectored reads bypass the file system's byte counters. Turn this off wherever bytes read matter.
+VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
+
 # A log file is named after its application, with a part number if logs are rolled.
 _APPLICATION = r"^(?:events_\d+_)?([^.]+)"
 # The table is the last part of the written path, not counting folders inside a table.
@@ -55,12 +58,18 @@ def recording(spark: SparkSession, folder: str) -> Iterator[None]:
     context.listenerBus().waitUntilEmpty()
     log.start()
     context.addSparkListener(log)
+    vectored = spark.conf.get(VECTORED_READS, None)
+    spark.conf.set(VECTORED_READS, "false")
     try:
         yield
         context.listenerBus().waitUntilEmpty()
     finally:
         context.removeSparkListener(log)
         log.stop()
+        if vectored is None:
+            spark.conf.unset(VECTORED_READS)
+        else:
+            spark.conf.set(VECTORED_READS, vectored)
 
 
 def read_job_history(spark: SparkSession, log_dir: str) -> DataFrame:

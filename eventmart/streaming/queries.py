@@ -16,7 +16,7 @@ from eventmart.streaming.monitors import FeedConfirmation, HourlyCounts, LateRou
 from eventmart.streaming.sessions import LiveSessions, VisitWindows
 
 
-def replay_through(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:
+def _replay_through(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:
     """What a new job of this kind has published once it has seen all stored deliveries."""
     folder = new_folder(spark, "stream")
     landing, job = Landing(spark, f"{folder}/landing"), kind(spark, f"{folder}/job")
@@ -28,39 +28,39 @@ def replay_through(spark: SparkSession, data_dir: str, kind: type[StreamJob]) ->
 
 def stream_today_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-real-time table of deduplicated intraday events."""
-    return replay_through(spark, data_dir, TodayTable)
+    return _replay_through(spark, data_dir, TodayTable)
 
 
 def stream_mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart as maintained continuously from both feeds."""
-    return replay_through(spark, data_dir, LiveMart)
+    return _replay_through(spark, data_dir, LiveMart)
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct intraday events per hour and name."""
-    return replay_through(spark, data_dir, HourlyCounts)
+    return _replay_through(spark, data_dir, HourlyCounts)
 
 
 def stream_live_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consent-aware figures of each session in the intraday stream."""
-    return replay_through(spark, data_dir, LiveSessions)
+    return _replay_through(spark, data_dir, LiveSessions)
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null-rate and consent alerts that stand for each hour of intraday deliveries."""
-    return replay_through(spark, data_dir, QualityAlerts)
+    return _replay_through(spark, data_dir, QualityAlerts)
 
 
 def stream_feed_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and when the daily feed confirmed each intraday event."""
-    return replay_through(spark, data_dir, FeedConfirmation)
+    return _replay_through(spark, data_dir, FeedConfirmation)
 
 
 def stream_late_router(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of shards that got rows too late for the rolling overwrite."""
-    return replay_through(spark, data_dir, LateRouter)
+    return _replay_through(spark, data_dir, LateRouter)
 
 
 def stream_visit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intraday hits grouped into visits by 30 minutes of inactivity."""
-    return replay_through(spark, data_dir, VisitWindows)
+    return _replay_through(spark, data_dir, VisitWindows)
