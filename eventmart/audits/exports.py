@@ -1,14 +1,12 @@
 """The shape of the raw feeds: faulty rows, and parameters that come, go or change slot."""
 
-import operator
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.dates import date_literal, parse_compact_date
-from eventmart.functions.params import param_occurrences, value_slot
+from eventmart.functions.params import value_slot
 from eventmart.operators.joins import join_null_safe
 from eventmart.periods import ALL_DATES, DateWindow
 from eventmart.runtime import materialize
@@ -21,17 +19,18 @@ def faults() -> Column:
     """The reasons why a delivery would break a refresh or silently lose a value; often none."""
     params = F.col("event_params")
     own_date = parse_compact_date(F.col("event_date"))
-    repeats = [param_occurrences(params, key) > 1 for key in (*TEXT_PARAMS, *INTEGER_PARAMS)]
+    keys = F.filter(params["key"], lambda key: key.isin(*TEXT_PARAMS, *INTEGER_PARAMS))
 
     def in_wrong_slot(entry: Column) -> Column:
-        key = entry["key"]
-        wrong = F.when(key.isin(*TEXT_PARAMS), "int").when(key.isin(*INTEGER_PARAMS), "string")
-        return wrong == value_slot(entry["value"])
+        has_text = entry["value"]["string_value"].isNotNull()
+        has_integer = entry["value"]["int_value"].isNotNull()
+        as_text = ~has_integer & entry["key"].isin(*INTEGER_PARAMS)
+        return F.when(has_text, as_text).otherwise(has_integer & entry["key"].isin(*TEXT_PARAMS))
 
     tests = {
         "bad_date": own_date.isNull(),
         "stray_date": own_date != F.col("shard_date"),
-        "repeated_param": reduce(operator.or_, repeats),
+        "repeated_param": F.array_size(keys) > F.array_size(F.array_distinct(keys)),
         "wrong_slot": F.exists(params, in_wrong_slot),
     }
     return F.array_compact(F.array(*(F.when(test, reason) for reason, test in tests.items())))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.runtime import ship_with_tasks
+from eventmart.runtime import on_every_core, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -29,7 +29,7 @@ def field_inventory(lines: DataFrame) -> DataFrame:
     functions cannot walk. So each task counts the fields of its own lines in Python, and only
     those counts are shuffled.
     """
-    counts = lines.select("file_name", "json_text").mapInArrow(
+    counts = on_every_core(lines.select("file_name", "json_text")).mapInArrow(
         _count_fields, "file_name STRING, field_path STRING, json_type STRING, lines BIGINT"
     )
     return counts.groupBy("field_path", "json_type").agg(

@@ -11,7 +11,6 @@ from eventmart.checks.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from eventmart.functions.events import is_denied, is_direct, is_granted
 from eventmart.functions.ratios import ratio_above, rounded_percent
 from eventmart.models.sessions import first_events
-from eventmart.periods import DateWindow, days_before
 from eventmart.schema import EVENT_KEY
 
 
@@ -114,4 +113,4 @@ def registration(
 
 
 def _recent(rows: DataFrame, run_date: date, limits: Thresholds) -> DataFrame:
-    return rows.where(DateWindow(days_before(run_date, limits.recent_days)).covers())
+    return rows.where(limits.recent_dates(run_date).covers())

@@ -5,10 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.checks import cost, history, quality, volume
-from eventmart.models.queries import session_view
+from eventmart.checks.thresholds import DEFAULT_THRESHOLDS
+from eventmart.models.sessions import SESSION_INPUTS, session_facts
 from eventmart.operators.flatten import flatten
 from eventmart.operators.queries import mart_view
-from eventmart.periods import REPORT_DATE, REPORT_TIME
+from eventmart.periods import REPORT_DATE, REPORT_TIME, DateWindow
 from eventmart.schema import CHANNEL
 from eventmart.sources.feeds import FeedTables
 from eventmart.sources.logs import read_jobs
@@ -26,14 +27,16 @@ def trailing_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_row_count(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """The run date, if it has under half or over twice the usual number of events."""
-    return volume.row_count(mart_view(spark, data_dir), run_date)
+    dates = DateWindow.ending(run_date, DEFAULT_THRESHOLDS.row_count_days)
+    return volume.row_count(mart_view(spark, data_dir, dates=dates), run_date)
 
 
 def check_event_distribution(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE
 ) -> DataFrame:
     """Event names whose volume fell by more than 70% against the last week."""
-    return volume.event_distribution(mart_view(spark, data_dir), run_date)
+    dates = DateWindow.ending(run_date, DEFAULT_THRESHOLDS.event_count_days)
+    return volume.event_distribution(mart_view(spark, data_dir, dates=dates), run_date)
 
 
 def check_silent_outage(
@@ -45,7 +48,7 @@ def check_silent_outage(
 
 def check_null_rates(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Recent dates on which too many events lack a visitor, a time or a session id."""
-    mart = mart_view(spark, data_dir, "ga_session_id", "session_source")
+    mart = _recent_events(spark, data_dir, run_date, "ga_session_id", "session_source")
     return quality.null_rates(mart, run_date)
 
 
@@ -58,19 +61,22 @@ def check_direct_share(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE
 ) -> DataFrame:
     """Recent dates on which over 80% of sessions start as direct traffic."""
-    return quality.direct_share(mart_view(spark, data_dir, "ga_session_id", *CHANNEL), run_date)
+    mart = _recent_events(spark, data_dir, run_date, "ga_session_id", *CHANNEL)
+    return quality.direct_share(mart, run_date)
 
 
 def check_consent(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Recent dates on which over 30% of events deny analytics storage."""
-    return quality.consent(mart_view(spark, data_dir, "analytics_storage_consent"), run_date)
+    mart = _recent_events(spark, data_dir, run_date, "analytics_storage_consent")
+    return quality.consent(mart, run_date)
 
 
 def check_registration(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE
 ) -> DataFrame:
     """Recent dates with more than ten sessions that gain an account midway."""
-    return quality.registration(session_view(spark, data_dir), run_date)
+    mart = _recent_events(spark, data_dir, run_date, *SESSION_INPUTS)
+    return quality.registration(session_facts(mart), run_date)
 
 
 def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +98,7 @@ def check_cost_overrun(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and month-to-date query cost of each maintained table."""
     return cost.cost_report(read_jobs(spark, data_dir))
+
+
+def _recent_events(spark: SparkSession, data_dir: str, run_date: date, *columns: str) -> DataFrame:
+    return mart_view(spark, data_dir, *columns, dates=DEFAULT_THRESHOLDS.recent_dates(run_date))

@@ -1,6 +1,9 @@
 """How far back the checks look and where they draw the line."""
 
 from dataclasses import dataclass
+from datetime import date
+
+from eventmart.periods import DateWindow, days_before
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,10 @@ class Thresholds:
     cost_days: int = 7
     max_cost_ratio: float = 10.0
 
+    def recent_dates(self, run_date: date) -> DateWindow:
+        """The dates that the per-date checks judge. Rows dated in the future are among them."""
+        return DateWindow(days_before(run_date, self.recent_days))
+
     @property
     def days_needed(self) -> int:
         """How many dates before the run date the suite reads."""

@@ -94,13 +94,12 @@ def silent_outages(
     counts = materialize(daily_counts(mart.where(until_run)))
     # Each count speaks for its own date and the next week; a date spoken for only by others is
     # an outage, so no calendar has to be crossed with the names.
+    own_day = F.unix_date("event_date")
     spoken_for = counts.where(present("event_name")).select(
         "event_name",
         "event_count",
         F.col("event_date").alias("seen_date"),
-        F.explode(
-            F.sequence(F.unix_date("event_date"), F.unix_date("event_date") + limits.event_count_days)
-        ).alias("day"),
+        F.explode(F.sequence(own_day, own_day + limits.event_count_days)).alias("day"),
     )
     gaps = (
         spoken_for.groupBy(F.date_from_unix_date("day").alias("event_date"), "event_name")

@@ -10,11 +10,16 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.checks.suite import ChecksFailed
+from eventmart.periods import DateWindow, days_before
 from eventmart.plans.actions import ACTION_TAGS, TAGS, run_actions
+from eventmart.plans.merging import apply_new_deliveries
+from eventmart.plans.overwrite import catch_up
+from eventmart.plans.publishing import publish_checked
 from eventmart.plans.settings import Settings
-from eventmart.plans.two_tier import load_history
+from eventmart.plans.two_tier import load_history, refresh_model
 from eventmart.plans.warehouse import TABLE_CLUSTERING, Warehouse
 from eventmart.runtime import build_session
+from eventmart.sources.logs import read_runs
 from eventmart.streaming import events, monitors, sessions
 from eventmart.streaming.landing import Landing
 from eventmart.tables.compaction import compact
@@ -45,7 +50,7 @@ STREAM_JOBS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Exits with 2 for bad arguments or settings, and 1 if asserted checks fail."""
+    """Run one command. Exits with 2 for bad arguments or settings and 1 for a failed assertion."""
     parser = _parser()
     options = parser.parse_args(argv)
     if "settings" in options:
@@ -83,7 +88,34 @@ def _run(options: argparse.Namespace) -> None:
 def _load_history(options: argparse.Namespace) -> None:
     spark, settings = build_session(), options.settings
     feeds = settings.feeds(spark).as_of(settings.run_date)
-    load_history(feeds, Warehouse(spark, settings.target))
+    load_history(feeds, Warehouse(spark, settings.target), settings.models)
+
+
+def _catch_up(options: argparse.Namespace) -> None:
+    spark, settings = build_session(), options.settings
+    tables, runs = Warehouse(spark, settings.target), read_runs(spark, options.run_log)
+    feeds = settings.feeds(spark)
+    window = catch_up(feeds, tables.mart, runs, settings.run_date, settings.lookback_days)
+    for model in settings.models:
+        refresh_model(tables, model, window.start)
+    print(f"refreshed from {window.start or 'the beginning'}")
+
+
+def _merge(options: argparse.Namespace) -> None:
+    spark, settings = build_session(), options.settings
+    feeds = settings.feeds(spark).as_of(settings.run_date)
+    written = apply_new_deliveries(feeds, Warehouse(spark, settings.target).merged)
+    print(f"wrote {len(written)} dates")
+
+
+def _publish(options: argparse.Namespace) -> None:
+    settings = options.settings
+    tables = Warehouse(build_session(), settings.target)
+    start = options.since or days_before(settings.run_date, settings.lookback_days)
+    window = DateWindow(start, settings.run_date)
+    limits = settings.thresholds
+    verdicts = publish_checked(tables.mart, tables.published, tables.held, window, limits)
+    verdicts.orderBy("event_date").show(verdicts.count())
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -124,16 +156,23 @@ def _parser() -> argparse.ArgumentParser:
         arguments.set_defaults(command=command)
         if needs_settings:
             arguments.add_argument("settings", help="a TOML file like settings.example.toml")
+            arguments.add_argument("--run-date", type=date.fromisoformat, help="default: today")
         return arguments
 
     run = add("run", _run, "refresh the tables and validate them", needs_settings=True)
     run.add_argument("--action", action="append", default=[], choices=ACTION_TAGS)
     run.add_argument("--tag", action="append", default=[], choices=TAGS)
-    run.add_argument("--run-date", type=date.fromisoformat, help="default: today in UTC")
     run.add_argument("--assert", dest="assertion", action="store_true", help="fail on violations")
 
-    load = add("load-history", _load_history, "rebuild the mart and sessions", needs_settings=True)
-    load.add_argument("--run-date", type=date.fromisoformat, help="default: today in UTC")
+    add("load-history", _load_history, "rebuild the mart and its models", needs_settings=True)
+
+    late = add("catch-up", _catch_up, "refresh back to the last success", needs_settings=True)
+    late.add_argument("run_log", help="the folder that holds refresh_runs.parquet")
+
+    add("merge", _merge, "merge new deliveries, however old their dates", needs_settings=True)
+
+    publish = add("publish", _publish, "publish the mart's dates that pass", needs_settings=True)
+    publish.add_argument("--since", type=date.fromisoformat, help="default: the lookback's start")
 
     tidy = add("compact", _compact, "merge a table's small files", needs_settings=True)
     tidy.add_argument("table", choices=TABLE_CLUSTERING)

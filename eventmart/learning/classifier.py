@@ -29,7 +29,9 @@ def with_probability(
     if positives in (0, total):
         return rows.withColumn("probability", F.lit((positives + 0.5) / (total + 1)))
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS
+    )
     learner = LogisticRegression(regParam=prior_strength / total, standardization=False, tol=1e-4)
     model = learner.fit(hasher.transform(examples).withColumn("label", F.col(outcome).cast("int")))
     scored = model.transform(hasher.transform(rows))

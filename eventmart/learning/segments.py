@@ -36,9 +36,7 @@ def visitor_segments(mart: DataFrame, segments: int = 5, restarts: int = 3) -> D
         return visitors.withColumn("segment", F.lit(0))
 
     points = visitors.withColumn("features", array_to_vector(F.array(*axes)))
-    fits = [
-        partial(KMeans(k=segments, seed=seed, tol=1e-2, maxIter=50, predictionCol="segment").fit, points)
-        for seed in range(restarts)
-    ]
+    learner = KMeans(k=segments, tol=1e-2, maxIter=50, predictionCol="segment")
+    fits = [partial(learner.fit, points, {learner.seed: seed}) for seed in range(restarts)]
     best = min(run_together(mart.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).drop("features")

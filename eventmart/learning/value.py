@@ -30,7 +30,8 @@ def forecast_lifetime_value(mart: DataFrame, cutoff: date, horizon_days: int = 1
 
     scored = with_probability(examples, visitors.where("days_back = 0"), list(features), "buys")
     # The usual spend counts as one more purchase day, which tempers a short history.
-    spend = (F.greatest("past_revenue", F.lit(0)) + (usual_spend or 0)) / (F.col("purchase_days") + 1)
+    spent = F.greatest("past_revenue", F.lit(0)) + (usual_spend or 0)
+    spend = spent / (F.col("purchase_days") + 1)
     predicted = (F.col("probability") * spend).alias("predicted_revenue")
     return scored.select("user_pseudo_id", "past_revenue", "actual_revenue", predicted)
 

@@ -1,4 +1,5 @@
-SELECT (3 - bit_count(grouping(session_source, session_medium, session_campaign)))::INTEGER AS depth,
+SELECT (3 - bit_count(grouping(session_source, session_medium, session_campaign)))::INTEGER
+           AS depth,
        session_source, session_medium, session_campaign,
        count(DISTINCT (user_pseudo_id, ga_session_id))
            FILTER (user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL) AS sessions,

@@ -5,7 +5,8 @@ WITH hits AS (
     FROM placed WHERE page_location IS NOT NULL AND analytics_storage_consent = 'Granted'
 ),
 marked AS (
-    SELECT *, view_no = min(view_no) OVER visit AS enters, view_no = max(view_no) OVER visit AS leaves
+    SELECT *, view_no = min(view_no) OVER visit AS enters,
+           view_no = max(view_no) OVER visit AS leaves
     FROM hits
     WINDOW visit AS (PARTITION BY user_pseudo_id, ga_session_id)
 )

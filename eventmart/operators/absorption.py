@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.runtime import materialize, ship_with_tasks
@@ -31,40 +31,67 @@ def success_chance(
     ``next_state`` ends the walk, and ``won`` is the part of that weight which ends in success.
     """
     transitions = materialize(transitions)
-    blocks = max(1, math.ceil(transitions.count() / transitions_per_block))
+    blocks = math.ceil(transitions.count() / transitions_per_block)
+    if blocks <= 1:
+        return _solve_blocks(transitions, 1)
 
-    def block_of(state: str):
-        return F.pmod(F.xxhash64(state), F.lit(blocks))
-
-    stays = F.isnotnull("next_state") & (block_of("state") == block_of("next_state"))
-
-    def solve(leaving: DataFrame) -> DataFrame:
-        # Whatever leaves a block is summed first, so a hub brings only its share of transitions.
-        exits = leaving.groupBy("state").agg(
-            F.sum("weight").alias("weight"), F.sum("won").cast("double").alias("won")
-        )
-        rows = transitions.where(stays).unionByName(exits, allowMissingColumns=True)
-        return rows.groupBy(block_of("state")).applyInPandas(
-            _solve_block, "state STRING, weight BIGINT, chance DOUBLE"
-        )
-
-    leaving = transitions.where(~stays)
-    values = solve(leaving)
-    if blocks == 1:
-        return values
-    values = materialize(values)
+    transitions = materialize(_skip_corridors(transitions))
+    values = materialize(_solve_blocks(transitions, blocks))
     for _ in range(max_passes):
         known = values.select(F.col("state").alias("next_state"), F.col("chance").alias("known"))
-        expected = F.coalesce(F.col("weight") * F.col("known"), "won")
-        values = materialize(
-            solve(leaving.join(known, "next_state", "left").withColumn("won", expected))
-        )
+        values = materialize(_solve_blocks(transitions, blocks, known))
         moves = values.join(known.withColumnRenamed("next_state", "state"), "state")
         if moves.where(F.abs(F.col("chance") - F.col("known")) > tolerance).isEmpty():
             return values
     raise ArithmeticError(f"the chances did not settle in {max_passes} passes")
 
 
+def _skip_corridors(transitions: DataFrame) -> DataFrame:
+    """Point each transition past the states that have only one way on, which changes no chance.
+
+    A crawler's trail of unique pages would otherwise take a pass per page. Here the distance
+    skipped doubles with every join.
+    """
+    corridors = materialize(
+        transitions.groupBy("state")
+        .agg(F.count("*").alias("ways"), F.max("next_state").alias("next_state"))
+        .where("ways = 1 AND next_state IS NOT NULL")
+        .drop("ways")
+    )
+
+    def jump(rows: DataFrame) -> DataFrame:
+        joined = rows.join(corridors.toDF("next_state", "beyond"), "next_state", "left")
+        return joined.withColumn("next_state", F.coalesce("beyond", "next_state"))
+
+    for _ in range(corridors.count().bit_length()):
+        jumped = materialize(jump(corridors))
+        corridors = jumped.select("state", "next_state")
+        if jumped.where("beyond IS NOT NULL").isEmpty():
+            break
+    return jump(transitions).groupBy("state", "next_state").agg(*_totals())
+
+
+def _solve_blocks(transitions: DataFrame, blocks: int, known: DataFrame | None = None) -> DataFrame:
+    def block_of(state: str) -> Column:
+        return F.pmod(F.xxhash64(state), F.lit(blocks))
+
+    stays = F.isnotnull("next_state") & (block_of("state") == block_of("next_state"))
+    leaving = transitions.where(~stays)
+    if known is not None:
+        expected = F.coalesce(F.col("weight") * F.col("known"), "won")
+        leaving = leaving.join(known, "next_state", "left").withColumn("won", expected)
+    # Whatever leaves a block is summed first, so a hub brings only its share of transitions.
+    exits = leaving.groupBy("state").agg(*_totals())
+    rows = transitions.where(stays).unionByName(exits, allowMissingColumns=True)
+    return rows.groupBy(block_of("state")).applyInPandas(
+        _solve_block, "state STRING, weight BIGINT, chance DOUBLE"
+    )
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("weight", "won")]
+
+
 def _solve_block(rows: pd.DataFrame) -> pd.DataFrame:
     origin, states = pd.factorize(rows["state"])
     size = len(states)

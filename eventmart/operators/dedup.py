@@ -28,15 +28,18 @@ def winner_order(columns: Sequence[str]) -> list[Column | str]:
     The comparison stops after the last flat column that shows in ``columns``. Versions that tie
     so far look the same to the caller, and the rest need not be read or shuffled.
     """
-    paths = [RECORD_FIELDS.get(name, name) for name in FLAT_COLUMNS if name not in EVENT_KEY]
     records = [name for name in WHOLE_RECORDS if name in columns]
+    in_record = {
+        name: path for name, path in RECORD_FIELDS.items() if path.partition(".")[0] in records
+    }
+    compared = [name for name in FLAT_COLUMNS if name not in EVENT_KEY]
     if "event_params" in columns:
         records = [param_count(F.col("event_params")), "event_params", *records]
     else:
-        visible = {RECORD_FIELDS.get(name, name) for name in columns}
-        while paths and visible.isdisjoint({paths[-1], paths[-1].partition(".")[0]}):
-            paths.pop()
-    return ["export_type", F.desc("exported_at"), *paths, *records]
+        while compared and compared[-1] not in (*columns, *in_record):
+            compared.pop()
+    flat_values = [in_record.get(name, name) for name in compared]
+    return ["export_type", F.desc("exported_at"), *flat_values, *records]
 
 
 def pick_winners(
@@ -47,6 +50,18 @@ def pick_winners(
     return first_per_key(flat, keys, winner_order(columns)).select(*columns)
 
 
+def in_time_span_of(events: DataFrame) -> Column:
+    """A filter that keeps every version of these events, whatever date it came under.
+
+    The time is part of the event key, so no version lies outside the events' own span. Parquet
+    statistics can therefore skip most of history before anything is joined.
+    """
+    time = F.col("event_timestamp")
+    first, last, untimed = events.agg(F.min(time), F.max(time), F.bool_or(time.isNull())).first()
+    in_span = time.between(F.lit(first), F.lit(last))
+    return in_span | time.isNull() if untimed else in_span
+
+
 def contested_events(flat: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Events delivered more than once: the copies in each feed, and the winner's ``columns``."""
     _, _, *tie_breaks = winner_order(columns)

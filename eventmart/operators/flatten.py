@@ -1,6 +1,7 @@
 """From nested deliveries to flat rows. Only projections and filters; nothing is shuffled."""
 
-from functools import cache
+from datetime import date
+from functools import cache, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,20 +38,33 @@ def _derived_columns() -> dict[str, Column]:
     }
 
 
+@lru_cache
+def _is_dated_in(window: DateWindow) -> Column:
+    """Stated on the raw columns, so that the bounds reach the scan. Valid dates sort as text."""
+    text = F.col("event_date")
+    first, last = (
+        day.isoformat().replace("-", "")
+        for day in (window.start or date.min, window.end or date.max)
+    )
+    by_own_date = text.between(first, last) & parse_compact_date(text).isNotNull()
+    is_intraday = F.col("export_type") == INTRADAY
+    return (is_intraday & window.covers("shard_date")) | (~is_intraday & by_own_date)
+
+
 def flatten(deliveries: DataFrame, window: DateWindow = ALL_DATES) -> DataFrame:
     """Add the flat columns to the deliveries that are dated in ``window``.
 
     A daily row is dated by its own ``event_date`` text and an intraday row by its shard. The
     nested columns stay available; those that a caller does not select are never read.
     """
-    return deliveries.withColumns(_derived_columns()).where(window.covers())
+    return deliveries.where(_is_dated_in(window)).withColumns(_derived_columns())
 
 
 def rejected(deliveries: DataFrame, window: DateWindow = ALL_DATES) -> DataFrame:
     """The deliveries that :func:`flatten` leaves out, whole and with the ``reason``."""
     event_date = _derived_columns()["event_date"]
     reason = F.when(event_date.isNull(), "invalid_date").otherwise("outside_window")
-    return deliveries.where(~window.covers(event_date)).withColumn("reason", reason)
+    return deliveries.where(~_is_dated_in(window)).withColumn("reason", reason)
 
 
 def unnest(stored: DataFrame) -> DataFrame:

@@ -5,23 +5,34 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.functions.dates import (
-    date_literal,
-    format_compact_date,
-    parse_compact_date,
-)
+from eventmart.functions.dates import date_literal, format_compact_date, parse_compact_date
 from eventmart.functions.params import integer_param, param_count, text_param
-from eventmart.operators.dedup import contested_events, pick_winners
+from eventmart.operators.dedup import contested_events, in_time_span_of, pick_winners
 from eventmart.operators.flatten import PROVENANCE, flatten
-from eventmart.periods import BACKFILL_LOOKBACK_DAYS, LOOKBACK_DAYS, REPORT_DATE, DateWindow
+from eventmart.periods import (
+    ALL_DATES,
+    BACKFILL_LOOKBACK_DAYS,
+    LOOKBACK_DAYS,
+    REPORT_DATE,
+    DateWindow,
+)
 from eventmart.schema import EVENT_KEY, FLAT_COLUMNS, INTEGER_PARAMS, TEXT_PARAMS
 from eventmart.sources.feeds import FeedTables
 
 
-def mart_view(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The event mart computed from the feeds without storing it: date, key and ``columns``."""
+def mart_view(
+    spark: SparkSession, data_dir: str, *columns: str, dates: DateWindow = ALL_DATES
+) -> DataFrame:
+    """The event mart computed from the feeds without storing it: date, key and ``columns``.
+
+    Asking for some ``dates`` gives exactly the mart's rows of those dates, at a cost that follows
+    them: other dates are looked at only where they could hold a better version of an event.
+    """
+    deliveries = FeedTables(spark, data_dir).both()
+    if dates != ALL_DATES:
+        deliveries = deliveries.where(in_time_span_of(flatten(deliveries, dates)))
     wanted = dict.fromkeys(("event_date", *EVENT_KEY, *columns))
-    return pick_winners(flatten(FeedTables(spark, data_dir).both()), list(wanted))
+    return pick_winners(flatten(deliveries), list(wanted)).where(dates.covers())
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:

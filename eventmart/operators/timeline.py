@@ -70,6 +70,7 @@ def with_running(
         sliced.groupBy("_slice", *keys)
         .agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
         .withColumns({**accumulate(keys, [], ["_slice"]), "_carried": F.lit(True)})
+        .dropna("all", subset=list(measures))
     )
     return (
         sliced.unionByName(carried, allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """One entry point for a scheduled run: refresh the chosen tables, then validate."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,11 @@ from eventmart.periods import days_before
 from eventmart.plans.checkpoint import append_new_days
 from eventmart.plans.overwrite import backfill, refresh_recent
 from eventmart.plans.settings import Settings
-from eventmart.plans.two_tier import refresh_model, refresh_tiers
+from eventmart.plans.two_tier import MODELS, SESSIONS_ONLY, refresh_model, refresh_tiers
 from eventmart.plans.warehouse import Warehouse
 from eventmart.runtime import run_together
 from eventmart.schema import OVERWRITE_LAYOUT
+from eventmart.sources.feeds import Feeds
 from eventmart.sources.logs import read_jobs
 
 ACTION_TAGS = {
@@ -21,22 +22,33 @@ ACTION_TAGS = {
     "checkpoint": ("refresh", "daily"),
     "mart": ("refresh", "daily", "two-tier"),
     "sessions": ("refresh", "daily", "two-tier", "business-model"),
+    "funnel": ("refresh", "daily", "two-tier", "business-model"),
+    "lifetime_value": ("refresh", "daily", "two-tier", "business-model"),
     "backfill": ("refresh", "monthly"),
     "validate": ("validation", "daily"),
 }
 TAGS = sorted(set().union(*ACTION_TAGS.values()))
 
 
-def choose_actions(names: Collection[str] = (), tags: Collection[str] = ()) -> list[str]:
-    """The actions with one of these names or tags; all of them if neither is given."""
+def choose_actions(
+    names: Collection[str] = (), tags: Collection[str] = (), models: Collection[str] = SESSIONS_ONLY
+) -> list[str]:
+    """The actions with one of these names or tags; all of them if neither is given.
+
+    A business model that is not among ``models`` runs only when it is named.
+    """
     if unknown := set(names).difference(ACTION_TAGS) | set(tags).difference(TAGS):
         raise ValueError(
             f"unknown: {', '.join(sorted(unknown))}. The actions are {', '.join(ACTION_TAGS)}; "
             f"the tags are {', '.join(TAGS)}"
         )
-    if not names and not tags:
-        return list(ACTION_TAGS)
-    return [name for name, own in ACTION_TAGS.items() if name in names or set(own) & set(tags)]
+    wanted_tags = set(tags if names or tags else TAGS)
+    unused = set(MODELS).difference(models)
+    return [
+        name
+        for name, own_tags in ACTION_TAGS.items()
+        if name in names or (name not in unused and wanted_tags.intersection(own_tags))
+    ]
 
 
 def run_actions(
@@ -46,39 +58,44 @@ def run_actions(
 
     Tables that do not depend on each other are refreshed side by side.
     """
-    chosen = choose_actions(names, tags)
-    feeds, tables = settings.feeds(spark), Warehouse(spark, settings.target)
+    chosen = choose_actions(names, tags, settings.models)
+    tables = Warehouse(spark, settings.target)
+    refreshes = _refreshes(settings.feeds(spark), tables, settings, chosen)
+    run_together(spark, *(refreshes[name] for name in chosen if name in refreshes))
+    if "validate" not in chosen:
+        return None
+    return run_checks(
+        tables.mart,
+        tables.sessions,
+        tables.check_results,
+        settings.run_date,
+        jobs=read_jobs(spark, settings.job_history) if settings.job_history else None,
+        now=settings.now,
+        limits=settings.thresholds,
+        assertion=settings.assertion,
+    )
+
+
+def _refreshes(
+    feeds: Feeds, tables: Warehouse, settings: Settings, chosen: Collection[str]
+) -> dict[str, Callable[[], None]]:
+    """The independent jobs, by action. Models are part of the mart's job if that runs too."""
     run_date, days = settings.run_date, settings.lookback_days
     model_days = settings.model_lookback_days
-
-    refreshes = {
+    models = [name for name in chosen if name in MODELS]
+    jobs = {
         "overwrite": partial(
             refresh_recent, feeds, tables.overwrite, run_date, days, OVERWRITE_LAYOUT
         ),
         "checkpoint": partial(
             append_new_days, feeds, tables.checkpoint, run_date, settings.checkpoint_test_mode
         ),
+        "mart": partial(refresh_tiers, feeds, tables, run_date, days, model_days, models),
         "backfill": partial(
             backfill, feeds, tables.backfill, run_date, settings.backfill_lookback_days
         ),
     }
-    if "mart" in chosen:
-        models = ["sessions"] if "sessions" in chosen else []
-        refreshes["mart"] = partial(refresh_tiers, feeds, tables, run_date, days, model_days, models)
-    else:
+    if "mart" not in chosen:
         start = days_before(run_date, model_days)
-        refreshes["sessions"] = partial(refresh_model, tables, "sessions", start)
-    run_together(spark, *(refreshes[name] for name in chosen if name in refreshes))
-
-    if "validate" not in chosen:
-        return None
-    return run_checks(
-        tables.mart,
-        tables.sessions,
-        tables.check_results,
-        run_date,
-        jobs=read_jobs(spark, settings.job_history) if settings.job_history else None,
-        now=settings.now,
-        limits=settings.thresholds,
-        assertion=settings.assertion,
-    )
+        jobs |= {model: partial(refresh_model, tables, model, start) for model in models}
+    return jobs

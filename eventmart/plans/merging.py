@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.operators.dedup import SORTABLE_EVENT_KEY, pick_winners
+from eventmart.operators.dedup import SORTABLE_EVENT_KEY, in_time_span_of, pick_winners
 from eventmart.operators.flatten import flatten, rejected
 from eventmart.operators.joins import join_null_safe
 from eventmart.periods import instant_from_micros
@@ -77,14 +77,7 @@ def apply_new_deliveries(feeds: Feeds, table: DateTable) -> list[str]:
 
 
 def _dates_holding(table: DateTable, events: DataFrame) -> list[str]:
-    """The stored dates that have any of these events, under whichever date they came in.
-
-    Only key columns are read. The event time is part of the key, so Parquet statistics skip the
-    files that lie outside the batch's span of time.
-    """
-    time = F.col("event_timestamp")
-    first, last, untimed = events.agg(F.min(time), F.max(time), F.bool_or(time.isNull())).first()
-    in_span = time.between(F.lit(first), F.lit(last))
-    stored = table.read_all().where(in_span | time.isNull() if untimed else in_span)
+    """The stored dates that have any of these events. Only key columns are read."""
+    stored = table.read_all().where(in_time_span_of(events))
     keys = events.select(*SORTABLE_EVENT_KEY)
     return table.partitions_of(join_null_safe(stored, keys, SORTABLE_EVENT_KEY, "semi"))

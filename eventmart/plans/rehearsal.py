@@ -21,7 +21,8 @@ MART_RUNS = (date(2024, 1, 26), date(2024, 1, 28), REPORT_DATE)
 
 def fresh_start(spark: SparkSession, data_dir: str) -> tuple[Feeds, Warehouse]:
     """The feeds in ``data_dir`` and a new, empty warehouse."""
-    return FeedTables(spark, data_dir), Warehouse(spark, new_folder(spark, "warehouse"))
+    feeds = FeedTables(spark, data_dir).with_all_fields()
+    return feeds, Warehouse(spark, new_folder(spark, "warehouse"))
 
 
 def play_two_tiers(

@@ -1,6 +1,7 @@
 """The settings of a scheduled run, read from a TOML file."""
 
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from eventmart.checks.thresholds import Thresholds
 from eventmart.periods import BACKFILL_LOOKBACK_DAYS, LOOKBACK_DAYS, MODEL_LOOKBACK_DAYS
+from eventmart.plans.two_tier import MODELS, SESSIONS_ONLY
 from eventmart.sources.feeds import Feeds, FeedTables, ShardFolders
 
 SOURCE_LAYOUTS = {"tables": FeedTables, "shards": ShardFolders}
@@ -26,12 +28,14 @@ class Settings:
     source: str
     target: str
     source_layout: str = "tables"
+    source_overrides: dict[str, str] = field(default_factory=dict)
     job_history: str | None = None
     run_date: date | None = None
     now: datetime = field(default_factory=lambda: datetime.now(UTC))
     lookback_days: int = LOOKBACK_DAYS
     backfill_lookback_days: int = BACKFILL_LOOKBACK_DAYS
     model_lookback_days: int = MODEL_LOOKBACK_DAYS
+    models: Sequence[str] = SESSIONS_ONLY
     checkpoint_test_mode: bool = False
     assertion: bool = False
     thresholds: Thresholds = field(default_factory=Thresholds)
@@ -41,6 +45,8 @@ class Settings:
             raise ValueError(f"source_layout must be one of {sorted(SOURCE_LAYOUTS)}")
         if min(self.lookback_days, self.backfill_lookback_days, self.model_lookback_days) < 0:
             raise ValueError("a lookback cannot be negative")
+        if unknown := set(self.models).difference(MODELS):
+            raise ValueError(f"unknown models {sorted(unknown)}; choose from {list(MODELS)}")
         if self.now.tzinfo is None:
             raise ValueError("now needs a time zone")
         if self.run_date is None:
@@ -51,7 +57,9 @@ class Settings:
         """Read a settings file. An unknown key is an error rather than being ignored."""
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         values["thresholds"] = Thresholds(**values.get("thresholds", {}))
+        values["models"] = tuple(values.get("models", SESSIONS_ONLY))
         return cls(**values | overrides)
 
     def feeds(self, spark: SparkSession) -> Feeds:
-        return SOURCE_LAYOUTS[self.source_layout](spark, self.source)
+        layout = SOURCE_LAYOUTS[self.source_layout]
+        return layout(spark, self.source, overrides=self.source_overrides).with_all_fields()

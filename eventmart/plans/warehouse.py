@@ -9,6 +9,7 @@ TABLE_CLUSTERING = {
     "overwrite": "event_name",
     "checkpoint": "event_name",
     "backfill": "event_name",
+    "merged": "event_name",
     "mart": "event_name",
     "sessions": "session_source",
     "funnel": "step_no",
@@ -30,6 +31,7 @@ class Warehouse:
         self.overwrite = table("overwrite")
         self.checkpoint = table("checkpoint")
         self.backfill = table("backfill")
+        self.merged = table("merged")
         self.mart = table("mart")
         self.sessions = table("sessions")
         self.funnel = table("funnel")

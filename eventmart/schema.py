@@ -49,6 +49,31 @@ def delivery_schema(export_schema: StructType = EXPORT_SCHEMA) -> StructType:
     return StructType(arrival.fields + export_schema.fields)
 
 
+def widen(base: DataType, other: DataType | None) -> DataType:
+    """``base`` plus the fields that only ``other`` has, at any depth. ``base`` decides types."""
+    if isinstance(base, ArrayType) and isinstance(other, ArrayType):
+        return ArrayType(widen(base.elementType, other.elementType))
+    if not (isinstance(base, StructType) and isinstance(other, StructType)):
+        return base
+    extra = {field.name: field.dataType for field in other}
+    own = {field.name: widen(field.dataType, extra.pop(field.name, None)) for field in base}
+    return _struct(**own, **extra)
+
+
+def retyped_fields(old: DataType, new: DataType, *path: str) -> list[str]:
+    """The dotted names of the fields that both have, but with different types."""
+    if isinstance(old, ArrayType) and isinstance(new, ArrayType):
+        return retyped_fields(old.elementType, new.elementType, *path)
+    if not (isinstance(old, StructType) and isinstance(new, StructType)):
+        return [] if old.simpleString() == new.simpleString() else [".".join(path)]
+    return [
+        clash
+        for name in old.names
+        if name in new.names
+        for clash in retyped_fields(old[name].dataType, new[name].dataType, *path, name)
+    ]
+
+
 # Values of ``export_type``. The final feed sorts before the provisional one, and outranks it.
 DAILY = "daily"
 INTRADAY = "intraday"

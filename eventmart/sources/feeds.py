@@ -2,6 +2,7 @@
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from typing import Self
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from eventmart.functions.dates import format_compact_date, parse_compact_date
 from eventmart.periods import ALL_DATES, DateWindow, end_of_day
 from eventmart.runtime import no_rows
-from eventmart.schema import DAILY, EXPORT_SCHEMA, INTRADAY, delivery_schema
+from eventmart.schema import DAILY, EXPORT_SCHEMA, INTRADAY, delivery_schema, widen
 from eventmart.tables import files
 
 # A shard's folder is named by its feed's prefix and its date as YYYYMMDD.
@@ -26,14 +27,29 @@ class Feeds(ABC):
 
     Reads give *deliveries*: raw rows under the declared schema, with ``shard_date``,
     ``exported_at`` and ``export_type``. Fields that a file lacks are null.
+
+    ``overrides`` adapts an export that names or spells things differently: it maps the dotted
+    path of a declared field to the SQL expression that supplies it.
     """
 
     spark: SparkSession
     root: str
     schema: StructType = field(default_factory=lambda: EXPORT_SCHEMA)
+    overrides: Mapping[str, str] = field(default_factory=dict)
     exported_after: datetime | None = None
     exported_until: datetime | None = None
 
+    def with_all_fields(self) -> Self:
+        """Also read the fields that the newest files have beyond the declared ones.
+
+        Without this, a record that is stored whole would lose whatever the export added to it.
+        """
+        schema = self.schema
+        for path in filter(None, map(self._newest_path, (DAILY, INTRADAY))):
+            found = self.spark.read.parquet(path).drop("shard_date", "exported_at").schema
+            schema = widen(schema, found.toNullable())
+        return replace(self, schema=schema)
+
     def as_of(self, run_date: date) -> Self:
         """The feeds as a run on that date sees them."""
         return self.until(end_of_day(run_date))
@@ -67,12 +83,22 @@ class Feeds(ABC):
             rows = rows.where(F.col("exported_at") > self.exported_after)
         if self.exported_until:
             rows = rows.where(F.col("exported_at") <= self.exported_until)
-        return rows.withColumn("export_type", F.lit(feed))
+        columns = {"export_type": F.lit(feed)}
+        for path, expression in self.overrides.items():
+            name, _, inner = path.partition(".")
+            value = F.expr(expression)
+            record = columns.get(name, rows[name])
+            columns[name] = record.withField(inner, value) if inner else value
+        return rows.withColumns(columns)
 
     @abstractmethod
     def _scan(self, feed: str, shards: DateWindow) -> DataFrame:
         """One feed's rows in a range of shards."""
 
+    @abstractmethod
+    def _newest_path(self, feed: str) -> str | None:
+        """A file or folder that shows the feed's current schema, if it has any."""
+
 
 class FeedTables(Feeds):
     """Feeds kept as ``export_daily.parquet`` and ``export_intraday.parquet``.
@@ -85,6 +111,9 @@ class FeedTables(Feeds):
         rows = reader.parquet(f"{self.root}/export_{feed}.parquet")
         return rows if shards == ALL_DATES else rows.where(shards.covers("shard_date"))
 
+    def _newest_path(self, feed: str) -> str | None:
+        return files.newest_data_entry(self.spark, f"{self.root}/export_{feed}.parquet")
+
 
 class ShardFolders(Feeds):
     """Feeds kept as one folder per day: ``events_YYYYMMDD`` and ``events_intraday_YYYYMMDD``.
@@ -126,6 +155,11 @@ class ShardFolders(Feeds):
         }
         return self.spark.read.schema(schema).parquet(*folders).withColumns(arrival)
 
+    def _newest_path(self, feed: str) -> str | None:
+        newest_first = reversed(self.folders(feed))
+        found = (files.any_data_file(self.spark, folder) for folder in newest_first)
+        return next(filter(None, found), None)
+
 
 def _shard_date(feed: str, folder_name: str) -> date | None:
     match = re.fullmatch(SHARD_PREFIXES[feed] + "([0-9]{8})", folder_name)

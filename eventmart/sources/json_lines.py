@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from eventmart.functions.dates import format_compact_date, parse_compact_date
 from eventmart.functions.json_text import has_bad_integer, is_json_object, parse_integers_as_text
-from eventmart.runtime import materialize, run_together
+from eventmart.runtime import materialize, on_every_core, run_together
 from eventmart.schema import DAILY, EXPORT_SCHEMA
 from eventmart.tables.dated import DateTable
 from eventmart.tables.partitioned import PartitionedTable
@@ -55,8 +55,8 @@ class JsonExportStore:
         """
         origin = [name for name in lines.columns if name != "json_text"]
         is_ok = F.col("status") == "ok"
-        raw_if_needed = F.when(~is_ok, F.col("json_text"))
-        parsed = materialize(classify_lines(lines, self.schema).withColumn("json_text", raw_if_needed))
+        parsed = classify_lines(on_every_core(lines), self.schema)
+        parsed = materialize(parsed.withColumn("json_text", F.when(~is_ok, F.col("json_text"))))
         good = parsed.where(is_ok).select(*origin, "record.*")
         good = good.withColumn("event_date", parse_compact_date(F.col("event_date")))
         bad = parsed.where(~is_ok).select(*origin, "status", "json_text")

@@ -2,6 +2,7 @@
 
 Each package keeps them in its ``sql`` folder, under the name of the query. They take the obvious
 route, with no thought for scale, which makes them a readable definition and an independent test.
+For estimates and learned models they state the exact figures that these are judged against.
 """
 
 from importlib.resources import files

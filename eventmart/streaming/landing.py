@@ -16,13 +16,15 @@ class Landing:
     """A folder with Parquet files under ``daily`` and ``intraday``, and JSON lines under ``json``.
 
     Files must appear complete, for example by a rename. A backlog is worked off in batches of
-    ``max_batch_bytes``.
+    ``max_batch_bytes``. Spark remembers files for ``max_file_age`` behind the newest one, and
+    ignores a file whose modification time is older than that when it lands.
     """
 
     spark: SparkSession
     root: str
     schema: StructType = field(default_factory=lambda: EXPORT_SCHEMA)
     max_batch_bytes: int = 256 * 1024**3
+    max_file_age: str = "365d"
 
     def daily(self) -> DataFrame:
         return self._deliveries(DAILY)
@@ -71,5 +73,7 @@ class Landing:
 
     def _reader(self):
         return self.spark.readStream.options(
-            recursiveFileLookup=True, maxBytesPerTrigger=self.max_batch_bytes, maxFileAge="36500d"
+            recursiveFileLookup=True,
+            maxBytesPerTrigger=self.max_batch_bytes,
+            maxFileAge=self.max_file_age,
         )

@@ -29,7 +29,8 @@ class LiveSessions(StreamJob):
         self.sessions = self._table("sessions", "session_date", "user_pseudo_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        measure = F.when(is_event("page_view"), "page_views").when(is_event("purchase"), "purchases")
+        measure = F.when(is_event("page_view"), "page_views")
+        measure = measure.when(is_event("purchase"), "purchases")
         hits = flatten(stream).where(present(*SESSION_KEY))
         return hits.select(
             *SORTABLE_EVENT_KEY,

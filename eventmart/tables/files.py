@@ -6,6 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark's readers skip names that start like this.
+_HIDDEN = ("_", ".")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -26,16 +29,27 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of some entry in a folder that Spark's readers do not treat as hidden."""
+    """The path of some entry in a folder that is not hidden."""
     system, location = _locate(spark, folder)
     entries = system.listStatusIterator(location)
     while entries.hasNext():
         name = entries.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        if not name.startswith(_HIDDEN):
             return f"{folder}/{name}"
     return None
 
 
+def newest_data_entry(spark: SparkSession, path: str) -> str | None:
+    """The most recently changed entry of a folder that is not hidden; a file is its own."""
+    system, location = _locate(spark, path)
+    entries = [
+        (entry.getModificationTime(), entry.getPath().toString())
+        for entry in system.listStatus(location)
+        if not entry.getPath().getName().startswith(_HIDDEN)
+    ]
+    return max(entries)[1] if entries else None
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     system, location = _locate(spark, path)
     if not system.exists(location):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventmart.runtime import no_rows
+from eventmart.schema import retyped_fields, widen
 from eventmart.tables import files
 from eventmart.tables.notes import Notes
 
@@ -82,7 +83,10 @@ class PartitionedTable:
         if stored is None and self.partitions():
             raise FileExistsError(f"{self.path} holds partitions that belong to something else")
         if stored is not None:
-            schema = _widen(StructType.fromJson(stored), schema)
+            known = StructType.fromJson(stored)
+            if clashes := retyped_fields(known, schema):
+                raise TypeError(f"{self.path} stores other types for {', '.join(clashes)}")
+            schema = widen(schema, known)
         declared = schema.toNullable().jsonValue()
         if declared != stored:
             self.notes.update(schema=declared)
@@ -171,19 +175,3 @@ class PartitionedTable:
         # A dynamic overwrite skips partitions that get no rows, so these need a static one.
         writer = no_rows(self.spark, self.schema()).write.partitionBy(self.partition_by)
         writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
-
-
-def _widen(stored: StructType, incoming: StructType) -> StructType:
-    """The incoming fields, then those that only older files have, at any depth of records."""
-    widened = StructType()
-    for field in incoming:
-        kind = field.dataType
-        known = stored[field.name].dataType if field.name in stored.names else kind
-        if isinstance(known, StructType) and isinstance(kind, StructType):
-            kind = _widen(known, kind)
-        elif known.simpleString() != kind.simpleString():
-            raise TypeError(
-                f"{field.name} is stored as {known.simpleString()}, not {kind.simpleString()}"
-            )
-        widened.add(field.name, kind)
-    return StructType(widened.fields + [old for old in stored if old.name not in incoming.names])

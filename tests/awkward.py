@@ -14,7 +14,8 @@ from tests.rows import MINUTE, day, micros, moment, param, write_deliveries
 
 OFFSETS = (-63, -61, -60, -42, -41, -29, -22, -15, -14, -10, -9, -7, -6, -5, -4, -3, -2, -1, 0, 1)
 NAMES = ("page_view", "view_item", "add_to_cart", "begin_checkout", "purchase")
-ODD_NAMES = (None, "", "Page_View", "purchase ", "generate_lead", "größe", "￿", "😀")
+ODD_NAMES = (None, "", "Page_View", "purchase ", "generate_lead", "größe", "\uffff", "😀")
+ODD_VISITORS = (None, "", "V1", "😀", "\uffff")
 CHANNELS = (
     ("(direct)", "(none)", None),
     ("(direct)", None, None),
@@ -23,6 +24,16 @@ CHANNELS = (
     (None, "organic", None),
 )
 PAGES = ("/", "/a", "/a?x=1", "/a#top?x", "/A", "/b/", "", "?q", "/ü😀")
+BAD_DATES = (
+    None,
+    "",
+    "20240231",
+    "2024-01-27",
+    " 20240128",
+    "20240128\n",
+    "00000101",
+    "２０２４０１２８",
+)
 LARGEST = 2**63 - 1
 
 
@@ -58,11 +69,12 @@ def _delivery(dice: random.Random) -> dict:
 
     offset = dice.choice(OFFSETS + OFFSETS[-8:])
     shard, number = day(offset), dice.randrange(40)
+    session = mostly(dice.choice([1, 2, micros(shard) // 10**6]), -LARGEST)
     params = [
         param("page_location", dice.choice(PAGES)),
         param("page_title", dice.choice(["Home", "", None])),
         param("page_referrer", dice.choice(PAGES)),
-        param("ga_session_id", number=mostly(dice.choice([1, 2, micros(shard) // 10**6]), -LARGEST)),
+        param("ga_session_id", number=session),
         param("engagement_time_msec", number=mostly(dice.randrange(5_000), None, -7, LARGEST)),
     ]
     odd_params = [
@@ -76,21 +88,24 @@ def _delivery(dice: random.Random) -> dict:
         param("moves", "1") if offset < 0 else param("moves", number=1),
         param(f"since_{offset >= 0}"),
     ]
-    params = dice.sample(params, dice.choice([3, 5, 5, 5])) + dice.sample(odd_params, mostly(0, 1, 2))
+    params = dice.sample(params, dice.choice([3, 5, 5, 5]))
+    params += dice.sample(odd_params, mostly(0, 1, 2))
     dice.shuffle(params)
     return {
         "shard_date": shard,
-        "exported_at": moment(shard, mostly(dice.choice([1, 24, 31]), -5, 48, 73, 97, 1500, share=0.3)),
+        "exported_at": moment(
+            shard, mostly(dice.choice([1, 24, 31]), -5, 48, 73, 97, 1500, share=0.3)
+        ),
         "event_date": mostly(
             f"{shard:%Y%m%d}",
-            *(None, "", "20240231", "2024-01-27", " 20240128", "20240128\n", "00000101", "２０２４０１２８"),
+            *BAD_DATES,
             *(f"{day(dice.choice(OFFSETS)):%Y%m%d}" for _ in range(8)),
         ),
         "event_timestamp": instant(),
         "event_previous_timestamp": instant(),
         "event_name": mostly(dice.choice(NAMES + NAMES[:1]), *ODD_NAMES),
         "event_bundle_sequence_id": mostly(dice.randrange(3), None, LARGEST, -LARGEST),
-        "user_pseudo_id": mostly(mostly(f"v{number}", "hot", share=0.37), None, "", "V1", "😀", "￿"),
+        "user_pseudo_id": mostly(mostly(f"v{number}", "hot", share=0.37), *ODD_VISITORS),
         "user_id": mostly(None, f"v{number}", f"v{number + (number % 9 > 0)}", share=0.15),
         "is_active_user": dice.choice([True, False, None]),
         "event_params": mostly(params, None, [], share=0.04),
@@ -99,7 +114,9 @@ def _delivery(dice: random.Random) -> dict:
         "privacy_info": mostly({"analytics_storage": consent(), "ads_storage": consent()}, None),
         "ecommerce": mostly(
             {
-                "transaction_id": mostly(f"t{dice.randrange(90)}", None, "", "(not set)", share=0.3),
+                "transaction_id": mostly(
+                    f"t{dice.randrange(90)}", None, "", "(not set)", share=0.3
+                ),
                 "purchase_revenue": mostly(
                     dice.randrange(400) / 4, None, -3.5, *map(float, ("nan", "inf", "-inf"))
                 ),
@@ -126,7 +143,9 @@ def _jobs(dice: random.Random) -> pa.Table:
     jobs = [
         {
             "job_id": f"{dice.choice('aBé')}{number}",
-            "creation_time": moment(day(dice.choice(OFFSETS + (0,) * 10)), dice.choice([0, 11, 23.9])),
+            "creation_time": moment(
+                day(dice.choice(OFFSETS + (0,) * 10)), dice.choice([0, 11, 23.9])
+            ),
             "job_type": dice.choice(["QUERY", "QUERY", "QUERY", "query", "LOAD", None]),
             "query": dice.choice(texts),
             "total_bytes_billed": LARGEST if number % 50 < 2 else dice.choice(sizes),
@@ -139,6 +158,8 @@ def _jobs(dice: random.Random) -> pa.Table:
 
 def _runs(dice: random.Random) -> pa.Table:
     count = 60
+    lookbacks = [-1, 0, 3, 3, 7, 2**31 - 1]
+    statuses = ["SUCCEEDED", "SUCCEEDED", "succeeded", "FAILED", None]
     return pa.table(
         {
             "run_id": dice.sample(range(count), count),
@@ -147,7 +168,7 @@ def _runs(dice: random.Random) -> pa.Table:
                 for _ in range(count)
             ],
             "run_kind": dice.choices(["rolling", "backfill", "manual"], k=count),
-            "lookback_days": pa.array(dice.choices([-1, 0, 3, 3, 7, 2**31 - 1], k=count), pa.int32()),
-            "status": dice.choices(["SUCCEEDED", "SUCCEEDED", "succeeded", "FAILED", None], k=count),
+            "lookback_days": pa.array(dice.choices(lookbacks, k=count), pa.int32()),
+            "status": dice.choices(statuses, k=count),
         }
     )

@@ -92,12 +92,14 @@ def mart(spark: SparkSession, *events: dict) -> DataFrame:
 
 def values(frame: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several."""
-    rows = frame.select(*columns or frame.columns).collect()
+    rows = frame.select(*columns or ["*"]).collect()
     return sorted((row[0] if len(row) == 1 else tuple(row) for row in rows), key=_nulls_first)
 
 
 def _nulls_first(value):
-    return tuple(map(_nulls_first, value)) if isinstance(value, tuple) else (value is not None, value)
+    if isinstance(value, tuple):
+        return tuple(map(_nulls_first, value))
+    return value is not None, value
 
 
 def data_files(table: PartitionedTable, partition: object = "*") -> set[Path]:

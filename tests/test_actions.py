@@ -33,6 +33,7 @@ def test_the_example_settings_show_the_defaults():
 def test_actions_come_in_dependency_order_however_they_are_chosen():
     assert choose_actions(["validate"], ["two-tier"]) == ["mart", "sessions", "validate"]
     assert choose_actions(tags=["monthly"]) == ["backfill"]
+    assert choose_actions(["funnel"]) == choose_actions([], ["business-model"], models=["funnel"])
 
 
 @pytest.mark.parametrize("choice", [{"names": ["mart", "marts"]}, {"tags": ["hourly"]}])

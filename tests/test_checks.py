@@ -28,7 +28,8 @@ def test_row_count_is_judged_against_the_dates_that_have_rows(spark, today, chan
 def test_a_total_outage_shows_only_on_request(spark):
     events = mart(spark, *on(-1, 3))
     assert values(volume.row_count(events, TODAY)) == []
-    assert values(volume.row_count(events, TODAY, include_missing=True)) == [(TODAY, 0, 3.0, -100.0)]
+    outage = volume.row_count(events, TODAY, include_missing=True)
+    assert values(outage) == [(TODAY, 0, 3.0, -100.0)]
 
 
 def test_event_drops_are_strict_and_come_worst_first(spark):
@@ -41,7 +42,8 @@ def test_event_drops_are_strict_and_come_worst_first(spark):
     events = mart(spark, *rows, *on(0, 1, event_name="new"))
 
     def names(**options):
-        return [row.event_name for row in volume.event_distribution(events, TODAY, **options).collect()]
+        drops = volume.event_distribution(events, TODAY, **options)
+        return [row.event_name for row in drops.collect()]
 
     assert names() == ["worse", "bad"]
     assert names(include_missing=True) == ["silent", "worse", "bad"]
@@ -57,7 +59,8 @@ def test_null_rates_alert_only_above_their_limits(spark):
 
 def test_pairs_pass_and_triples_do_not(spark):
     events = mart(spark, *on(0, 2, event_timestamp=1), *on(0, 3, event_timestamp=None))
-    assert values(quality.duplicates(events, TODAY), "event_timestamp", "duplicate_count") == [(None, 3)]
+    found = quality.duplicates(events, TODAY)
+    assert values(found, "event_timestamp", "duplicate_count") == [(None, 3)]
 
 
 def test_direct_share_compares_the_rounded_percentage_of_first_events(spark):
@@ -76,7 +79,8 @@ def test_consent_compares_the_rounded_percentage_of_all_rows(spark):
 
     quiet = states(-1, Denied=751, Granted=1_749)
     loud = states(0, Denied=601, DENIED=1_000, Granted=399)
-    assert values(quality.consent(mart(spark, *quiet, *loud), TODAY)) == [(TODAY, 399, 601, 0, 30.1)]
+    alerts = quality.consent(mart(spark, *quiet, *loud), TODAY)
+    assert values(alerts) == [(TODAY, 399, 601, 0, 30.1)]
 
 
 def test_registrations_alert_from_eleven_on_also_in_hindsight(spark):
@@ -122,5 +126,6 @@ def test_the_suite_counts_what_each_check_returns(spark, sample_dir):
     assert [row.check_no for row in summary] == list(range(8))
     for _, name, violations, passed in summary:
         # The suite looks for duplicates in the mart, which has none by construction.
-        found = 0 if name == "duplicates" else len(run_sql(folder, statement("checks", f"check_{name}")))
+        alone = run_sql(folder, statement("checks", f"check_{name}"))
+        found = 0 if name == "duplicates" else len(alone)
         assert (violations, passed) == (found, found == 0 or name == "job_cost")

@@ -26,8 +26,10 @@ def test_the_event_log_tells_what_each_job_read_and_wrote(spark, awkward_dir, tm
     history = read_job_history(spark, log_dir)
     jobs = {job.query: job for job in history.collect()}
 
-    copy, size = jobs["copy the feed"], sum(f.stat().st_size for f in tmp_path.glob("copy/*.parquet"))
-    assert (copy.destination_table, copy.rows_read, copy.rows_written) == ("copy", *[daily.count()] * 2)
+    copy = jobs["copy the feed"]
+    size = sum(file.stat().st_size for file in tmp_path.glob("copy/*.parquet"))
+    assert copy.destination_table == "copy"
+    assert copy.rows_read == copy.rows_written == daily.count()
     assert copy.bytes_written == size
     assert jobs["read the copy"].total_bytes_billed == pytest.approx(size, rel=0.25)
     assert (jobs["fail"].total_bytes_billed, jobs["fail"].destination_table) == (None, None)
@@ -38,7 +40,8 @@ def test_the_event_log_tells_what_each_job_read_and_wrote(spark, awkward_dir, tm
 
 def test_refresh_runs_show_in_the_job_history(spark, awkward_dir):
     written = queries.scan_job_history(spark, awkward_dir).where("rows_written > 0")
-    assert values(written, "destination_table") == sorted(["mart", "mart_quarantine", "sessions"] * 2)
+    per_run = ["mart", "mart_quarantine", "sessions"]
+    assert values(written, "destination_table") == sorted(per_run * 2)
 
 
 def test_strategies_cost_more_the_more_they_catch(spark, sample_dir):

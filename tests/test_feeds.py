@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventmart.periods import DateWindow
+from eventmart.plans.overwrite import rebuild
 from eventmart.sources.feeds import FeedTables, ShardFolders
 from tests.compare import assert_same_rows
 from tests.rows import day, delivery, moment, values, write_feeds
@@ -38,7 +39,8 @@ def test_only_shards_of_the_feed_and_range_are_opened(spark, tmp_path):
 
 def test_a_shard_is_dated_by_its_folder_and_its_missing_fields_are_null(spark, tmp_path):
     consent = [{"ads_storage": "Denied"}]
-    write_shard(tmp_path / "events_intraday_20240130", event_date=["20240129"], privacy_info=consent)
+    folder = tmp_path / "events_intraday_20240130"
+    write_shard(folder, event_date=["20240129"], privacy_info=consent)
     row = ShardFolders(spark, str(tmp_path)).intraday().first()
     assert row.shard_date == day(0)
     assert tuple(row.privacy_info) == (None, "Denied")
@@ -51,3 +53,34 @@ def test_batches_divide_the_deliveries_at_utc_midnight(spark, tmp_path):
     rows = [delivery(-1, name, exported_at=instant) for name, instant in landings.items()]
     batches = write_feeds(spark, tmp_path, rows).split(day(-1), day(0))
     assert [values(batch.both(), "user_pseudo_id") for batch in batches] == [[n] for n in landings]
+
+
+def test_an_export_with_other_names_and_more_fields_can_be_adapted(spark, tmp_path, tables):
+    write_shard(
+        tmp_path / "events_20240130",
+        event_date=["20240130"],
+        client_id=["ann"],
+        privacy_info=[{"analytics_storage": "Yes", "ads_storage": "No"}],
+        device=[{"language": "pt", "category": "tv"}],
+    )
+    overrides = {
+        "user_pseudo_id": "client_id",
+        **{
+            path: f"decode({path}, 'Yes', 'Granted', 'No', 'Denied')"
+            for path in ("privacy_info.analytics_storage", "privacy_info.ads_storage")
+        },
+    }
+    rebuild(ShardFolders(spark, str(tmp_path), overrides=overrides).with_all_fields(), tables.mart)
+    shown = ("user_pseudo_id", "analytics_storage_consent", "ads_storage_consent", "device.*")
+    assert values(tables.mart.read_all(), *shown) == [("ann", "Granted", "Denied", "tv", "pt")]
+
+
+def test_feed_tables_may_be_folders_partitioned_by_shard(spark, awkward_dir, tmp_path):
+    files = FeedTables(spark, awkward_dir)
+    for feed in ("daily", "intraday"):
+        rows = getattr(files, feed)().drop("export_type")
+        rows.write.partitionBy("shard_date").parquet(str(tmp_path / f"export_{feed}.parquet"))
+    window = DateWindow(day(-2), day(0))
+    expected = files.both(window)
+    folders = FeedTables(spark, str(tmp_path)).with_all_fields()
+    assert_same_rows(folders.both(window).select(expected.columns), expected)

@@ -14,7 +14,8 @@ def evaluate(spark, *expressions) -> list:
 
 
 def test_only_eight_ascii_digits_naming_a_real_date_parse(spark):
-    bad = ["", "20230229", "20241301", "2024011", "2024-01-01", " 20240101", "20240101\n", "00000101"]
+    bad = ["20230229", "20241301", "00000101"]
+    bad += ["", "2024011", "2024-01-01", " 20240101", "20240101\n"]
     texts = [F.lit(text).cast("string") for text in ["20240229", None, "２０２４０１０１", *bad]]
     first, *rest = evaluate(spark, *map(dates.parse_compact_date, texts))
     assert first == date(2024, 2, 29)
@@ -31,15 +32,17 @@ def test_dates_and_hours_are_utc_also_before_the_epoch(spark):
 
 def test_percentages_take_exact_halves_away_from_zero(spark):
     parts = spark.range(-2_000, 2_001)
-    for part, percent in parts.select("id", ratios.rounded_percent(parts.id, F.lit(2_000))).collect():
+    percents = parts.select("id", ratios.rounded_percent(parts.id, F.lit(2_000)))
+    for part, percent in percents.collect():
         assert percent == float((Decimal(part) / 20).quantize(Decimal("0.1"), ROUND_HALF_UP))
 
 
 def test_a_ratio_exactly_on_its_limit_is_neither_above_nor_below(spark):
     whole = F.lit(10**18)
     parts = [F.lit(3 * 10**17 + step) for step in (-1, 0, 1)]
-    assert evaluate(spark, *(ratios.ratio_below(p, whole, 0.3) for p in parts)) == [True, False, False]
-    assert evaluate(spark, *(ratios.ratio_above(p, whole, 0.3) for p in parts)) == [False, False, True]
+    below = evaluate(spark, *(ratios.ratio_below(part, whole, 0.3) for part in parts))
+    above = evaluate(spark, *(ratios.ratio_above(part, whole, 0.3) for part in parts))
+    assert (below, above) == ([True, False, False], [False, False, True])
 
 
 def test_the_first_entry_counts_and_the_other_slot_never_does(spark, tmp_path):
@@ -69,6 +72,6 @@ def test_the_first_entry_counts_and_the_other_slot_never_does(spark, tmp_path):
 def test_a_strict_lookup_fails_only_if_its_own_key_repeats(spark, tmp_path):
     entries = [param("twice", "a"), param("twice", "b"), param("once", "c")]
     daily = write_feeds(spark, tmp_path, [delivery(0, event_params=entries)]).daily()
-    assert daily.select(params.text_param(daily.event_params, "once", strict=True)).first()[0] == "c"
+    assert values(daily.select(params.text_param(daily.event_params, "once", strict=True))) == ["c"]
     with pytest.raises(SparkRuntimeException, match="twice occurs more than once"):
         daily.select(params.text_param(daily.event_params, "twice", strict=True)).collect()

@@ -30,7 +30,7 @@ ODD_LINES = (
     *("", " ", "null", "1", '"text"', "[]", f"[{GOOD}]", "{}", "{", "}", f" \t{GOOD}\r\n"),
     *(GOOD + tail for tail in (" x", GOOD, f",{GOOD}", "]", "]}", ",", "}", "\0", "//", ',"a":1')),
     GOOD + ',{"_seal":"1"}]}',
-    *("{'event_date':'20240130'}", '{event_date:"20240130"}', "﻿" + GOOD, "\xa0" + GOOD),
+    *("{'event_date':'20240130'}", '{event_date:"20240130"}', "\ufeff" + GOOD, "\xa0" + GOOD),
     *(f'{{"event_date":"{text}"}}' for text in ("20240230", "2024-01-30", "20240130 ", "")),
     *(
         "{" + DATED + "," + member + "}"
@@ -61,7 +61,8 @@ def lines_dir(request, sample_dir, tmp_path_factory) -> str:
     damaged = []
     for _ in range(1_000):
         cut = dice.randrange(len(whole))
-        damaged.append(whole[:cut] + dice.choice([*'{}[]",:\\ 0e', ""]) + whole[cut + dice.randrange(3) :])
+        noise = dice.choice([*'{}[]",:\\ 0e', ""])
+        damaged.append(whole[:cut] + noise + whole[cut + dice.randrange(3) :])
     texts = [*ODD_LINES, GOOD, GOOD, *damaged]
     lines = [
         {"file_name": f"dump/{number % 3}.json", "line_no": number // 3 + 1, "json_text": text}
@@ -88,7 +89,8 @@ def status_of(record: dict | None) -> str:
         return "malformed"
     names = ("event_timestamp", "event_previous_timestamp", "event_bundle_sequence_id")
     slots = [(record, name) for name in names]
-    slots += [((entry or {}).get("value") or {}, "int_value") for entry in record.get("event_params") or ()]
+    for entry in filter(None, record.get("event_params") or ()):
+        slots.append((entry.get("value") or {}, "int_value"))
     for owner, name in slots:
         if (number := owner.get(name)) is not None:
             if not re.fullmatch("-?[0-9]+", str(number)) or not -(2**63) <= int(number) < 2**63:
@@ -102,12 +104,13 @@ def status_of(record: dict | None) -> str:
 
 
 def test_lines_get_the_status_and_values_that_a_strict_parser_gives(spark, lines_dir, tmp_path):
-    lines = [(file, number, status_of(record), record) for file, number, record in parsed_lines(lines_dir)]
+    lines = [(*line, status_of(record), record) for *line, record in parsed_lines(lines_dir)]
     result = ingest_json_export(spark, lines_dir)
     assert values(result, "file_name", "line_no", "status") == sorted(line[:3] for line in lines)
 
     arrival = {"shard_date": TODAY, "exported_at": moment(TODAY)}
-    write_feeds(spark, tmp_path, [record | arrival for *_, status, record in lines if status == "ok"])
+    good = [record | arrival for *_, status, record in lines if status == "ok"]
+    write_feeds(spark, tmp_path, good)
     loaded = result.where("status = 'ok'").select(*FLAT_COLUMNS)
     assert_matches_sql(loaded, str(tmp_path), statement("tables", "sink_partitioned"))
     assert result.where("status != 'ok'").dropna("all", subset=FLAT_COLUMNS).isEmpty()
@@ -118,14 +121,15 @@ def test_bad_lines_keep_their_text_and_a_reload_adds_nothing(spark, lines_dir, t
     for _ in range(2):
         store.load(lines)
     quarantined = store.quarantine.read_all().select(*lines.columns)
-    assert_same_rows(quarantined, lines.join(store.events.read_all(), ["file_name", "line_no"], "anti"))
+    not_loaded = lines.join(store.events.read_all(), ["file_name", "line_no"], "anti")
+    assert_same_rows(quarantined, not_loaded)
     assert store.events.read_all().count() + quarantined.count() == lines.count()
 
 
 def test_the_field_inventory_equals_a_recursive_walk(spark, lines_dir):
     def walk(members: dict, parents: tuple):
         for name, value in members.items():
-            kinds = {'"': "string", "{": "object", "[": "array", "n": "null", "t": "boolean", "f": "boolean"}
+            kinds = dict(zip('"{[ntf', ["string", "object", "array", "null", "boolean", "boolean"]))
             yield ".".join((*parents, name)), kinds.get(json.dumps(value)[0], "number")
             if isinstance(value, dict):
                 yield from walk(value, (*parents, name))

@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from eventmart.functions.dates import MICROS_PER_DAY
 from eventmart.learning import queries
 from eventmart.learning.cookieless import model_cookieless_traffic
 from eventmart.learning.propensity import purchase_propensity
@@ -17,8 +16,8 @@ from eventmart.learning.volume import forecast_hourly_volume
 from eventmart.operators.queries import mart_view
 from eventmart.runtime import materialize
 from eventmart.schema import FLAT_COLUMNS
-from eventmart.statements import with_shared_views
-from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from eventmart.statements import statement
+from tests.compare import assert_matches_sql, assert_same_rows, assert_same_table, run_sql
 from tests.rows import day, mart, micros, values
 
 SCALES = ["sf0.01", "sf0.1"]
@@ -36,36 +35,26 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_the_volume_forecast_beats_a_flat_week(spark, sample_dir, scale):
-    forecast = queries.volume_forecast(spark, sample_dir(scale))
-    hours = forecast.withColumn("day", F.floor(F.unix_micros("hour_start") / MICROS_PER_DAY))
-    hours = hours.toArrow().to_pandas()
-    counts = f"SELECT event_name, event_timestamp // {MICROS_PER_DAY}, count(*) FROM mart GROUP BY ALL"
-    rows = run_sql(sample_dir(scale), with_shared_views(counts)).to_pylist()
-    daily = {(name, number): count for name, number, count in map(dict.values, rows)}
-    flat = [
-        sum(daily.get((name, number - age), 0) for age in range(1, 8)) / 168
-        for name, number in zip(hours.event_name, hours.day)
-    ]
-    error = ((hours.actual_events - hours.expected_events) ** 2).sum()
-    assert error <= 0.7 * ((hours.actual_events - flat) ** 2).sum()
-
-
-def test_the_volume_forecast_covers_every_hour_and_ignores_its_own_day(awkward_mart, awkward_dir):
-    forecast = forecast_hourly_volume(awkward_mart, day(-3), day(-2))
-    expected = """
-        SELECT event_name, hour_start, count(event_timestamp) AS actual_events
-        FROM (SELECT DISTINCT event_name FROM mart
-              WHERE event_name IS NOT NULL AND event_timestamp < epoch_us(DATE '2024-01-27')) AS known
-        JOIN range(DATE '2024-01-27', DATE '2024-01-29', INTERVAL 1 HOUR) AS hours(hour_start) ON true
-        LEFT JOIN (SELECT *, date_trunc('hour', make_timestamp(event_timestamp)) AS hour_start FROM mart)
-            USING (event_name, hour_start)
-        GROUP BY ALL"""
-    assert_matches_sql(forecast.drop("expected_events"), awkward_dir, with_shared_views(expected))
-    assert all(0 <= count < np.inf for count in values(forecast, "expected_events"))
+    forecast = queries.volume_forecast(spark, sample_dir(scale)).toArrow().to_pandas()
+    flat = run_sql(sample_dir(scale), statement("learning", "hourly_actuals")).to_pandas()
+    error = ((forecast.actual_events - forecast.expected_events) ** 2).sum()
+    assert error <= 0.7 * ((flat.actual_events - flat.flat_baseline) ** 2).sum()
 
+
+def test_the_volume_forecast_covers_every_hour_of_every_known_name(spark, awkward_dir):
+    forecast = queries.volume_forecast(spark, awkward_dir).toArrow()
+    actuals = run_sql(awkward_dir, statement("learning", "hourly_actuals"))
+    assert_same_table(forecast.drop("expected_events"), actuals.drop("flat_baseline"))
+    assert all(0 <= count < np.inf for count in forecast["expected_events"].to_pylist())
+
+
+def test_the_volume_forecast_ignores_its_own_day(awkward_mart):
     earlier = awkward_mart.where(F.col("event_timestamp") < micros(day(-2)))
-    blind = forecast_hourly_volume(earlier, day(-3), day(-2))
-    assert_same_rows(blind.drop("actual_events"), forecast.drop("actual_events"))
+    blind, informed = (
+        forecast_hourly_volume(events, day(-3), day(-2)).drop("actual_events")
+        for events in (earlier, awkward_mart)
+    )
+    assert_same_rows(blind, informed)
 
 
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.55), ("sf0.1", 0.6)])
@@ -77,13 +66,8 @@ def test_propensity_ranks_later_sessions_and_is_calibrated(spark, sample_dir, sc
 
 def test_propensity_scores_exactly_the_later_sessions(spark, awkward_dir):
     scored = queries.session_purchase_propensity(spark, awkward_dir)
-    expected = """
-        SELECT user_pseudo_id, ga_session_id, min(event_date) AS start_date,
-               count(*) FILTER (event_name = 'purchase') > 0 AS purchased
-        FROM mart
-        WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL AND event_timestamp IS NOT NULL
-        GROUP BY ALL HAVING start_date >= DATE '2024-01-21'"""
-    assert_matches_sql(scored.drop("probability"), awkward_dir, with_shared_views(expected))
+    expected = statement("learning", "session_outcomes")
+    assert_matches_sql(scored.drop("probability"), awkward_dir, expected)
     assert all(0 < chance < 1 for chance in values(scored, "probability"))
 
 
@@ -119,15 +103,8 @@ def test_the_value_forecast_tells_future_buyers_apart(spark, sample_dir, scale):
 def test_the_value_forecast_ignores_rows_from_the_cutoff_on(awkward_mart, awkward_dir):
     cutoff = date(2024, 1, 16)
     forecast = forecast_lifetime_value(awkward_mart, cutoff)
-    expected = """
-        SELECT user_pseudo_id,
-               coalesce(sum(amount) FILTER (event_date < DATE '2024-01-16'), 0) AS past_revenue,
-               coalesce(sum(amount) FILTER (event_date - DATE '2024-01-16' BETWEEN 0 AND 13), 0)
-                   AS actual_revenue
-        FROM (SELECT DISTINCT user_pseudo_id FROM mart WHERE event_date < DATE '2024-01-16')
-        LEFT JOIN purchases USING (user_pseudo_id)
-        WHERE user_pseudo_id IS NOT NULL GROUP BY ALL"""
-    assert_matches_sql(forecast.drop("predicted_revenue"), awkward_dir, with_shared_views(expected))
+    expected = statement("learning", "revenue_around_cutoff")
+    assert_matches_sql(forecast.drop("predicted_revenue"), awkward_dir, expected)
 
     blind = forecast_lifetime_value(awkward_mart.where(F.col("event_date") < cutoff), cutoff)
     shown = ("user_pseudo_id", "predicted_revenue")
@@ -148,15 +125,9 @@ def test_segments_are_settled_and_explain_most_of_the_spread(spark, sample_dir,
 
 
 def test_segments_report_exact_habits_on_odd_rows(spark, awkward_dir):
-    expected = """
-        SELECT user_pseudo_id, count(DISTINCT event_date) AS active_days,
-               count(*) FILTER (event_name = 'page_view') AS page_views,
-               count(*) FILTER (event_name = 'purchase') AS purchases,
-               sum(greatest(engagement_time_msec, 0)) / 1000 AS engagement_sec
-        FROM mart WHERE user_pseudo_id IS NOT NULL AND analytics_storage_consent = 'Granted'
-        GROUP BY ALL"""
+    expected = statement("learning", "visitor_habits")
     habits = queries.visitor_segments(spark, awkward_dir).drop("segment")
-    assert_matches_sql(habits, awkward_dir, with_shared_views(expected))
+    assert_matches_sql(habits, awkward_dir, expected)
 
 
 @pytest.mark.parametrize("kinds", [1, 2])
@@ -176,7 +147,8 @@ def test_cookieless_estimates_recover_visitors_whose_ids_were_hidden(spark, samp
     totals = model_cookieless_traffic(hidden).toArrow().to_pandas().sum(numeric_only=True)
 
     def distinct(rows, *columns) -> int:
-        return rows.dropna(subset=columns).select("event_date", "device_category", *columns).distinct().count()
+        identified = rows.dropna(subset=columns)
+        return identified.select("event_date", "device_category", *columns).distinct().count()
 
     truth = known.where(denied)
     assert totals.cookieless_hits == truth.count()
@@ -186,12 +158,8 @@ def test_cookieless_estimates_recover_visitors_whose_ids_were_hidden(spark, samp
 
 def test_cookieless_estimates_stay_within_what_the_hits_allow(spark, awkward_dir):
     model = materialize(queries.cookieless_visitor_model(spark, awkward_dir))
-    expected = """
-        SELECT event_date, device_category, count(DISTINCT user_pseudo_id) AS consented_visitors,
-               count(*) - count(user_pseudo_id) AS cookieless_hits
-        FROM mart WHERE analytics_storage_consent = if(user_pseudo_id IS NULL, 'Denied', 'Granted')
-        GROUP BY ALL"""
+    expected = statement("learning", "cookieless_counts")
     counted = model.select("event_date", "device_category", "consented_visitors", "cookieless_hits")
-    assert_matches_sql(counted, awkward_dir, with_shared_views(expected))
+    assert_matches_sql(counted, awkward_dir, expected)
     for row in model.collect():
         assert 0 <= row.modelled_visitors <= row.modelled_sessions <= row.cookieless_hits

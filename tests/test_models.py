@@ -1,6 +1,5 @@
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
-from datetime import timedelta
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -13,20 +12,20 @@ from eventmart.models.identity import person_lifetime_value
 from eventmart.models.sessions import session_facts
 from eventmart.operators.flatten import flatten
 from eventmart.sources.feeds import FeedTables
-from eventmart.statements import statement, with_shared_views
+from eventmart.statements import statement
 from tests.compare import assert_matches_sql, run_sql
 from tests.rows import MINUTE, TODAY, day, mart, micros, values
 
 
-def sql_rows(folder: str, query: str) -> list[tuple]:
-    return [tuple(row.values()) for row in run_sql(folder, with_shared_views(query)).to_pylist()]
+def exact(folder: str, name: str) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(folder, statement("models", name)).to_pylist()]
 
 
-def grouped(rows) -> dict[tuple, list]:
-    groups = defaultdict(list)
-    for *key, value in rows:
-        groups[tuple(key)].append(value)
-    return groups
+def by_key(rows) -> dict[tuple, object]:
+    """Each row's last value under the values before it."""
+    found = {tuple(row[:-1]): row[-1] for row in rows}
+    assert len(found) == len(rows)
+    return found
 
 
 def test_engagement_counts_only_with_consent(spark):
@@ -79,12 +78,14 @@ def test_the_funnel_follows_order_across_time_slices_and_ties(spark):
 def test_a_lost_session_id_comes_from_the_nearest_then_earlier_donor(spark):
     hits = [(0, 7), (0, 5), (30, None), (31, None), (60, 1), (90, None), (91, None)]
     events = [{"event_timestamp": at * MINUTE, "ga_session_id": session} for at, session in hits]
-    repaired = values(infer_missing_sessions(mart(spark, *events)), "event_timestamp", "inferred_session_id")
+    inferred = infer_missing_sessions(mart(spark, *events))
+    repaired = values(inferred, "event_timestamp", "inferred_session_id")
     assert [session for _, session in repaired] == [5, 1, 1, None]
 
 
 def test_a_shared_terminal_and_a_refused_sign_in_link_nobody(spark):
-    sign_ins = [("kiosk", f"m{n}") for n in range(6)] + [("phone", "m0"), ("laptop", "m0"), ("tv", "m1")]
+    sign_ins = [("kiosk", f"m{n}") for n in range(6)]
+    sign_ins += [("phone", "m0"), ("laptop", "m0"), ("tv", "m1")]
     events = [
         {"user_pseudo_id": visitor, "user_id": account, "event_name": "purchase"}
         for visitor, account in sign_ins
@@ -113,18 +114,8 @@ def test_consent_can_be_looked_up_at_any_time(spark, tmp_path):
 
 
 def test_page_purchase_chance_equals_a_direct_solution(spark, data_dir):
-    hits = sql_rows(
-        data_dir,
-        """SELECT user_pseudo_id, ga_session_id,
-                  if(event_name = 'page_view', regexp_extract(page_location, '^[^?#]*'), NULL)
-           FROM mart
-           WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL
-             AND event_timestamp IS NOT NULL
-             AND (event_name = 'purchase' OR event_name = 'page_view' AND page_location IS NOT NULL)
-           ORDER BY event_timestamp, event_name, event_bundle_sequence_id NULLS FIRST""",
-    )
     steps = []
-    for path in grouped(hits).values():
+    for (path,) in exact(data_dir, "session_paths"):
         bought = None in path
         steps += pairwise([*(path[: path.index(None)] if bought else path), bought])
     views = Counter(page for page, _ in steps)
@@ -143,17 +134,12 @@ def test_page_purchase_chance_equals_a_direct_solution(spark, data_dir):
 
 
 def test_sketched_visitors_are_close_to_the_exact_counts(spark, data_dir):
-    query = "SELECT shard_date, geo.country, user_pseudo_id FROM export_daily"
-    seen = grouped(row for row in sql_rows(data_dir, query) if row[2] is not None)
-    result = queries.approx_active_visitors(spark, data_dir).collect()
-    assert Counter(row[:3] for row in result) == {(*key, n): 1 for key in seen for n in (1, 7, 28)}
-    for end, country, length, estimate in result:
-        days = (seen.get((end - timedelta(days=age), country), ()) for age in range(length))
-        assert estimate == pytest.approx(len(set().union(*days)), rel=0.05, abs=2)
+    counts = by_key(exact(data_dir, "exact_window_visitors"))
+    estimates = by_key(queries.approx_active_visitors(spark, data_dir).collect())
+    assert estimates == pytest.approx(counts, rel=0.05, abs=2)
 
 
 def assert_quantiles(samples: list[float], estimates: dict[float, float], slack: float) -> None:
-    samples = sorted(samples)
     for share, estimate in estimates.items():
         below, up_to = bisect_left(samples, estimate), bisect_right(samples, estimate)
         assert below < up_to
@@ -162,9 +148,7 @@ def assert_quantiles(samples: list[float], estimates: dict[float, float], slack:
 
 
 def test_lateness_quantiles_have_the_right_rank(spark, data_dir):
-    query = """SELECT export_type, event_name, (epoch_us(exported_at) - event_timestamp) / 1e6
-               FROM deliveries WHERE event_timestamp IS NOT NULL"""
-    delays = grouped(sql_rows(data_dir, query))
+    delays = by_key(exact(data_dir, "sorted_delays"))
     result = queries.approx_lateness_quantiles(spark, data_dir).collect()
     assert len(result) == len(delays)
     for feed, name, count, p50, p95, p99, longest in result:
@@ -174,9 +158,7 @@ def test_lateness_quantiles_have_the_right_rank(spark, data_dir):
 
 
 def test_engagement_quantiles_have_the_right_rank(spark, data_dir):
-    query = """SELECT session_source, session_medium, engagement_time_sec
-               FROM session_rows WHERE engagement_time_sec > 0"""
-    times = grouped(sql_rows(data_dir, query))
+    times = by_key(exact(data_dir, "sorted_engagement"))
     result = queries.approx_engagement_quantiles(spark, data_dir).collect()
     assert len(result) == len(times)
     for source, medium, count, p50, p90 in result:
@@ -185,11 +167,11 @@ def test_engagement_quantiles_have_the_right_rank(spark, data_dir):
 
 
 def test_heavy_visitors_are_all_found_and_light_ones_never(spark, data_dir):
-    query = "SELECT shard_date, user_pseudo_id FROM export_daily WHERE user_pseudo_id IS NOT NULL"
-    rows = sql_rows(data_dir, query)
-    exact, totals = Counter(rows), Counter(shard for shard, _ in rows)
-    result = {row[:2]: row[2:] for row in queries.approx_heavy_visitors(spark, data_dir).collect()}
-    assert {key for key, count in exact.items() if 50 * count >= totals[key[0]]} <= set(result)
-    for key, (estimate, total) in result.items():
-        assert total == totals[key[0]] <= 100 * exact[key]
-        assert abs(estimate - exact[key]) <= total / 100
+    reported = {row[:2]: row for row in queries.approx_heavy_visitors(spark, data_dir).collect()}
+    for shard, visitor, count, total in exact(data_dir, "exact_visitor_shares"):
+        if row := reported.pop((shard, visitor), None):
+            assert row.shard_rows == total <= 100 * count
+            assert abs(row.rows_estimate - count) <= total / 100
+        else:
+            assert 50 * count < total
+    assert not reported

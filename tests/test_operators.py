@@ -30,10 +30,13 @@ def winners(flat):
     return materialize(pick_winners(flat))
 
 
-@pytest.mark.parametrize("column", ["event_date", "is_active_user", "ga_session_id", "transaction_id"])
+@pytest.mark.parametrize(
+    "column", ["event_date", "is_active_user", "ga_session_id", "transaction_id"]
+)
 def test_asking_for_fewer_columns_never_changes_the_winner(flat, winners, column):
     columns = [*EVENT_KEY, column]
-    assert_same_rows(pick_winners(flat.union(flat).repartition(5), columns), winners.select(columns))
+    doubled_and_shuffled = flat.union(flat).repartition(5)
+    assert_same_rows(pick_winners(doubled_and_shuffled, columns), winners.select(columns))
 
 
 def test_sliced_running_aggregates_equal_plain_windows(winners):
@@ -54,8 +57,9 @@ def test_sliced_running_aggregates_equal_plain_windows(winners):
 
 
 def test_components_of_a_long_chain_a_hub_and_odd_edges(spark):
-    groups = [[f"chain {n:04}" for n in range(300)], ["hub", *map(str, range(500))], ["", "😀"], ["x"]]
-    edges = [*pairwise(groups[0]), *(("hub", spoke) for spoke in groups[1][1:])]
+    chain, star = [f"chain {n:04}" for n in range(300)], ["hub", *map(str, range(500))]
+    groups = [chain, star, ["", "😀"], ["x"]]
+    edges = [*pairwise(chain), *(("hub", spoke) for spoke in star[1:])]
     edges += [("", "😀"), ("😀", ""), ("", "😀"), ("x", "x")]
     labels = connected_components(spark.createDataFrame(pa.table(list(zip(*edges)), ["a", "b"])))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
@@ -77,7 +81,8 @@ def solve_walks(spark, steps: Counter, **options) -> dict[str, float]:
 def test_success_chance_crosses_long_chains_and_nearly_closed_loops(spark):
     chain = [f"step {n}" for n in range(3_000)]
     steps = Counter(pairwise([*chain, "ping"]))
-    steps.update({("ping", "pong"): 10**6, ("pong", "ping"): 10**6, ("ping", True): 1, ("ping", False): 3})
+    steps.update({("ping", "pong"): 10**6, ("pong", "ping"): 10**6})
+    steps.update({("ping", True): 1, ("ping", False): 3})
     chances = solve_walks(spark, steps)
     assert list(chances.values()) == pytest.approx([0.25] * 3_002, abs=1e-8)
 
@@ -87,7 +92,8 @@ def test_success_chance_over_several_blocks_equals_a_direct_solution(spark):
     states = [f"s{n}" for n in range(30)]
     steps = Counter()
     for _ in range(400):
-        steps.update(pairwise([*dice.choices(states, k=dice.choice([1, 1, 1, 2])), dice.random() < 0.3]))
+        walk = dice.choices(states, k=dice.choice([1, 1, 1, 2]))
+        steps.update(pairwise([*walk, dice.random() < 0.3]))
     matrix, wins = np.zeros((30, 30)), np.zeros(30)
     for (state, target), count in steps.items():
         row = states.index(state)
@@ -97,3 +103,9 @@ def test_success_chance_over_several_blocks_equals_a_direct_solution(spark):
             matrix[row, states.index(target)] -= count
     expected = dict(zip(states, np.linalg.solve(matrix, wins)))
     assert solve_walks(spark, steps, transitions_per_block=50) == pytest.approx(expected, abs=1e-10)
+
+
+def test_a_trail_across_blocks_does_not_take_a_pass_per_step(spark):
+    steps = Counter(pairwise([*map(str, range(200)), True]))
+    chances = solve_walks(spark, steps, transitions_per_block=20, max_passes=3)
+    assert chances == dict.fromkeys(map(str, range(200)), 1.0)

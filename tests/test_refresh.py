@@ -72,7 +72,8 @@ def test_a_backfill_collects_what_the_daily_run_misses(spark, tmp_path, tables):
     overwrite.refresh_recent(feeds, tables.mart, TODAY)
     assert visitors(tables.mart) == []
     overwrite.backfill(feeds, tables.backfill, TODAY, start=TODAY.replace(day=1))
-    assert values(tables.backfill.read_all(), "event_params.value.string_value") == [["crm", "till"]]
+    origins = values(tables.backfill.read_all(), "event_params.value.string_value")
+    assert origins == [["crm", "till"]]
     overwrite.backfill(feeds, tables.backfill, TODAY)
     assert visitors(tables.backfill) == ["backdated", "last month"]
 
@@ -163,7 +164,8 @@ def test_increments_carry_totals_forward_and_spare_earlier_model_dates(spark, tm
         order = {"purchase_revenue": amount}
         return delivery(offset, late_days=late_days, event_name="purchase", ecommerce=order)
 
-    feeds = write_feeds(spark, tmp_path, [purchase(-9, 1.0), purchase(-3, 20.0, 3), purchase(0, 4.0)])
+    purchases = [purchase(-9, 1.0), purchase(-3, 20.0, late_days=3), purchase(0, 4.0)]
+    feeds = write_feeds(spark, tmp_path, purchases)
     two_tier.load_history(feeds.as_of(day(-2)), tables, ["lifetime_value"])
     earlier = data_files(tables.lifetime_value)
     two_tier.refresh_tiers(feeds, tables, TODAY, models=["lifetime_value"])
@@ -175,7 +177,8 @@ def test_increments_carry_totals_forward_and_spare_earlier_model_dates(spark, tm
 
 def test_a_merge_moves_an_event_to_its_corrected_date(spark, tmp_path, tables):
     provisional = delivery(-1, event_timestamp=micros(day(-2), 12))
-    feeds = write_feeds(spark, tmp_path, [delivery(-9, "other"), delivery(-2, late_days=2)], [provisional])
+    daily = [delivery(-9, "other"), delivery(-2, late_days=2)]
+    feeds = write_feeds(spark, tmp_path, daily, [provisional])
     first, second = feeds.split(day(-1))
     merging.merge_batch(first, tables.mart, 0)
     other = data_files(tables.mart, day(-9))
@@ -185,7 +188,7 @@ def test_a_merge_moves_an_event_to_its_corrected_date(spark, tmp_path, tables):
     assert data_files(tables.mart, day(-9)) == other
 
 
-def test_new_deliveries_are_marked_applied_only_after_the_write(spark, tmp_path, tables, monkeypatch):
+def test_deliveries_count_as_applied_only_after_the_write(spark, tmp_path, tables, monkeypatch):
     old = [delivery(-50, "resent"), delivery(-40, "corrected")]
     new = [delivery(-50, "resent", 50), delivery(-40, "corrected", 40, user_id="member")]
     feeds = write_feeds(spark, tmp_path, old + new + [delivery(0, "undated", event_date=None)])
@@ -201,7 +204,8 @@ def test_new_deliveries_are_marked_applied_only_after_the_write(spark, tmp_path,
 
 
 def test_the_overlay_adds_today_without_writing(spark, tmp_path, tables):
-    feeds = write_feeds(spark, tmp_path, [delivery(-1), delivery(0, "final")], [delivery(0, "live")])
+    daily = [delivery(-1), delivery(0, "final")]
+    feeds = write_feeds(spark, tmp_path, daily, [delivery(0, "live")])
     overwrite.rebuild(feeds, tables.mart)
     before = data_files(tables.mart)
     overlay = unnest(two_tier.with_today(tables.mart, feeds, TODAY))

@@ -1,19 +1,20 @@
 """Every query that has a SQL statement returns what the statement does."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
 from pathlib import Path
 
 import pytest
 
 import eventmart
+from eventmart.cli import ready_made_queries
 from eventmart.statements import statement
 from tests.compare import assert_same_table, run_sql
 
-QUERIES = sorted(
+QUERIES = ready_made_queries()
+STATED = sorted(
     (path.parts[-3], path.stem)
     for path in Path(eventmart.__file__).parent.glob("*/sql/*.sql")
-    if path.stem != "shared_views"
+    if path.stem in QUERIES
 )
 
 
@@ -23,8 +24,7 @@ def results(request, spark, sample_dir, awkward_dir):
     folders = {"sample": sample_dir("sf0.001"), "awkward": awkward_dir}
 
     def run(package: str, name: str, tables: str):
-        query = getattr(import_module(f"eventmart.{package}.queries"), name)
-        return query(spark, folders[tables]).toArrow(), folders[tables]
+        return QUERIES[name](spark, folders[tables]).toArrow(), folders[tables]
 
     pool = ThreadPoolExecutor(4)
     selected = [item for item in request.session.items if item.module is request.module]
@@ -33,7 +33,7 @@ def results(request, spark, sample_dir, awkward_dir):
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
-@pytest.mark.parametrize(("package", "name"), QUERIES)
+@pytest.mark.parametrize(("package", "name"), STATED)
 def test_query_matches_its_statement(request, results, package, name, tables):
     actual, folder = results[request.node.name].result()
     assert_same_table(actual, run_sql(folder, statement(package, name)))

@@ -44,7 +44,9 @@ def deliver(landing):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_arrival_and_a_repeated_batch_change_nothing(spark, awkward_dir, landing, tmp_path, name):
+def test_shuffled_arrival_and_a_repeated_batch_change_nothing(
+    spark, awkward_dir, landing, tmp_path, name
+):
     kind, root = JOBS[name], str(tmp_path / "job")
 
     class Dying(kind):
@@ -55,7 +57,8 @@ def test_shuffled_arrival_and_a_repeated_batch_change_nothing(spark, awkward_dir
     def land(half: bool) -> None:
         for feed in ("daily", "intraday"):
             rows = getattr(FeedTables(spark, awkward_dir), feed)().drop("export_type")
-            rows.where((F.rand(7) < 0.5) == half).write.mode("append").parquet(f"{landing.root}/{feed}")
+            arrived = rows.where((F.rand(7) < 0.5) == half)
+            arrived.write.mode("append").parquet(f"{landing.root}/{feed}")
 
     stream = getattr(landing, kind.reads)
     land(True)
@@ -108,7 +111,8 @@ def test_a_late_hit_joins_two_visits_across_midnight(spark, deliver, tmp_path):
 
 def test_late_rows_are_kept_whole(spark, deliver, tmp_path):
     job = LateRouter(spark, str(tmp_path / "job"))
-    deliver(job, "daily", delivery(-9, "in time", 3), delivery(-9, "late", 4, geo={"country": "PT"}))
+    late = delivery(-9, "late", late_days=4, geo={"country": "PT"})
+    deliver(job, "daily", delivery(-9, "in time", late_days=3), late)
     assert values(job.late_rows.read_all(), "user_pseudo_id", "geo.country") == [("late", "PT")]
 
 

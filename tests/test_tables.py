@@ -65,7 +65,7 @@ def test_replacing_a_window_empties_dates_without_new_rows_and_spares_older_file
     older = data_files(table, day(-4))
     for _ in range(2):
         table.replace_window(rows((-3, "new", 1)), day(-3))
-        assert values(table.read_all(), "event_date", "name") == [(day(-4), "old"), (day(-3), "new")]
+        assert values(table.read_all()) == [(day(-4), "old", 1), (day(-3), "new", 1)]
     assert data_files(table, day(-4)) == older
     assert table.newest_date() == day(-3)
     assert table.spark.read.parquet(table.path).count() == 2
@@ -90,7 +90,8 @@ def test_a_folder_that_holds_other_data_is_never_written(table, rows):
 def test_columns_and_record_fields_can_be_added_but_not_retyped(table, rows):
     table.append(rows((-1, "old", 1)).withColumn("device", F.struct(F.lit("tv").alias("kind"))))
     wider = F.struct(F.lit("pc").alias("kind"), F.lit("pt").alias("language"))
-    table.append(rows((0, "new", 2)).withColumns({"device": wider, "extra": F.lit(7)}).drop("amount"))
+    newer = rows((0, "new", 2)).withColumns({"device": wider, "extra": F.lit(7)})
+    table.append(newer.drop("amount"))
     assert values(table.read_all(), "name", "amount", "extra", "device.language") == [
         ("new", None, 7, "pt"),
         ("old", 1, None, None),
