@@ -20,14 +20,14 @@ def quality_history(mart: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) ->
     )
     drops = (
         volume.with_baseline(volume.daily_counts(mart), limits.event_count_days)
+        .where("event_count > 0")
         .groupBy("event_date")
         .agg(F.count_if(volume.event_count_dropped(limits)).alias("dropped_events"))
     )
-    report = (
-        volume.with_baseline(dates, limits.row_count_days, by=())
-        .join(_session_alerts(mart, limits), "event_date", "left")
-        .join(drops, "event_date", "left")
-    )
+    usual = volume.with_baseline(dates, limits.row_count_days, by=()).drop("event_count")
+    report = dates
+    for figures in (usual, drops, _session_alerts(mart, limits)):
+        report = report.join(figures, "event_date", "left")
     return report.select(
         "event_date",
         F.col("event_count").alias("row_count"),

@@ -1,7 +1,7 @@
 """Volume checks: each day's counts against those of the days before.
 
 A baseline is the mean over the earlier dates that have rows; dates without any are left out
-rather than counted as zero. Every window here runs over daily counts, one row per date.
+rather than counted as zero.
 """
 
 from collections.abc import Sequence
@@ -23,19 +23,26 @@ def daily_counts(mart: DataFrame, by: Sequence[str] = ("event_name",)) -> DataFr
 
 
 def with_baseline(counts: DataFrame, days: int, by: Sequence[str] = ("event_name",)) -> DataFrame:
-    """Add ``baseline_days``, ``baseline_total``, ``avg_count`` and ``pct_change`` to counts."""
-    before = Window.partitionBy(*by).orderBy(F.unix_date("event_date")).rangeBetween(-days, -1)
+    """Daily counts against their baseline over the ``days`` dates before.
+
+    Each count is handed to the dates whose baseline it is part of. A date that gets only such
+    counts appears too, with an ``event_count`` of 0, so outages show without any calendar.
+    """
+    age, count = F.col("age"), F.col("event_count")
+    earlier = F.when(age > 0, count)
     scaled_count, total = _count_and_baseline()
-    return counts.withColumns(
-        {
-            "baseline_days": F.count("*").over(before),
-            "baseline_total": F.sum("event_count").over(before),
-        }
-    ).withColumns(
-        {
-            "avg_count": F.try_divide(total, F.col("baseline_days")),
-            "pct_change": rounded_percent(scaled_count - total, total),
-        }
+    return (
+        counts.withColumnRenamed("event_date", "seen_date")
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
+        .groupBy(F.date_add("seen_date", age).alias("event_date"), *by)
+        .agg(
+            F.sum(F.when(age == 0, count).otherwise(0)).alias("event_count"),
+            F.count(earlier).alias("baseline_days"),
+            F.avg(earlier).alias("avg_count"),
+            F.sum(earlier).alias("baseline_total"),
+            F.max(F.when(age > 0, F.col("seen_date"))).alias("last_seen_date"),
+        )
+        .withColumn("pct_change", rounded_percent(scaled_count - total, total))
     )
 
 
@@ -52,7 +59,8 @@ def event_count_dropped(limits: Thresholds) -> Column:
 
 def trailing_baseline(mart: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Every date's count per event name against its mean over the week before."""
-    return with_baseline(daily_counts(mart), limits.event_count_days).drop("baseline_total")
+    days = with_baseline(daily_counts(mart), limits.event_count_days)
+    return days.where("event_count > 0").drop("baseline_total", "last_seen_date")
 
 
 def row_count(
@@ -92,23 +100,10 @@ def silent_outages(
     """Dates up to the run date on which an event name seen in the week before has no rows."""
     until_run = DateWindow(end=run_date).covers()
     counts = materialize(daily_counts(mart.where(until_run)))
-    # Each count speaks for its own date and the next week; a date spoken for only by others is
-    # an outage, so no calendar has to be crossed with the names.
-    own_day = F.unix_date("event_date")
-    spoken_for = counts.where(present("event_name")).select(
-        "event_name",
-        "event_count",
-        F.col("event_date").alias("seen_date"),
-        F.explode(F.sequence(own_day, own_day + limits.event_count_days)).alias("day"),
-    )
     gaps = (
-        spoken_for.groupBy(F.date_from_unix_date("day").alias("event_date"), "event_name")
-        .agg(
-            F.count("*").alias("baseline_days"),
-            F.avg("event_count").alias("avg_count"),
-            F.max("seen_date").alias("last_seen_date"),
-        )
-        .where(until_run & (F.col("last_seen_date") < F.col("event_date")))
+        with_baseline(counts.where(present("event_name")), limits.event_count_days)
+        .where(until_run & (F.col("event_count") == 0))
+        .select("event_date", "event_name", "baseline_days", "avg_count", "last_seen_date")
     )
     dates = counts.select("event_date", F.lit(False).alias("whole_day_missing")).distinct()
     return gaps.join(dates, "event_date", "left").fillna(True, ["whole_day_missing"])
@@ -122,14 +117,6 @@ def _count_and_baseline() -> tuple[Column, Column]:
 def _run_date_counts(
     mart: DataFrame, run_date: date, days: int, by: Sequence[str], include_missing: bool
 ) -> DataFrame:
-    today = date_literal(run_date)
     counts = daily_counts(mart.where(DateWindow.ending(run_date, days).covers()), by)
-    if include_missing:
-        own = F.struct("event_date", "event_count")
-        zero = F.struct(today.alias("event_date"), F.lit(0).cast("long").alias("event_count"))
-        counts = (
-            counts.select(*by, F.inline(F.array(own, zero)))
-            .groupBy("event_date", *by)
-            .agg(F.sum("event_count").alias("event_count"))
-        )
-    return with_baseline(counts, days, by).where(F.col("event_date") == today)
+    today = with_baseline(counts, days, by).where(F.col("event_date") == date_literal(run_date))
+    return today if include_missing else today.where("event_count > 0")

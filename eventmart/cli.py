@@ -50,7 +50,7 @@ STREAM_JOBS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Exits with 2 for bad arguments or settings and 1 for a failed assertion."""
+    """Run one command. Exits with 2 for bad arguments or paths and with 3 for failed checks."""
     parser = _parser()
     options = parser.parse_args(argv)
     if "settings" in options:
@@ -62,9 +62,12 @@ def main(argv: Sequence[str] | None = None) -> int:
             parser.error(f"cannot use the settings in {options.settings}: {problem}")
     try:
         options.command(options)
+    except FileNotFoundError as problem:
+        print(f"eventmart: {problem}", file=sys.stderr)
+        return 2
     except ChecksFailed as failure:
-        print(f"checks failed: {failure}", file=sys.stderr)
-        return 1
+        print(f"eventmart: checks failed: {failure}", file=sys.stderr)
+        return 3
     return 0
 
 

@@ -44,8 +44,11 @@ class Feeds(ABC):
 
         Without this, a record that is stored whole would lose whatever the export added to it.
         """
+        paths = [path for feed in (DAILY, INTRADAY) if (path := self._newest_path(feed))]
+        if not paths:
+            raise FileNotFoundError(f"there are no exports in {self.root}")
         schema = self.schema
-        for path in filter(None, map(self._newest_path, (DAILY, INTRADAY))):
+        for path in paths:
             found = self.spark.read.parquet(path).drop("shard_date", "exported_at").schema
             schema = widen(schema, found.toNullable())
         return replace(self, schema=schema)
@@ -123,6 +126,9 @@ class ShardFolders(Feeds):
     """
 
     def folders(self, feed: str, shards: DateWindow = ALL_DATES) -> list[str]:
+        # Taken for an empty feed, a mistyped root would make a refresh clear its whole window.
+        if not files.exists(self.spark, self.root):
+            raise FileNotFoundError(f"there is no folder {self.root}")
         return [
             f"{self.root}/{name}"
             for name in files.list_names(self.spark, self.root)

@@ -21,6 +21,8 @@ def file_statistics(table: PartitionedTable) -> DataFrame:
 
 def compact(table: PartitionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite, clustered, the partitions with more files than their size needs; return them."""
+    if not table.exists():
+        raise FileNotFoundError(f"there is no table at {table.path}")
     table.recover()
     files_needed = {
         partition: needed

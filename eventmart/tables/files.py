@@ -42,6 +42,8 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
 def newest_data_entry(spark: SparkSession, path: str) -> str | None:
     """The most recently changed entry of a folder that is not hidden; a file is its own."""
     system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
     entries = [
         (entry.getModificationTime(), entry.getPath().toString())
         for entry in system.listStatus(location)

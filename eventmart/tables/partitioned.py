@@ -1,5 +1,6 @@
 """A Parquet table with one folder per partition, changed only through Spark's own writer."""
 
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
@@ -93,7 +94,10 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
-        self._writer(rows).mode("append").parquet(self.path)
+        # Appends stage their files under an attempt number, 0 by default. Sharing it would commit
+        # whatever a killed append left there along with these rows.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
     def append_once(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows under a growing ``batch_id``. A second try replaces what the first one left."""

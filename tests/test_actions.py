@@ -54,12 +54,22 @@ def test_a_chosen_action_writes_only_its_own_table(settings_file, tables):
 
 
 def test_an_asserted_run_fails_on_violations_after_refreshing(settings_file, tables, capsys):
-    assert main(["run", settings_file, "--run-date", str(TODAY), "--assert"]) == 1
+    assert main(["run", settings_file, "--run-date", str(TODAY), "--assert"]) == 3
     assert "consent: 1" in capsys.readouterr().err
     for table in (tables.overwrite, tables.checkpoint, tables.backfill, tables.sessions):
         assert values(table.read_all(), "user_pseudo_id") == ["ann"]
 
 
+@pytest.mark.parametrize("wrong_folder", ["missing", "warehouse"])
+def test_a_wrong_source_does_not_clear_the_window(settings_file, tables, wrong_folder):
+    command = ["run", settings_file, "--run-date", str(TODAY), "--action", "mart"]
+    assert main(command) == 0
+    before, file = data_files(tables.mart), Path(settings_file)
+    file.write_text(file.read_text().replace('/in"', f'/{wrong_folder}"'))
+    assert main(command) == 2
+    assert data_files(tables.mart) == before
+
+
 def test_a_misspelled_setting_is_a_usage_error(settings_file, capsys):
     with open(settings_file, "a") as file:
         file.write("\nlookback_dys = 5")

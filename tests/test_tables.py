@@ -100,6 +100,14 @@ def test_columns_and_record_fields_can_be_added_but_not_retyped(table, rows):
         table.append(rows((0, "bad", 1)).withColumn("amount", F.lit("one")))
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left(table, rows):
+    # Made up for the test: the output of a task that finished just before its process was killed.
+    leftover = f"{table.path}/_temporary/0/task_202401300000_0001_m_000000"
+    rows((0, "killed", 1)).write.partitionBy("event_date").parquet(leftover)
+    table.append(rows((0, "new", 1)))
+    assert values(table.read_all(), "name") == ["new"]
+
+
 def test_a_numbered_append_can_be_repeated(table, rows):
     table.append_once(rows((0, "a", 1)), 0)
     table.append_once(rows((0, "b", 1)), 1)
