@@ -122,7 +122,7 @@ def _publish(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    table = getattr(Warehouse(build_session(), options.settings.target), options.table)
+    table = Warehouse(build_session(), options.settings.target).table(options.table)
     print(f"compacted {len(compact(table))} dates of {table.path}")
 
 

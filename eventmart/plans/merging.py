@@ -65,17 +65,25 @@ def apply_new_deliveries(feeds: Feeds, table: DateTable) -> list[str]:
     Only dates whose rows really change are written, and these are returned. The newest applied
     ``exported_at`` is noted last, so a stopped run is simply repeated.
     """
-    applied = table.notes.get("applied_until_micros")
-    if applied is not None:
-        feeds = feeds.after(instant_from_micros(applied))
-    deliveries = feeds.both()
+    deliveries = _new_deliveries(feeds, table)
     (newest,) = deliveries.agg(F.unix_micros(F.max("exported_at"))).first()
-    written = merge_winners(table, deliveries, batch_id=applied or 0)
+    written = merge_winners(table, deliveries, batch_id=table.notes.get("applied_until_micros", 0))
     if newest is not None:
         table.notes.update(applied_until_micros=newest)
     return written
 
 
+def dates_at_stake(feeds: Feeds, table: DateTable) -> set[str]:
+    """The dates that :func:`apply_new_deliveries` could change, found without writing anything."""
+    events = flatten(_new_deliveries(feeds, table))
+    return {*table.partitions_of(events), *_dates_holding(table, events)}
+
+
+def _new_deliveries(feeds: Feeds, table: DateTable) -> DataFrame:
+    applied = table.notes.get("applied_until_micros")
+    return (feeds if applied is None else feeds.after(instant_from_micros(applied))).both()
+
+
 def _dates_holding(table: DateTable, events: DataFrame) -> list[str]:
     """The stored dates that have any of these events. Only key columns are read."""
     stored = table.read_all().where(in_time_span_of(events))

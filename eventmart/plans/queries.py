@@ -188,8 +188,8 @@ def merge_upsert(
     """The mart after merging the feeds batch by batch, with the batch that last wrote each row."""
     feeds, tables = fresh_start(spark, data_dir)
     for batch_no, batch in enumerate(feeds.split(*batch_ends)):
-        merging.merge_batch(batch, tables.mart, batch_no)
-    return unnest(tables.mart.read_all())
+        merging.merge_batch(batch, tables.merged, batch_no)
+    return unnest(tables.merged.read_all())
 
 
 def changed_dates_refresh(
@@ -197,14 +197,12 @@ def changed_dates_refresh(
 ) -> DataFrame:
     """How each date of the mart changes when the deliveries after a date are applied to it."""
     feeds, tables = fresh_start(spark, data_dir)
-    merging.apply_new_deliveries(feeds.as_of(loaded_until), tables.mart)
-    before = materialize(tables.mart.read_all())
-    written = merging.apply_new_deliveries(feeds, tables.mart)
-    return changes_by_date(
-        unnest(before.where(F.col("event_date").cast("string").isin(written))),
-        unnest(tables.mart.read_partitions(written)),
-        FLAT_COLUMNS,
-    )
+    mart = tables.merged
+    merging.apply_new_deliveries(feeds.as_of(loaded_until), mart)
+    dates = merging.dates_at_stake(feeds, mart)
+    before = materialize(unnest(mart.read_partitions(dates)))
+    merging.apply_new_deliveries(feeds, mart)
+    return changes_by_date(before, unnest(mart.read_partitions(dates)), FLAT_COLUMNS)
 
 
 def add_column_refresh(
@@ -265,7 +263,7 @@ def run_all_actions(spark: SparkSession, data_dir: str, now: datetime = REPORT_T
     tables = Warehouse(spark, settings.target)
 
     def visitors_in(name: str) -> DataFrame:
-        stored = getattr(tables, name).read_all()
+        stored = tables.table(name).read_all()
         return stored.select(F.lit(name).alias("table_name"), "event_date", "user_pseudo_id")
 
     names = ("overwrite", "checkpoint", "mart", "sessions", "backfill")

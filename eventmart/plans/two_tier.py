@@ -38,7 +38,7 @@ SESSIONS_ONLY = ("sessions",)
 
 def refresh_model(warehouse: Warehouse, model: str, start: date | None) -> None:
     """Replace a model's dates from ``start`` on, or all of them, from the stored mart."""
-    with getattr(warehouse, model).loading_from(start) as first:
+    with warehouse.table(model).loading_from(start) as first:
         _write_model(warehouse, model, first)
 
 
@@ -85,7 +85,7 @@ def _run(
     with ExitStack() as loads:
         # The models count as unfinished from the moment that the mart starts to change.
         starts = {
-            model: loads.enter_context(getattr(warehouse, model).loading_from(model_start))
+            model: loads.enter_context(warehouse.table(model).loading_from(model_start))
             for model in models
         }
         if mart.unfinished_from() or mart.notes.get("awaiting_models") != this_run:
@@ -97,6 +97,6 @@ def _run(
 
 
 def _write_model(warehouse: Warehouse, model: str, start: date | None) -> None:
-    table = getattr(warehouse, model)
+    table = warehouse.table(model)
     events = warehouse.mart.read(start or date.min)
     table.replace_window(MODELS[model](events, table, start), start)

@@ -1,5 +1,7 @@
 """The tables that the refresh plans maintain, and how each is laid out."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
 from eventmart.tables.dated import DateTable
@@ -19,23 +21,31 @@ TABLE_CLUSTERING = {
 }
 
 
+def _shortcut(name: str) -> property:
+    return property(lambda warehouse: warehouse.table(name))
+
+
+@dataclass(frozen=True)
 class Warehouse:
     """A folder of tables, all partitioned by ``event_date``. Each is created when first written."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        def table(name: str) -> DateTable:
-            return DateTable(spark, f"{root}/{name}", cluster_by=(TABLE_CLUSTERING[name],))
-
-        self.spark = spark
-        self.root = root
-        self.overwrite = table("overwrite")
-        self.checkpoint = table("checkpoint")
-        self.backfill = table("backfill")
-        self.merged = table("merged")
-        self.mart = table("mart")
-        self.sessions = table("sessions")
-        self.funnel = table("funnel")
-        self.lifetime_value = table("lifetime_value")
-        self.published = table("published")
-        self.held = table("held")
-        self.check_results = f"{root}/checks"
+    spark: SparkSession
+    root: str
+
+    overwrite = _shortcut("overwrite")
+    checkpoint = _shortcut("checkpoint")
+    backfill = _shortcut("backfill")
+    merged = _shortcut("merged")
+    mart = _shortcut("mart")
+    sessions = _shortcut("sessions")
+    funnel = _shortcut("funnel")
+    lifetime_value = _shortcut("lifetime_value")
+    published = _shortcut("published")
+    held = _shortcut("held")
+
+    @property
+    def check_results(self) -> str:
+        return f"{self.root}/checks"
+
+    def table(self, name: str) -> DateTable:
+        return DateTable(self.spark, f"{self.root}/{name}", cluster_by=(TABLE_CLUSTERING[name],))

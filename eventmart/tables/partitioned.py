@@ -92,6 +92,15 @@ class PartitionedTable:
         if declared != stored:
             self.notes.update(schema=declared)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows spread over tasks and sorted as the table's files hold them."""
+        if FILE_NUMBER in rows.columns:
+            spread = rows.repartition(self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
+        else:
+            # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
+            spread = rows.hint("rebalance", self.partition_by)
+        return spread.sortWithinPartitions(self.partition_by, *self.cluster_by)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
         # Appends stage their files under an attempt number, 0 by default. Sharing it would commit
@@ -166,14 +175,9 @@ class PartitionedTable:
         return f"{self.path}/{self.partition_by}={partition}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if FILE_NUMBER in rows.columns:
-            spread = rows.repartition(self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
-        else:
-            # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
-            spread = rows.hint("rebalance", self.partition_by)
-        self.declare(spread.schema)
-        writer = spread.sortWithinPartitions(self.partition_by, *self.cluster_by).write
-        return writer.partitionBy(self.partition_by).option("partitionOverwriteMode", "dynamic")
+        rows = self.arrange(rows)
+        self.declare(rows.schema)
+        return rows.write.partitionBy(self.partition_by).option("partitionOverwriteMode", "dynamic")
 
     def _overwrite_with_no_rows(self, folder: str) -> None:
         # A dynamic overwrite skips partitions that get no rows, so these need a static one.

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from tests.rows import MINUTE, day, micros, moment, param, write_deliveries
 
 OFFSETS = (-63, -61, -60, -42, -41, -29, -22, -15, -14, -10, -9, -7, -6, -5, -4, -3, -2, -1, 0, 1)
+LAST_WEEK = list(range(-7, 0))
 NAMES = ("page_view", "view_item", "add_to_cart", "begin_checkout", "purchase")
 ODD_NAMES = (None, "", "Page_View", "purchase ", "generate_lead", "größe", "\uffff", "😀")
 ODD_VISITORS = (None, "", "V1", "😀", "\uffff")
@@ -37,7 +38,7 @@ BAD_DATES = (
 LARGEST = 2**63 - 1
 
 
-def write_awkward_tables(folder: Path, seed: int, events: int = 2_500) -> None:
+def write_awkward_tables(folder: Path, seed: int, events: int = 4_000) -> None:
     dice = random.Random(seed)
     feeds = {"daily": [], "intraday": []}
     for _ in range(events):
@@ -57,7 +58,9 @@ def _delivery(dice: random.Random) -> dict:
         return dice.choice(odd) if dice.random() < share else usual
 
     def channel():
-        return mostly(dict(zip(("source", "medium", "campaign"), dice.choice(CHANNELS))), None)
+        # Two days ago nearly everything was direct.
+        names = mostly(CHANNELS[0], None, *CHANNELS, share=0.15 if offset == -2 else 1)
+        return names and dict(zip(("source", "medium", "campaign"), names))
 
     def instant():
         minutes = dice.choice([0, 0, 1, 2, 9, 30, 31, 60, 90, 700, 1439])
@@ -67,7 +70,7 @@ def _delivery(dice: random.Random) -> dict:
     def consent():
         return mostly(dice.choice(["Granted", "Granted", "Denied"]), None, "granted", "DENIED")
 
-    offset = dice.choice(OFFSETS + OFFSETS[-8:])
+    offset = dice.choice([*OFFSETS, *LAST_WEEK * 3])
     shard, number = day(offset), dice.randrange(40)
     session = mostly(dice.choice([1, 2, micros(shard) // 10**6]), -LARGEST)
     params = [
@@ -106,7 +109,7 @@ def _delivery(dice: random.Random) -> dict:
         "event_name": mostly(dice.choice(NAMES + NAMES[:1]), *ODD_NAMES),
         "event_bundle_sequence_id": mostly(dice.randrange(3), None, LARGEST, -LARGEST),
         "user_pseudo_id": mostly(mostly(f"v{number}", "hot", share=0.37), *ODD_VISITORS),
-        "user_id": mostly(None, f"v{number}", f"v{number + (number % 9 > 0)}", share=0.15),
+        "user_id": mostly(None, f"v{number}", f"v{number + (number % 9 > 0)}", share=0.3),
         "is_active_user": dice.choice([True, False, None]),
         "event_params": mostly(params, None, [], share=0.04),
         "collected_traffic_source": channel(),
