@@ -1,6 +1,8 @@
 """Exact comparisons of two versions of an event table. Null equals null and NaN equals NaN."""
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,15 +34,24 @@ def drift(
     )
 
 
-def changes_by_date(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+class TableState(NamedTuple):
+    """A table at one moment: every date's ``count``, and the rows of dates that may lose some."""
+
+    counts: DataFrame
+    rows: DataFrame
+
+
+def changes_by_date(before: TableState, after: TableState) -> DataFrame:
     """For each date that differs, the rows added and removed; a correction is one of each."""
-    sides = before.selectExpr(*columns, "1 AS old", "0 AS new").union(
-        after.selectExpr(*columns, "0 AS old", "1 AS new")
+    parts = (
+        before.rows.exceptAll(after.rows).selectExpr("event_date", "1", "0", "0"),
+        before.counts.selectExpr("event_date", "0", "count", "0"),
+        after.counts.selectExpr("event_date", "0", "0", "count"),
     )
-    rows = sides.groupBy(*columns).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
-    dates = rows.groupBy("event_date").agg(
-        F.expr("sum(greatest(new - old, 0)) AS rows_added"),
-        F.expr("sum(greatest(old - new, 0)) AS rows_removed"),
+    figures = reduce(DataFrame.union, parts).toDF("event_date", "removed", "old", "new")
+    dates = figures.groupBy("event_date").agg(
+        F.expr("sum(new - old + removed) AS rows_added"),
+        F.sum("removed").alias("rows_removed"),
         F.sum("new").alias("row_count"),
     )
     return dates.where("rows_added + rows_removed > 0")

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.events import present
-from eventmart.runtime import materialize
-from eventmart.tables.merge import fold
+from eventmart.tables.merge import absorb
 from eventmart.tables.partitioned import PartitionedTable
 
 ACTIVITY_WINDOWS = (1, 7, 28)
@@ -99,7 +98,7 @@ def merge_profiles(table: PartitionedTable, flat: DataFrame) -> None:
             F.struct(F.bitwise_not(time).alias("reversed_time"), "user_id"),
         ).alias("last_sign_in"),
     )
-    fold(table, materialize(_combine_profiles(sightings)), _combine_profiles)
+    absorb(table, sightings, ["visitor_bucket", "user_pseudo_id"], _combine_profiles)
 
 
 def read_profiles(table: PartitionedTable) -> DataFrame:

@@ -12,7 +12,7 @@ from eventmart.operators.dedup import SORTABLE_EVENT_KEY, in_time_span_of, pick_
 from eventmart.operators.flatten import flatten, rejected
 from eventmart.operators.joins import join_null_safe
 from eventmart.periods import instant_from_micros
-from eventmart.runtime import materialize, run_together
+from eventmart.runtime import run_together
 from eventmart.schema import MART_LAYOUT
 from eventmart.sources.feeds import Feeds
 from eventmart.tables.dated import DateTable
@@ -41,10 +41,8 @@ def merge_winners(
     """
 
     def merge() -> list[str]:
-        events = materialize(pick_winners(flatten(deliveries), layout))
-        return upsert(
-            table, events, SORTABLE_EVENT_KEY, precedence, lambda: _dates_holding(table, events)
-        )
+        events = pick_winners(flatten(deliveries), layout)
+        return upsert(table, events, SORTABLE_EVENT_KEY, precedence, in_time_span_of)
 
     def set_aside() -> None:
         batch_quarantine_of(table).append_once(rejected(deliveries), batch_id)
@@ -73,19 +71,13 @@ def apply_new_deliveries(feeds: Feeds, table: DateTable) -> list[str]:
     return written
 
 
-def dates_at_stake(feeds: Feeds, table: DateTable) -> set[str]:
-    """The dates that :func:`apply_new_deliveries` could change, found without writing anything."""
-    events = flatten(_new_deliveries(feeds, table))
-    return {*table.partitions_of(events), *_dates_holding(table, events)}
+def dates_at_stake(feeds: Feeds, table: DateTable) -> list[str]:
+    """The dates that could lose a row to :func:`apply_new_deliveries`. Nothing is written."""
+    events = flatten(_new_deliveries(feeds, table)).select(*SORTABLE_EVENT_KEY)
+    stored = table.read_all().where(in_time_span_of(events))
+    return table.partitions_of(join_null_safe(stored, events, SORTABLE_EVENT_KEY, "semi"))
 
 
 def _new_deliveries(feeds: Feeds, table: DateTable) -> DataFrame:
     applied = table.notes.get("applied_until_micros")
     return (feeds if applied is None else feeds.after(instant_from_micros(applied))).both()
-
-
-def _dates_holding(table: DateTable, events: DataFrame) -> list[str]:
-    """The stored dates that have any of these events. Only key columns are read."""
-    stored = table.read_all().where(in_time_span_of(events))
-    keys = events.select(*SORTABLE_EVENT_KEY)
-    return table.partitions_of(join_null_safe(stored, keys, SORTABLE_EVENT_KEY, "semi"))

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.audits.differences import changes_by_date
+from eventmart.audits.differences import TableState, changes_by_date
 from eventmart.checks.suite import run_checks
 from eventmart.functions.dates import date_literal
 from eventmart.functions.params import param_count
@@ -199,10 +199,17 @@ def changed_dates_refresh(
     feeds, tables = fresh_start(spark, data_dir)
     mart = tables.merged
     merging.apply_new_deliveries(feeds.as_of(loaded_until), mart)
-    dates = merging.dates_at_stake(feeds, mart)
-    before = materialize(unnest(mart.read_partitions(dates)))
+    at_stake = merging.dates_at_stake(feeds, mart)
+
+    def state() -> TableState:
+        return TableState(
+            counts=mart.read_all().groupBy("event_date").count(),
+            rows=unnest(mart.read_partitions(at_stake)).select(*FLAT_COLUMNS),
+        )
+
+    before = TableState(*map(materialize, state()))
     merging.apply_new_deliveries(feeds, mart)
-    return changes_by_date(before, unnest(mart.read_partitions(dates)), FLAT_COLUMNS)
+    return changes_by_date(before, state())
 
 
 def add_column_refresh(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from eventmart.operators.dedup import SORTABLE_EVENT_KEY, pick_winners, winner_order
 from eventmart.operators.flatten import flatten, unnest
 from eventmart.plans.merging import merge_winners
-from eventmart.runtime import materialize
 from eventmart.schema import MART_LAYOUT
 from eventmart.sources.json_lines import JsonExportStore
 from eventmart.streaming.job import StreamJob
@@ -27,7 +26,7 @@ class TodayTable(StreamJob):
         return flatten(stream).select(*RANKED_LAYOUT)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        winners = materialize(pick_winners(batch, RANKED_LAYOUT, within=["event_date"]))
+        winners = pick_winners(batch, RANKED_LAYOUT, within=["event_date"])
         keys = (*SORTABLE_EVENT_KEY, "event_date")
         upsert(self.events, winners, keys, winner_order(RANKED_LAYOUT))
 

@@ -13,7 +13,7 @@ from eventmart.periods import BACKFILL_LOOKBACK_DAYS, LOOKBACK_DAYS
 from eventmart.runtime import materialize
 from eventmart.schema import DAILY, EVENT_KEY, INTRADAY
 from eventmart.streaming.job import StreamJob, first_sightings, storage_date
-from eventmart.tables.merge import fold, upsert
+from eventmart.tables.merge import absorb, fold_once, upsert
 
 
 class HourlyCounts(StreamJob):
@@ -35,7 +35,7 @@ class HourlyCounts(StreamJob):
             F.lit(1).alias("events"),
             F.isnull("user_pseudo_id").cast("int").alias("anonymous_events"),
         )
-        fold(self.counts, increments, self._add_up, batch_id)
+        fold_once(self.counts, increments, self._add_up, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read_all().drop("storage_date")
@@ -83,7 +83,7 @@ class QualityAlerts(StreamJob):
         ).withColumn("delivery_date", utc_date("hour_start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self.hours, materialize(batch), ["hour_start"])
+        upsert(self.hours, batch, ["hour_start"])
 
     def result(self) -> DataFrame:
         alerts = self.hours.read_all().select("hour_start", F.inline("alerts"), "row_count")
@@ -108,7 +108,7 @@ class FeedConfirmation(StreamJob):
         return stream.select(*SORTABLE_EVENT_KEY, storage_date().alias("storage_date"), *arrivals)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fold(self.statuses, batch, self._earliest)
+        absorb(self.statuses, batch, (*SORTABLE_EVENT_KEY, "storage_date"), self._earliest)
 
     def result(self) -> DataFrame:
         # Events known from the daily feed alone are stored too: their intraday row may yet come.
@@ -163,7 +163,7 @@ class LateRouter(StreamJob):
             F.col("exported_at").alias("last_exported_at"),
             (F.col("lag_days") > self.backfill_lookback_days).cast("int").alias("beyond_backfill"),
         )
-        fold(self.queue, entries, self._per_shard, batch_id)
+        fold_once(self.queue, entries, self._per_shard, batch_id)
 
     def result(self) -> DataFrame:
         return self.queue.read_all().drop("shard_month")

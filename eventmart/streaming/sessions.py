@@ -15,7 +15,7 @@ from eventmart.operators.flatten import flatten
 from eventmart.runtime import materialize
 from eventmart.schema import SESSION_KEY
 from eventmart.streaming.job import StreamJob, first_sightings, storage_date
-from eventmart.tables.merge import fold
+from eventmart.tables.merge import fold_once
 
 
 class LiveSessions(StreamJob):
@@ -59,7 +59,7 @@ class LiveSessions(StreamJob):
         session_date = storage_date(F.try_multiply("ga_session_id", F.lit(MICROS_PER_SECOND)))
         changes = extent.unionByName(counts, allowMissingColumns=True)
         changes = changes.withColumn("session_date", session_date)
-        fold(self.sessions, changes, self._per_session, batch_id)
+        fold_once(self.sessions, changes, self._per_session, batch_id)
 
     def result(self) -> DataFrame:
         stored = self.sessions.read_all()
@@ -102,7 +102,7 @@ class VisitWindows(StreamJob):
         # leaves even the busiest visitor with a few dozen spans a day.
         period = period_number(F.col("visit_start"), self.gap)
         spans = materialize(self._collapse(hits.withColumn("visit_no", period)))
-        fold(self.visits, spans, self._join_up, batch_id, lambda: self._dates_in_reach(spans))
+        fold_once(self.visits, spans, self._join_up, batch_id, lambda: self._dates_in_reach(spans))
 
     def result(self) -> DataFrame:
         return self.visits.read_all().drop("end_date")

@@ -1,73 +1,130 @@
-"""Merging new rows into a stored table, rewriting only the partitions that they change."""
+"""Merging new rows into a stored table.
+
+A keyed merge first looks, on key columns alone, for the partitions in which a stored and an
+incoming row meet. Only those are rewritten. All other rows are appended, so a few backdated events
+cost a few small files and not a copy of every date that they fall on.
+"""
 
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmart.operators.joins import join_null_safe
+from eventmart.runtime import materialize
 from eventmart.tables.partitioned import CHANGED_PARTITIONS, PartitionedTable
 
+Combine = Callable[[DataFrame], DataFrame]
+# Given the incoming rows, a filter that keeps at least the stored rows with one of their keys.
+Narrow = Callable[[DataFrame], Column]
+
 
 def upsert(
     table: PartitionedTable,
     incoming: DataFrame,
     keys: Sequence[str],
     precedence: Sequence[Column | str] = (),
-    locate: Callable[[], Collection[str]] = tuple,
+    narrow: Narrow | None = None,
 ) -> list[str]:
-    """Insert rows with a new key and let the others replace their stored match.
+    """Insert rows with a new key and let the others replace their match; return what was written.
 
     Both sides hold one row per key, nulls being equal. The stored row stays if it sorts strictly
-    first by ``precedence`` or equals the incoming one; a partition in which all rows stay is not
-    written. If a key can move between partitions, ``locate`` must name those that hold a match.
-    ``incoming`` is read more than once, so it should be materialized. Returns the partitions
-    that were written.
+    first by ``precedence`` or equals the incoming one, and a partition in which nothing changes
+    is left alone. Unless the partition column is among the ``keys``, a match may be in any
+    partition; ``narrow`` then spares most of that search.
     """
-    table.declare(incoming.schema)
-    table.recover()
-    involved = set(table.partitions())
-    if involved:
-        involved &= {*table.partitions_of(incoming), *locate()}
-    if not involved:
-        table.replace(incoming)
-        return table.partitions_of(incoming)
-
-    stored = table.read_partitions(involved)
-    versions = stored.withColumn("_new", F.lit(False)).unionByName(
-        incoming.withColumn("_new", F.lit(True)), allowMissingColumns=True
-    )
-    contest = Window.partitionBy(*keys).orderBy(*precedence, F.desc("_new"))
-    values = F.struct(*stored.columns)
-    winners = versions.withColumns(
-        {"_rank": F.row_number().over(contest), "_loser": F.lead(values).over(contest)}
-    ).where("_rank = 1")
 
-    changed = F.col("_new") & ~values.eqNullSafe(F.col("_loser"))
-    entered_and_left = F.array(table.partition_by, F.col("_loser")[table.partition_by])
-    changes = F.when(changed, entered_and_left).alias(CHANGED_PARTITIONS)
-    return table.rewrite(winners.select(*stored.columns, changes))
+    def contest(stored: DataFrame, challengers: DataFrame, partitions: list[str]) -> list[str]:
+        versions = stored.withColumn("_new", F.lit(False)).unionByName(
+            challengers.withColumn("_new", F.lit(True)), allowMissingColumns=True
+        )
+        ranking = Window.partitionBy(*keys).orderBy(*precedence, F.desc("_new"))
+        values = F.struct(*stored.columns)
+        winners = versions.withColumns(
+            {"_rank": F.row_number().over(ranking), "_loser": F.lead(values).over(ranking)}
+        ).where("_rank = 1")
+        differs = F.col("_new") & ~values.eqNullSafe(F.col("_loser"))
+        entered_and_left = F.array(table.partition_by, F.col("_loser")[table.partition_by])
+        changes = F.when(differs, entered_and_left).alias(CHANGED_PARTITIONS)
+        return table.rewrite(winners.select(*stored.columns, changes))
 
+    return _merge(table, incoming, keys, narrow, contest)
 
-def fold(
+
+def absorb(
+    table: PartitionedTable, rows: DataFrame, keys: Sequence[str], combine: Combine
+) -> list[str]:
+    """Keep ``combine(all rows so far)`` stored, one row per key; return the partitions written.
+
+    ``combine`` must accept its own output and ignore repeats, as minima and maxima do. A batch
+    can then be absorbed any number of times.
+    """
+
+    def together(stored: DataFrame, incoming: DataFrame, partitions: list[str]) -> list[str]:
+        return table.rewrite(combine(stored.unionByName(incoming)), partitions)
+
+    return _merge(table, combine(rows), keys, None, together)
+
+
+def fold_once(
     table: PartitionedTable,
-    incoming: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    batch_id: int | None = None,
+    rows: DataFrame,
+    combine: Combine,
+    batch_id: int,
     locate: Callable[[], Collection[str]] = tuple,
 ) -> None:
-    """Replace the partitions that ``incoming`` falls in by ``combine(stored + incoming)``.
+    """Like :func:`absorb`, for sums: a batch whose growing id the table has seen is skipped.
 
-    ``locate`` may name further partitions to take in; ``combine`` must not move rows beyond them.
-    If folding the same rows twice would count them twice, pass a growing ``batch_id``: a batch
-    that the table has already taken is then skipped. ``incoming`` is read twice.
+    All partitions that ``rows`` fall in are recombined in one step, with any that ``locate``
+    adds. ``combine`` must not move rows beyond those. ``rows`` is read twice.
     """
-    table.declare(combine(incoming).schema)
+    table.declare(combine(rows).schema)
     table.recover()
-    if batch_id is not None and table.notes.get("last_batch_id", -1) >= batch_id:
+    if table.notes.get("last_batch_id", -1) >= batch_id:
         return
-    partitions = {*table.partitions_of(incoming), *locate()}
-    if batch_id is None and partitions.isdisjoint(table.partitions()):
-        table.replace(combine(incoming))
-    elif partitions:
-        both = table.read_partitions(partitions).unionByName(incoming, allowMissingColumns=True)
+    if partitions := {*table.partitions_of(rows), *locate()}:
+        both = table.read_partitions(partitions).unionByName(rows, allowMissingColumns=True)
         table.rewrite(combine(both), partitions, last_batch_id=batch_id)
+
+
+def _merge(
+    table: PartitionedTable,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    narrow: Narrow | None,
+    settle: Callable[[DataFrame, DataFrame, list[str]], list[str]],
+) -> list[str]:
+    # A merge that stopped halfway can be repeated: what it had appended now counts as a match.
+    table.declare(incoming.schema)
+    table.recover()
+    if not table.partitions():
+        table.append(incoming)
+        return table.partitions()
+
+    incoming = materialize(incoming)
+    receiving = table.partitions_of(incoming)
+    stored = table.read_partitions(receiving) if table.partition_by in keys else table.read_all()
+    contested = _meeting_places(
+        table, stored.where(narrow(incoming)) if narrow else stored, incoming, keys
+    )
+    rewritten = []
+    if contested:
+        challengers = incoming.where(table.is_in(contested))
+        rewritten = settle(table.read_partitions(contested), challengers, contested)
+    if extended := set(receiving).difference(contested):
+        table.append(incoming.where(table.is_in(extended)))
+    return sorted(extended.union(rewritten))
+
+
+def _meeting_places(
+    table: PartitionedTable, stored: DataFrame, incoming: DataFrame, keys: Sequence[str]
+) -> list[str]:
+    """The partitions, on either side, of the rows whose key is on both sides."""
+    partition = F.col(table.partition_by)
+    matches = join_null_safe(
+        stored.select(*keys, partition.alias("_from")),
+        incoming.select(*keys, partition.alias("_to")),
+        keys,
+    )
+    places = F.explode(F.array("_from", "_to")).alias(table.partition_by)
+    return table.partitions_of(matches.select(places))

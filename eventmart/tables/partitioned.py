@@ -5,7 +5,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,6 +66,10 @@ class PartitionedTable:
         """The partitions that ``rows`` belong in."""
         return rows.agg(F.collect_set(F.col(self.partition_by).cast("string"))).first()[0]
 
+    def is_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs in one of these partitions."""
+        return F.col(self.partition_by).cast("string").isin(*partitions)
+
     def read_all(self) -> DataFrame:
         return self.read_partitions(self.partitions())
 
@@ -167,8 +171,8 @@ class PartitionedTable:
             return
         if partitions := pending["partitions"]:
             reader = self.spark.read.schema(StructType.fromJson(pending["schema"]))
-            wanted = F.col(self.partition_by).cast("string").isin(partitions)
-            self.replace(reader.parquet(self.path + pending["folder"]).where(wanted), partitions)
+            saved = reader.parquet(self.path + pending["folder"])
+            self.replace(saved.where(self.is_in(partitions)), partitions)
         self.notes.update(pending_rewrite=None)
 
     def _folder(self, partition: str) -> str:

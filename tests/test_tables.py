@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventmart.tables.compaction import compact
 from eventmart.tables.dated import DateTable
-from eventmart.tables.merge import fold, upsert
+from eventmart.tables.merge import fold_once, upsert
 from eventmart.tables.notes import Notes
 from tests.rows import data_files, day, values
 
@@ -119,7 +119,7 @@ def test_an_upsert_writes_only_the_dates_that_it_changes(table, rows):
     table.append(rows((-4, "same", 1), (-3, "wins", 1), (-2, None, 5), (-1, "other", 1)))
     untouched = data_files(table) - data_files(table, day(-2))
     incoming = rows((-4, "same", 1), (-3, "wins", 2), (0, None, 5))
-    written = upsert(table, incoming, ["name"], ["amount"], table.partitions)
+    written = upsert(table, incoming, ["name"], ["amount"])
     assert written == [str(day(-2)), str(day(0))]
     assert data_files(table) - data_files(table, day(0)) == untouched
     assert values(table.read(day(-3))) == [
@@ -127,16 +127,33 @@ def test_an_upsert_writes_only_the_dates_that_it_changes(table, rows):
         (day(-1), "other", 1),
         (day(0), None, 5),
     ]
-    assert upsert(table, incoming, ["name"], ["amount"], table.partitions) == []
+    assert upsert(table, incoming, ["name"], ["amount"]) == []
+
+
+def test_new_keys_are_appended_and_a_stopped_merge_can_be_repeated(table, rows, monkeypatch):
+    table.append(rows((-9, "old", 1)))
+    old_files, real_append = data_files(table), DateTable.append
+    incoming = rows((-9, "backdated", 1), (-1, "a", 1), (-1, "b", 1))
+
+    def append_some(target, batch):
+        real_append(target, batch.where("name = 'a'"))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DateTable, "append", append_some)
+        upsert(table, incoming, ["name"])
+    upsert(table, incoming, ["name"])
+    assert values(table.read_all(), "name") == ["a", "b", "backdated", "old"]
+    assert old_files < data_files(table, day(-9))
 
 
 def test_a_fold_that_dies_in_its_swap_counts_its_batch_once(table, rows, monkeypatch):
-    fold(table, rows((0, "a", 1), (0, "b", 1)), add_up, batch_id=0)
+    fold_once(table, rows((0, "a", 1), (0, "b", 1)), add_up, batch_id=0)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         crash_during_swap(patch)
-        fold(table, rows((0, "a", 10)), add_up, batch_id=1)
+        fold_once(table, rows((0, "a", 10)), add_up, batch_id=1)
     for _ in range(2):
-        fold(table, rows((0, "a", 10)), add_up, batch_id=1)
+        fold_once(table, rows((0, "a", 10)), add_up, batch_id=1)
         assert values(table.read_all(), "name", "amount") == [("a", 11), ("b", 1)]
 
 
