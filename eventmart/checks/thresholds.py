@@ -19,6 +19,9 @@ class Thresholds:
     event_count_days: int = 7
     min_event_count_ratio: float = 0.3
 
+    # Whether the volume checks take a date or an event name without any rows for a count of 0.
+    include_missing: bool = False
+
     max_null_visitor_share: float = 0.01
     max_null_timestamp_share: float = 0.0
     max_null_session_share: float = 0.05

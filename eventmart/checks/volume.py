@@ -64,32 +64,22 @@ def trailing_baseline(mart: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS)
 
 
 def row_count(
-    mart: DataFrame,
-    run_date: date,
-    limits: Thresholds = DEFAULT_THRESHOLDS,
-    include_missing: bool = False,
+    mart: DataFrame, run_date: date, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """The run date, if its volume is far from usual. ``include_missing`` reports no rows as 0."""
-    today = _run_date_counts(mart, run_date, limits.row_count_days, (), include_missing)
+    """The run date, if its number of events is far from usual."""
+    today = _run_date_counts(mart, run_date, limits.row_count_days, (), limits.include_missing)
     return today.where(row_count_is_off(limits)).selectExpr(
         "event_date", "event_count AS row_count", "avg_count AS avg_rows", "pct_change"
     )
 
 
 def event_distribution(
-    mart: DataFrame,
-    run_date: date,
-    limits: Thresholds = DEFAULT_THRESHOLDS,
-    include_missing: bool = False,
+    mart: DataFrame, run_date: date, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Event names whose volume collapsed on the run date, the largest drop first.
-
-    ``include_missing`` adds the names that have no rows at all on that date.
-    """
+    """Event names whose volume collapsed on the run date, the largest drop first."""
     days, by = limits.event_count_days, ["event_name"]
-    dropped = _run_date_counts(mart, run_date, days, by, include_missing).where(
-        event_count_dropped(limits)
-    )
+    today = _run_date_counts(mart, run_date, days, by, limits.include_missing)
+    dropped = today.where(event_count_dropped(limits))
     report = dropped.select("event_date", "event_name", "event_count", "avg_count", "pct_change")
     return report.orderBy("pct_change", "event_name")
 

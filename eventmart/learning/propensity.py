@@ -23,17 +23,20 @@ def purchase_propensity(mart: DataFrame, cutoff: date) -> DataFrame:
 
     A score uses the session's first event and what its visitor had done strictly earlier.
     """
+    # Rates rather than counts, or an id with a million sessions would lie far off every scale.
+    # The constants start a new visitor at one cart in five sessions and one purchase in ten.
     features = {
-        "is_returning": F.col("sessions") > 0,
         "has_bought": F.col("purchases") > 0,
-        **{f"log_{name}": F.log1p(name) for name in ("sessions", *MILESTONES)},
+        "cart_rate": F.expr("ln((carts + 1) / (sessions + 5))"),
+        "purchase_rate": F.expr("ln((purchases + 1) / (sessions + 10))"),
     }
     sessions = materialize(_with_history(_sessions(mart, cutoff)).withColumns(features))
     scored = with_probability(
         sessions.where("is_training"),
         sessions.where(~F.col("is_training") & (F.col("start_date") >= date_literal(cutoff))),
-        [*OPENING_FEATURES, "is_signed_in", *features],
+        [*OPENING_FEATURES, *features],
         outcome="purchased",
+        prior_strength=3,
     )
     return scored.select(*SESSION_KEY, "start_date", "purchased", "probability")
 
@@ -43,9 +46,7 @@ def _sessions(mart: DataFrame, cutoff: date) -> DataFrame:
     time = F.col("event_timestamp")
     earliest = {
         "start_date": F.col("event_date"),
-        "opening": F.struct(
-            *EVENT_ORDER, *OPENING_FEATURES, present("user_id").alias("is_signed_in")
-        ),
+        "opening": F.struct(*EVENT_ORDER, *OPENING_FEATURES),
         "sessions": time,
         **{name: F.when(is_event(event), time) for name, event in MILESTONES.items()},
     }
@@ -72,7 +73,7 @@ def _with_history(sessions: DataFrame) -> DataFrame:
         *SESSION_KEY,
         "is_training",
         "start_date",
-        *(f"opening.{name}" for name in (*OPENING_FEATURES, "is_signed_in")),
+        *(f"opening.{name}" for name in OPENING_FEATURES),
         present("purchases").alias("purchased"),
         F.inline(F.array(*moments)),
     ).where(present("event_timestamp"))

@@ -22,7 +22,7 @@ def session_purchase_propensity(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 21)
 ) -> DataFrame:
     """The purchase probability of each session from the cutoff on, beside its real outcome."""
-    mart = mart_view(spark, data_dir, "user_id", "ga_session_id", *propensity.OPENING_FEATURES)
+    mart = mart_view(spark, data_dir, "ga_session_id", *propensity.OPENING_FEATURES)
     return propensity.purchase_propensity(mart, cutoff)
 
 

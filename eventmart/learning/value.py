@@ -32,8 +32,12 @@ def forecast_lifetime_value(mart: DataFrame, cutoff: date, horizon_days: int = 1
     # The usual spend counts as one more purchase day, which tempers a short history.
     spent = F.greatest("past_revenue", F.lit(0)) + (usual_spend or 0)
     spend = spent / (F.col("purchase_days") + 1)
-    predicted = (F.col("probability") * spend).alias("predicted_revenue")
-    return scored.select("user_pseudo_id", "past_revenue", "actual_revenue", predicted)
+    # Someone who buys does so once, or as often as is their habit.
+    habit = F.col("purchase_days") * horizon_days / (F.col("known_days") + horizon_days)
+    predicted = F.col("probability") * F.greatest(habit, F.lit(1)) * spend
+    return scored.select(
+        "user_pseudo_id", "past_revenue", "actual_revenue", predicted.alias("predicted_revenue")
+    )
 
 
 def _histories(mart: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
@@ -54,6 +58,7 @@ def _histories(mart: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
         F.count_if(is_past).alias("active_days"),
         F.sum(F.when(is_past, F.exp(-age / horizon_days))).alias("recent_days"),
         F.min(F.when(is_past, age)).alias("idle_days"),
+        F.max(age).alias("known_days"),
         F.count_if(is_past & F.col("carted")).alias("cart_days"),
         F.count_if(is_past & F.col("bought")).alias("purchase_days"),
         F.sum(F.when(is_past, F.col("revenue")).otherwise(0.0)).alias("past_revenue"),

@@ -33,6 +33,7 @@ def append_new_days(
     feeds: Feeds, table: DateTable, run_date: date, test_mode: bool = False
 ) -> None:
     """Append the dates from the checkpoint to the run date. Files of finished runs never change."""
+    table.recover()
     was_stopped = table.unfinished_from() is not None
     with table.loading_from(next_checkpoint(table, run_date, test_mode)) as start:
         window = DateWindow(start, run_date)

@@ -61,7 +61,8 @@ def apply_new_deliveries(feeds: Feeds, table: DateTable) -> list[str]:
     """Merge what has landed since the last call, which leaves the table equal to a rebuild.
 
     Only dates whose rows really change are written, and these are returned. The newest applied
-    ``exported_at`` is noted last, so a stopped run is simply repeated.
+    ``exported_at`` is noted last, so a stopped run is simply repeated. Deliveries must become
+    visible whole and in the order of that time; the streaming mart has no such need.
     """
     deliveries = _new_deliveries(feeds, table)
     (newest,) = deliveries.agg(F.unix_micros(F.max("exported_at"))).first()

@@ -22,6 +22,7 @@ def publish_checked(
     Held rows name their ``failed_checks``. A held date that now passes is released. A published
     date that now fails keeps its last good version.
     """
+    staged.require_finished()
     dates = staged.dates_in(window)
     verdicts = materialize(
         staged.read_partitions(dates)

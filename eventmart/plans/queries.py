@@ -37,7 +37,7 @@ from eventmart.plans.rehearsal import (
 )
 from eventmart.plans.settings import Settings
 from eventmart.plans.warehouse import Warehouse
-from eventmart.runtime import described_as, materialize, new_folder
+from eventmart.runtime import PRUNABLE_TIMESTAMPS, configured, described_as, materialize, new_folder
 from eventmart.schema import CHECKPOINT_LAYOUT, FLAT_COLUMNS, MART_LAYOUT, OVERWRITE_LAYOUT
 from eventmart.sources.event_log import read_job_history, recording
 from eventmart.sources.feeds import FeedTables, ShardFolders
@@ -297,5 +297,6 @@ def strategy_cost_comparison(
 ) -> DataFrame:
     """The measured cost of one day's refresh by each strategy, on feeds kept as daily shards."""
     shards = ShardFolders(spark, new_folder(spark, "shards"))
-    shards.write(FeedTables(spark, data_dir).both())
+    with configured(spark, PRUNABLE_TIMESTAMPS):
+        shards.write(FeedTables(spark, data_dir).both())
     return compare_strategies(shards, new_folder(spark, "trial"), run_date)

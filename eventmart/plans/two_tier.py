@@ -38,6 +38,7 @@ SESSIONS_ONLY = ("sessions",)
 
 def refresh_model(warehouse: Warehouse, model: str, start: date | None) -> None:
     """Replace a model's dates from ``start`` on, or all of them, from the stored mart."""
+    warehouse.mart.require_finished()
     with warehouse.table(model).loading_from(start) as first:
         _write_model(warehouse, model, first)
 

@@ -16,7 +16,11 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# Parquet keeps no statistics for Spark's default timestamp encoding, so filters cannot skip on it.
+PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 SESSION_DEFAULTS = {
+    **PRUNABLE_TIMESTAMPS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -30,7 +34,9 @@ SESSION_DEFAULTS = {
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. The jobs also run on any default session."""
+    """The active session as it is, or else a new one with the recommended settings."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("eventmart")
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
@@ -82,6 +88,22 @@ def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     return [job.result() for job in running]
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def described_as(spark: SparkSession, description: str) -> Iterator[None]:
     """Label the Spark jobs started in the block, as they appear in the event log."""

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.runtime import materialize
+from eventmart.runtime import configured, materialize
 from eventmart.tables import files
 
 _LOG_SCHEMA = """
@@ -31,8 +31,8 @@ TASK_METRICS = {
     "task_millis": "`Executor Run Time`",
 }
 
-# Vectored reads bypass the file system's byte counters. Turn this off wherever bytes read matter.
-VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
+# Vectored reads bypass the file system's byte counters. Set this wherever bytes read matter.
+COUNTED_READS = {"parquet.hadoop.vectored.io.enabled": "false"}
 
 # A log file is named after its application, with a part number if logs are rolled.
 _APPLICATION = r"^(?:events_\d+_)?([^.]+)"
@@ -58,18 +58,13 @@ def recording(spark: SparkSession, folder: str) -> Iterator[None]:
     context.listenerBus().waitUntilEmpty()
     log.start()
     context.addSparkListener(log)
-    vectored = spark.conf.get(VECTORED_READS, None)
-    spark.conf.set(VECTORED_READS, "false")
     try:
-        yield
+        with configured(spark, COUNTED_READS):
+            yield
         context.listenerBus().waitUntilEmpty()
     finally:
         context.removeSparkListener(log)
         log.stop()
-        if vectored is None:
-            spark.conf.unset(VECTORED_READS)
-        else:
-            spark.conf.set(VECTORED_READS, vectored)
 
 
 def read_job_history(spark: SparkSession, log_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,10 +82,6 @@ class Feeds(ABC):
 
     def _deliveries(self, feed: str, shards: DateWindow) -> DataFrame:
         rows = self._scan(feed, shards)
-        if self.exported_after:
-            rows = rows.where(F.col("exported_at") > self.exported_after)
-        if self.exported_until:
-            rows = rows.where(F.col("exported_at") <= self.exported_until)
         columns = {"export_type": F.lit(feed)}
         for path, expression in self.overrides.items():
             name, _, inner = path.partition(".")
@@ -94,9 +90,17 @@ class Feeds(ABC):
             columns[name] = record.withField(inner, value) if inner else value
         return rows.withColumns(columns)
 
+    def _landed_in_span(self) -> Column:
+        landed, inside = F.col("exported_at"), F.lit(True)
+        if self.exported_after:
+            inside &= landed > self.exported_after
+        if self.exported_until:
+            inside &= landed <= self.exported_until
+        return inside
+
     @abstractmethod
     def _scan(self, feed: str, shards: DateWindow) -> DataFrame:
-        """One feed's rows in a range of shards."""
+        """One feed's rows in a range of shards and in the span of delivery times."""
 
     @abstractmethod
     def _newest_path(self, feed: str) -> str | None:
@@ -111,7 +115,7 @@ class FeedTables(Feeds):
 
     def _scan(self, feed: str, shards: DateWindow) -> DataFrame:
         reader = self.spark.read.schema(delivery_schema(self.schema))
-        rows = reader.parquet(f"{self.root}/export_{feed}.parquet")
+        rows = reader.parquet(f"{self.root}/export_{feed}.parquet").where(self._landed_in_span())
         return rows if shards == ALL_DATES else rows.where(shards.covers("shard_date"))
 
     def _newest_path(self, feed: str) -> str | None:
@@ -159,7 +163,10 @@ class ShardFolders(Feeds):
             "shard_date": parse_compact_date(F.right(folder, F.lit(8))),
             "exported_at": F.coalesce("exported_at", "_metadata.file_modification_time"),
         }
-        return self.spark.read.schema(schema).parquet(*folders).withColumns(arrival)
+        in_span = self._landed_in_span()
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        # Only the first filter, on the stored column, lets Parquet skip files.
+        return rows.where(in_span | F.isnull("exported_at")).withColumns(arrival).where(in_span)
 
     def _newest_path(self, feed: str) -> str | None:
         newest_first = reversed(self.folders(feed))

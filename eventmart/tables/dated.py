@@ -46,6 +46,11 @@ class DateTable(PartitionedTable):
         start = self.notes.get("unfinished_from")
         return start and date.fromisoformat(start)
 
+    def require_finished(self) -> None:
+        """Refuse to let anything be built on a load that is still running or was stopped."""
+        if start := self.unfinished_from():
+            raise RuntimeError(f"the load of {self.path} from {start} on has not finished")
+
     @contextmanager
     def loading_from(self, start: date | None) -> Iterator[date | None]:
         """Mark the dates from ``start`` on as unfinished until the block has succeeded.

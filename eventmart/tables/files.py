@@ -31,6 +31,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path of some entry in a folder that is not hidden."""
     system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return None
     entries = system.listStatusIterator(location)
     while entries.hasNext():
         name = entries.next().getPath().getName()

@@ -54,10 +54,9 @@ class PartitionedTable:
         return StructType.fromJson(stored)
 
     def partitions(self) -> list[str]:
-        """The partitions that have a folder. Some may have been emptied since."""
-        prefix = f"{self.partition_by}="
-        names = files.list_names(self.spark, self.path)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        """The partitions ever written. Some may have been emptied since."""
+        pending = self.notes.get("pending_rewrite", {})
+        return sorted({*self._partition_folders(), *pending.get("partitions", ())})
 
     def has_rows(self, partition: str) -> bool:
         return files.any_data_file(self.spark, self._folder(partition)) is not None
@@ -74,13 +73,21 @@ class PartitionedTable:
         return self.read_partitions(self.partitions())
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        """Read some partitions without listing the files of any other."""
-        schema = self.schema()
-        folders = [self._folder(name) for name in self.partitions() if name in partitions]
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        """Read some partitions without listing the files of any other.
+
+        Those of an unfinished rewrite come from its saved rows, so it never shows half done.
+        """
+        schema, wanted = self.schema(), set(partitions)
+        in_flux = wanted.intersection(self.notes.get("pending_rewrite", {}).get("partitions", ()))
+        settled = wanted.intersection(self._partition_folders()) - in_flux
+        if settled:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = reader.parquet(*map(self._folder, sorted(settled)))
+        else:
+            rows = no_rows(self.spark, schema)
+        if in_flux:
+            rows = rows.unionByName(self._saved_rows(in_flux), allowMissingColumns=True)
+        return rows.select(*schema.names)
 
     def declare(self, schema: StructType) -> None:
         """Create the table if it is missing, and add the columns that it does not have yet."""
@@ -107,6 +114,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
+        self.recover()
         # Appends stage their files under an attempt number, 0 by default. Sharing it would commit
         # whatever a killed append left there along with these rows.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
@@ -131,13 +139,8 @@ class PartitionedTable:
         the swap is repaired by repeating the call, so ``rows`` must not come from this table;
         :meth:`rewrite` is for that case.
         """
-        folders = [self._folder(name) for name in self.partitions() if name in partitions]
-        old_files = {folder: files.any_data_file(self.spark, folder) for folder in folders}
-        self._writer(rows).mode("overwrite").parquet(self.path)
-        for folder, old_file in old_files.items():
-            # File names are unique to their write, so one that is still there was not replaced.
-            if old_file and files.exists(self.spark, old_file):
-                self._overwrite_with_no_rows(folder)
+        self.recover()
+        self._swap_in(rows, partitions)
 
     def rewrite(
         self, rows: DataFrame, partitions: Collection[str] | None = None, **notes: Any
@@ -165,16 +168,33 @@ class PartitionedTable:
         return pending["partitions"]
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped. Call it before computing the next one."""
+        """Finish a rewrite that was stopped. Call it before reading the input of another."""
         pending = self.notes.get("pending_rewrite")
         if pending is None:
             return
         if partitions := pending["partitions"]:
-            reader = self.spark.read.schema(StructType.fromJson(pending["schema"]))
-            saved = reader.parquet(self.path + pending["folder"])
-            self.replace(saved.where(self.is_in(partitions)), partitions)
+            self._swap_in(self._saved_rows(partitions), partitions)
         self.notes.update(pending_rewrite=None)
 
+    def _saved_rows(self, partitions: Collection[str]) -> DataFrame:
+        pending = self.notes.get("pending_rewrite")
+        reader = self.spark.read.schema(StructType.fromJson(pending["schema"]))
+        return reader.parquet(self.path + pending["folder"]).where(self.is_in(partitions))
+
+    def _swap_in(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        folders = [self._folder(name) for name in self._partition_folders() if name in partitions]
+        old_files = {folder: files.any_data_file(self.spark, folder) for folder in folders}
+        self._writer(rows).mode("overwrite").parquet(self.path)
+        for folder, old_file in old_files.items():
+            # File names are unique to their write, so one that is still there was not replaced.
+            if old_file and files.exists(self.spark, old_file):
+                self._overwrite_with_no_rows(folder)
+
+    def _partition_folders(self) -> list[str]:
+        prefix = f"{self.partition_by}="
+        names = files.list_names(self.spark, self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partition_by}={partition}"
 

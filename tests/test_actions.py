@@ -9,7 +9,10 @@ from eventmart.cli import main, ready_made_queries
 from eventmart.plans.actions import choose_actions, run_actions
 from eventmart.plans.settings import Settings
 from eventmart.runtime import shared_folder
-from tests.rows import TODAY, data_files, delivery, values, write_deliveries
+from eventmart.sources.logs import RUN_SCHEMA
+from eventmart.statements import statement
+from tests.compare import assert_matches_sql
+from tests.rows import TODAY, data_files, day, delivery, moment, values, write_deliveries
 
 
 @pytest.fixture
@@ -70,6 +73,32 @@ def test_a_wrong_source_does_not_clear_the_window(settings_file, tables, wrong_f
     assert data_files(tables.mart) == before
 
 
+def test_the_maintenance_commands_share_one_warehouse(spark, settings_file, tables, tmp_path):
+    last_run = [(1, moment(day(-89)), "rolling", 3, "SUCCEEDED")]
+    spark.createDataFrame(last_run, RUN_SCHEMA).write.parquet(f"{tmp_path}/refresh_runs.parquet")
+    for command, *rest in (["catch-up", str(tmp_path)], ["merge"], ["compact", "merged"]):
+        assert main([command, settings_file, *rest, "--run-date", str(TODAY)]) == 0
+    assert main(["publish", settings_file, "--since", str(day(-90))]) == 0
+
+    def visitors(table):
+        return values(table.read_all(), "user_pseudo_id")
+
+    assert visitors(tables.sessions) == visitors(tables.merged) == ["ann", "old"]
+    assert (visitors(tables.published), visitors(tables.held)) == (["old"], ["ann"])
+
+
+def test_a_stream_can_be_caught_up_from_the_command_line(spark, tmp_path, capsys):
+    write_deliveries(tmp_path / "landing/daily/a.parquet", [delivery(-9, late_days=5)])
+    assert main(["stream", "late-router", f"{tmp_path}/landing", f"{tmp_path}/job"]) == 0
+    assert str(day(-9)) in capsys.readouterr().out
+
+
+def test_a_query_can_be_saved_from_the_command_line(spark, awkward_dir, tmp_path):
+    assert main(["query", "daily_revenue", awkward_dir, "--output", f"{tmp_path}/out"]) == 0
+    saved = spark.read.parquet(f"{tmp_path}/out")
+    assert_matches_sql(saved, awkward_dir, statement("models", "daily_revenue"))
+
+
 def test_a_misspelled_setting_is_a_usage_error(settings_file, capsys):
     with open(settings_file, "a") as file:
         file.write("\nlookback_dys = 5")

@@ -1,11 +1,9 @@
-from dataclasses import replace
-
 import pytest
 
 from eventmart.checks import quality, volume
 from eventmart.checks.history import quality_history
 from eventmart.checks.suite import ChecksFailed, results_table, run_checks
-from eventmart.checks.thresholds import DEFAULT_THRESHOLDS
+from eventmart.checks.thresholds import Thresholds
 from eventmart.models.sessions import session_facts
 from eventmart.plans.queries import check_suite
 from eventmart.statements import statement
@@ -28,7 +26,7 @@ def test_row_count_is_judged_against_the_dates_that_have_rows(spark, today, chan
 def test_a_total_outage_shows_only_on_request(spark):
     events = mart(spark, *on(-1, 3))
     assert values(volume.row_count(events, TODAY)) == []
-    outage = volume.row_count(events, TODAY, include_missing=True)
+    outage = volume.row_count(events, TODAY, Thresholds(include_missing=True))
     assert values(outage) == [(TODAY, 0, 3.0, -100.0)]
 
 
@@ -42,7 +40,7 @@ def test_event_drops_are_strict_and_come_worst_first(spark):
     events = mart(spark, *rows, *on(0, 1, event_name="new"))
 
     def names(**options):
-        drops = volume.event_distribution(events, TODAY, **options)
+        drops = volume.event_distribution(events, TODAY, Thresholds(**options))
         return [row.event_name for row in drops.collect()]
 
     assert names() == ["worse", "bad"]
@@ -115,7 +113,7 @@ def test_an_assertion_fails_only_after_saving_everything(spark, tables):
     assert values(saved("consent"), "pct_denied") == [100.0]
     assert values(saved("summary"), "passed") == [False] + [True] * 7
 
-    summary = run(assertion=True, limits=replace(DEFAULT_THRESHOLDS, max_denied_pct=100))
+    summary = run(assertion=True, limits=Thresholds(max_denied_pct=100))
     assert values(summary, "passed") == [True] * 8
     assert values(saved("consent")) == []
 

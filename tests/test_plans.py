@@ -1,7 +1,6 @@
 """The physical plans have the shapes that the jobs rely on at scale."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from eventmart.operators.flatten import flatten
 from eventmart.operators.joins import attach_totals
 from eventmart.operators.queries import mart_view
 from eventmart.periods import DateWindow
+from eventmart.runtime import configured
 from eventmart.sources.feeds import FeedTables
 from tests.rows import TODAY, data_files, day
 
@@ -23,21 +23,10 @@ TIMELINE_QUERIES = (
 )
 
 
-@contextmanager
-def configured(spark, settings: dict[str, str]):
-    for name, value in settings.items():
-        spark.conf.set(f"spark.sql.{name}", value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(f"spark.sql.{name}")
-
-
 @pytest.fixture
 def executed_plan(spark, capsys):
     def run(frame) -> str:
-        with configured(spark, {"maxMetadataStringLength": "9999"}):
+        with configured(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
             frame.toArrow()
             frame.explain()
         return capsys.readouterr().out.partition("== Initial Plan ==")[0]
@@ -79,10 +68,10 @@ def test_the_feeds_are_scanned_once_inside_the_jvm(spark, awkward_dir, executed_
 def test_a_hot_key_is_split_when_totals_are_attached(spark, executed_plan):
     rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     small_cluster = {
-        "autoBroadcastJoinThreshold": "-1",
-        "adaptive.advisoryPartitionSizeInBytes": "10k",
-        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
     with configured(spark, small_cluster):
         assert "skew=true" in executed_plan(attach_totals(rows, rows.groupBy("key").count(), "key"))
@@ -91,6 +80,6 @@ def test_a_hot_key_is_split_when_totals_are_attached(spark, executed_plan):
 def test_a_busy_date_is_written_by_several_tasks(spark, tables):
     event_date = F.when(F.col("id") == 0, day(-1)).otherwise(TODAY).alias("event_date")
     rows = spark.range(0, 60_000, 1, 8).select(event_date, F.hex("id").alias("event_name"))
-    with configured(spark, {"adaptive.advisoryPartitionSizeInBytes": "50k"}):
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
         tables.mart.append(rows)
     assert len(data_files(tables.mart, day(-1))) == 1 < len(data_files(tables.mart, TODAY))

@@ -141,6 +141,8 @@ def test_a_later_run_finishes_the_windows_of_a_stopped_one(spark, tmp_path, tabl
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_at(patch, tables.mart)
         two_tier.refresh_tiers(feeds, tables, day(-10))
+    with pytest.raises(RuntimeError, match="has not finished"):
+        two_tier.refresh_model(tables, "sessions", None)
     assert not tables.sessions.exists()
     two_tier.refresh_tiers(feeds, tables, TODAY)
     assert visitors(tables.mart) == visitors(tables.sessions) == ["now", "then"]

@@ -31,13 +31,13 @@ def rows(spark):
 
 def crash_during_swap(patch) -> None:
     """Make the next swap die at its worst moment: old files gone, new ones not yet in place."""
-    real_replace = DateTable.replace
+    real_swap = DateTable._swap_in
 
-    def half_done(table, new_rows, partitions=()):
-        real_replace(table, new_rows.limit(0), partitions)
+    def half_done(table, new_rows, partitions):
+        real_swap(table, new_rows.limit(0), partitions)
         raise InterruptedError
 
-    patch.setattr(DateTable, "replace", half_done)
+    patch.setattr(DateTable, "_swap_in", half_done)
 
 
 def add_up(parts):
@@ -175,8 +175,11 @@ def test_compaction_that_dies_in_its_swap_loses_nothing(table, rows, monkeypatch
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         crash_during_swap(patch)
         compact(table)
-    compact(table)
+    assert not data_files(table)
     assert values(table.read_all(), "name") == ["a", "b"]
+    table.append(rows((0, "c", 1)))
+    compact(table)
+    assert values(table.spark.read.parquet(table.path), "name") == ["a", "b", "c"]
 
 
 def test_notes_survive_a_write_that_was_cut_off(spark, tmp_path):
