@@ -1,4 +1,4 @@
-"""Exact comparisons of two versions of an event table. Null equals null and NaN equals NaN."""
+"""Exact comparisons of two versions of a table. Null equals null and NaN equals NaN."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.models.sessions import session_facts
 from eventmart.operators.dedup import SORTABLE_EVENT_KEY
 from eventmart.operators.joins import join_null_safe
 from eventmart.schema import EVENT_KEY, FLAT_COLUMNS
@@ -55,3 +56,20 @@ def changes_by_date(before: TableState, after: TableState) -> DataFrame:
         F.sum("new").alias("row_count"),
     )
     return dates.where("rows_added + rows_removed > 0")
+
+
+def stale_sessions(stored: DataFrame, mart: DataFrame) -> DataFrame:
+    """Dates on which the stored session rows no longer agree with the mart, and by how much.
+
+    The mart revises more days than the models do, so some corrections never reach them. The
+    oldest date reported here is where the next model refresh should start.
+    """
+    current = session_facts(mart)
+    sides = stored.withColumn("side", F.lit(-1)).unionByName(current.withColumn("side", F.lit(1)))
+    rows = sides.groupBy(*current.columns).agg(F.sum("side").alias("side")).where("side != 0")
+    return rows.groupBy("event_date").agg(
+        F.expr("count_if(side < 0) AS outdated_rows"),
+        F.expr("count_if(side > 0) AS missing_rows"),
+        F.expr("sum(side * page_views_total) AS page_views_behind"),
+        F.expr("sum(side * purchases_total) AS purchases_behind"),
+    )

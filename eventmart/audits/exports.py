@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.dates import date_literal, parse_compact_date
+from eventmart.functions.events import is_event
 from eventmart.functions.params import value_slot
 from eventmart.operators.joins import join_null_safe
 from eventmart.periods import ALL_DATES, DateWindow
@@ -54,6 +55,14 @@ def validate_exports(
     return found.join(deliveries.groupBy(*shard).agg(F.count("*").alias("shard_rows")), shard)
 
 
+def summarize_quarantine(rejected: DataFrame) -> DataFrame:
+    """The rows and purchases that a table is missing because its loads could not place them."""
+    groups = rejected.groupBy("shard_date", "reason", F.col("event_date").alias("date_text"))
+    return groups.agg(
+        F.count("*").alias("row_count"), F.count_if(is_event("purchase")).alias("purchases")
+    )
+
+
 def schema_drift(deliveries: DataFrame, run_date: date) -> DataFrame:
     """Parameter keys and slots that occur in the run date's shards or before it, but not both."""
     is_today = F.col("shard_date") == date_literal(run_date)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmart.audits import arrivals, differences, exports, json_fields, tracking
 from eventmart.operators.queries import mart_view
 from eventmart.periods import REPORT_DATE
+from eventmart.plans.overwrite import quarantine_of
 from eventmart.plans.queries import source_mart
-from eventmart.plans.rehearsal import MART_RUNS
+from eventmart.plans.rehearsal import MART_RUNS, play_two_tiers
 from eventmart.runtime import new_folder
 from eventmart.schema import FLAT_COLUMNS
 from eventmart.sources.feeds import FeedTables
@@ -77,3 +78,19 @@ def incremental_drift_audit(
     """The events by which a mart kept by rolling overwrites differs from a full rebuild."""
     rebuilt = mart_view(spark, data_dir, *FLAT_COLUMNS)
     return differences.drift(source_mart(spark, data_dir, run_dates), rebuilt)
+
+
+def stale_sessions_audit(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = MART_RUNS
+) -> DataFrame:
+    """The dates on which one-day increments have left the session table behind the mart."""
+    _, tables = play_two_tiers(spark, data_dir, run_dates)
+    return differences.stale_sessions(tables.sessions.read_all(), tables.mart.read_all())
+
+
+def quarantine_report(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = MART_RUNS
+) -> DataFrame:
+    """What the mart's loads have set aside, by shard, reason and the date that the rows claim."""
+    _, tables = play_two_tiers(spark, data_dir, run_dates, models=())
+    return exports.summarize_quarantine(quarantine_of(tables.mart).read_all())

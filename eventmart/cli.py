@@ -13,7 +13,7 @@ from eventmart.checks.suite import ChecksFailed
 from eventmart.periods import DateWindow, days_before
 from eventmart.plans.actions import ACTION_TAGS, TAGS, run_actions
 from eventmart.plans.merging import apply_new_deliveries
-from eventmart.plans.overwrite import catch_up
+from eventmart.plans.overwrite import OutOfOrderRun, catch_up
 from eventmart.plans.publishing import publish_checked
 from eventmart.plans.settings import Settings
 from eventmart.plans.two_tier import load_history, refresh_model
@@ -62,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             parser.error(f"cannot use the settings in {options.settings}: {problem}")
     try:
         options.command(options)
-    except FileNotFoundError as problem:
+    except (FileNotFoundError, OutOfOrderRun) as problem:
         print(f"eventmart: {problem}", file=sys.stderr)
         return 2
     except ChecksFailed as failure:

@@ -118,6 +118,8 @@ sessions_by_origin AS (
             SELECT 'rebuilt' AS origin, * FROM mart
             UNION ALL BY NAME
             SELECT 'maintained' AS origin, * FROM mart_writes WHERE stays_in_models
+            UNION ALL BY NAME
+            SELECT 'from the maintained mart' AS origin, * FROM maintained_mart
         )
     )
     GROUP BY ALL

@@ -28,6 +28,10 @@ from eventmart.sources.logs import successful
 from eventmart.tables.dated import DateTable
 
 
+class OutOfOrderRun(ValueError):
+    """Raised for a run that is dated before the table's latest one."""
+
+
 def quarantine_of(table: DateTable) -> DateTable:
     """For each shard, the rows that the latest load of that shard could not use."""
     return DateTable(table.spark, table.quarantine_path, "shard_date")
@@ -40,6 +44,7 @@ def overwrite_window(
 
     Rows of those shards that are dated elsewhere, or not at all, go to the table's quarantine.
     """
+    _refuse_going_back(table, window)
     with table.loading_from(window.start) as start:
         window = DateWindow(start, window.end)
         deliveries = feeds.both(window)
@@ -48,6 +53,7 @@ def overwrite_window(
             lambda: table.replace_window(pick_winners(flatten(deliveries, window), layout), start),
             lambda: quarantine_of(table).replace_window(rejected(deliveries, window), start),
         )
+        table.notes.update(latest_run_date=window.end and window.end.isoformat())
 
 
 def rebuild(feeds: Feeds, table: DateTable, layout: Sequence[str] = MART_LAYOUT) -> None:
@@ -103,3 +109,12 @@ def catch_up(
     window = DateWindow(since and days_before(since.date(), lookback_days), run_date)
     overwrite_window(feeds.as_of(run_date), table, window)
     return window
+
+
+def _refuse_going_back(table: DateTable, window: DateWindow) -> None:
+    """A run clears all dates after its own, and later runs would not reach back to refill them."""
+    latest = table.notes.get("latest_run_date")
+    if latest and window.start and window.end and window.end < date.fromisoformat(latest):
+        raise OutOfOrderRun(
+            f"{table.path} was refreshed on {latest}; use a longer lookback to reload {window.end}"
+        )

@@ -126,7 +126,8 @@ class ShardFolders(Feeds):
     """Feeds kept as one folder per day: ``events_YYYYMMDD`` and ``events_intraday_YYYYMMDD``.
 
     Folders are chosen by name before any is opened. Rows without an ``exported_at`` take the
-    time at which their file was written.
+    time at which their file was written. Copying a file changes that time, so it never hides rows
+    from a run on an earlier date.
     """
 
     def folders(self, feed: str, shards: DateWindow = ALL_DATES) -> list[str]:
@@ -163,10 +164,9 @@ class ShardFolders(Feeds):
             "shard_date": parse_compact_date(F.right(folder, F.lit(8))),
             "exported_at": F.coalesce("exported_at", "_metadata.file_modification_time"),
         }
-        in_span = self._landed_in_span()
         rows = self.spark.read.schema(schema).parquet(*folders)
-        # Only the first filter, on the stored column, lets Parquet skip files.
-        return rows.where(in_span | F.isnull("exported_at")).withColumns(arrival).where(in_span)
+        rows = rows.where(self._landed_in_span() | F.isnull("exported_at")).withColumns(arrival)
+        return rows.where(rows.exported_at > self.exported_after) if self.exported_after else rows
 
     def _newest_path(self, feed: str) -> str | None:
         newest_first = reversed(self.folders(feed))

@@ -73,15 +73,18 @@ def fold_once(
     batch_id: int,
     locate: Callable[[], Collection[str]] = tuple,
 ) -> None:
-    """Like :func:`absorb`, for sums: a batch whose growing id the table has seen is skipped.
+    """Like :func:`absorb`, for sums: batches are numbered, and a repeat of the last is skipped.
 
     All partitions that ``rows`` fall in are recombined in one step, with any that ``locate``
     adds. ``combine`` must not move rows beyond those. ``rows`` is read twice.
     """
     table.declare(combine(rows).schema)
     table.recover()
-    if table.notes.get("last_batch_id", -1) >= batch_id:
+    last_batch_id = table.notes.get("last_batch_id", -1)
+    if batch_id == last_batch_id:
         return
+    if batch_id < last_batch_id:
+        raise ValueError(f"{table.path} is past batch {batch_id}; was the stream's progress lost?")
     if partitions := {*table.partitions_of(rows), *locate()}:
         both = table.read_partitions(partitions).unionByName(rows, allowMissingColumns=True)
         table.rewrite(combine(both), partitions, last_batch_id=batch_id)

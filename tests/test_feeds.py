@@ -41,7 +41,7 @@ def test_a_shard_is_dated_by_its_folder_and_its_missing_fields_are_null(spark, t
     consent = [{"ads_storage": "Denied"}]
     folder = tmp_path / "events_intraday_20240130"
     write_shard(folder, event_date=["20240129"], privacy_info=consent)
-    row = ShardFolders(spark, str(tmp_path)).intraday().first()
+    row = ShardFolders(spark, str(tmp_path)).as_of(day(0)).intraday().first()
     assert row.shard_date == day(0)
     assert tuple(row.privacy_info) == (None, "Denied")
     assert row.event_params is None

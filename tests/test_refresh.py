@@ -59,6 +59,15 @@ def test_daily_runs_equal_a_rebuild_when_lateness_fits_the_lookback(spark, tmp_p
     assert_same_rows(tables.mart.read_all(), tables.published.read_all())
 
 
+def test_a_run_for_an_earlier_date_is_refused_before_it_clears_later_ones(spark, tmp_path, tables):
+    feeds = write_feeds(spark, tmp_path, [delivery(0)])
+    overwrite.refresh_recent(feeds, tables.mart, TODAY)
+    with pytest.raises(overwrite.OutOfOrderRun):
+        overwrite.refresh_recent(feeds, tables.mart, day(-9))
+    assert visitors(tables.mart) == ["ann"]
+    assert tables.mart.unfinished_from() is None
+
+
 def test_a_rebuild_leaves_nothing_of_the_earlier_contents(spark, tmp_path, tables):
     overwrite.rebuild(write_feeds(spark, tmp_path / "a", [delivery(-90, "gone")]), tables.mart)
     overwrite.rebuild(write_feeds(spark, tmp_path / "b", [delivery(0, "kept")]), tables.mart)

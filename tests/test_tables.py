@@ -155,6 +155,8 @@ def test_a_fold_that_dies_in_its_swap_counts_its_batch_once(table, rows, monkeyp
     for _ in range(2):
         fold_once(table, rows((0, "a", 10)), add_up, batch_id=1)
         assert values(table.read_all(), "name", "amount") == [("a", 11), ("b", 1)]
+    with pytest.raises(ValueError, match="past batch 0"):
+        fold_once(table, rows((0, "a", 1)), add_up, batch_id=0)
 
 
 def test_compaction_keeps_repeats_sorts_them_and_spares_compact_dates(table, rows):
