@@ -78,6 +78,7 @@ def _with_history(sessions: DataFrame) -> DataFrame:
         F.inline(F.array(*moments)),
     ).where(present("event_timestamp"))
     counts = {name: Running(F.sum, (F.col("milestone") == name).cast("long")) for name in counted}
-    keys, order = ["user_pseudo_id", "is_training"], ["event_timestamp", "milestone"]
+    keys = ["user_pseudo_id", "is_training"]
+    order = ["event_timestamp", "milestone", "ga_session_id"]
     starts = with_running(timeline, keys, order, counts).where(F.isnull("milestone"))
     return starts.fillna(0, counted)

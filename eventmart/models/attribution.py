@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.dates import MICROS_PER_MINUTE, seconds_between
 from eventmart.functions.events import is_direct, present
-from eventmart.operators.timeline import Running, event_slice, with_running
+from eventmart.operators.timeline import Running, with_running
 from eventmart.schema import CHANNEL, EVENT_KEY, EVENT_ORDER, SESSION_KEY
 
 CONVERSION_EVENTS = ("purchase", "generate_lead")
@@ -18,8 +18,9 @@ def registration_attribution(mart: DataFrame) -> DataFrame:
 
     Signing in can reset a session to direct traffic, which takes the credit from its real source.
     """
+    timed = mart.where(present(*SESSION_KEY, "event_timestamp"))
     hits = with_running(
-        mart.where(present(*SESSION_KEY, "event_timestamp")),
+        timed.select(*SESSION_KEY, *EVENT_ORDER, "user_id", "session_source", "session_medium"),
         SESSION_KEY,
         EVENT_ORDER,
         {
@@ -49,13 +50,16 @@ def attribute_offline_conversions(
     is_touch = present(*SESSION_KEY, "event_timestamp", "session_source")
     is_conversion = F.col("event_name").isin(*conversions) & F.isnull("ga_session_id")
     touch = F.when(is_touch, F.struct(*EVENT_ORDER, "ga_session_id", *CHANNEL))
-    timeline = with_running(
-        mart.where(is_touch | is_conversion).withColumn("is_conversion", ~is_touch),
-        ["user_pseudo_id"],
-        ["event_timestamp", "is_conversion"],
-        {"touch": Running(F.max, touch)},
-        event_slice(),
+    hits = mart.where(is_touch | is_conversion).select(
+        *EVENT_KEY,
+        "event_date",
+        "purchase_revenue",
+        "ga_session_id",
+        *CHANNEL,
+        (~is_touch).alias("is_conversion"),
     )
+    order = _last_at_each_time("is_conversion")
+    timeline = with_running(hits, ["user_pseudo_id"], order, {"touch": Running(F.max, touch)})
     return timeline.where("is_conversion").select(
         *EVENT_KEY,
         "event_date",
@@ -86,10 +90,11 @@ def infer_missing_sessions(mart: DataFrame, max_gap_minutes: int = 30) -> DataFr
         )
         return F.when(offset.between(-reach, reach), ranked)
 
+    timed = mart.where(present("user_pseudo_id", "event_timestamp"))
     timeline = with_running(
-        mart.where(present("user_pseudo_id", "event_timestamp")).withColumn("is_lost", ~is_donor),
+        timed.select(*EVENT_KEY, "event_date", session, (~is_donor).alias("is_lost")),
         ["user_pseudo_id"],
-        ["event_timestamp", "is_lost"],
+        _last_at_each_time("is_lost"),
         {
             "earlier": Running(F.max, donor(F.bitwise_not(session))),
             "later": Running(F.min, donor(session), after=True),
@@ -118,3 +123,9 @@ def channel_performance(session_rows: DataFrame) -> DataFrame:
         *sums,
     )
     return groups.withColumn("purchases_per_session", F.try_divide("purchases", "sessions"))
+
+
+def _last_at_each_time(flag: str) -> tuple[str, ...]:
+    """The order of events, except that flagged ones follow all others of the same instant."""
+    time, *tie_breaks = EVENT_ORDER
+    return time, flag, *tie_breaks

@@ -22,8 +22,10 @@ def consent_periods(mart: DataFrame) -> DataFrame:
         .agg(F.min("analytics_storage_consent").alias("consent"))
     )
     previous = Running(F.max, F.struct(*time, "consent"))
-    changes = with_running(states, visitor, time, {"previous": previous}).where(
-        "consent IS DISTINCT FROM previous.consent"
+    changes = (
+        with_running(states, visitor, time, {"previous": previous})
+        .where("consent IS DISTINCT FROM previous.consent")
+        .drop("previous")
     )
     next_change = Running(F.min, F.col("event_timestamp"), after=True)
     return with_running(changes, visitor, time, {"valid_to": next_change}).select(

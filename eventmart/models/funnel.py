@@ -5,28 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.functions.dates import MICROS_PER_DAY
 from eventmart.functions.events import is_granted, present
-from eventmart.operators.timeline import time_slice
+from eventmart.operators.timeline import SLICE, cut_into_slices, one_task_per_slice
 from eventmart.schema import SESSION_KEY
 
 SHOPPING_STEPS = ("page_view", "view_item", "add_to_cart", "begin_checkout", "purchase")
 
-_SESSION_DAY = ("event_date", *SESSION_KEY)
+_SESSION_DAY = (*SESSION_KEY, "event_date")
 _MEASURES = ("sessions", "sessions_total")
 
 
 def conversion_funnel(mart: DataFrame, steps: Sequence[str] = SHOPPING_STEPS) -> DataFrame:
     """Per date and step, the sessions that got that far: on consented hits, and on all hits.
 
-    Steps at the same instant count as being in order. A session's hits are never gathered in one
-    place: each slice of its day is reduced to a small table of "enters having reached step i,
-    leaves having reached step j", and only those tables are chained.
+    Steps at the same instant count as being in order. A huge session's hits are never gathered in
+    one place: each slice of them is reduced to a small table of "enters having reached step i,
+    leaves having reached step j", and only those tables, one per task at most, are chained.
     """
     if not steps or len(set(steps)) < len(steps):
         raise ValueError("a funnel needs at least one step, and no step twice")
-    slices = _progress_per_slice(_step_hits(mart, steps), len(steps))
-    chain = F.sort_array(F.collect_list(F.struct("slice", *_MEASURES)))
+    order = ("event_timestamp", "step", "event_bundle_sequence_id")
+    hits = cut_into_slices(_step_hits(mart, steps), _SESSION_DAY, order)
+    slices = _progress_per_slice(one_task_per_slice(hits), len(steps))
+    chain = F.sort_array(F.collect_list(F.struct(SLICE, *_MEASURES)))
     sessions = slices.groupBy(*_SESSION_DAY).agg(chain.alias("chain"))
 
     def furthest_step(measure: str):
@@ -47,16 +48,11 @@ def conversion_funnel(mart: DataFrame, steps: Sequence[str] = SHOPPING_STEPS) ->
 
 def _step_hits(mart: DataFrame, steps: Sequence[str]) -> DataFrame:
     step = F.array_position(F.lit(list(steps)), F.col("event_name")).cast("int")
-    # Times far from the hit's own date share an outer slice, which bounds the slices per session.
-    midnight = F.unix_date("event_date").cast("long") * MICROS_PER_DAY
-    near_date = F.least(
-        F.greatest("event_timestamp", midnight - MICROS_PER_DAY), midnight + 2 * MICROS_PER_DAY
-    )
     hits = mart.where(F.col("event_name").isin(*steps) & present(*SESSION_KEY, "event_timestamp"))
     return hits.select(
         *_SESSION_DAY,
         "event_timestamp",
-        time_slice(near_date).alias("slice"),
+        "event_bundle_sequence_id",
         step.alias("step"),
         F.when(is_granted(), step).alias("sessions"),
         step.alias("sessions_total"),
@@ -70,7 +66,7 @@ def _progress_per_slice(hits: DataFrame, last_step: int) -> DataFrame:
         return F.when(F.col("step") == step, F.col(measure))
 
     later = (
-        Window.partitionBy("slice", *_SESSION_DAY)
+        Window.partitionBy(*_SESSION_DAY, SLICE)
         .orderBy(F.desc("event_timestamp"), F.desc("step"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -86,4 +82,4 @@ def _progress_per_slice(hits: DataFrame, last_step: int) -> DataFrame:
         advanced = [F.coalesce(F.max(at(i + 1, measure)), F.lit(i)) for i in range(last_step)]
         return F.array(*advanced, F.lit(last_step)).alias(measure)
 
-    return hits.groupBy("slice", *_SESSION_DAY).agg(*map(exits, _MEASURES))
+    return hits.groupBy(*_SESSION_DAY, SLICE).agg(*map(exits, _MEASURES))

@@ -54,7 +54,7 @@ def page_transitions(mart: DataFrame) -> DataFrame:
     ).withColumns({"is_purchase": is_purchase, "page": F.when(~is_purchase, page())})
     order = ("event_timestamp", "is_purchase", "event_bundle_sequence_id")
     path = with_running(
-        hits,
+        hits.select(*SESSION_KEY, *order, "page"),
         SESSION_KEY,
         order,
         {

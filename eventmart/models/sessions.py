@@ -9,7 +9,7 @@ from eventmart.functions.dates import seconds_between
 from eventmart.functions.events import engagement_millis, is_event, is_granted, present
 from eventmart.operators.dedup import first_per_key
 from eventmart.operators.joins import join_null_safe
-from eventmart.operators.timeline import Running, event_slice, with_running
+from eventmart.operators.timeline import Running, with_running
 from eventmart.schema import CHANNEL, EVENT_ORDER, SESSION_KEY
 
 SESSION_ROW_KEY = ("event_date", *SESSION_KEY, *CHANNEL)
@@ -69,12 +69,12 @@ def first_events(mart: DataFrame) -> DataFrame:
 def source_changes(mart: DataFrame) -> DataFrame:
     """Sessions that had several sources: the first, the last, and how often it switched."""
     position = F.struct(*EVENT_ORDER, "session_source")
+    attributed = mart.where(present(*SESSION_KEY, "session_source"))
     hits = with_running(
-        mart.where(present(*SESSION_KEY, "session_source")),
+        attributed.select(*SESSION_KEY, *EVENT_ORDER, "session_source"),
         SESSION_KEY,
         EVENT_ORDER,
         {"previous": Running(F.max, position)},
-        event_slice(),
     )
     switches = hits.where(~F.col("previous.session_source").eqNullSafe(F.col("session_source")))
     sessions = switches.groupBy(*SESSION_KEY).agg(

@@ -1,8 +1,9 @@
 """Running aggregates along each visitor's or session's timeline, safe for a hot key.
 
-A window partitioned by visitor would send all hits of a hard-coded id to one task. Here a
-timeline is cut into slices of a few minutes. Only one total per slice is gathered by key, and
-what the slices around it add up to enters each slice as one extra row.
+A window partitioned by visitor would send all hits of a hard-coded id to one task, and cutting by
+time would not help against a burst or a stuck clock. Here the ordered rows are cut into slices of
+equal size. Only one total per slice is gathered by key, and what the slices around it add up to
+enters each slice as one extra row.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,18 +12,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A slice spans 2**28 microseconds, about four and a half minutes.
-SLICE_BITS = 28
+from eventmart.runtime import materialize
 
+SLICE = "_slice"
 
-def time_slice(micros: Column | str = "event_timestamp") -> Column:
-    return F.shiftright(micros, SLICE_BITS)
 
+def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a ``SLICE`` number that never decreases along a key's ``order``.
+
+    There are at most as many slices as shuffle partitions, and most keys lie within one. Rows that
+    tie in ``order`` stay together, so it should leave few ties. The borders come from a sample,
+    which is why the result is materialized; pass in only the columns that are needed.
+    """
+    ranges = rows.repartitionByRange(F.xxhash64(*keys), *keys, *order)
+    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 
-def event_slice() -> Column:
-    """Like :func:`time_slice`, but events without a time come first, sliced by their bundle id."""
-    untimed = F.shiftright("event_bundle_sequence_id", 16) - 2**60
-    return F.coalesce(time_slice(), untimed)
+
+def one_task_per_slice(sliced: DataFrame, extra: DataFrame | None = None) -> DataFrame:
+    """Lay slices out for a window. Hashing would put several of a hot key's in the same task."""
+    rows = sliced if extra is None else sliced.unionByName(extra, allowMissingColumns=True)
+    return rows.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
 
 
 @dataclass(frozen=True)
@@ -39,17 +48,9 @@ class Running:
 
 
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    measures: dict[str, Running],
-    slice_by: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Running]
 ) -> DataFrame:
-    """Add a column per measure, which is null where no row with a value precedes (or follows).
-
-    ``slice_by`` must never decrease along ``order``; the default suits any order that starts
-    with ``event_timestamp``.
-    """
+    """Add a column per measure, which is null where no row with a value precedes (or follows)."""
 
     def accumulate(group: Sequence[str], first: Sequence[Column], along: Sequence[str]):
         columns = {}
@@ -60,21 +61,25 @@ def with_running(
             columns[name] = measure.aggregate(name).over(others)
         return columns
 
-    sliced = rows.withColumns(
-        {
-            "_slice": time_slice() if slice_by is None else slice_by,
-            **{name: measure.value for name, measure in measures.items()},
-        }
-    )
+    values = {name: measure.value for name, measure in measures.items()}
+    sliced = cut_into_slices(rows, keys, order).withColumns(values)
     carried = (
-        sliced.groupBy("_slice", *keys)
+        _at_borders(sliced, keys)
+        .groupBy(*keys, SLICE)
         .agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
-        .withColumns({**accumulate(keys, [], ["_slice"]), "_carried": F.lit(True)})
-        .dropna("all", subset=list(measures))
+        .withColumns({**accumulate(keys, [], [SLICE]), "_carried": F.lit(True)})
     )
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumns(accumulate(["_slice", *keys], [F.desc("_carried")], order))
+        one_task_per_slice(sliced, carried)
+        .withColumns(accumulate([*keys, SLICE], [F.desc("_carried")], order))
         .where(F.isnull("_carried"))
-        .drop("_slice", "_carried")
+        .drop(SLICE, "_carried")
     )
+
+
+def _at_borders(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of keys with which some slice ends. No other key can go on in the next one."""
+    key_hash = F.xxhash64(*keys)
+    one_per_slice = sliced.groupBy(SLICE).agg(F.max(key_hash).alias("_last")).select("_last")
+    # The broadcast side is bounded by the number of shuffle partitions, not by the data.
+    return sliced.join(F.broadcast(one_per_slice), key_hash == F.col("_last"), "semi")

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from eventmart.plans.warehouse import Warehouse
-from eventmart.runtime import build_session
+from eventmart.runtime import build_session, configured
 from tests.awkward import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -53,3 +53,15 @@ def data_dir(request, sample_dir, awkward_dir) -> str:
 @pytest.fixture
 def tables(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def many_slices(spark):
+    """Keep small shuffles in this many partitions, so that keys are cut as they are at scale."""
+    count = 40
+    uncoalesced = {
+        "spark.sql.shuffle.partitions": str(count),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, uncoalesced):
+        yield count

@@ -53,7 +53,22 @@ def test_a_source_change_shows_only_when_judged_per_session(spark):
     assert values(per_session.where("has_source_change"), "session_source") == ["a", "b"]
 
 
-def test_the_funnel_follows_order_across_time_slices_and_ties(spark):
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.session_source_change,
+        queries.registration_attribution,
+        queries.offline_conversion_sessions,
+        queries.infer_missing_sessions,
+        queries.conversion_funnel,
+        queries.consent_history,
+    ],
+)
+def test_results_do_not_depend_on_where_timelines_are_cut(spark, awkward_dir, many_slices, query):
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement("models", query.__name__))
+
+
+def test_the_funnel_follows_order_across_slices_and_ties(spark, many_slices):
     journeys = {
         "spread out": [("c", 0), ("a", 10), ("c", 20), ("b", 30), ("c", 700)],
         "all at once": [("c", 5), ("b", 5), ("a", 5)],

@@ -12,7 +12,7 @@ from eventmart.operators.absorption import success_chance
 from eventmart.operators.components import connected_components
 from eventmart.operators.dedup import pick_winners
 from eventmart.operators.flatten import flatten
-from eventmart.operators.timeline import Running, event_slice, with_running
+from eventmart.operators.timeline import SLICE, Running, cut_into_slices, with_running
 from eventmart.runtime import materialize
 from eventmart.schema import EVENT_KEY, EVENT_ORDER
 from eventmart.sources.feeds import FeedTables
@@ -39,14 +39,20 @@ def test_asking_for_fewer_columns_never_changes_the_winner(flat, winners, column
     assert_same_rows(pick_winners(doubled_and_shuffled, columns), winners.select(columns))
 
 
-def test_sliced_running_aggregates_equal_plain_windows(winners):
+def test_a_visitor_with_a_stuck_clock_is_cut_into_even_slices(spark, many_slices):
+    hits = spark.range(9_000).selectExpr("'stuck' AS visitor", "0 AS time", "id AS bundle")
+    sizes = cut_into_slices(hits, ["visitor"], ["time", "bundle"]).groupBy(SLICE).count()
+    assert max(values(sizes, "count")) < 2 * 9_000 / many_slices
+
+
+def test_sliced_running_aggregates_equal_plain_windows(winners, many_slices):
     position, one = F.struct(*EVENT_ORDER), F.when(F.col("is_active_user"), 1).cast("long")
     measures = {
         "previous": Running(F.max, position),
         "next": Running(F.min, position, after=True),
         "active_before": Running(F.sum, one),
     }
-    sliced = with_running(winners, ["user_pseudo_id"], EVENT_ORDER, measures, event_slice())
+    sliced = with_running(winners, ["user_pseudo_id"], EVENT_ORDER, measures)
     whole = Window.partitionBy("user_pseudo_id").orderBy(*EVENT_ORDER)
     plain = {
         "previous": F.lag(position).over(whole),

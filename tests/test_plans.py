@@ -9,11 +9,13 @@ from eventmart.cli import ready_made_queries
 from eventmart.operators.flatten import flatten
 from eventmart.operators.joins import attach_totals
 from eventmart.operators.queries import mart_view
+from eventmart.operators.timeline import SLICE
 from eventmart.periods import DateWindow
 from eventmart.runtime import configured
 from eventmart.sources.feeds import FeedTables
 from tests.rows import TODAY, data_files, day
 
+SLOW_OPERATORS = "Python|Pandas|CartesianProduct|NestedLoop"
 TIMELINE_QUERIES = (
     "session_source_change",
     "registration_attribution",
@@ -53,16 +55,20 @@ def test_deduplication_is_one_shuffle_with_a_limit_before_it(spark, awkward_dir,
     assert "event_params" not in plan
 
 
-@pytest.mark.parametrize(
-    "name", [*TIMELINE_QUERIES, "lost_hits", "active_visitors", "quality_history"]
-)
+@pytest.mark.parametrize("name", ["lost_hits", "active_visitors", "quality_history"])
 def test_the_feeds_are_scanned_once_inside_the_jvm(spark, awkward_dir, executed_plan, name):
     plan = executed_plan(ready_made_queries()[name](spark, awkward_dir))
     assert plan.count("FileScan parquet") == 2
-    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
-    if name in TIMELINE_QUERIES:
-        windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
-        assert all("slice" in window or "export_type" in window for window in windows)
+    assert not re.search(SLOW_OPERATORS, plan)
+
+
+@pytest.mark.parametrize("name", TIMELINE_QUERIES)
+def test_no_window_runs_over_a_whole_timeline(spark, awkward_dir, executed_plan, name):
+    plan = executed_plan(ready_made_queries()[name](spark, awkward_dir))
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
+    assert windows and all(SLICE in window for window in windows)
+    # The feeds were read when the slices were cut, and must not be read again.
+    assert not re.search(f"FileScan|{SLOW_OPERATORS}", plan)
 
 
 def test_a_hot_key_is_split_when_totals_are_attached(spark, executed_plan):
