@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.runtime import new_folder
+
 # Hashing fixes the model's size however many sources or countries there are.
 FEATURE_SLOTS = 2**12
 
@@ -34,5 +36,8 @@ def with_probability(
     )
     learner = LogisticRegression(regParam=prior_strength / total, standardization=False, tol=1e-4)
     model = learner.fit(hasher.transform(examples).withColumn("label", F.col(outcome).cast("int")))
-    scored = model.transform(hasher.transform(rows))
+    # A model fresh from fitting drags its session into every task, which fails for some sessions.
+    folder = new_folder(rows.sparkSession, "model")
+    model.save(folder)
+    scored = LogisticRegressionModel.load(folder).transform(hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))

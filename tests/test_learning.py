@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from eventmart.learning import queries
@@ -163,3 +164,10 @@ def test_cookieless_estimates_stay_within_what_the_hits_allow(spark, awkward_dir
     assert_matches_sql(counted, awkward_dir, expected)
     for row in model.collect():
         assert 0 <= row.modelled_visitors <= row.modelled_sessions <= row.cookieless_hits
+
+
+@pytest.mark.parametrize("query", [queries.lifetime_value_forecast, queries.visitor_segments])
+def test_models_apply_in_a_session_that_has_observed_metrics(spark, awkward_dir, query):
+    # From its first observation on, a session can no longer be serialized.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert query(spark, awkward_dir).collect()
