@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.runtime import materialize
+from eventmart.runtime import materialize, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,12 +19,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is an arbitrary node of the component. Every join has materialized inputs, so
     adaptive execution can split the edges of a hub over many tasks.
     """
-    edges = materialize(edges)
+    edges = store(edges)
     renamings = []
     for number in count():
         # Keeping a seed for two passes lets a hub that took the lowest name pull in all its spokes.
         renamings.append(materialize(_lowest_neighbours(edges, seed=number // 2)))
-        edges = materialize(_contract(edges, renamings[-1]))
+        edges = store(_contract(edges, renamings[-1]))
         if edges.isEmpty():
             break
 

@@ -69,6 +69,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a table whose true size the optimizer then knows.
+
+    Loops of joins need this. A checkpoint inherits the size estimated for its plan, which every
+    join multiplies, and after a dozen passes planning would go on arithmetic with huge numbers.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def on_every_core(rows: DataFrame) -> DataFrame:
     """Spread a scan with too few splits before work that costs far more than shuffling it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
