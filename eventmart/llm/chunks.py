@@ -16,7 +16,7 @@ from eventmart.llm.documents import whole_text
 
 T = TypeVar("T")
 
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 22
 
 
 def offsets(lengths) -> np.ndarray:
@@ -82,47 +82,50 @@ class WordCoder:
     """Turns texts into numbers word by word, remembering the words that it has converted.
 
     Words are what ASCII white space separates. ``convert`` gives each word's numbers, of which
-    there may be any count, as the bytes of an array of ``dtype``.
+    there may be any count, as the bytes of an array of ``dtype``. Once memory is full no more
+    words are added; the frequent ones will have come by then.
     """
 
     def __init__(
         self,
         convert: Callable[[list[str]], Iterable[bytes]],
         dtype: str,
-        memory_bytes: int = 32 << 20,
+        memory_bytes: int = 48 << 20,
     ):
         self._convert = convert
         self._dtype = np.dtype(dtype)
         self._memory_bytes = memory_bytes
         self._words = pa.array([""])
         self._numbers = pa.array([b""])
+        # The hashes of the remembered words in ascending order, and each one's place among them.
+        self._hashes = np.array([hash("")], np.int64)
+        self._places = np.array([0], np.int32)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All numbers in text order, and the ``offsets`` of each text's among them."""
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        codes = self._learn(words.flatten())
-        pieces = self._numbers.take(codes)
-        self._make_room()
+        coded = words.flatten().dictionary_encode()
+        pieces = self._numbers_of(coded.dictionary).take(coded.indices)
         ends = offsets(pc.binary_length(pieces).to_numpy())[words.offsets.to_numpy()]
         bounds = ends // self._dtype.itemsize
         return np.frombuffer(pieces.buffers()[2] or b"", self._dtype, bounds[-1]), bounds
 
-    def _learn(self, words: pa.Array) -> pa.Array:
-        """Each word's place in memory. Known words keep theirs by being encoded first."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = coded.dictionary[known:]
+    def _numbers_of(self, words: pa.Array) -> pa.Array:
+        hashes = np.fromiter(map(hash, strings(words)), np.int64, len(words))
+        order = np.argsort(hashes)
+        hashes, ordered = hashes[order], words.take(order)
+        nearest = np.searchsorted(self._hashes, hashes)
+        places = self._places.take(nearest, mode="clip")
+        missing = np.flatnonzero(pc.not_equal(self._words.take(places), ordered))
+        places[missing] = len(self._words) + np.arange(len(missing))
+        new = ordered.take(missing)
         converted = [
             pa.array(self._convert(strings(new[start:end])), pa.binary())
-            for start, end in text_portions(new, 1 << 18)
+            for start, end in text_portions(new, 1 << 15)
         ]
-        self._words = coded.dictionary
-        self._numbers = pa.concat_arrays([self._numbers, *converted])
-        return coded.indices[known:]
-
-    def _make_room(self) -> None:
-        """Forget the words that came last, as frequent words tend to come early."""
-        held = self._words.nbytes + self._numbers.nbytes
-        if held > self._memory_bytes:
-            kept = max(len(self._words) * self._memory_bytes // held, 1)
-            self._words, self._numbers = self._words[:kept], self._numbers[:kept]
+        numbers = pa.concat_arrays([self._numbers, *converted])
+        if self._words.nbytes + new.nbytes + numbers.nbytes <= self._memory_bytes:
+            self._words, self._numbers = pa.concat_arrays([self._words, new]), numbers
+            self._hashes = np.insert(self._hashes, nearest[missing], hashes[missing])
+            self._places = np.insert(self._places, nearest[missing], places[missing])
+        return numbers.take(places[np.argsort(order)])

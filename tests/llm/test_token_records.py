@@ -65,9 +65,9 @@ def test_encoding_word_by_word_changes_no_id(encoder, ids_of, texts):
     assert encoded == [ids_of(text) for text in texts]
 
 
-def test_forgetting_words_changes_no_result():
-    coder = WordCoder(lambda words: [word.encode() for word in words], "u1", memory_bytes=200)
-    for seed in (1, 2, 1):
+def test_a_full_word_memory_changes_no_result():
+    coder = WordCoder(lambda words: [word.encode() for word in words], "u1", memory_bytes=2000)
+    for seed in (1, 2, 1, 2):
         numbers, _ = coder(pa.array([prose(seed, 100)]))
         assert numbers.tobytes().decode() == prose(seed, 100).replace(" ", "")
 
