@@ -38,8 +38,9 @@ def derive_records(records: DataFrame) -> DataFrame:
             F.lit("metadata"), _metadata(), F.lit("conversion"), F.col("http.text")
         ).alias("contents"),
     )
+    # From a plain explode Spark would infer a filter, and parse every response again for it.
     derived = (
-        sources.select("*", F.explode("contents").alias("kind", "content"))
+        sources.select("*", F.explode_outer("contents").alias("kind", "content"))
         .where("content IS NOT NULL")
         .withColumn("block", F.col("content").cast("binary"))
     )
