@@ -1,5 +1,6 @@
 """Working on whole texts inside a task, a bounded number of bytes at a time."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -7,7 +8,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,6 +19,8 @@ T = TypeVar("T")
 
 CHUNK_BYTES = 1 << 22
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def offsets(lengths) -> np.ndarray:
     """Where consecutive pieces of these lengths start, and where the last one ends."""
@@ -60,18 +63,43 @@ def per_text(
 
     That must hold no nulls. By default it is the ``text`` column, with null as empty.
     """
+    _ask_for_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     @F.arrow_udf(spark_type)
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _giving_memory_back(batches):
             for start, end in text_portions(texts, chunk_bytes):
                 yield pa.array(work(texts[start:end]), arrow_type)
 
     return in_chunks(whole_text() if source is None else source)
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator], schema: str
+) -> DataFrame:
+    """``mapInArrow`` with the same care for memory as ``per_text``."""
+    _ask_for_small_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: work(_giving_memory_back(batches)), schema)
+
+
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """A batch is held several times over outside the heap. A session's own choice stands."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES * 3 // 4)
+
+
+def _giving_memory_back(batches: Iterator[T]) -> Iterator[T]:
+    """Workers outlive their tasks, and would otherwise keep the peak of each for good."""
+    for number, batch in enumerate(batches):
+        if number % 8 == 0:
+            gc.collect()
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
+        yield batch
+
+
 def per_worker(spark: SparkSession, helper: T) -> Callable[[], T]:
     """Let all tasks of one Python worker use the same copy of a helper, and so share its caches."""
     shelf = spark.sparkContext.broadcast({})
@@ -90,7 +118,7 @@ class WordCoder:
         self,
         convert: Callable[[list[str]], Iterable[bytes]],
         dtype: str,
-        memory_bytes: int = 48 << 20,
+        memory_bytes: int = 32 << 20,
     ):
         self._convert = convert
         self._dtype = np.dtype(dtype)

@@ -14,7 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.llm.chunks import offsets, per_text, ranges, run_starts, strings, text_portions
+from eventmart.llm.chunks import (
+    map_batches,
+    offsets,
+    per_text,
+    ranges,
+    run_starts,
+    strings,
+    text_portions,
+)
 from eventmart.llm.documents import whole_text
 
 UNDETERMINED = "und"
@@ -94,10 +102,9 @@ def fit_profiles(
                 yield pa.record_batch(columns, ["lang", "gram", "count"])
 
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
+    distinct = sample.select("lang", "text").distinct()
     top = (
-        sample.select("lang", "text")
-        .distinct()
-        .mapInArrow(count_grams, "lang string, gram long, count long")
+        map_batches(distinct, count_grams, "lang string, gram long, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
         .withColumn("rank", F.row_number().over(by_frequency))

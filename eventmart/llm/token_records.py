@@ -20,7 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventmart.llm.chunks import CHUNK_BYTES, offsets, per_worker, portions, strings, text_portions
+from eventmart.llm.chunks import (
+    CHUNK_BYTES,
+    map_batches,
+    offsets,
+    per_worker,
+    portions,
+    strings,
+    text_portions,
+)
 from eventmart.llm.crc32c import crc32c
 from eventmart.llm.documents import whole_text
 from eventmart.llm.encoding import TextEncoder
@@ -79,7 +87,7 @@ def write_records(
         whole_text().alias("text"),
     )
     ordered = keyed.repartitionByRange("place").sortWithinPartitions("place").drop("place")
-    entries = materialize(ordered.mapInArrow(write_shard, _ENTRY))
+    entries = materialize(map_batches(ordered, write_shard, _ENTRY))
     # This window sees one row per shard.
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     shards = entries.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
@@ -120,11 +128,8 @@ def read_records(
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index = spark.read.parquet(f"{folder}/index").select("file", "offset", "length", "start")
     ids_type = "binary" if as_bytes else "array<int>"
-    return (
-        index.repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(read, f"doc_id long, start long, n_tokens long, ids {ids_type}")
-    )
+    ordered = index.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return map_batches(ordered, read, f"doc_id long, start long, n_tokens long, ids {ids_type}")
 
 
 def frame(payloads: Sequence[bytes]) -> list[bytes]:

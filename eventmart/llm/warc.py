@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.llm.arrays import let
-from eventmart.llm.chunks import CHUNK_BYTES, strings
+from eventmart.llm.chunks import CHUNK_BYTES, map_batches, strings
 from eventmart.llm.task_files import claim_folder, create, open_file, part_name
 from eventmart.runtime import materialize
 
@@ -82,7 +82,7 @@ def write_archives(records: DataFrame, folder: str, compression_level: int = 1)
             yield pa.record_batch({"file": list(counts), "n_records": list(counts.values())})
 
     typed = records.select(field("WARC-Type").alias("kind"), "header", "block")
-    return materialize(typed.mapInArrow(write, "file string, n_records long"))
+    return materialize(map_batches(typed, write, "file string, n_records long"))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -105,7 +105,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     listing = spark.read.format("binaryFile").load(path)
     uris = listing.select(F.col("_metadata.file_path").alias("uri"))
-    return uris.mapInArrow(read, "file string, header string, block binary")
+    return map_batches(uris, read, "file string, header string, block binary")
 
 
 def _records(uri: str) -> Iterator[tuple[str, bytes]]:
