@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.events import engagement_millis, is_event, is_granted, page, present
-from eventmart.operators.absorption import TRANSITIONS_PER_BLOCK, success_chance
+from eventmart.operators.absorption import success_chance
 from eventmart.operators.timeline import Running, with_running
 from eventmart.runtime import materialize
 from eventmart.schema import SESSION_KEY
@@ -66,9 +66,7 @@ def page_transitions(mart: DataFrame) -> DataFrame:
     return steps.agg(F.count("*").alias("weight"), F.count_if("next.is_purchase").alias("won"))
 
 
-def page_purchase_chance(
-    mart: DataFrame, transitions_per_block: int = TRANSITIONS_PER_BLOCK
-) -> DataFrame:
+def page_purchase_chance(mart: DataFrame) -> DataFrame:
     """For each page, the chance that a visitor who moves on as others did ends up buying."""
-    chances = success_chance(page_transitions(mart), transitions_per_block)
+    chances = success_chance(page_transitions(mart))
     return chances.toDF("page", "views", "purchase_chance")

@@ -1,49 +1,103 @@
 """The chance that a random walk over observed transitions ends in success.
 
-The linear system is solved by block Jacobi iteration. States are hashed into as many blocks as
-the number of transitions calls for. Each task solves its block exactly, taking the values of
-other blocks from the pass before, until no value moves.
+The chances x solve (I - P) x = b, where P holds the shares of the transitions and b those of
+outright success. The solver is BiCGSTAB (van der Vorst, 1992), which also settles nearly closed
+loops in a few passes. Its vectors are the columns of a table with a row per state, a product with
+the matrix is a join and an aggregate, and only dot products are collected.
 """
 
-import math
+from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.runtime import materialize, ship_with_tasks
-
-ship_with_tasks(__name__)
-
-TRANSITIONS_PER_BLOCK = 1_000_000
+from eventmart.operators.joins import attach_totals
+from eventmart.runtime import materialize, store
 
 
 def success_chance(
-    transitions: DataFrame,
-    transitions_per_block: int = TRANSITIONS_PER_BLOCK,
-    tolerance: float = 1e-11,
-    max_passes: int = 500,
+    transitions: DataFrame, tolerance: float = 1e-12, max_passes: int = 2_000
 ) -> DataFrame:
     """Each ``state`` with its total ``weight`` and its ``chance`` of ending in success.
 
     ``transitions`` has one row per ``state`` and ``next_state`` with its ``weight``. A null
     ``next_state`` ends the walk, and ``won`` is the part of that weight which ends in success.
+    No state's equation is off by more than ``tolerance``.
     """
-    transitions = materialize(transitions)
-    blocks = math.ceil(transitions.count() / transitions_per_block)
-    if blocks <= 1:
-        return _solve_blocks(transitions, 1)
-
-    transitions = materialize(_skip_corridors(transitions))
-    values = materialize(_solve_blocks(transitions, blocks))
-    for _ in range(max_passes):
-        known = values.select(F.col("state").alias("next_state"), F.col("chance").alias("known"))
-        values = materialize(_solve_blocks(transitions, blocks, known))
-        moves = values.join(known.withColumnRenamed("next_state", "state"), "state")
-        if moves.where(F.abs(F.col("chance") - F.col("known")) > tolerance).isEmpty():
-            return values
-    raise ArithmeticError(f"the chances did not settle in {max_passes} passes")
+    transitions = store(_skip_corridors(materialize(transitions)))
+    # Staying on a state changes no chance, so shares are taken of the weight that leaves it.
+    leaves = ~F.col("state").eqNullSafe(F.col("next_state"))
+    states = transitions.groupBy("state").agg(
+        *_totals(), F.sum(F.when(leaves, F.col("weight"))).alias("leaving")
+    )
+    moves = transitions.where("state != next_state")
+    shares = materialize(
+        attach_totals(moves, states.select("state", "leaving"), "state").selectExpr(
+            "state", "next_state", "weight / leaving AS share"
+        )
+    )
+    outright = F.coalesce(F.col("won") / F.col("leaving"), F.lit(0.0))
+    vectors = states.select("state", "weight", outright.alias("b"), F.lit(0.0).alias("x"))
+    vectors = materialize(vectors.withColumn("r", F.col("b")))
+
+    passes = _passes(max_passes)
+    # The solver's own residual drifts, so it starts again from the true one until that is small.
+    for attempt in passes:
+        vectors = _with_product(_improve(vectors, shares, tolerance, attempt, passes), shares, "x")
+        vectors = vectors.selectExpr("state", "weight", "b", "x", "b - product AS r")
+        if _largest(vectors, "r") <= tolerance:
+            break
+    chance = F.round(F.least(F.greatest("x", F.lit(0.0)), F.lit(1.0)), 13)
+    return vectors.select("state", "weight", chance.alias("chance"))
+
+
+def _passes(limit: int) -> Iterator[int]:
+    yield from range(limit + 1)
+    raise ArithmeticError(f"the chances did not settle in {limit} passes")
+
+
+def _improve(
+    vectors: DataFrame, shares: DataFrame, tolerance: float, seed: int, passes: Iterator[int]
+) -> DataFrame:
+    """Improve ``x`` until its residual ``r`` has shrunk by ``tolerance`` or the method stalls."""
+    # A random shadow residual avoids the breakdowns that walks without loops cause otherwise.
+    shadow = F.xxhash64(F.lit(seed), "state") / 2.0**63
+    x, r, p, v, s, t = map(F.col, "xrpvst")
+    goal = tolerance * _largest(vectors, "r")
+    vectors = vectors.withColumn("p", r)
+    for _ in passes:
+        vectors = _with_product(vectors, shares, "p").withColumnRenamed("product", "v")
+        rho, shadow_v = _sums(vectors, shadow * r, shadow * v)
+        if not (rho and shadow_v):
+            break
+        alpha = rho / shadow_v
+        vectors = vectors.withColumns({"x": x + alpha * p, "s": r - alpha * v})
+        vectors = _with_product(vectors, shares, "s").withColumnRenamed("product", "t")
+        s_s, t_s, t_t, shadow_t = _sums(vectors, s * s, t * s, t * t, shadow * t)
+        if s_s**0.5 <= goal or not t_s:
+            break
+        omega, beta = t_s / t_t, -shadow_t / shadow_v
+        vectors = vectors.withColumns(
+            {"x": x + omega * s, "r": s - omega * t, "p": s - omega * t + beta * (p - omega * v)}
+        ).drop("v", "s", "t")
+    return vectors.select("state", "weight", "b", "x")
+
+
+def _with_product(vectors: DataFrame, shares: DataFrame, name: str) -> DataFrame:
+    """Add the ``product`` of I - P and one column. A hub's terms are summed before the shuffle."""
+    values = vectors.select(F.col("state").alias("next_state"), name)
+    onward = shares.join(values, "next_state").selectExpr("state", f"-share * {name} AS product")
+    terms = vectors.withColumn("product", F.col(name)).unionByName(onward, allowMissingColumns=True)
+    sums = [F.expr(f"sum({column}) AS {column}") for column in terms.columns if column != "state"]
+    return materialize(terms.groupBy("state").agg(*sums))
+
+
+def _sums(vectors: DataFrame, *terms: Column) -> tuple[float | None, ...]:
+    return vectors.agg(*map(F.sum, terms)).first()
+
+
+def _largest(vectors: DataFrame, name: str) -> float:
+    return vectors.agg(F.max(F.abs(name))).first()[0] or 0.0
 
 
 def _skip_corridors(transitions: DataFrame) -> DataFrame:
@@ -64,64 +118,12 @@ def _skip_corridors(transitions: DataFrame) -> DataFrame:
         return joined.withColumn("next_state", F.coalesce("beyond", "next_state"))
 
     for _ in range(corridors.count().bit_length()):
-        jumped = materialize(jump(corridors))
+        jumped = store(jump(corridors))
         corridors = jumped.select("state", "next_state")
         if jumped.where("beyond IS NOT NULL").isEmpty():
             break
     return jump(transitions).groupBy("state", "next_state").agg(*_totals())
 
 
-def _solve_blocks(transitions: DataFrame, blocks: int, known: DataFrame | None = None) -> DataFrame:
-    def block_of(state: str) -> Column:
-        return F.pmod(F.xxhash64(state), F.lit(blocks))
-
-    stays = F.isnotnull("next_state") & (block_of("state") == block_of("next_state"))
-    leaving = transitions.where(~stays)
-    if known is not None:
-        expected = F.coalesce(F.col("weight") * F.col("known"), "won")
-        leaving = leaving.join(known, "next_state", "left").withColumn("won", expected)
-    # Whatever leaves a block is summed first, so a hub brings only its share of transitions.
-    exits = leaving.groupBy("state").agg(*_totals())
-    rows = transitions.where(stays).unionByName(exits, allowMissingColumns=True)
-    return rows.groupBy(block_of("state")).applyInPandas(
-        _solve_block, "state STRING, weight BIGINT, chance DOUBLE"
-    )
-
-
 def _totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("weight", "won")]
-
-
-def _solve_block(rows: pd.DataFrame) -> pd.DataFrame:
-    origin, states = pd.factorize(rows["state"])
-    size = len(states)
-    weight = rows["weight"].to_numpy(float)
-    total = np.bincount(origin, weight, size)
-    outright = np.bincount(origin, rows["won"].to_numpy(float), size) / total
-
-    inside = rows["next_state"].notna().to_numpy()
-    source, target = origin[inside], states.get_indexer(rows["next_state"][inside])
-    share = weight[inside] / total[source]
-
-    def walk(chance: np.ndarray) -> np.ndarray:
-        for _ in range(16):
-            chance = outright + np.bincount(source, share * chance[target], size)
-        return chance
-
-    chance = _fixed_point(walk, outright)
-    return pd.DataFrame({"state": states, "weight": total.astype("int64"), "chance": chance})
-
-
-def _fixed_point(step, start: np.ndarray) -> np.ndarray:
-    """Iterate ``step``, extrapolating now and then so that nearly closed loops settle quickly."""
-    while True:
-        path = [start]
-        for _ in range(8):
-            path.append(step(path[-1]))
-        moves = np.diff(path, axis=0)
-        distance = np.abs(moves[-1]).max()
-        if distance < 1e-14:
-            return path[-1].clip(0, 1)
-        mix = np.linalg.lstsq(np.diff(moves, axis=0).T, moves[-1], rcond=None)[0]
-        leap = step((path[-1] - mix @ moves[1:]).clip(0, 1))
-        start = leap if np.abs(step(leap) - leap).max() < distance else path[-1]

@@ -93,7 +93,13 @@ def test_success_chance_crosses_long_chains_and_nearly_closed_loops(spark):
     assert list(chances.values()) == pytest.approx([0.25] * 3_002, abs=1e-8)
 
 
-def test_success_chance_over_several_blocks_equals_a_direct_solution(spark):
+def test_two_pages_that_seldom_let_go_settle_in_a_few_passes(spark):
+    steps = Counter({("a", "b"): 1_000, ("b", "a"): 1_000, ("a", "a"): 7})
+    steps.update({(page, won): 1 if won else 3 for page in "ab" for won in (True, False)})
+    assert solve_walks(spark, steps, max_passes=5) == pytest.approx({"a": 0.25, "b": 0.25})
+
+
+def test_success_chance_equals_a_direct_solution(spark):
     dice = random.Random(3)
     states = [f"s{n}" for n in range(30)]
     steps = Counter()
@@ -108,10 +114,10 @@ def test_success_chance_over_several_blocks_equals_a_direct_solution(spark):
         if target in states:
             matrix[row, states.index(target)] -= count
     expected = dict(zip(states, np.linalg.solve(matrix, wins)))
-    assert solve_walks(spark, steps, transitions_per_block=50) == pytest.approx(expected, abs=1e-10)
+    assert solve_walks(spark, steps) == pytest.approx(expected, abs=1e-10)
 
 
-def test_a_trail_across_blocks_does_not_take_a_pass_per_step(spark):
+def test_a_trail_does_not_take_a_pass_per_step(spark):
     steps = Counter(pairwise([*map(str, range(200)), True]))
-    chances = solve_walks(spark, steps, transitions_per_block=20, max_passes=3)
+    chances = solve_walks(spark, steps, max_passes=3)
     assert chances == dict.fromkeys(map(str, range(200)), 1.0)
