@@ -19,13 +19,13 @@ TELLING_EVENTS = ("first_visit", "session_start", "page_view")
 DEVICE_PRIOR_HITS = 200
 
 
-def model_cookieless_traffic(mart: DataFrame, max_daily_hits: int = 100) -> DataFrame:
+def model_cookieless_traffic(mart: DataFrame, heavy_daily_hits: int = 100) -> DataFrame:
     """Per date and device: the consented visitors and sessions, and the modelled hidden ones.
 
-    An id with over ``max_daily_hits`` on a day is not one person. It is counted among the
-    consented traffic but teaches the model nothing.
+    Every consented hit teaches the model. But the more hits an id has on a day, the less likely it
+    is one person, so its say falls smoothly and is halved at ``heavy_daily_hits``.
     """
-    cells = materialize(_cells(mart, max_daily_hits))
+    cells = materialize(_cells(mart, heavy_daily_hits))
     taught = ("taught_hits", "taught_visitors", "taught_sessions")
     lessons = cells.groupBy("kind", "device_category").agg(*(F.sum(n).alias(n) for n in taught))
     overall = cells.groupBy("kind").agg(*(F.sum(n).alias(f"all_{n}") for n in taught))
@@ -40,6 +40,8 @@ def model_cookieless_traffic(mart: DataFrame, max_daily_hits: int = 100) -> Data
     rates = lessons.join(F.broadcast(overall), "kind").select(
         "kind", "device_category", rate("visitors"), rate("sessions")
     )
+    # A visitor has at least one session, also where the tracker lost its id.
+    rates = rates.withColumn("sessions_per_hit", F.greatest("sessions_per_hit", "visitors_per_hit"))
     report = join_null_safe(cells, rates, ["kind", "device_category"])
     units = ("visitors", "sessions")
     return report.groupBy("event_date", "device_category").agg(
@@ -49,7 +51,7 @@ def model_cookieless_traffic(mart: DataFrame, max_daily_hits: int = 100) -> Data
     )
 
 
-def _cells(mart: DataFrame, max_daily_hits: int) -> DataFrame:
+def _cells(mart: DataFrame, heavy_daily_hits: int) -> DataFrame:
     """Hits, and the visitors and sessions they stand for, per date, device and kind of hit."""
     has_id = present("user_pseudo_id")
     name = F.col("event_name")
@@ -59,7 +61,7 @@ def _cells(mart: DataFrame, max_daily_hits: int) -> DataFrame:
         .groupBy("event_date", "device_category", "user_pseudo_id")
         .agg(
             F.count("*").alias("day_hits"),
-            F.greatest(F.count_distinct("ga_session_id"), F.lit(1)).alias("day_sessions"),
+            F.count_distinct("ga_session_id").alias("day_sessions"),
             F.map_from_arrays(
                 F.lit([*TELLING_EVENTS, "other"]),
                 F.array(*(F.count_if(kind == one) for one in (*TELLING_EVENTS, "other"))),
@@ -70,14 +72,14 @@ def _cells(mart: DataFrame, max_daily_hits: int) -> DataFrame:
     hits = F.col("hits")
     visitors = hits / F.col("day_hits")
     sessions = visitors * F.col("day_sessions")
-    teaches = has_id & (F.col("day_hits") <= max_daily_hits)
+    say = 1 / (1 + (F.col("day_hits") / heavy_daily_hits) ** 2)
     measures = {
         "cookieless_hits": (~has_id, hits),
         "visitors": (has_id, visitors),
         "sessions": (has_id, sessions),
-        "taught_hits": (teaches, hits),
-        "taught_visitors": (teaches, visitors),
-        "taught_sessions": (teaches, sessions),
+        "taught_hits": (has_id, say * hits),
+        "taught_visitors": (has_id, say * visitors),
+        "taught_sessions": (has_id, say * sessions),
     }
     return visitor_days.groupBy("event_date", "device_category", "kind").agg(
         *(F.sum(F.when(*measure).otherwise(0)).alias(alias) for alias, measure in measures.items())

@@ -2,7 +2,7 @@
 
 A day's forecast is the site's level times the name's share of it times the hour's share of the
 name. The level is smoothed exponentially, with the memory that would have predicted the past
-days best. Everything for a date comes from the dates before it.
+days best. Everything for a date comes from all the dates before it.
 """
 
 from datetime import date
@@ -14,7 +14,8 @@ from eventmart.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, period_nu
 from eventmart.functions.events import present
 from eventmart.runtime import materialize
 
-HISTORY_DAYS = 28
+# What a day keeps of its say in shares, rhythms and the choice of decay, per further day of age.
+MEMORY = 0.95
 
 # The weight that a day keeps for each further day of age; one is chosen per forecast date.
 DECAYS = (0.1, 0.3, 0.5, 0.7, 0.9)
@@ -23,7 +24,9 @@ DECAYS = (0.1, 0.3, 0.5, 0.7, 0.9)
 RHYTHM_PRIOR_EVENTS = 2_000
 
 
-def forecast_hourly_volume(mart: DataFrame, first_date: date, last_date: date) -> DataFrame:
+def forecast_hourly_volume(
+    mart: DataFrame, first_date: date, last_date: date, memory: float = MEMORY
+) -> DataFrame:
     """Actual and expected events for each hour of these dates and each name known before them."""
     first_day, last_day = ((day - date(1970, 1, 1)).days for day in (first_date, last_date))
     time = F.col("event_timestamp")
@@ -36,24 +39,25 @@ def forecast_hourly_volume(mart: DataFrame, first_date: date, last_date: date) -
         )
         .agg(F.count("*").alias("events"))
     )
-    is_wanted = F.col("day").between(first_day, last_day)
+    wanted_days = F.sequence(F.lit(first_day), F.lit(last_day))
+    faded = F.when(F.col("age") > 0, F.col("events") * F.pow(F.lit(memory), "age"))
+    same_day = F.when(F.col("age") == 0, F.col("events"))
     cells = (
-        _seen_from_later_days(hourly)
-        .where(is_wanted)
+        _seen_from(wanted_days, hourly)
         .groupBy("day", "hour", "event_name")
-        .agg(_events_if("age > 0").alias("past"), _events_if("age = 0").alias("actual_events"))
+        .agg(F.sum(faded).alias("past"), F.sum(same_day).alias("actual_events"))
     )
     site = (
         cells.groupBy("day", "hour")
         .agg(F.sum("past").alias("site_hour"))
         .withColumn("site_total", F.sum("site_hour").over(Window.partitionBy("day")))
-        .join(_levels(hourly).where(is_wanted), "day")
+        .join(_levels(hourly, wanted_days, memory), "day")
     )
     grid = (
         hourly.where(F.col("day") < first_day)
         .select("event_name")
         .distinct()
-        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+        .withColumn("day", F.explode(wanted_days))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .join(cells, ["day", "hour", "event_name"], "left")
         # The site has 24 rows per forecast date.
@@ -73,31 +77,38 @@ def forecast_hourly_volume(mart: DataFrame, first_date: date, last_date: date) -
     )
 
 
-def _seen_from_later_days(counts: DataFrame) -> DataFrame:
-    """Each count under its own day, at ``age`` 0, and under every day whose history it is in."""
-    aged = counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(HISTORY_DAYS))))
-    return aged.withColumn("day", F.col("day") + F.col("age"))
+def _seen_from(days: Column, counts: DataFrame) -> DataFrame:
+    """Each count under each of these days that is not before its own, with its ``age`` then."""
+    seen = counts.withColumn("seen_on", F.explode(days)).where("seen_on >= day")
+    return seen.withColumns({"age": F.col("seen_on") - F.col("day"), "day": F.col("seen_on")})
 
 
-def _events_if(condition: str) -> Column:
-    return F.sum(F.when(F.expr(condition), F.col("events")))
+def _levels(hourly: DataFrame, wanted_days: Column, memory: float) -> DataFrame:
+    """The site's expected events per day, under the decay with the least error up to then."""
 
+    def state(*values: Column) -> Column:
+        fields = "age: long, total: double, days: double, error: double"
+        return F.struct(*values).cast(f"struct<{fields}>")
+
+    def advance(so_far: Column, day: Column) -> Column:
+        gap = so_far["age"] - day["age"]
+        kept = F.coalesce(F.pow("decay", gap), F.lit(0.0))
+        # Whole events are precise enough, and keep rounding noise from deciding between equal fits.
+        missed = F.round(F.abs(day["events"] - F.try_divide(so_far["total"], so_far["days"])))
+        error = F.coalesce(so_far["error"] * F.pow(F.lit(memory), gap) + missed, F.lit(0.0))
+        total, days = so_far["total"] * kept + day["events"], so_far["days"] * kept + 1
+        return state(day["age"], total, days, error)
 
-def _levels(hourly: DataFrame) -> DataFrame:
-    """The site's expected events per day, under the decay with the least error up to then."""
     days = hourly.groupBy("day").agg(F.sum("events").alias("events"))
-    weight = F.when(F.col("age") > 0, F.pow("decay", "age"))
-    smoothed = (
-        _seen_from_later_days(days)
+    # The list has one item for each earlier day.
+    oldest_first = F.sort_array(F.collect_list(F.struct("age", "events")), asc=False)
+    fits = (
+        _seen_from(wanted_days, days)
+        .where("age > 0")
+        .groupBy("day")
+        .agg(oldest_first.alias("history"))
         .withColumn("decay", F.explode(F.lit(list(DECAYS))))
-        .groupBy("decay", "day")
-        .agg(
-            (F.sum(weight * F.col("events")) / F.sum(weight)).alias("level"),
-            _events_if("age = 0").alias("actual"),
-        )
+        .withColumn("fit", F.aggregate("history", state(*map(F.lit, (None, 0, 0, 0))), advance))
     )
-    earlier = Window.partitionBy("decay").orderBy("day").rangeBetween(-HISTORY_DAYS, -1)
-    # Whole events are precise enough, and keep rounding noise from deciding between equal fits.
-    error = F.sum(F.round(F.abs(F.col("actual") - F.col("level")))).over(earlier)
-    best = F.min_by("level", F.struct("error", "decay")).alias("level")
-    return smoothed.withColumn("error", error).groupBy("day").agg(best)
+    best = F.min_by(F.col("fit.total") / F.col("fit.days"), F.struct("fit.error", "decay"))
+    return fits.groupBy("day").agg(best.alias("level"))

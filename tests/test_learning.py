@@ -152,6 +152,8 @@ def test_cookieless_estimates_recover_visitors_whose_ids_were_hidden(spark, samp
         return identified.select("event_date", "device_category", *columns).distinct().count()
 
     truth = known.where(denied)
+    consented = known.where("analytics_storage_consent = 'Granted'")
+    assert totals.consented_sessions == distinct(consented, *ids)
     assert totals.cookieless_hits == truth.count()
     assert totals.modelled_visitors == pytest.approx(distinct(truth, ids[0]), rel=0.1)
     assert totals.modelled_sessions == pytest.approx(distinct(truth, *ids), rel=0.1)
@@ -160,7 +162,7 @@ def test_cookieless_estimates_recover_visitors_whose_ids_were_hidden(spark, samp
 def test_cookieless_estimates_stay_within_what_the_hits_allow(spark, awkward_dir):
     model = materialize(queries.cookieless_visitor_model(spark, awkward_dir))
     expected = statement("learning", "cookieless_counts")
-    counted = model.select("event_date", "device_category", "consented_visitors", "cookieless_hits")
+    counted = model.drop("modelled_visitors", "modelled_sessions")
     assert_matches_sql(counted, awkward_dir, expected)
     for row in model.collect():
         assert 0 <= row.modelled_visitors <= row.modelled_sessions <= row.cookieless_hits
@@ -171,3 +173,20 @@ def test_models_apply_in_a_session_that_has_observed_metrics(spark, awkward_dir,
     # From its first observation on, a session can no longer be serialized.
     spark.range(1).observe(Observation(), F.count("*")).collect()
     assert query(spark, awkward_dir).collect()
+
+
+def test_even_the_busiest_ids_teach_the_cookieless_model(spark):
+    hidden = {"user_pseudo_id": None, "analytics_storage_consent": "Denied"}
+    (row,) = model_cookieless_traffic(mart(spark, *[{}] * 200, *[hidden] * 400)).collect()
+    assert row.modelled_visitors == pytest.approx(2)
+
+
+def test_a_name_last_seen_long_ago_still_has_a_forecast(spark):
+    times = {"rare": "2023-11-01", "page_view": "2024-01-29"}
+    events = [
+        {"event_name": name, "event_timestamp": pd.Timestamp(day).value // 1000}
+        for name, day in times.items()
+    ]
+    forecast = forecast_hourly_volume(mart(spark, *events), date(2024, 1, 30), date(2024, 1, 30))
+    totals = dict(forecast.groupBy("event_name").sum("expected_events").collect())
+    assert 0 < totals["rare"] < totals["page_view"]
