@@ -1,79 +1,89 @@
 """Which fields and types dumped JSON files really hold, without a schema to go by."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.runtime import on_every_core, ship_with_tasks
-
-ship_with_tasks(__name__)
+from eventmart.functions.json_text import is_json_object
+from eventmart.runtime import configured, materialize, on_every_core
 
-_JSON_TYPES = {
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    dict: "object",
-    list: "array",
-    type(None): "null",
-}
+# How Spark's names for the types of JSON values start. All others are numbers.
+_JSON_TYPES = {"STR": "string", "BOO": "boolean", "OBJ": "object", "ARR": "array", "VOI": "null"}
+_LAST_NAME_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# Spark's JSON parser takes text that nests about this deep for malformed.
+_PARSER_DEPTH = 998
 
 
 def field_inventory(lines: DataFrame) -> DataFrame:
     """Per dotted field path and JSON type, the lines and files that have it.
 
-    Objects nest to any depth under names that nobody knows in advance, which Spark's JSON
-    functions cannot walk. So each task counts the fields of its own lines in Python, and only
-    those counts are shuffled.
+    Lines that are not one JSON object are skipped. A line that could be one, but nests too deep for
+    Spark to tell, fails the job instead of going missing.
     """
-    counts = on_every_core(lines.select("file_name", "json_text")).mapInArrow(
-        _count_fields, "file_name STRING, field_path STRING, json_type STRING, lines BIGINT"
-    )
-    return counts.groupBy("field_path", "json_type").agg(
-        F.sum("lines").alias("line_count"),
-        F.count_distinct("file_name").alias("file_count"),
-        F.min("file_name").alias("first_file"),
-        F.max("file_name").alias("last_file"),
-    )
+    text = F.col("json_text")
+    too_deep = F.raise_error(F.concat(F.lit("a line nests too deep to read, in "), "file_name"))
+    fields = F.when(is_json_object(text), _fields_of(text)).when(_is_too_deep(text), too_deep)
+    parts = F.split("field", ":", 2)
+    with configured(lines.sparkSession, _LAST_NAME_WINS):
+        return materialize(
+            on_every_core(lines.select("file_name", "json_text"))
+            .select("file_name", F.explode(fields).alias("field"))
+            .groupBy("file_name", "field")
+            .count()
+            .groupBy(parts[1].alias("field_path"), parts[0].alias("json_type"))
+            .agg(
+                F.sum("count").alias("line_count"),
+                F.count("file_name").alias("file_count"),
+                F.min("file_name").alias("first_file"),
+                F.max("file_name").alias("last_file"),
+            )
+        )
+
+
+def _fields_of(text: Column) -> Column:
+    """Each distinct ``type:path`` in an object, found by opening its objects level by level."""
+
+    def node(path: Column, kind: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), kind.alias("kind"), value.alias("value"))
 
+    def members(parent: Column) -> Column:
+        def member(entry: Column) -> Column:
+            path = F.concat_ws(".", parent["path"], entry["key"])
+            return node(path, _type_of(entry["value"]), entry["value"])
 
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
-    for batch in batches:
-        shapes = Counter(
-            (file_name, _fields_of(decoder, text))
-            for file_name, text in zip(*(column.to_pylist() for column in batch.columns))
+        return F.transform(F.map_entries(parent["value"].cast("map<string, variant>")), member)
+
+    def descend(walk: Column, _: Column) -> Column:
+        objects = F.filter(walk["level"], lambda one: one["kind"] == "object")
+        named = F.transform(walk["level"], lambda one: F.concat(one.kind, F.lit(":"), one.path))
+        deeper = F.struct(
+            F.flatten(F.transform(objects, members)).alias("level"),
+            F.concat(walk["found"], named).alias("found"),
         )
-        counts = Counter()
-        for (file_name, fields), lines in shapes.items():
-            for path, kind in fields:
-                # An escape can name half a character, which no UTF-8 text can hold.
-                counts[file_name, path.encode(errors="replace").decode(), kind] += lines
-        if counts:
-            yield pa.record_batch(
-                [*zip(*counts), list(counts.values())],
-                names=["file_name", "field_path", "json_type", "lines"],
-            )
+        return F.when(F.size(walk["level"]) > 0, deeper).otherwise(walk)
+
+    root = node(F.lit(None).cast("string"), F.lit("object"), F.parse_json(text))
+    start = F.struct(F.array(root).alias("level"), F.array().cast("array<string>").alias("found"))
+    levels = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"\{")))
+    return F.array_distinct(F.array_compact(F.aggregate(levels, start, descend)["found"]))
+
 
+def _type_of(value: Column) -> Column:
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    spark_name = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return F.coalesce(F.try_element_at(names, spark_name.substr(1, 3)), F.lit("number"))
 
-def _fields_of(decoder: json.JSONDecoder, text: str) -> frozenset[tuple[str, str]]:
-    try:
-        value = decoder.decode(text)
-    except (ValueError, RecursionError):
-        return frozenset()
-    fields = []
-    objects = [("", value)] if isinstance(value, dict) else []
-    while objects:
-        prefix, members = objects.pop()
-        for name, member in members.items():
-            fields.append((prefix + name, _JSON_TYPES[type(member)]))
-            if isinstance(member, dict):
-                objects.append((f"{prefix}{name}.", member))
-    return frozenset(fields)
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+
+def _is_too_deep(text: Column) -> Column:
+    """Whether a text opens an object, closes all that it opens, and goes beyond the parser."""
+
+    def step(depth: Column, bracket: Column) -> Column:
+        now = depth["now"] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
+        return F.struct(now.alias("now"), F.greatest(now, depth["most"]).alias("most"))
+
+    bare = F.regexp_replace(F.regexp_replace(text, r"\\.", ""), '"[^"]*"', "")
+    return text.rlike(r"\A\s*\{") & F.aggregate(
+        F.regexp_extract_all(bare, F.lit(r"[{}\[\]]"), 0),
+        F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
+        step,
+        lambda depth: (depth["now"] == 0) & (depth["most"] >= _PARSER_DEPTH),
+    )

@@ -10,7 +10,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
+from eventmart.audits.json_fields import field_inventory
 from eventmart.audits.queries import json_field_drift
 from eventmart.schema import FLAT_COLUMNS
 from eventmart.sources.json_lines import JsonExportStore, read_lines
@@ -143,3 +145,13 @@ def test_the_field_inventory_equals_a_recursive_walk(spark, lines_dir):
         for field, files in seen_in.items()
     ]
     assert values(json_field_drift(spark, lines_dir)) == sorted(expected)
+
+
+def test_a_deep_line_is_walked_or_fails_the_job_but_is_never_skipped(spark):
+    def inventory(depth: int):
+        line = ("deep.json", '{"a":' * depth + "1" + "}" * depth)
+        return field_inventory(spark.createDataFrame([line], "file_name STRING, json_text STRING"))
+
+    assert inventory(200).count() == 200
+    with pytest.raises(SparkRuntimeException, match="too deep to read, in deep.json"):
+        inventory(50_000)
