@@ -43,7 +43,7 @@ def shard_freshness(spark: SparkSession, data_dir: str, run_date: date = REPORT_
 def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the raw rows that were quarantined, by shard and reason."""
     quarantine = DateTable(spark, new_folder(spark, "faulty-rows"), "shard_date")
-    return exports.validate_exports(FeedTables(spark, data_dir), quarantine)
+    return exports.validate_exports(FeedTables(spark, data_dir).with_all_fields(), quarantine)
 
 
 def schema_drift(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,20 +40,16 @@ class Feeds(ABC):
     overrides: Mapping[str, str] = field(default_factory=dict)
     exported_after: datetime | None = None
     exported_until: datetime | None = None
+    all_fields: bool = False
 
     def with_all_fields(self) -> Self:
-        """Also read the fields that the newest files have beyond the declared ones.
+        """Also read the fields beyond the declared ones that any file of the shards read has.
 
         Without this, a record that is stored whole would lose whatever the export added to it.
         """
-        paths = [path for feed in (DAILY, INTRADAY) if (path := self._newest_path(feed))]
-        if not paths:
+        if not any(self._paths(feed, ALL_DATES) for feed in (DAILY, INTRADAY)):
             raise FileNotFoundError(f"there are no exports in {self.root}")
-        schema = self.schema
-        for path in paths:
-            found = self.spark.read.parquet(path).drop("shard_date", "exported_at").schema
-            schema = widen(schema, found.toNullable())
-        return replace(self, schema=schema)
+        return replace(self, all_fields=True)
 
     def as_of(self, run_date: date) -> Self:
         """The feeds as a run on that date sees them."""
@@ -72,13 +70,14 @@ class Feeds(ABC):
         return [*batches, rest]
 
     def daily(self, shards: DateWindow = ALL_DATES) -> DataFrame:
-        return self._deliveries(DAILY, shards)
+        return self._widened_for(shards)._deliveries(DAILY, shards)
 
     def intraday(self, shards: DateWindow = ALL_DATES) -> DataFrame:
-        return self._deliveries(INTRADAY, shards)
+        return self._widened_for(shards)._deliveries(INTRADAY, shards)
 
     def both(self, shards: DateWindow = ALL_DATES) -> DataFrame:
-        return self.daily(shards).unionByName(self.intraday(shards))
+        feeds = self._widened_for(shards)
+        return feeds.daily(shards).unionByName(feeds.intraday(shards))
 
     def _deliveries(self, feed: str, shards: DateWindow) -> DataFrame:
         rows = self._scan(feed, shards)
@@ -90,6 +89,17 @@ class Feeds(ABC):
             columns[name] = record.withField(inner, value) if inner else value
         return rows.withColumns(columns)
 
+    def _widened_for(self, shards: DateWindow) -> Self:
+        if not self.all_fields:
+            return self
+        paths = []
+        for feed in (INTRADAY, DAILY):
+            # Without any shard to read, the newest still shows the fields that overrides may name.
+            paths += self._paths(feed, shards) or self._paths(feed, ALL_DATES)[-1:]
+        found = schema_of_files(self.spark, paths)
+        own = StructType([one for one in found if one.name not in ("shard_date", "exported_at")])
+        return replace(self, schema=widen(self.schema, own), all_fields=False)
+
     def _landed_in_span(self) -> Column:
         landed, inside = F.col("exported_at"), F.lit(True)
         if self.exported_after:
@@ -103,8 +113,8 @@ class Feeds(ABC):
         """One feed's rows in a range of shards and in the span of delivery times."""
 
     @abstractmethod
-    def _newest_path(self, feed: str) -> str | None:
-        """A file or folder that shows the feed's current schema, if it has any."""
+    def _paths(self, feed: str, shards: DateWindow) -> list[str]:
+        """The files or folders that can hold a range of the feed's shards, oldest first."""
 
 
 class FeedTables(Feeds):
@@ -118,8 +128,13 @@ class FeedTables(Feeds):
         rows = reader.parquet(f"{self.root}/export_{feed}.parquet").where(self._landed_in_span())
         return rows if shards == ALL_DATES else rows.where(shards.covers("shard_date"))
 
-    def _newest_path(self, feed: str) -> str | None:
-        return files.newest_data_entry(self.spark, f"{self.root}/export_{feed}.parquet")
+    def _paths(self, feed: str, shards: DateWindow) -> list[str]:
+        return [
+            path
+            for path in files.data_entries(self.spark, f"{self.root}/export_{feed}.parquet")
+            if not (day := re.search(r"/shard_date=([0-9-]{10})$", path))
+            or date.fromisoformat(day[1]) in shards
+        ]
 
 
 class ShardFolders(Feeds):
@@ -168,10 +183,24 @@ class ShardFolders(Feeds):
         rows = rows.where(self._landed_in_span() | F.isnull("exported_at")).withColumns(arrival)
         return rows.where(rows.exported_at > self.exported_after) if self.exported_after else rows
 
-    def _newest_path(self, feed: str) -> str | None:
-        newest_first = reversed(self.folders(feed))
-        found = (files.any_data_file(self.spark, folder) for folder in newest_first)
-        return next(filter(None, found), None)
+    def _paths(self, feed: str, shards: DateWindow) -> list[str]:
+        return self.folders(feed, shards)
+
+
+def schema_of_files(spark: SparkSession, paths: Sequence[str]) -> StructType:
+    """Every field of the Parquet files under these paths. Where types differ, the last decides."""
+    if not paths:
+        return StructType()
+    try:
+        reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        return reader.parquet(*paths).schema.toNullable()
+    except (PySparkException, Py4JJavaError) as failure:
+        if "UNABLE_TO_INFER_SCHEMA" in str(failure):
+            return StructType()
+        if len(paths) == 1 or "CANNOT_MERGE" not in str(failure):
+            raise
+    middle = len(paths) // 2
+    return widen(schema_of_files(spark, paths[middle:]), schema_of_files(spark, paths[:middle]))
 
 
 def _shard_date(feed: str, folder_name: str) -> date | None:

@@ -7,24 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventmart.schema import DAILY, EXPORT_SCHEMA, INTRADAY, delivery_schema
+from eventmart.schema import DAILY, EXPORT_SCHEMA, INTRADAY, delivery_schema, widen
+from eventmart.sources.feeds import schema_of_files
 from eventmart.tables import files
 
+# By default Spark silently ignores a file that is a week older than the newest it has seen.
+_ANY_AGE = "1000000d"
+
 
 @dataclass(frozen=True)
 class Landing:
     """A folder with Parquet files under ``daily`` and ``intraday``, and JSON lines under ``json``.
 
     Files must appear complete, for example by a rename. A backlog is worked off in batches of
-    ``max_batch_bytes``. Spark remembers files for ``max_file_age`` behind the newest one, and
-    ignores a file whose modification time is older than that when it lands.
+    ``max_batch_bytes``. A file is loaded once, however old it is when it lands. A stream has the
+    declared fields and those of all files that are there when it starts.
     """
 
     spark: SparkSession
     root: str
     schema: StructType = field(default_factory=lambda: EXPORT_SCHEMA)
     max_batch_bytes: int = 256 * 1024**3
-    max_file_age: str = "365d"
 
     def daily(self) -> DataFrame:
         return self._deliveries(DAILY)
@@ -68,12 +71,13 @@ class Landing:
     def _deliveries(self, feed: str) -> DataFrame:
         folder = f"{self.root}/{feed}"
         files.make_folder(self.spark, folder)
-        rows = self._reader().schema(delivery_schema(self.schema)).parquet(folder)
+        found = schema_of_files(self.spark, files.data_entries(self.spark, folder))
+        rows = self._reader().schema(widen(delivery_schema(self.schema), found)).parquet(folder)
         return rows.withColumn("export_type", F.lit(feed))
 
     def _reader(self):
         return self.spark.readStream.options(
             recursiveFileLookup=True,
             maxBytesPerTrigger=self.max_batch_bytes,
-            maxFileAge=self.max_file_age,
+            maxFileAge=_ANY_AGE,
         )

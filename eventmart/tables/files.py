@@ -41,17 +41,13 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def newest_data_entry(spark: SparkSession, path: str) -> str | None:
-    """The most recently changed entry of a folder that is not hidden; a file is its own."""
+def data_entries(spark: SparkSession, path: str) -> list[str]:
+    """The paths in a folder that are not hidden, sorted; a file is its own only entry."""
     system, location = _locate(spark, path)
     if not system.exists(location):
-        return None
-    entries = [
-        (entry.getModificationTime(), entry.getPath().toString())
-        for entry in system.listStatus(location)
-        if not entry.getPath().getName().startswith(_HIDDEN)
-    ]
-    return max(entries)[1] if entries else None
+        return []
+    paths = (entry.getPath().toString() for entry in system.listStatus(location))
+    return sorted(path for path in paths if not path.rpartition("/")[2].startswith(_HIDDEN))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

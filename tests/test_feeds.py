@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventmart.periods import DateWindow
-from eventmart.plans.overwrite import rebuild
+from eventmart.plans.overwrite import backfill, rebuild
 from eventmart.sources.feeds import FeedTables, ShardFolders
 from tests.compare import assert_same_rows
 from tests.rows import day, delivery, moment, values, write_feeds
@@ -84,3 +84,17 @@ def test_feed_tables_may_be_folders_partitioned_by_shard(spark, awkward_dir, tmp
     expected = files.both(window)
     folders = FeedTables(spark, str(tmp_path)).with_all_fields()
     assert_same_rows(folders.both(window).select(expected.columns), expected)
+
+
+def test_a_field_that_only_an_older_shard_has_is_stored(spark, tmp_path, tables):
+    orders = {"20240128": {"tax_value": 2.5}, "20240129": {"transaction_id": "t"}}
+    for (text, order), width in zip(orders.items(), (pa.int32(), pa.int64())):
+        bundle = pa.array([int(text)], width)
+        columns = {"event_date": [text], "event_bundle_sequence_id": bundle, "ecommerce": [order]}
+        write_shard(tmp_path / f"events_{text}", **columns)
+    (tmp_path / "events_intraday_20240130").mkdir()
+    feeds = ShardFolders(spark, str(tmp_path)).with_all_fields()
+    rebuild(feeds, tables.mart)
+    backfill(feeds, tables.backfill, day(0))
+    for table in (tables.mart, tables.backfill):
+        assert values(table.read_all(), "ecommerce.tax_value") == [None, 2.5]
