@@ -24,7 +24,8 @@ def lifetime_value(mart: DataFrame, earlier: DataFrame | None = None) -> DataFra
     days = days.withColumns(totals)
     if earlier is None:
         return days
-    balances = earlier.groupBy("user_pseudo_id").agg(
+    of_these_buyers = earlier.join(days.select("user_pseudo_id"), "user_pseudo_id", "semi")
+    balances = of_these_buyers.groupBy("user_pseudo_id").agg(
         F.struct(*(F.max_by(name, "event_date").alias(name) for name in totals)).alias("opening")
     )
     continued = {name: F.coalesce(f"opening.{name}", F.lit(0)) + F.col(name) for name in totals}

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.events import present
-from eventmart.tables.merge import absorb
+from eventmart.tables.deltas import add_delta, read_combined
 from eventmart.tables.partitioned import PartitionedTable
 
 ACTIVITY_WINDOWS = (1, 7, 28)
@@ -34,13 +34,32 @@ def look_up_visitor(table: PartitionedTable, visitor: str) -> DataFrame:
     return table.read_all().where(in_bucket & (F.col("user_pseudo_id") == visitor))
 
 
-def cohort_retention(mart: DataFrame) -> DataFrame:
-    """Active visitors by the date they were first seen and the days since."""
+def cohort_days(mart: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each visitor's active dates, with the ``cohort_date`` on which they were first seen.
+
+    ``earlier`` holds this model's rows for the dates before those in ``mart``, so that an
+    increment needs no old events.
+    """
     days = mart.where(present("user_pseudo_id")).select("user_pseudo_id", "event_date").distinct()
     first_seen = F.min("event_date").over(Window.partitionBy("user_pseudo_id"))
+    days = days.withColumn("cohort_date", first_seen)
+    if earlier is None:
+        return days
+    debuts = earlier.where("event_date = cohort_date")
+    known = debuts.select("user_pseudo_id", F.col("cohort_date").alias("known_since"))
+    continued = days.join(known, "user_pseudo_id", "left")
+    return continued.withColumn("cohort_date", F.least("known_since", "cohort_date"))[days.columns]
+
+
+def cohort_retention(mart: DataFrame) -> DataFrame:
+    """Active visitors by the date they were first seen and the days since."""
+    return retention_of(cohort_days(mart))
+
+
+def retention_of(days: DataFrame) -> DataFrame:
+    """The same as :func:`cohort_retention`, from the rows of :func:`cohort_days`."""
     return (
-        days.withColumn("cohort_date", first_seen)
-        .groupBy("cohort_date", F.datediff("event_date", "cohort_date").alias("days_since"))
+        days.groupBy("cohort_date", F.datediff("event_date", "cohort_date").alias("days_since"))
         .agg(F.count("*").alias("active_visitors"))
         .withColumn("cohort_size", F.max("active_visitors").over(Window.partitionBy("cohort_date")))
         .withColumn("retention", F.col("active_visitors") / F.col("cohort_size"))
@@ -80,7 +99,7 @@ def active_visitors(mart: DataFrame, windows: Sequence[int] = ACTIVITY_WINDOWS)
 
 
 def merge_profiles(table: PartitionedTable, flat: DataFrame) -> None:
-    """Merge a batch of flat rows into the stored visitor profiles.
+    """Merge a batch of flat rows into the stored profiles, writing only its own visitors.
 
     A profile keeps the time of its first touch and of its latest account, and all its fields are
     minima or maxima. Batches can therefore come in any order, and more than once.
@@ -98,11 +117,16 @@ def merge_profiles(table: PartitionedTable, flat: DataFrame) -> None:
             F.struct(F.bitwise_not(time).alias("reversed_time"), "user_id"),
         ).alias("last_sign_in"),
     )
-    absorb(table, sightings, ["visitor_bucket", "user_pseudo_id"], _combine_profiles)
+    add_delta(table, sightings, _combine_profiles)
 
 
-def read_profiles(table: PartitionedTable) -> DataFrame:
-    return table.read_all().select(
+def read_profiles(table: PartitionedTable, visitor: str | None = None) -> DataFrame:
+    """Every profile, or one visitor's from that visitor's bucket alone."""
+    if visitor is None:
+        profiles = read_combined(table, _combine_profiles)
+    else:
+        profiles = _combine_profiles(look_up_visitor(table, visitor))
+    return profiles.select(
         "user_pseudo_id",
         "first_date",
         "last_date",

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.operators.dedup import SORTABLE_EVENT_KEY, pick_winners, winner_order
+from eventmart.operators.dedup import pick_winners, winner_order
 from eventmart.operators.flatten import flatten, unnest
 from eventmart.plans.merging import merge_winners
 from eventmart.schema import MART_LAYOUT
 from eventmart.sources.json_lines import JsonExportStore
 from eventmart.streaming.job import StreamJob
-from eventmart.tables.merge import upsert
+from eventmart.tables.deltas import add_delta, read_combined
 
 # Batches come in any order, so a stored row keeps all that is needed to defend its place.
 RANKED_LAYOUT = (*MART_LAYOUT, "export_type", "exported_at")
@@ -26,12 +26,14 @@ class TodayTable(StreamJob):
         return flatten(stream).select(*RANKED_LAYOUT)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        winners = pick_winners(batch, RANKED_LAYOUT, within=["event_date"])
-        keys = (*SORTABLE_EVENT_KEY, "event_date")
-        upsert(self.events, winners, keys, winner_order(RANKED_LAYOUT))
+        add_delta(self.events, batch, self._latest, batch_id)
 
     def result(self) -> DataFrame:
-        return unnest(self.events.read_all().select(*MART_LAYOUT))
+        return unnest(read_combined(self.events, self._latest).select(*MART_LAYOUT))
+
+    @staticmethod
+    def _latest(versions: DataFrame) -> DataFrame:
+        return pick_winners(versions, RANKED_LAYOUT, within=["event_date"])
 
 
 class LiveMart(StreamJob):

@@ -1,14 +1,13 @@
 """What all streaming jobs share: starting and resuming, and remembering which rows were seen."""
 
 from abc import ABC, abstractmethod
-from datetime import date
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventmart.functions.dates import date_literal, utc_date
+from eventmart.functions.dates import storage_date
 from eventmart.operators.joins import join_null_safe
 from eventmart.runtime import materialize, no_rows
 from eventmart.tables import files
@@ -59,15 +58,6 @@ class StreamJob(ABC):
         return DateTable(self.spark, f"{self.root}/{name}", partition_by, cluster_by)
 
 
-def storage_date(micros: Column | str = "event_timestamp") -> Column:
-    """The partition for a row with this time: its UTC date, but never outside this century.
-
-    Missing times and broken clocks thus share two partitions instead of making one each.
-    """
-    day = utc_date(F.timestamp_micros(micros))
-    return F.least(F.greatest(day, date_literal(date(2000, 1, 1))), date_literal(date(2100, 1, 1)))
-
-
 def first_sightings(seen: DateTable, rows: DataFrame, batch_id: int) -> DataFrame:
     """The distinct rows of a batch that no earlier batch had, with their ``storage_date``.
 

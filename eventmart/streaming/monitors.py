@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 
 from eventmart.checks import quality
 from eventmart.checks.thresholds import DEFAULT_THRESHOLDS, Thresholds
-from eventmart.functions.dates import MICROS_PER_HOUR, delivery_lag_days, utc_date, utc_hour
+from eventmart.functions.dates import (
+    MICROS_PER_HOUR,
+    delivery_lag_days,
+    storage_date,
+    utc_date,
+    utc_hour,
+)
 from eventmart.functions.events import is_denied, is_event, present
 from eventmart.operators.dedup import SORTABLE_EVENT_KEY
 from eventmart.operators.flatten import flatten
 from eventmart.periods import BACKFILL_LOOKBACK_DAYS, LOOKBACK_DAYS
 from eventmart.runtime import materialize
 from eventmart.schema import DAILY, EVENT_KEY, INTRADAY
-from eventmart.streaming.job import StreamJob, first_sightings, storage_date
-from eventmart.tables.merge import absorb, fold_once, upsert
+from eventmart.streaming.job import StreamJob, first_sightings
+from eventmart.tables.deltas import add_delta, read_combined
+from eventmart.tables.merge import fold_once, upsert
 
 
 class HourlyCounts(StreamJob):
@@ -108,11 +115,11 @@ class FeedConfirmation(StreamJob):
         return stream.select(*SORTABLE_EVENT_KEY, storage_date().alias("storage_date"), *arrivals)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        absorb(self.statuses, batch, (*SORTABLE_EVENT_KEY, "storage_date"), self._earliest)
+        add_delta(self.statuses, batch, self._earliest, batch_id)
 
     def result(self) -> DataFrame:
         # Events known from the daily feed alone are stored too: their intraday row may yet come.
-        provisional = self.statuses.read_all().where(present("status"))
+        provisional = read_combined(self.statuses, self._earliest).where(present("status"))
         return provisional.select(*EVENT_KEY, "intraday_at", "daily_at", "status")
 
     def _earliest(self, arrivals: DataFrame) -> DataFrame:

@@ -3,19 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventmart.functions.dates import (
-    MICROS_PER_MINUTE,
-    MICROS_PER_SECOND,
-    micros_between,
-    period_number,
-)
+from eventmart.functions.dates import MICROS_PER_MINUTE, micros_between, period_number, storage_date
 from eventmart.functions.events import is_event, is_granted, present
+from eventmart.models.visitors import visitor_bucket, visitor_table
 from eventmart.operators.dedup import SORTABLE_EVENT_KEY
 from eventmart.operators.flatten import flatten
 from eventmart.runtime import materialize
 from eventmart.schema import SESSION_KEY
-from eventmart.streaming.job import StreamJob, first_sightings, storage_date
-from eventmart.tables.merge import fold_once
+from eventmart.streaming.job import StreamJob, first_sightings
+from eventmart.tables.deltas import add_delta, read_combined
 
 
 class LiveSessions(StreamJob):
@@ -26,7 +22,7 @@ class LiveSessions(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.seen = self._table("seen", "storage_date")
-        self.sessions = self._table("sessions", "session_date", "user_pseudo_id")
+        self.sessions = visitor_table(spark, f"{root}/sessions")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         measure = F.when(is_event("page_view"), "page_views")
@@ -55,21 +51,19 @@ class LiveSessions(StreamJob):
             "NOT is_identified AS has_anonymous",
             "is_identified AS has_identified",
         )
-        # A session id is usually its start in epoch seconds, so open sessions share a partition.
-        session_date = storage_date(F.try_multiply("ga_session_id", F.lit(MICROS_PER_SECOND)))
         changes = extent.unionByName(counts, allowMissingColumns=True)
-        changes = changes.withColumn("session_date", session_date)
-        fold_once(self.sessions, changes, self._per_session, batch_id)
+        changes = changes.withColumn("visitor_bucket", visitor_bucket())
+        add_delta(self.sessions, changes, self._per_session, batch_id)
 
     def result(self) -> DataFrame:
-        stored = self.sessions.read_all()
+        stored = read_combined(self.sessions, self._per_session)
         flag = F.col("has_anonymous") & F.col("has_identified")
         return stored.withColumn("has_registration_mid_session", flag).drop(
-            "session_date", "has_anonymous", "has_identified"
+            "visitor_bucket", "has_anonymous", "has_identified"
         )
 
     def _per_session(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy("session_date", *SESSION_KEY).agg(
+        return parts.groupBy("visitor_bucket", *SESSION_KEY).agg(
             F.min("session_start_timestamp").alias("session_start_timestamp"),
             F.max("session_end_timestamp").alias("session_end_timestamp"),
             *(F.sum(name).alias(name) for name in self.COUNTS),
@@ -101,11 +95,11 @@ class VisitWindows(StreamJob):
         # Hits within one period as long as the gap are surely one visit. Reducing them first
         # leaves even the busiest visitor with a few dozen spans a day.
         period = period_number(F.col("visit_start"), self.gap)
-        spans = materialize(self._collapse(hits.withColumn("visit_no", period)))
-        fold_once(self.visits, spans, self._join_up, batch_id, lambda: self._dates_in_reach(spans))
+        spans = self._collapse(hits.withColumn("visit_no", period))
+        add_delta(self.visits, spans, self._join_up, batch_id)
 
     def result(self) -> DataFrame:
-        return self.visits.read_all().drop("end_date")
+        return read_combined(self.visits, self._join_up).drop("end_date")
 
     def _join_up(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("user_pseudo_id").orderBy("visit_start", "visit_end")
@@ -124,19 +118,3 @@ class VisitWindows(StreamJob):
             F.sum("events").alias("events"),
         )
         return visits.drop("visit_no").withColumn("end_date", storage_date("visit_end"))
-
-    def _dates_in_reach(self, spans: DataFrame) -> list[str]:
-        """The dates of the stored visits that the new spans could extend or connect."""
-        if not self.visits.partitions():
-            return []
-        reach = spans.groupBy("user_pseudo_id").agg(
-            F.min("visit_start").alias("first"), F.max("visit_end").alias("last")
-        )
-        (oldest,) = spans.agg(
-            storage_date(F.try_subtract(F.min("visit_start"), F.lit(self.gap)))
-        ).first()
-        near = (micros_between(F.col("visit_end"), F.col("first")) <= self.gap) & (
-            micros_between(F.col("last"), F.col("visit_start")) <= self.gap
-        )
-        stored = self.visits.read(oldest)
-        return self.visits.partitions_of(stored.join(reach, "user_pseudo_id").where(near))

@@ -1,5 +1,9 @@
+import os
+import time
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -130,3 +134,39 @@ def test_each_json_file_is_loaded_once_under_its_own_name(spark, landing, tmp_pa
         ("events_20240130/0.json", 2, 2, TODAY, TODAY),
         ("odd name+%é.json", 0, 1, None, None),
     ]
+
+
+def test_a_restored_old_file_is_loaded_exactly_once(spark, landing, tmp_path):
+    job = JsonFileIngest(spark, str(tmp_path / "job"))
+    for name, days_old in {"new.json": 0, "restored.json": 400, "newer.json": 0}.items():
+        path = Path(landing.root, "json", name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text('{"event_date":"20240130"}\n')
+        os.utime(path, (time.time() - days_old * 86_400,) * 2)
+        job.drain(landing.json_lines())
+    assert values(job.result(), "loaded_rows") == [1, 1, 1]
+
+
+def test_a_stream_keeps_record_fields_that_were_not_declared(spark, landing, tmp_path):
+    late = delivery(-9, late_days=4, geo={"country": "PT", "city": "Porto"})
+    del late["event_params"]
+    Path(landing.root, "daily").mkdir(parents=True)
+    pq.write_table(pa.Table.from_pylist([late]), Path(landing.root, "daily", "0.parquet"))
+    job = LateRouter(spark, str(tmp_path / "job"))
+    job.drain(landing.daily())
+    assert values(job.late_rows.read_all(), "geo.city") == ["Porto"]
+
+
+@pytest.mark.parametrize(
+    ("kind", "n_tables"),
+    [(TodayTable, 1), (FeedConfirmation, 1), (LiveSessions, 2), (VisitWindows, 2)],
+)
+def test_one_hit_writes_one_row_however_many_are_stored(spark, deliver, tmp_path, kind, n_tables):
+    job = kind(spark, str(tmp_path / "job"))
+    deliver(job, "intraday", *(delivery(0, f"visitor {number}") for number in range(500)))
+    before = set(Path(job.root).rglob("*.parquet"))
+    deliver(job, "intraday", delivery(0, "visitor 7", event_bundle_sequence_id=2))
+    after = set(Path(job.root).rglob("*.parquet"))
+    assert before < after
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) == n_tables
+    assert job.result().count() == 500
