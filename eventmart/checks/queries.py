@@ -54,7 +54,8 @@ def check_null_rates(spark: SparkSession, data_dir: str, run_date: date = REPORT
 
 def check_duplicates(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Recent events that the feeds delivered more than twice."""
-    return quality.duplicates(flatten(FeedTables(spark, data_dir).both()), run_date)
+    recent = flatten(FeedTables(spark, data_dir).both(), DEFAULT_THRESHOLDS.recent_dates(run_date))
+    return quality.duplicates(recent, run_date)
 
 
 def check_direct_share(

@@ -1,16 +1,23 @@
 """Choosing one row per key, and in particular the winning version of each event."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmart.functions.dates import storage_date
 from eventmart.functions.params import param_count
 from eventmart.schema import DAILY, EVENT_KEY, FLAT_COLUMNS, INTRADAY, RECORD_FIELDS, WHOLE_RECORDS
 
 # The event key with its most selective column first, so that sorts seldom compare any text.
 SORTABLE_EVENT_KEY = ("event_timestamp", *(name for name in EVENT_KEY if name != "event_timestamp"))
 
+# A filter on times has at most this many ranges; neighbouring days are joined to stay within it.
+_TIME_RANGES = 16
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key by ``order``; null keys are equal.
@@ -53,13 +60,29 @@ def pick_winners(
 def in_time_span_of(events: DataFrame) -> Column:
     """A filter that keeps every version of these events, whatever date it came under.
 
-    The time is part of the event key, so no version lies outside the events' own span. Parquet
-    statistics can therefore skip most of history before anything is joined.
+    Time and name are part of the event key, so no version lies outside the times and names that
+    the events have on each day. Parquet statistics can therefore skip most of history before
+    anything is joined, and a broken clock adds only a narrow range of its own.
     """
-    time = F.col("event_timestamp")
-    first, last, untimed = events.agg(F.min(time), F.max(time), F.bool_or(time.isNull())).first()
-    in_span = time.between(F.lit(first), F.lit(last))
-    return in_span | time.isNull() if untimed else in_span
+    time, name = F.col("event_timestamp"), F.col("event_name")
+    extremes = [F.min(time), F.max(time), F.min(name), F.max(name), F.bool_or(name.isNull())]
+    days = events.groupBy(F.when(time.isNotNull(), storage_date())).agg(*extremes)
+    days = days.toDF("day", "first", "last", "low", "high", "unnamed").collect()
+
+    def is_among(stretch: list) -> Column:
+        first, last = stretch[0]["first"], stretch[-1]["last"]
+        names = [day[end] for day in stretch for end in ("low", "high") if day[end] is not None]
+        named = name.between(min(names), max(names)) if names else F.lit(False)
+        if any(day.unnamed for day in stretch):
+            named |= name.isNull()
+        return named & (time.isNull() if first is None else time.between(first, last))
+
+    timed = sorted(day for day in days if day.day)
+    widest = sorted(range(1, len(timed)), key=lambda at: timed[at - 1]["last"] - timed[at]["first"])
+    borders = sorted({0, *widest[: _TIME_RANGES - 1], len(timed)})
+    stretches = [timed[start:end] for start, end in pairwise(borders)]
+    stretches += [[day] for day in days if not day.day]
+    return reduce(operator.or_, map(is_among, stretches), F.lit(False))
 
 
 def contested_events(flat: DataFrame, columns: Sequence[str]) -> DataFrame:

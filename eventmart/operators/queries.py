@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.dates import date_literal, format_compact_date, parse_compact_date
 from eventmart.functions.params import integer_param, param_count, text_param
 from eventmart.operators.dedup import contested_events, in_time_span_of, pick_winners
-from eventmart.operators.flatten import PROVENANCE, flatten
+from eventmart.operators.flatten import PROVENANCE, flatten, unnest
 from eventmart.periods import (
     ALL_DATES,
     BACKFILL_LOOKBACK_DAYS,
@@ -18,21 +18,30 @@ from eventmart.periods import (
 )
 from eventmart.schema import EVENT_KEY, FLAT_COLUMNS, INTEGER_PARAMS, TEXT_PARAMS
 from eventmart.sources.feeds import FeedTables
+from eventmart.tables.dated import DateTable
 
 
 def mart_view(
     spark: SparkSession, data_dir: str, *columns: str, dates: DateWindow = ALL_DATES
 ) -> DataFrame:
-    """The event mart computed from the feeds without storing it: date, key and ``columns``.
+    """The event mart's date, key and ``columns``.
 
-    Asking for some ``dates`` gives exactly the mart's rows of those dates, at a cost that follows
-    them: other dates are looked at only where they could hold a better version of an event.
+    If ``data_dir`` is a warehouse, its stored mart is read. Otherwise the mart is computed from
+    the feeds there. Asking for some ``dates`` gives exactly the mart's rows of those dates, at a
+    cost that follows them: of other dates, only the key and arrival of possible rivals are read.
     """
+    wanted = list(dict.fromkeys(("event_date", *EVENT_KEY, *columns)))
+    stored = DateTable(spark, f"{data_dir}/mart")
+    if stored.exists():
+        return unnest(stored.read_partitions(stored.dates_in(dates))).select(*wanted)
     deliveries = FeedTables(spark, data_dir).both()
+    versions = flatten(deliveries, dates)
     if dates != ALL_DATES:
-        deliveries = deliveries.where(in_time_span_of(flatten(deliveries, dates)))
-    wanted = dict.fromkeys(("event_date", *EVENT_KEY, *columns))
-    return pick_winners(flatten(deliveries), list(wanted)).where(dates.covers())
+        rivals = flatten(deliveries.where(in_time_span_of(versions))).where(~dates.covers())
+        # Between versions of different dates, nothing beyond these columns ever decides.
+        rivals = rivals.select("event_date", *EVENT_KEY, "export_type", "exported_at")
+        versions = versions.unionByName(rivals, allowMissingColumns=True)
+    return pick_winners(versions, wanted).where(dates.covers())
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
