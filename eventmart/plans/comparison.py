@@ -46,8 +46,9 @@ def compare_strategies(feeds: Feeds, trial_dir: str, run_date: date) -> DataFram
             with described_as(spark, name):
                 run()
 
-    jobs = read_job_history(spark, log_dir).where(F.col("query").isin(*strategies))
-    totals = jobs.groupBy(F.col("query").alias("strategy")).agg(
+    strategy = F.substring_index("query", ":", 1)
+    jobs = read_job_history(spark, log_dir).where(strategy.isin(*strategies))
+    totals = jobs.groupBy(strategy.alias("strategy")).agg(
         *(F.sum(name).alias(name) for name in TASK_METRICS)
     )
     return totals.withColumn("scan_cost_usd", price_usd(F.col("bytes_read"))).orderBy("bytes_read")

@@ -4,6 +4,7 @@ A merge catches corrections however late they come. It pays for that by reading
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,9 +65,12 @@ def apply_new_deliveries(feeds: Feeds, table: DateTable) -> list[str]:
     ``exported_at`` is noted last, so a stopped run is simply repeated. Deliveries must become
     visible whole and in the order of that time; the streaming mart has no such need.
     """
-    deliveries = _new_deliveries(feeds, table)
-    (newest,) = deliveries.agg(F.unix_micros(F.max("exported_at"))).first()
-    written = merge_winners(table, deliveries, batch_id=table.notes.get("applied_until_micros", 0))
+    applied = table.notes.get("applied_until_micros", 0)
+    # Late rows are scattered over all shards, which are better searched once than three times.
+    gather = table.staged if applied else nullcontext
+    with gather(_new_deliveries(feeds, table)) as deliveries:
+        (newest,) = deliveries.agg(F.unix_micros(F.max("exported_at"))).first()
+        written = merge_winners(table, deliveries, batch_id=applied)
     if newest is not None:
         table.notes.update(applied_until_micros=newest)
     return written

@@ -1,5 +1,6 @@
 """The Spark session, the cluster's shared folder, and running independent jobs side by side."""
 
+import re
 import sys
 import tempfile
 import uuid
@@ -86,6 +87,15 @@ def on_every_core(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are made from is less than adaptive execution gives one task."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(at).stats().sizeInBytes() for at in range(sources.size()))
+    advised = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes").lower()
+    number, unit = re.match(r"(\d+)([kmgt]?)", advised).groups()
+    return sum(int(str(size)) for size in sizes) < int(number) << 10 * " kmgt".index(unit)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     one_row = spark.range(1).select(F.lit(None).cast(schema).alias("row"))
@@ -117,10 +127,13 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def described_as(spark: SparkSession, description: str) -> Iterator[None]:
-    """Label the Spark jobs started in the block, as they appear in the event log."""
+    """Label the Spark jobs started in the block, as they appear in the event log.
+
+    Labels of nested blocks are joined by a colon, the outermost first.
+    """
     context = spark.sparkContext
     previous = context.getLocalProperty("spark.job.description")
-    context.setJobDescription(description)
+    context.setJobDescription(f"{previous}: {description}" if previous else description)
     try:
         yield
     finally:

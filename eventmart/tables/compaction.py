@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.tables.partitioned import FILE_NUMBER, PartitionedTable
@@ -32,12 +32,24 @@ def compact(table: PartitionedTable, target_file_bytes: int = TARGET_FILE_BYTES)
     if not files_needed:
         return []
 
-    # A row's place in its file is unique and stable, so even exact copies spread out evenly.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    needed_by_partition = F.map_from_arrays(
-        F.lit(list(files_needed)), F.lit(list(files_needed.values()))
-    )
-    file_number = F.pmod(place, needed_by_partition[F.col(table.partition_by).cast("string")])
-    rows = table.read_partitions(files_needed).withColumn(FILE_NUMBER, file_number)
-    table.rewrite(rows, files_needed)
+    table.rewrite(_dealt_into_files(table, files_needed), files_needed)
     return sorted(files_needed)
+
+
+def _dealt_into_files(table: PartitionedTable, files_needed: dict[str, int]) -> DataFrame:
+    """Line each partition's rows up by cluster group, and cut the line into files of equal size."""
+    # A row's place in its file is unique and stable, so even exact copies spread out evenly.
+    draw = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    stored = table.read_partitions(files_needed)
+    rows = stored.withColumns({"_group": table.cluster_group(), "_draw": draw})
+    keys, partition = [table.partition_by, "_group"], Window.partitionBy(table.partition_by)
+    needed = F.map_from_arrays(F.lit(list(files_needed)), F.lit(list(files_needed.values())))
+    stretches = {
+        "_before": F.sum("_rows").over(partition.orderBy("_group")) - F.col("_rows"),
+        "_all": F.sum("_rows").over(partition),
+        "_files": needed[F.col(table.partition_by).cast("string")],
+    }
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).withColumns(stretches)
+    file_number = F.expr("(_before + pmod(_draw, _rows)) * _files div _all").alias(FILE_NUMBER)
+    # The broadcast side has a fixed number of rows for each of the partitions just listed.
+    return rows.join(F.broadcast(groups), keys).select(*stored.columns, file_number)

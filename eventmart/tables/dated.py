@@ -1,6 +1,6 @@
 """Date-partitioned tables: bounded reads, the newest stored date, and window replacement."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 
@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.periods import DateWindow
+from eventmart.tables import files
 from eventmart.tables.partitioned import PartitionedTable
 
 
+class UnfinishedLoad(RuntimeError):
+    """Raised instead of giving out dates of which some are new and others old."""
+
+
 class DateTable(PartitionedTable):
     """A table with one partition per date."""
 
@@ -28,18 +33,35 @@ class DateTable(PartitionedTable):
             raise ValueError(f"reading {self.path} needs a start date; read_all() scans history")
         return self.read_partitions(self.dates_in(DateWindow(start, end)))
 
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """A window that is being replaced shows as all old or all new, or is refused."""
+        if (start := self._half_swapped_from()) and any(name >= start for name in partitions):
+            raise UnfinishedLoad(f"the dates of {self.path} from {start} on are half replaced")
+        return super().read_partitions(partitions)
+
     def replace_window(self, rows: DataFrame, start: date | None) -> None:
         """Make ``rows`` the table's contents from ``start`` on, or everywhere if it is ``None``.
 
         A single row dated earlier would overwrite that whole date. It fails the write instead,
-        before anything is swapped in.
+        before anything is swapped in. Replacing everything also replaces the schema.
         """
         window = DateWindow(start)
         refusal = F.raise_error(F.lit(f"a row is dated outside the window that starts on {start}"))
         guarded = F.when(window.covers(self.partition_by), F.col(self.partition_by))
-        self.replace(
-            rows.withColumn(self.partition_by, guarded.otherwise(refusal)), self.dates_in(window)
-        )
+        rows = rows.withColumn(self.partition_by, guarded.otherwise(refusal))
+        if not self.exists():
+            self.declare(rows.schema)
+        self.recover()
+        first = (start or date.min).isoformat()
+        if not (stopped := self._half_swapped_from()):
+            self.notes.update(swap={"from": first, "old_files": self._a_file_per_date(first)})
+        elif stopped < first:
+            raise UnfinishedLoad(f"{self.path} must be replaced from {stopped} on")
+        else:
+            self.notes.update(swap={"from": first, "old_files": None})
+        self.replace(rows, self.dates_in(window), declare=start is not None)
+        schema = rows.schema.toNullable() if start is None else self.schema()
+        self.notes.update(swap=None, schema=schema.jsonValue())
 
     def unfinished_from(self) -> date | None:
         """The first date of a load that has not finished. Dates from there on may be partial."""
@@ -49,7 +71,7 @@ class DateTable(PartitionedTable):
     def require_finished(self) -> None:
         """Refuse to let anything be built on a load that is still running or was stopped."""
         if start := self.unfinished_from():
-            raise RuntimeError(f"the load of {self.path} from {start} on has not finished")
+            raise UnfinishedLoad(f"the load of {self.path} from {start} on has not finished")
 
     @contextmanager
     def loading_from(self, start: date | None) -> Iterator[date | None]:
@@ -62,3 +84,16 @@ class DateTable(PartitionedTable):
         self.notes.update(unfinished_from=first.isoformat())
         yield None if first == date.min else first
         self.notes.update(unfinished_from=None)
+
+    def _half_swapped_from(self) -> str | None:
+        """The first date of a replacement that has begun to change files and has not ended."""
+        swap = self.notes.get("swap")
+        if swap and swap["old_files"] != self._a_file_per_date(swap["from"]):
+            return swap["from"]
+        return None
+
+    def _a_file_per_date(self, first: str) -> list[str]:
+        """File names are unique to their write, so these change as soon as any date does."""
+        folders = (self._folder(name) for name in self._partition_folders() if name >= first)
+        found = (files.any_data_file(self.spark, folder) for folder in folders)
+        return [path.removeprefix(self.path) for path in found if path]

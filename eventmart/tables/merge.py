@@ -5,16 +5,15 @@ incoming row meet. Only those are rewritten. All other rows are appended, so a f
 cost a few small files and not a copy of every date that they fall on.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.operators.joins import join_null_safe
-from eventmart.runtime import materialize
+from eventmart.tables.deltas import Combine
 from eventmart.tables.partitioned import CHANGED_PARTITIONS, PartitionedTable
 
-Combine = Callable[[DataFrame], DataFrame]
 # Given the incoming rows, a filter that keeps at least the stored rows with one of their keys.
 Narrow = Callable[[DataFrame], Column]
 
@@ -33,50 +32,30 @@ def upsert(
     is left alone. Unless the partition column is among the ``keys``, a match may be in any
     partition; ``narrow`` then spares most of that search.
     """
+    # A merge that stopped halfway can be repeated: what it had appended now counts as a match.
+    table.declare(incoming.schema)
+    table.recover()
+    if not table.partitions():
+        table.append(incoming)
+        return table.partitions()
 
-    def contest(stored: DataFrame, challengers: DataFrame, partitions: list[str]) -> list[str]:
-        versions = stored.withColumn("_new", F.lit(False)).unionByName(
-            challengers.withColumn("_new", F.lit(True)), allowMissingColumns=True
-        )
-        ranking = Window.partitionBy(*keys).orderBy(*precedence, F.desc("_new"))
-        values = F.struct(*stored.columns)
-        winners = versions.withColumns(
-            {"_rank": F.row_number().over(ranking), "_loser": F.lead(values).over(ranking)}
-        ).where("_rank = 1")
-        differs = F.col("_new") & ~values.eqNullSafe(F.col("_loser"))
-        entered_and_left = F.array(table.partition_by, F.col("_loser")[table.partition_by])
-        changes = F.when(differs, entered_and_left).alias(CHANGED_PARTITIONS)
-        return table.rewrite(winners.select(*stored.columns, changes))
-
-    return _merge(table, incoming, keys, narrow, contest)
-
-
-def absorb(
-    table: PartitionedTable, rows: DataFrame, keys: Sequence[str], combine: Combine
-) -> list[str]:
-    """Keep ``combine(all rows so far)`` stored, one row per key; return the partitions written.
-
-    ``combine`` must accept its own output and ignore repeats, as minima and maxima do. A batch
-    can then be absorbed any number of times.
-    """
-
-    def together(stored: DataFrame, incoming: DataFrame, partitions: list[str]) -> list[str]:
-        return table.rewrite(combine(stored.unionByName(incoming)), partitions)
+    with table.staged(incoming) as incoming:
+        receiving = table.partitions_of(incoming)
+        searched = receiving if table.partition_by in keys else table.partitions()
+        stored = table.read_partitions(searched).where(narrow(incoming) if narrow else F.lit(True))
+        rewritten = []
+        if contested := _meeting_places(table, stored, incoming, keys):
+            rewritten = _contest(table, contested, incoming, keys, precedence)
+        if extended := set(receiving).difference(contested):
+            table.append(incoming.where(table.is_in(extended)))
+    return sorted(extended.union(rewritten))
 
-    return _merge(table, combine(rows), keys, None, together)
 
+def fold_once(table: PartitionedTable, rows: DataFrame, combine: Combine, batch_id: int) -> None:
+    """Keep a small table of sums. Batches are numbered, and a repeat of the last is skipped.
 
-def fold_once(
-    table: PartitionedTable,
-    rows: DataFrame,
-    combine: Combine,
-    batch_id: int,
-    locate: Callable[[], Collection[str]] = tuple,
-) -> None:
-    """Like :func:`absorb`, for sums: batches are numbered, and a repeat of the last is skipped.
-
-    All partitions that ``rows`` fall in are recombined in one step, with any that ``locate``
-    adds. ``combine`` must not move rows beyond those. ``rows`` is read twice.
+    All partitions that ``rows`` fall in are recombined in one step, and ``combine`` must not move
+    rows beyond those. ``rows`` is read twice. Larger tables should take their batches as deltas.
     """
     table.declare(combine(rows).schema)
     table.recover()
@@ -85,38 +64,33 @@ def fold_once(
         return
     if batch_id < last_batch_id:
         raise ValueError(f"{table.path} is past batch {batch_id}; was the stream's progress lost?")
-    if partitions := {*table.partitions_of(rows), *locate()}:
+    if partitions := table.partitions_of(rows):
         both = table.read_partitions(partitions).unionByName(rows, allowMissingColumns=True)
         table.rewrite(combine(both), partitions, last_batch_id=batch_id)
 
 
-def _merge(
+def _contest(
     table: PartitionedTable,
+    partitions: list[str],
     incoming: DataFrame,
     keys: Sequence[str],
-    narrow: Narrow | None,
-    settle: Callable[[DataFrame, DataFrame, list[str]], list[str]],
+    precedence: Sequence[Column | str],
 ) -> list[str]:
-    # A merge that stopped halfway can be repeated: what it had appended now counts as a match.
-    table.declare(incoming.schema)
-    table.recover()
-    if not table.partitions():
-        table.append(incoming)
-        return table.partitions()
-
-    incoming = materialize(incoming)
-    receiving = table.partitions_of(incoming)
-    stored = table.read_partitions(receiving) if table.partition_by in keys else table.read_all()
-    contested = _meeting_places(
-        table, stored.where(narrow(incoming)) if narrow else stored, incoming, keys
+    """Rank the stored and incoming rows of these partitions, and rewrite those that change."""
+    stored = table.read_partitions(partitions)
+    challengers = incoming.where(table.is_in(partitions)).withColumn("_new", F.lit(True))
+    versions = stored.withColumn("_new", F.lit(False)).unionByName(
+        challengers, allowMissingColumns=True
     )
-    rewritten = []
-    if contested:
-        challengers = incoming.where(table.is_in(contested))
-        rewritten = settle(table.read_partitions(contested), challengers, contested)
-    if extended := set(receiving).difference(contested):
-        table.append(incoming.where(table.is_in(extended)))
-    return sorted(extended.union(rewritten))
+    ranking = Window.partitionBy(*keys).orderBy(*precedence, F.desc("_new"))
+    values = F.struct(*stored.columns)
+    winners = versions.withColumns(
+        {"_rank": F.row_number().over(ranking), "_loser": F.lead(values).over(ranking)}
+    ).where("_rank = 1")
+    differs = F.col("_new") & ~values.eqNullSafe(F.col("_loser"))
+    entered_and_left = F.array(table.partition_by, F.col("_loser")[table.partition_by])
+    changes = F.when(differs, entered_and_left).alias(CHANGED_PARTITIONS)
+    return table.rewrite(winners.select(*stored.columns, changes))
 
 
 def _meeting_places(

@@ -1,15 +1,16 @@
 """A Parquet table with one folder per partition, changed only through Spark's own writer."""
 
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventmart.runtime import no_rows
+from eventmart.runtime import described_as, fits_one_task, no_rows
 from eventmart.schema import retyped_fields, widen
 from eventmart.tables import files
 from eventmart.tables.notes import Notes
@@ -18,6 +19,8 @@ from eventmart.tables.notes import Notes
 FILE_NUMBER = "_file_number"
 # In a rewrite, this column lists the partitions that a row makes a difference to.
 CHANGED_PARTITIONS = "_changed_partitions"
+# The values of the clustering columns are hashed into this many groups, which seldom share a file.
+CLUSTER_GROUPS = 128
 
 
 @dataclass(frozen=True)
@@ -26,13 +29,15 @@ class PartitionedTable:
 
     Partitions are named by their value as text. Writes replace single partitions and never the
     table's folder, and they refuse a folder whose partitions were not written by this class.
-    A table takes one writer at a time.
+    A table takes one writer at a time. In the job history its writes go by ``label``, or else by
+    the name of its folder.
     """
 
     spark: SparkSession
     path: str
     partition_by: str = "event_date"
     cluster_by: tuple[str, ...] = ()
+    label: str | None = None
 
     @property
     def notes(self) -> Notes:
@@ -103,13 +108,20 @@ class PartitionedTable:
         if declared != stored:
             self.notes.update(schema=declared)
 
+    def cluster_group(self) -> Column:
+        return F.pmod(F.xxhash64(F.lit(0), *self.cluster_by), F.lit(CLUSTER_GROUPS))
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows spread over tasks and sorted as the table's files hold them."""
         if FILE_NUMBER in rows.columns:
             spread = rows.repartition(self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
-        else:
+        elif not self.cluster_by or fits_one_task(rows):
             # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
             spread = rows.hint("rebalance", self.partition_by)
+        else:
+            # A rare value then lies in few of a busy date's files, and a hot one is still split.
+            grouped = rows.withColumn("_group", self.cluster_group())
+            spread = grouped.hint("rebalance", self.partition_by, "_group").drop("_group")
         return spread.sortWithinPartitions(self.partition_by, *self.cluster_by)
 
     def append(self, rows: DataFrame) -> None:
@@ -118,7 +130,7 @@ class PartitionedTable:
         # Appends stage their files under an attempt number, 0 by default. Sharing it would commit
         # whatever a killed append left there along with these rows.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
+        self._write(rows, "append", attempt)
 
     def append_once(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows under a growing ``batch_id``. A second try replaces what the first one left."""
@@ -132,15 +144,17 @@ class PartitionedTable:
             others = self.read_partitions(partitions).where(~F.col("batch_id").eqNullSafe(batch_id))
             self.rewrite(others.unionByName(rows, allowMissingColumns=True), partitions)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] = (), declare: bool = True
+    ) -> None:
         """Overwrite the partitions that get rows, and empty those of ``partitions`` that don't.
 
         Spark stages the new files and swaps them in once every task has succeeded. A stop during
         the swap is repaired by repeating the call, so ``rows`` must not come from this table;
-        :meth:`rewrite` is for that case.
+        :meth:`rewrite` is for that case. Without ``declare`` the caller notes the schema.
         """
         self.recover()
-        self._swap_in(rows, partitions)
+        self._swap_in(rows, partitions, declare)
 
     def rewrite(
         self, rows: DataFrame, partitions: Collection[str] | None = None, **notes: Any
@@ -167,6 +181,13 @@ class PartitionedTable:
             self.recover()
         return pending["partitions"]
 
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Keep rows as Parquet during the block, so each pass reads only the columns it needs."""
+        with files.working_folder(self.spark, f"{self.path}/_rewrites") as folder:
+            rows.write.parquet(folder)
+            yield self.spark.read.schema(rows.schema).parquet(folder)
+
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Call it before reading the input of another."""
         pending = self.notes.get("pending_rewrite")
@@ -181,10 +202,10 @@ class PartitionedTable:
         reader = self.spark.read.schema(StructType.fromJson(pending["schema"]))
         return reader.parquet(self.path + pending["folder"]).where(self.is_in(partitions))
 
-    def _swap_in(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def _swap_in(self, rows: DataFrame, partitions: Collection[str], declare: bool = True) -> None:
         folders = [self._folder(name) for name in self._partition_folders() if name in partitions]
         old_files = {folder: files.any_data_file(self.spark, folder) for folder in folders}
-        self._writer(rows).mode("overwrite").parquet(self.path)
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"}, declare)
         for folder, old_file in old_files.items():
             # File names are unique to their write, so one that is still there was not replaced.
             if old_file and files.exists(self.spark, old_file):
@@ -198,10 +219,14 @@ class PartitionedTable:
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partition_by}={partition}"
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, options: dict, declare: bool = True) -> None:
         rows = self.arrange(rows)
-        self.declare(rows.schema)
-        return rows.write.partitionBy(self.partition_by).option("partitionOverwriteMode", "dynamic")
+        if declare:
+            self.declare(rows.schema)
+        writer = rows.write.partitionBy(self.partition_by).options(**options).mode(mode)
+        name = self.label or self.path.rstrip("/").rpartition("/")[2]
+        with described_as(self.spark, f"{mode} {name}"):
+            writer.parquet(self.path)
 
     def _overwrite_with_no_rows(self, folder: str) -> None:
         # A dynamic overwrite skips partitions that get no rows, so these need a static one.

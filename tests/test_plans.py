@@ -2,10 +2,12 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from eventmart.cli import ready_made_queries
+from eventmart.operators.dedup import in_time_span_of
 from eventmart.operators.flatten import flatten
 from eventmart.operators.joins import attach_totals
 from eventmart.operators.queries import mart_view
@@ -13,7 +15,8 @@ from eventmart.operators.timeline import SLICE
 from eventmart.periods import DateWindow
 from eventmart.runtime import configured
 from eventmart.sources.feeds import FeedTables
-from tests.rows import TODAY, data_files, day
+from eventmart.tables.compaction import compact
+from tests.rows import TODAY, data_files, day, delivery, micros, values, write_feeds
 
 SLOW_OPERATORS = "Python|Pandas|CartesianProduct|NestedLoop"
 TIMELINE_QUERIES = (
@@ -89,3 +92,37 @@ def test_a_busy_date_is_written_by_several_tasks(spark, tables):
     with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
         tables.mart.append(rows)
     assert len(data_files(tables.mart, day(-1))) == 1 < len(data_files(tables.mart, TODAY))
+
+
+def test_the_duplicate_check_pushes_its_dates_down(spark, awkward_dir, executed_plan):
+    plan = executed_plan(ready_made_queries()["check_duplicates"](spark, awkward_dir))
+    assert "GreaterThanOrEqual(event_date,20240127)" in plan
+
+
+def test_broken_clocks_and_backdated_orders_do_not_open_up_history(spark, tmp_path):
+    history = [delivery(offset, "earlier") for offset in range(-60, -3)]
+    recent = [delivery(0), delivery(0, event_timestamp=0), delivery(0, event_timestamp=None)]
+    recent += [
+        delivery(0, event_name="purchase", event_timestamp=micros(day(offset)))
+        for offset in range(-60, -9)
+    ]
+    deliveries = write_feeds(spark, tmp_path, history + recent).both()
+    searched = deliveries.where(in_time_span_of(flatten(deliveries, DateWindow(day(-3)))))
+    assert values(searched, "user_pseudo_id") == ["ann"] * len(recent)
+
+
+def test_a_rare_name_lies_in_few_files_of_a_busy_date(spark, tables):
+    def files_with(name: str) -> int:
+        columns = (pq.read_table(file)["event_name"] for file in data_files(tables.mart))
+        return sum(name in column.unique().to_pylist() for column in columns)
+
+    name = F.when(F.col("id") % 100 == 0, "purchase").otherwise("page_view")
+    columns = {"event_date": F.lit(TODAY), "event_name": name}
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        tables.mart.append(spark.range(0, 64_000, 1, 16).withColumns(columns))
+    assert files_with("purchase") == 1 and files_with("page_view") > 8
+    size = sum(file.stat().st_size for file in data_files(tables.mart))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert compact(tables.mart, target_file_bytes=size // 6)
+    assert files_with("purchase") <= 2 < files_with("page_view")
+    assert tables.mart.read_all().count() == 64_000

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from eventmart.tables import deltas
 from eventmart.tables.compaction import compact
 from eventmart.tables.dated import DateTable
 from eventmart.tables.merge import fold_once, upsert
@@ -192,3 +193,19 @@ def test_notes_survive_a_write_that_was_cut_off(spark, tmp_path):
     assert notes.get("step") == "one"
     notes.update(step="two")
     assert notes.get("step") == "two"
+
+
+def test_replacing_everything_can_drop_and_retype_columns(table, rows):
+    table.append(rows((-5, "old", 1), (0, "old", 1)))
+    table.replace_window(rows((0, "new", 1)).drop("name").withColumn("amount", F.lit("one")), None)
+    assert values(table.read_all()) == [(day(0), "one")]
+
+
+def test_deltas_count_once_through_repeats_and_settling(table, rows, monkeypatch):
+    monkeypatch.setattr(deltas, "SETTLE_EVERY_BATCHES", 3)
+    for batch_id in (0, 1, 2, 3, 3):
+        deltas.add_delta(table, rows((0, "a", 10**batch_id)), add_up, batch_id)
+    assert values(deltas.read_combined(table, add_up), "amount") == [1111]
+    assert values(table.read_all(), "amount") == [111, 1000]
+    with pytest.raises(ValueError, match="past batch 2"):
+        deltas.add_delta(table, rows((0, "a", 1)), add_up, 2)
