@@ -32,6 +32,13 @@ def results_table(spark: SparkSession, results_dir: str, name: str) -> DateTable
     return DateTable(spark, f"{results_dir}/{name}", "run_date")
 
 
+def save_result(results_dir: str, run_date: date, name: str, rows: DataFrame) -> DataFrame:
+    """Store what a check found on a run date, in place of any earlier try, and read it back."""
+    table = results_table(rows.sparkSession, results_dir, name)
+    table.replace(rows.withColumn("run_date", date_literal(run_date)), [run_date.isoformat()])
+    return table.read(run_date, run_date).drop("run_date")
+
+
 def run_checks(
     mart: DateTable,
     sessions: DateTable,
@@ -44,6 +51,8 @@ def run_checks(
     assertion: bool = False,
 ) -> DataFrame:
     """Check the stored tables' recent dates, save what each check finds, and return a summary."""
+    mart.require_finished()
+    sessions.require_finished()
     spark = mart.spark
     start = days_before(run_date, limits.days_needed)
     events = mart.read(start)
@@ -59,11 +68,7 @@ def run_checks(
         "consent": partial(quality.consent, events, run_date),
         "registration": partial(quality.registration, sessions.read(start), run_date),
     }
-
-    def save(name: str, rows: DataFrame) -> DataFrame:
-        table = results_table(spark, results_dir, name)
-        table.replace(rows.withColumn("run_date", date_literal(run_date)), [run_date.isoformat()])
-        return table.read(run_date, run_date).drop("run_date")
+    save = partial(save_result, results_dir, run_date)
 
     def run(name: str) -> tuple[str, int]:
         return name, save(name, checks[name](limits)).count()

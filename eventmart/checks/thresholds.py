@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from eventmart.periods import DateWindow, days_before
+from eventmart.schema import MART_LABEL
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Thresholds:
     max_denied_pct: float = 30.0
     max_registrations: int = 10
 
-    job_pattern: str = "%stg_web__events%"
+    job_pattern: str = f"%{MART_LABEL}%"
     job_hours: float = 1.0
     job_count: int = 10
     usd_per_terabyte: float = 6.25

@@ -23,6 +23,7 @@ from eventmart.sources.logs import read_runs
 from eventmart.streaming import events, monitors, sessions
 from eventmart.streaming.landing import Landing
 from eventmart.tables.compaction import compact
+from eventmart.tables.dated import UnfinishedLoad
 
 QUERY_PACKAGES = (
     "sources",
@@ -62,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             parser.error(f"cannot use the settings in {options.settings}: {problem}")
     try:
         options.command(options)
-    except (FileNotFoundError, OutOfOrderRun) as problem:
+    except (FileNotFoundError, OutOfOrderRun, UnfinishedLoad) as problem:
         print(f"eventmart: {problem}", file=sys.stderr)
         return 2
     except ChecksFailed as failure:
@@ -186,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("target", help="the folder for the job's tables and progress")
     stream.add_argument("--every", type=int, metavar="SECONDS", help="default: catch up and stop")
 
-    query = add("query", _query, "run a ready-made query on a folder of export tables")
+    query = add("query", _query, "run a ready-made query on export tables or on a warehouse")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the result; default: show the first rows")

@@ -5,8 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.checks.suite import run_checks
-from eventmart.periods import days_before
+from eventmart.audits.exports import schema_drift
+from eventmart.checks.cost import cost_overruns
+from eventmart.checks.suite import run_checks, save_result
+from eventmart.functions.dates import utc_date
+from eventmart.periods import DateWindow, days_before
 from eventmart.plans.checkpoint import append_new_days
 from eventmart.plans.overwrite import backfill, refresh_recent
 from eventmart.plans.settings import Settings
@@ -14,9 +17,12 @@ from eventmart.plans.two_tier import MODELS, SESSIONS_ONLY, refresh_model, refre
 from eventmart.plans.warehouse import Warehouse
 from eventmart.runtime import run_together
 from eventmart.schema import OVERWRITE_LAYOUT
+from eventmart.sources.event_log import read_job_history
 from eventmart.sources.feeds import Feeds
 from eventmart.sources.logs import read_jobs
+from eventmart.tables import files
 
+# An action without tags runs only when it is named.
 ACTION_TAGS = {
     "overwrite": ("refresh", "daily"),
     "checkpoint": ("refresh", "daily"),
@@ -25,6 +31,9 @@ ACTION_TAGS = {
     "funnel": ("refresh", "daily", "two-tier", "business-model"),
     "lifetime_value": ("refresh", "daily", "two-tier", "business-model"),
     "backfill": ("refresh", "monthly"),
+    "backfill_tiers": (),
+    "drift": (),
+    "overrun": (),
     "validate": ("validation", "daily"),
 }
 TAGS = sorted(set().union(*ACTION_TAGS.values()))
@@ -33,7 +42,7 @@ TAGS = sorted(set().union(*ACTION_TAGS.values()))
 def choose_actions(
     names: Collection[str] = (), tags: Collection[str] = (), models: Collection[str] = SESSIONS_ONLY
 ) -> list[str]:
-    """The actions with one of these names or tags; all of them if neither is given.
+    """The actions with one of these names or tags; all tagged ones if neither is given.
 
     A business model that is not among ``models`` runs only when it is named.
     """
@@ -59,9 +68,19 @@ def run_actions(
     Tables that do not depend on each other are refreshed side by side.
     """
     chosen = choose_actions(names, tags, settings.models)
-    tables = Warehouse(spark, settings.target)
-    refreshes = _refreshes(settings.feeds(spark), tables, settings, chosen)
+    if "overrun" in chosen and not settings.job_history:
+        raise FileNotFoundError("the overrun action needs job_history in the settings")
+    feeds, tables = settings.feeds(spark), Warehouse(spark, settings.target)
+    refreshes = _refreshes(feeds, tables, settings, chosen)
     run_together(spark, *(refreshes[name] for name in chosen if name in refreshes))
+
+    save = partial(save_result, tables.check_results, settings.run_date)
+    jobs = _job_history(spark, settings) if {"overrun", "validate"}.intersection(chosen) else None
+    if "drift" in chosen:
+        save("drift", schema_drift(feeds.both(), settings.run_date))
+    if "overrun" in chosen:
+        today = DateWindow.ending(settings.run_date, 0).covers(utc_date("creation_time"))
+        save("overrun", cost_overruns(jobs, settings.thresholds).where(today))
     if "validate" not in chosen:
         return None
     return run_checks(
@@ -69,13 +88,21 @@ def run_actions(
         tables.sessions,
         tables.check_results,
         settings.run_date,
-        jobs=read_jobs(spark, settings.job_history) if settings.job_history else None,
+        jobs=jobs,
         now=settings.now,
         limits=settings.thresholds,
         assertion=settings.assertion,
     )
 
 
+def _job_history(spark: SparkSession, settings: Settings) -> DataFrame | None:
+    """The warehouse's table of jobs if the folder has one, and otherwise its Spark event logs."""
+    if not (folder := settings.job_history):
+        return None
+    has_table = files.exists(spark, f"{folder}/warehouse_jobs.parquet")
+    return (read_jobs if has_table else read_job_history)(spark, folder)
+
+
 def _refreshes(
     feeds: Feeds, tables: Warehouse, settings: Settings, chosen: Collection[str]
 ) -> dict[str, Callable[[], None]]:
@@ -95,7 +122,12 @@ def _refreshes(
             backfill, feeds, tables.backfill, run_date, settings.backfill_lookback_days
         ),
     }
-    if "mart" not in chosen:
+    if "backfill_tiers" in chosen:
+        # It does all that the mart's daily job would, and a table takes one writer at a time.
+        del jobs["mart"]
+        far, kept = max(days, settings.backfill_lookback_days), sorted({*models, *settings.models})
+        jobs["backfill_tiers"] = partial(refresh_tiers, feeds, tables, run_date, far, far, kept)
+    elif "mart" not in chosen:
         start = days_before(run_date, model_days)
         jobs |= {model: partial(refresh_model, tables, model, start) for model in models}
     return jobs

@@ -5,7 +5,7 @@ follows the window and not the history, which makes it the strategy to start wit
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,16 +44,17 @@ def overwrite_window(
 
     Rows of those shards that are dated elsewhere, or not at all, go to the table's quarantine.
     """
-    _refuse_going_back(table, window)
+    refuse_going_back(table, window)
     with table.loading_from(window.start) as start:
         window = DateWindow(start, window.end)
         deliveries = feeds.both(window)
-        run_together(
+        *_, run_date = run_together(
             table.spark,
             lambda: table.replace_window(pick_winners(flatten(deliveries, window), layout), start),
             lambda: quarantine_of(table).replace_window(rejected(deliveries, window), start),
+            lambda: window.end or _date_of_load(feeds, deliveries),
         )
-        table.notes.update(latest_run_date=window.end and window.end.isoformat())
+        table.notes.update(latest_run_date=run_date and run_date.isoformat())
 
 
 def rebuild(feeds: Feeds, table: DateTable, layout: Sequence[str] = MART_LAYOUT) -> None:
@@ -111,10 +112,17 @@ def catch_up(
     return window
 
 
-def _refuse_going_back(table: DateTable, window: DateWindow) -> None:
+def refuse_going_back(table: DateTable, window: DateWindow) -> None:
     """A run clears all dates after its own, and later runs would not reach back to refill them."""
     latest = table.notes.get("latest_run_date")
-    if latest and window.start and window.end and window.end < date.fromisoformat(latest):
+    if latest and window.end and window.end < date.fromisoformat(latest):
         raise OutOfOrderRun(
             f"{table.path} was refreshed on {latest}; use a longer lookback to reload {window.end}"
         )
+
+
+def _date_of_load(feeds: Feeds, deliveries: DataFrame) -> date | None:
+    """The date that a load of all history is as of, or else that of its newest shard."""
+    if feeds.exported_until:
+        return feeds.exported_until.astimezone(UTC).date()
+    return deliveries.agg(F.max("shard_date")).first()[0]

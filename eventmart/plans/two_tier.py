@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from eventmart.models.funnel import conversion_funnel
 from eventmart.models.revenue import lifetime_value
 from eventmart.models.sessions import session_facts
+from eventmart.models.visitors import cohort_days
 from eventmart.operators.dedup import pick_winners
 from eventmart.operators.flatten import flatten, unnest
 from eventmart.periods import ALL_DATES, LOOKBACK_DAYS, MODEL_LOOKBACK_DAYS, DateWindow, days_before
-from eventmart.plans.overwrite import overwrite_window
+from eventmart.plans.overwrite import overwrite_window, refuse_going_back
 from eventmart.plans.warehouse import Warehouse
 from eventmart.runtime import run_together
 from eventmart.schema import MART_LAYOUT
@@ -21,17 +22,17 @@ from eventmart.sources.feeds import Feeds
 from eventmart.tables.dated import DateTable
 
 
-def _continued_lifetime_value(events: DataFrame, table: DateTable, start: date | None) -> DataFrame:
+def _rows_before(table: DateTable, start: date | None) -> DataFrame | None:
     has_history = start is not None and table.exists()
-    earlier = table.read(date.min, days_before(start, 1)) if has_history else None
-    return lifetime_value(unnest(events), earlier)
+    return table.read(date.min, days_before(start, 1)) if has_history else None
 
 
 # By table name: how a model turns the mart's rows from a start date on into its own.
 MODELS: dict[str, Callable[[DataFrame, DateTable, date | None], DataFrame]] = {
     "sessions": lambda events, table, start: session_facts(events),
     "funnel": lambda events, table, start: conversion_funnel(events),
-    "lifetime_value": _continued_lifetime_value,
+    "lifetime_value": lambda events, *since: lifetime_value(unnest(events), _rows_before(*since)),
+    "cohorts": lambda events, *since: cohort_days(events, _rows_before(*since)),
 }
 SESSIONS_ONLY = ("sessions",)
 
@@ -82,6 +83,7 @@ def _run(
     models: Sequence[str],
 ) -> None:
     mart = warehouse.mart
+    refuse_going_back(mart, mart_window)
     this_run = f"{mart_window.start} to {mart_window.end} as of {feeds.exported_until}"
     with ExitStack() as loads:
         # The models count as unfinished from the moment that the mart starts to change.

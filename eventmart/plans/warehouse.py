@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from eventmart.schema import MART_LABEL
 from eventmart.tables.dated import DateTable
 
 # Each table's files are sorted by the column that its readers filter on most.
@@ -16,6 +17,7 @@ TABLE_CLUSTERING = {
     "sessions": "session_source",
     "funnel": "step_no",
     "lifetime_value": "user_pseudo_id",
+    "cohorts": "user_pseudo_id",
     "published": "event_name",
     "held": "event_name",
 }
@@ -40,6 +42,7 @@ class Warehouse:
     sessions = _shortcut("sessions")
     funnel = _shortcut("funnel")
     lifetime_value = _shortcut("lifetime_value")
+    cohorts = _shortcut("cohorts")
     published = _shortcut("published")
     held = _shortcut("held")
 
@@ -48,4 +51,5 @@ class Warehouse:
         return f"{self.root}/checks"
 
     def table(self, name: str) -> DateTable:
-        return DateTable(self.spark, f"{self.root}/{name}", cluster_by=(TABLE_CLUSTERING[name],))
+        path, label = f"{self.root}/{name}", MART_LABEL if name == "mart" else name
+        return DateTable(self.spark, path, cluster_by=(TABLE_CLUSTERING[name],), label=label)

@@ -78,6 +78,9 @@ def retyped_fields(old: DataType, new: DataType, *path: str) -> list[str]:
 DAILY = "daily"
 INTRADAY = "intraday"
 
+# What job histories call the mart.
+MART_LABEL = "stg_web__events"
+
 # Event parameters that get a column of their own, by the value slot they are read from.
 TEXT_PARAMS = ("page_location", "page_title", "page_referrer")
 INTEGER_PARAMS = ("ga_session_id", "engagement_time_msec")

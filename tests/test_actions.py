@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from eventmart.checks.suite import results_table
 from eventmart.cli import main, ready_made_queries
 from eventmart.plans.actions import choose_actions, run_actions
 from eventmart.plans.settings import Settings
@@ -118,3 +119,25 @@ def test_a_cluster_never_gets_a_local_temporary_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_one_action_backfills_the_mart_and_its_models(settings_file, tables, tmp_path):
+    write_deliveries(tmp_path / "in/events_20240110/a.parquet", [delivery(-20, "backdated", 20)])
+    command = ["run", settings_file, "--run-date", str(TODAY), "--tag", "two-tier"]
+    assert main([*command, "--action", "backfill_tiers"]) == 0
+    assert values(tables.sessions.read_all(), "user_pseudo_id") == ["ann", "backdated"]
+
+
+def test_drift_and_overruns_are_saved_only_when_asked_for(spark, sample_dir, tables):
+    assert not {"drift", "overrun", "backfill_tiers"}.intersection(choose_actions())
+    folder = sample_dir("sf0.01")
+    settings = Settings(folder, tables.root, job_history=folder, run_date=TODAY)
+    run_actions(spark, settings, ["drift", "overrun"])
+    overruns = f"FROM ({statement('checks', 'check_cost_overrun')})"
+    expected = {
+        "drift": statement("audits", "schema_drift"),
+        "overrun": f"{overruns} WHERE epoch(creation_time) >= {moment(TODAY).timestamp()}",
+    }
+    for name, sql in expected.items():
+        saved = results_table(spark, tables.check_results, name).read_all().drop("run_date")
+        assert_matches_sql(saved, folder, sql)

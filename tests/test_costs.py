@@ -4,14 +4,17 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from eventmart.checks.cost import job_cost
+from eventmart.checks.suite import results_table
 from eventmart.checks.thresholds import Thresholds
 from eventmart.plans import queries
+from eventmart.plans.actions import run_actions
+from eventmart.plans.settings import Settings
 from eventmart.runtime import described_as
 from eventmart.sources.event_log import read_job_history, recording
 from eventmart.sources.feeds import FeedTables
 from eventmart.statements import statement
 from tests.compare import run_sql
-from tests.rows import values
+from tests.rows import TODAY, values
 
 
 def test_the_event_log_tells_what_each_job_read_and_wrote(spark, awkward_dir, tmp_path):
@@ -39,16 +42,28 @@ def test_the_event_log_tells_what_each_job_read_and_wrote(spark, awkward_dir, tm
 
 
 def test_refresh_runs_show_in_the_job_history(spark, awkward_dir):
-    written = queries.scan_job_history(spark, awkward_dir).where("rows_written > 0")
+    history = queries.scan_job_history(spark, awkward_dir)
+    assert job_cost(history, datetime.now(UTC)).where("gib_billed > 0").count() == 2
+    written = history.where("rows_written > 0")
     per_run = ["mart", "mart_quarantine", "sessions"]
     assert values(written, "destination_table") == sorted(per_run * 2)
 
 
 def test_strategies_cost_more_the_more_they_catch(spark, sample_dir):
-    folder = sample_dir("sf0.01")
+    folder = sample_dir("sf0.1")
     costs = queries.strategy_cost_comparison(spark, folder).collect()
     written = {row.strategy: row.rows_written for row in costs}
     read = {row.strategy: row.bytes_read for row in costs}
-    assert 0 < read["checkpoint"] < read["overwrite"] < min(read["merge"], read["full_refresh"])
+    assert 0 < read["checkpoint"] < read["overwrite"] < read["merge"] <= 0.8 * read["full_refresh"]
     assert 0 < written["checkpoint"] < written["overwrite"] < written["merge"]
     assert written["full_refresh"] >= len(run_sql(folder, statement("plans", "full_refresh")))
+
+
+def test_validation_reports_the_marts_own_jobs_from_the_event_log(
+    spark, awkward_dir, tables, tmp_path
+):
+    settings = Settings(awkward_dir, tables.root, job_history=f"{tmp_path}/log", run_date=TODAY)
+    with recording(spark, settings.job_history):
+        run_actions(spark, settings, tags=["two-tier", "validation"])
+    report = results_table(spark, tables.check_results, "job_cost").read_all()
+    assert values(report.where("gib_billed > 0"), "query") == ["overwrite stg_web__events"]

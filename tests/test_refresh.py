@@ -2,12 +2,15 @@ from datetime import date
 
 import pytest
 
+from eventmart.checks.suite import run_checks
+from eventmart.models import queries
+from eventmart.models.visitors import retention_of
 from eventmart.operators.flatten import unnest
 from eventmart.plans import checkpoint, merging, overwrite, two_tier
 from eventmart.plans.publishing import publish_checked
 from eventmart.schema import MART_LAYOUT
 from eventmart.sources.logs import RUN_SCHEMA
-from eventmart.tables.dated import DateTable
+from eventmart.tables.dated import DateTable, UnfinishedLoad
 from tests.compare import assert_same_rows
 from tests.rows import TODAY, data_files, day, delivery, micros, moment, param, values, write_feeds
 
@@ -235,3 +238,46 @@ def test_a_held_date_is_released_once_it_passes(spark, tmp_path, tables):
     overwrite.refresh_recent(feeds, tables.mart, TODAY)
     publish_checked(tables.mart, tables.published, tables.held)
     assert (visitors(tables.published), visitors(tables.held)) == (["ann", "fine"], [])
+
+
+@pytest.mark.parametrize("dated", [True, False])
+def test_an_older_run_after_a_history_load_changes_neither_tier(spark, tmp_path, tables, dated):
+    feeds = write_feeds(spark, tmp_path, [delivery(-20), delivery(0)])
+    two_tier.load_history(feeds.as_of(TODAY) if dated else feeds, tables)
+    before = data_files(tables.mart), data_files(tables.sessions)
+    with pytest.raises(overwrite.OutOfOrderRun):
+        two_tier.refresh_tiers(feeds, tables, day(-20))
+    assert (data_files(tables.mart), data_files(tables.sessions)) == before
+    assert tables.mart.unfinished_from() is tables.sessions.unfinished_from() is None
+
+
+def test_no_reader_sees_a_half_swapped_window(spark, tmp_path, tables, monkeypatch):
+    old = write_feeds(spark, tmp_path / "a", [delivery(offset, "old") for offset in (-9, -2, -1)])
+    new = write_feeds(spark, tmp_path / "b", [delivery(-2, "new")])
+    two_tier.load_history(old, tables)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(DateTable, "_overwrite_with_no_rows", lambda *_: 1 / 0)
+        two_tier.refresh_tiers(new, tables, TODAY)
+    for read in (
+        lambda: tables.mart.read(day(-2)),
+        lambda: two_tier.with_today(tables.mart, new, TODAY),
+        lambda: run_checks(tables.mart, tables.sessions, tables.check_results, TODAY),
+    ):
+        with pytest.raises(UnfinishedLoad):
+            read()
+    assert values(tables.mart.read(day(-9), day(-4)), "user_pseudo_id") == ["old"]
+    two_tier.refresh_tiers(new, tables, TODAY)
+    assert visitors(tables.mart) == ["new", "old"]
+
+
+def test_cohorts_grow_by_the_day_and_models_run_on_the_stored_mart(spark, tmp_path, tables):
+    feeds = write_feeds(spark, tmp_path, [delivery(-9), delivery(0), delivery(0, "new")])
+    two_tier.load_history(feeds.as_of(day(-1)), tables, ["cohorts"])
+    earlier = data_files(tables.cohorts)
+    two_tier.refresh_tiers(feeds, tables, TODAY, models=["cohorts"])
+    from_feeds = queries.cohort_retention(spark, feeds.root)
+    from_mart = queries.cohort_retention(spark, tables.root)
+    assert_same_rows(retention_of(tables.cohorts.read_all()), from_feeds)
+    assert_same_rows(from_mart, from_feeds)
+    assert earlier < data_files(tables.cohorts)
+    assert all(tables.mart.path in file for file in from_mart.inputFiles())
