@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmart.llm.documents import IDENTITY, identity, look_up, packed, sift
 from eventmart.llm.minhash import CirculantMinHash
-from eventmart.llm.verification import confirmed_links
-from eventmart.operators.components import connected_components
+from eventmart.llm.verification import confirmed_components
 from eventmart.operators.joins import attach_totals, join_null_safe
 from eventmart.runtime import materialize
 
@@ -39,7 +38,7 @@ def group_near_duplicates(
     )
     members = materialize(_shared_buckets(rows, nodes))
     sets = materialize(_full_sets(docs, rows, members, minhash))
-    components = connected_components(confirmed_links(members, sets, min_percent, block_shingles))
+    components = confirmed_components(members, sets, min_percent, block_shingles)
 
     grouped = materialize(
         attach_totals(rows.drop("bands"), nodes.join(components, "node", "left"), "digest").select(

@@ -24,21 +24,19 @@ from eventmart.runtime import materialize
 _PARITY_WORDS = 16
 
 
-def confirmed_links(
+def confirmed_components(
     members: DataFrame, sets: DataFrame, min_percent: int, block_shingles: int
 ) -> DataFrame:
-    """Edges ``(a, b)`` that connect all similar nodes of a bucket, and none that are not linked.
+    """Each ``node``'s ``component`` under the links between similar nodes that share a bucket.
 
     ``members`` has ``bucket``, its size ``crowd`` and ``node``; ``sets`` has each ``node``'s
     ``shingles``. Both should be materialized, so that skewed joins on them can be split.
     """
     stars = materialize(_stars(members, sets, min_percent))
-    spokes = stars.where("node != star").toDF("a", "b")
-
     unsettled = materialize(_across_stars(members.join(stars, "node")))
     hopeful = materialize(_hopeful(sets.join(stars, "node"), unsettled, min_percent))
     if hopeful.isEmpty():
-        return spokes
+        return stars.toDF("node", "component")
     meetings = _across_stars(unsettled.join(hopeful, "node", "semi"))
     clusters = connected_components(meetings.select("node", "first").distinct().toDF("a", "b"))
     tiles = _tiles(hopeful.join(clusters, "node"), block_shingles).join(sets, "node")
@@ -47,7 +45,8 @@ def confirmed_links(
         return _link_tile(tile, min_percent)
 
     bridges = tiles.groupBy("component", "low", "high").applyInArrow(link_tile, "a long, b long")
-    return spokes.union(bridges)
+    joined = stars.join(connected_components(bridges).toDF("star", "component"), "star", "left")
+    return joined.select("node", F.coalesce("component", "star").alias("component"))
 
 
 def _similar(overlap, size, other_size, min_percent: int):
@@ -134,7 +133,6 @@ def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     marked = np.zeros(len(vocabulary), bool)
     block, group = tile["block"].to_numpy(), tile["star"].to_numpy().copy()
     waiting = block == tile["high"].to_numpy()
-    links = []
     for one in np.flatnonzero(block == tile["low"].to_numpy()):
         waiting[one] = False
         size = sizes[one]
@@ -151,10 +149,10 @@ def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
         marked[own] = False
         overlap = np.add.reduceat(hits, offsets(sizes[rivals])[:-1], dtype=np.int64)
         joined = np.unique(group[rivals[_similar(overlap, size, sizes[rivals], min_percent)]])
-        links += [(group[one], other) for other in joined]
         group[np.isin(group, joined)] = group[one]
-    ends = np.array(links, np.int64).reshape(-1, 2)
-    return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+    # Tying each star straight to its group's name leaves no long chains to follow afterwards.
+    stars, first = np.unique(tile["star"].to_numpy(), return_index=True)
+    return pa.table({"a": stars, "b": group[first]}).filter(stars != group[first])
 
 
 def _parity_bits(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
