@@ -111,7 +111,7 @@ def _targets(rows: DataFrame, schedule: DataFrame, budget: float, max_epochs: in
 
 
 def _integrated(schedule: DataFrame) -> DataFrame:
-    """Each source's ``weights``, the ``areas`` up to each segment's end, and its mean ``weight``."""
+    """Each source's ``weights``, the ``areas`` up to each segment's end, and mean ``weight``."""
     given = F.transform(F.max("weights"), lambda w: F.greatest(w.cast("double"), F.lit(0.0)))
     constant = F.array_repeat(F.coalesce(F.get(given, 0), F.lit(0.0)), 2)
     curves = schedule.groupBy("source").agg(

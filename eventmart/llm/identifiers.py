@@ -132,7 +132,7 @@ def _small(sign: str) -> str:
 
 
 def _alphabet(sign: str) -> Sequence[str]:
-    """The signs that can stand in for one. Beyond ASCII, these are its like in its Unicode block."""
+    """The signs that can stand in for one: beyond ASCII, similar letters near it in Unicode."""
 
     def has_capital(letter: str) -> bool:
         return letter != letter.upper() and letter == letter.upper().lower()

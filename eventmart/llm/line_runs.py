@@ -35,7 +35,7 @@ def delete_repeated_runs(docs: DataFrame, long_run: LongRun = LongRun()) -> Data
 
     A line is deleted exactly if it lies in a long run of lines that also starts somewhere earlier:
     in a document with a smaller id, or further up in its own. Lines end at line feeds and are
-    compared without the white space round them. Blank lines are passed over and stay.
+    compared without the white space around them. Blank lines are passed over and stay.
 
     Null and empty texts stay as they are, and others of any length count whole. Null ids come
     last, and equal ids go by a hash of the text. A repeated row is the same document, so its copies
@@ -94,7 +94,7 @@ def _repeated_fingerprints(outlines: DataFrame, long_run: LongRun) -> DataFrame:
 
 
 def _extend(seeded: DataFrame, long_run: LongRun) -> DataFrame:
-    """Every long ``run`` of up to ``long_run.lines`` lines round a seed, with its line ``numbers``.
+    """Every long ``run`` of up to ``long_run.lines`` lines around a seed, with their ``numbers``.
 
     A longer match is a chain of these, as each stretch of it has a fingerprint of its own.
     """

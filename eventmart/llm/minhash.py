@@ -2,7 +2,7 @@
 
 Follows Li and Li, "C-MinHash: improving minwise hashing with circulant permutation" (ICML 2022).
 A first permutation scatters the shingles over a ring. Coordinate k of the signature is their least
-value under a second permutation that has been shifted k places round the ring, so a shingle's
+value under a second permutation that has been shifted k places around the ring, so a shingle's
 values for all coordinates are one contiguous stretch of a single table.
 """
 

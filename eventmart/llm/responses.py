@@ -22,6 +22,8 @@ _UNSEEN = re.compile(
 _TITLE = re.compile(rf"<title\b{_ATTRIBUTES}>([^<]*)", re.IGNORECASE)
 _ANCHOR = re.compile(rf"<a(\s{_ATTRIBUTES})>([^<]*)", re.IGNORECASE)
 _TARGET = re.compile(r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.IGNORECASE)
+# In an address only an entity with its semicolon counts, so that "&copy=1" stays a parameter.
+_BARE_AMPERSAND = re.compile(r"&(?!#?\w+;)")
 # The elements that start a new line.
 _BREAK = re.compile(
     r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|header"
@@ -29,6 +31,8 @@ _BREAK = re.compile(
     re.IGNORECASE,
 )
 _TAG = re.compile(rf"<[A-Za-z/!?]{_ATTRIBUTES}>")
+# No character has such a number, and one of thousands of digits would make unescape raise.
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{32,};?")
 
 RESPONSE_TYPE = (
     "struct<status: int, headers: array<struct<name: string, value: string>>, payload_start: int,"
@@ -55,7 +59,7 @@ def parse_page(page: str) -> dict:
     page = _UNSEEN.sub("", page)
     title = _TITLE.search(page)
     links = [
-        (unescape(target[target.lastindex]).strip(), _plain(label))
+        (_plain(_BARE_AMPERSAND.sub("&amp;", target[target.lastindex])), _plain(label))
         for attributes, label in _ANCHOR.findall(page)
         if (target := _TARGET.search(attributes))
     ]
@@ -102,4 +106,6 @@ def _decoded(payload: bytes, content_type: str) -> str:
 
 
 def _plain(markup: str) -> str:
-    return " ".join(unescape(markup).split())
+    if "&" in markup:
+        markup = unescape(_OVERLONG_NUMBER.sub("\ufffd", markup))
+    return " ".join(markup.split())

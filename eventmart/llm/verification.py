@@ -4,7 +4,7 @@ A bucket may hold a third of the corpus, so the work is narrowed in three steps,
 lose a link between two members of a bucket:
 
 1. Each set is compared with one other, the most central that it meets. Those that pass form a
-   *star* round it. A bucket within one star is settled, which ends most groups of near copies.
+   *star* around it. A bucket within one star is settled, which ends most groups of near copies.
 2. A set leaves if too few of its shingles occur in any other star. That ends the buckets which
    only a common passage brought together.
 3. What remains is cut into blocks of bounded size, and tasks compare two blocks at a time. Only

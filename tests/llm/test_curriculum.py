@@ -44,7 +44,8 @@ def test_targets_are_capped_reshared_and_met(spark, tmp_path, many_slices):
         taken[row.source] += row.taken
     targets = reshared(sizes)
     for row in result:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken <= 3 * row.size and abs(taken[row.source] - row.target) <= 15
 
 

@@ -116,3 +116,8 @@ def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
     parse_page(piece * 100_000)
     assert time.process_time() - started < 5
+
+
+def test_entities_spare_link_parameters_and_never_fail():
+    page = parse_page(f'<a href="/?a&copy=1&amp;b">&copy &#{"9" * 5000};</a>')
+    assert page["links"] == [("/?a&copy=1&b", "© \ufffd")]

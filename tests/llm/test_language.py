@@ -2,7 +2,6 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from eventmart.llm import language
@@ -39,7 +38,8 @@ def gram_hash(gram: str) -> int:
 
 
 def test_scores_are_the_out_of_place_distance(spark, profiles, sample_dir):
-    texts = [row["text"] for row in stored_rows(sample_dir("sf0.001"))[:40]] + ["A", ODD_TEXTS[4][1]]
+    texts = [row["text"] for row in stored_rows(sample_dir("sf0.001"))[:40]]
+    texts += ["A", ODD_TEXTS[4][1]]
     known = {"de": ranked_grams(GERMAN, 1000), "en": ranked_grams(ENGLISH, 1000)}
     for row in identify_languages(documents(spark, list(enumerate(texts))), profiles).collect():
         own = ranked_grams(texts[row.doc_id], 300)

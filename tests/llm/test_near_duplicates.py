@@ -93,7 +93,8 @@ def test_mass_copies_and_common_passages_never_reach_the_pairwise_step(spark, mo
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 100)
-    docs = documents(spark, [(3, text), (1, f"{text} a"), (1, f"{text} b"), (None, text), *ODD_TEXTS])
+    group = [(3, text), (1, f"{text} a"), (1, f"{text} b"), (None, text)]
+    docs = documents(spark, group + ODD_TEXTS)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     rows = [row[:2] for row in kept.collect()]

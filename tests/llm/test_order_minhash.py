@@ -38,10 +38,11 @@ def selected_tuples(text: str, method: OrderMinHash) -> list[tuple]:
     return tuples
 
 
-@pytest.mark.parametrize("method", [OrderMinHash(), OrderMinHash(k=1, tuple_size=3, coordinates=50)])
+@pytest.mark.parametrize("method", [OrderMinHash(), OrderMinHash(1, tuple_size=3, coordinates=50)])
 def test_likeness_matches_selecting_the_tuples_one_order_at_a_time(spark, method):
     draw = random.Random(1)
-    pairs = [[" ".join(draw.choices("abc", k=draw.randint(5, 90))) for _ in "ab"] for _ in range(60)]
+    texts = [" ".join(draw.choices("abc", k=draw.randint(5, 90))) for _ in range(120)]
+    pairs = list(zip(texts[::2], texts[1::2]))
     expected = [
         sum(x == y for x, y in zip(*(selected_tuples(text, method) for text in pair)))
         for pair in pairs

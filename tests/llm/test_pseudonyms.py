@@ -1,4 +1,5 @@
 import ipaddress
+import random
 import re
 from datetime import datetime
 
@@ -38,7 +39,8 @@ LOOK_ALIKES = (
 
 
 def shape(value: str) -> str:
-    return re.sub(r"[^\W\d]", lambda sign: "A" if sign[0].isupper() else "a", re.sub(r"\d", "0", value))
+    letters = re.sub(r"[^\W\d]", lambda sign: "A" if sign[0].isupper() else "a", value)
+    return re.sub(r"\d", "0", letters)
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +89,16 @@ def test_only_the_same_key_restores_a_long_text(spark):
         pseudonymize(hidden, b"short")
 
 
+def test_addresses_in_any_script_and_jumbled_numbers_keep_their_length(spark):
+    draw = random.Random(1)
+    letters = [sign for sign in map(chr, range(0x2000)) if sign.isalnum()]
+    addresses = ["".join(draw.choices(letters, k=6)) + "@example.org" for _ in range(2000)]
+    jumbles = ["".join(draw.choices([*VALUES, *"0123456789+-./ (@_"], k=30)) for _ in range(500)]
+    hidden = pseudonymize(documents(spark, list(enumerate(addresses + jumbles))), KEY)
+    assert [len(row.text) for row in hidden.collect()] == [*map(len, addresses + jumbles)]
+    assert [row.text for row in restore(hidden, KEY).collect()][:2000] == addresses
+
+
 def test_look_alikes_and_odd_rows_stay_as_they_are(spark):
     rows = [*ODD_TEXTS, (1, LOOK_ALIKES)]
     assert pseudonymize(documents(spark, rows), KEY).collect() == [(*row, 0, []) for row in rows]
