@@ -169,4 +169,5 @@ def test_one_hit_writes_one_row_however_many_are_stored(spark, deliver, tmp_path
     after = set(Path(job.root).rglob("*.parquet"))
     assert before < after
     assert sum(pq.read_metadata(file).num_rows for file in after - before) == n_tables
-    assert job.result().count() == 500
+    # The hit is a new event, but belongs to a stored session and visit.
+    assert job.result().count() == (500 if kind in (LiveSessions, VisitWindows) else 501)
