@@ -143,7 +143,8 @@ class WordCoder:
         order = np.argsort(hashes)
         hashes, ordered = hashes[order], words.take(order)
         nearest = np.searchsorted(self._hashes, hashes)
-        places = self._places.take(nearest, mode="clip")
+        known = self._hashes.take(nearest, mode="clip") == hashes
+        places = np.where(known, self._places.take(nearest, mode="clip"), 0)
         missing = np.flatnonzero(pc.not_equal(self._words.take(places), ordered))
         places[missing] = len(self._words) + np.arange(len(missing))
         new = ordered.take(missing)

@@ -72,6 +72,13 @@ def test_a_full_word_memory_changes_no_result():
         assert numbers.tobytes().decode() == prose(seed, 100).replace(" ", "")
 
 
+def test_a_huge_remembered_word_is_not_copied_for_every_new_one():
+    coder = WordCoder(lambda words: [b"."] * len(words), "u1")
+    coder(pa.array([letter * 1_000_000 for letter in "abcdefgh"]))
+    numbers, _ = coder(pa.array([prose(1, 50_000)]))
+    assert len(numbers) == 50_000
+
+
 def test_digests_of_the_sample_match_the_tokenizer(spark, sample_dir, ids_of, many_slices):
     expected, start = [], 0
     for row in sorted(stored_rows(sample_dir("sf0.001")), key=lambda row: row["doc_id"]):
