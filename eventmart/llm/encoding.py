@@ -2,13 +2,14 @@
 
 from functools import cached_property
 from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from eventmart.llm.chunks import WordCoder, strings
+from eventmart.llm.chunks import WordCoder, offsets, strings
 
 _SPACED_PROBE = " Two  words,\tthen\nanother line. "
 
@@ -64,7 +65,9 @@ class TextEncoder:
         return WordCoder(self._encode_words, self._dtype)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids = np.array(encoding.ids, self._dtype).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * self.id_bytes
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        word_starts = offsets(np.fromiter(map(len, words), np.int64) + 1)
+        bounds = np.searchsorted(token_starts, word_starts) * self.id_bytes
         return [ids[start:end] for start, end in pairwise(bounds.tolist())]
