@@ -37,7 +37,8 @@ def daily_revenue(mart: DataFrame) -> DataFrame:
     has_id = ~F.col("transaction_id").isin(*PLACEHOLDER_TRANSACTION_IDS)
     position = F.struct("event_timestamp", "event_bundle_sequence_id", "user_pseudo_id")
     order_id = F.when(has_id, F.col("transaction_id"))
-    order = {"order_id": order_id, "lone_event": F.when(order_id.isNull(), position)}
+    lone_event = F.when(order_id.isNull(), F.struct("event_date", position))
+    order = {"order_id": order_id, "lone_event": lone_event}
     order_days = (
         mart.where(F.col("event_name") == "purchase")
         .withColumns(order)
