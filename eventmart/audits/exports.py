@@ -65,16 +65,26 @@ def summarize_quarantine(rejected: DataFrame) -> DataFrame:
 
 def schema_drift(deliveries: DataFrame, run_date: date) -> DataFrame:
     """Parameter keys and slots that occur in the run date's shards or before it, but not both."""
-    is_today = F.col("shard_date") == date_literal(run_date)
-    entries = deliveries.where(DateWindow(end=run_date).covers("shard_date")).select(
-        "shard_date", F.inline("event_params")
-    )
+    return drift_of(param_counts(deliveries), run_date)
+
+
+def param_counts(deliveries: DataFrame, *by: str) -> DataFrame:
+    """The number of parameter ``entries`` per shard, key, slot and any further columns."""
+    entries = deliveries.select(*by, "shard_date", F.inline("event_params"))
+    pair = F.col("key").alias("param_key"), value_slot(F.col("value")).alias("slot")
+    groups = entries.where("key IS NOT NULL").groupBy(*by, "shard_date", *pair)
+    return groups.agg(F.count("*").alias("entries"))
+
+
+def drift_of(counts: DataFrame, run_date: date) -> DataFrame:
+    """The same as :func:`schema_drift`, from the rows of :func:`param_counts`."""
+    is_today, entries = F.col("shard_date") == date_literal(run_date), F.col("entries")
     pairs = (
-        entries.where("key IS NOT NULL")
-        .groupBy(F.col("key").alias("param_key"), value_slot(F.col("value")).alias("slot"))
+        counts.where(DateWindow(end=run_date).covers("shard_date"))
+        .groupBy("param_key", "slot")
         .agg(
-            F.count_if(~is_today).alias("entries_before"),
-            F.count_if(is_today).alias("entries_today"),
+            F.sum(F.when(is_today, 0).otherwise(entries)).alias("entries_before"),
+            F.sum(F.when(is_today, entries).otherwise(0)).alias("entries_today"),
             F.max("shard_date").alias("last_seen_date"),
         )
     )

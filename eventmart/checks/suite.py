@@ -1,5 +1,6 @@
 """All eight checks run after a refresh, as a saved report or as an assertion."""
 
+from collections.abc import Mapping
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -17,6 +18,8 @@ from eventmart.tables.dated import DateTable
 
 # Its rows are information, not violations.
 REPORT_ONLY = "job_cost"
+# The log of all runs: one row per run date and check.
+SUMMARY = "summary"
 
 
 class ChecksFailed(Exception):
@@ -39,6 +42,22 @@ def save_result(results_dir: str, run_date: date, name: str, rows: DataFrame) ->
     return table.read(run_date, run_date).drop("run_date")
 
 
+def save_findings(
+    spark: SparkSession, results_dir: str, run_date: date, checks: Mapping[str, DataFrame]
+) -> dict[str, int]:
+    """Run checks side by side, save their rows, and return how many each found."""
+
+    def run(name: str) -> tuple[str, int]:
+        return name, save_result(results_dir, run_date, name, checks[name]).count()
+
+    return dict(run_together(spark, *(partial(run, name) for name in checks)))
+
+
+def require_passed(found: Mapping[str, int]) -> None:
+    if failed := {name: rows for name, rows in found.items() if not _passed(name, rows)}:
+        raise ChecksFailed(failed)
+
+
 def run_checks(
     mart: DateTable,
     sessions: DateTable,
@@ -49,8 +68,12 @@ def run_checks(
     now: datetime | None = None,
     limits: Thresholds = DEFAULT_THRESHOLDS,
     assertion: bool = False,
+    further: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Check the stored tables' recent dates, save what each check finds, and return a summary."""
+    """Check the stored tables' recent dates, save what each check finds, and return a summary.
+
+    ``further`` holds the violations of more checks by name, which are treated like the eight.
+    """
     mart.require_finished()
     sessions.require_finished()
     spark = mart.spark
@@ -59,32 +82,31 @@ def run_checks(
     if jobs is None:
         jobs = no_rows(spark, StructType.fromDDL(JOB_SCHEMA))
     checks = {
-        REPORT_ONLY: partial(cost.job_cost, jobs, now or datetime.now(UTC)),
-        "row_count": partial(volume.row_count, events, run_date),
-        "null_rates": partial(quality.null_rates, events, run_date),
-        "event_distribution": partial(volume.event_distribution, events, run_date),
-        "duplicates": partial(quality.duplicates, events, run_date),
-        "direct_share": partial(quality.direct_share, events, run_date),
-        "consent": partial(quality.consent, events, run_date),
-        "registration": partial(quality.registration, sessions.read(start), run_date),
+        REPORT_ONLY: cost.job_cost(jobs, now or datetime.now(UTC), limits),
+        "row_count": volume.row_count(events, run_date, limits),
+        "null_rates": quality.null_rates(events, run_date, limits),
+        "event_distribution": volume.event_distribution(events, run_date, limits),
+        "duplicates": quality.duplicates(events, run_date, limits),
+        "direct_share": quality.direct_share(events, run_date, limits),
+        "consent": quality.consent(events, run_date, limits),
+        "registration": quality.registration(sessions.read(start), run_date, limits),
+        **(further or {}),
     }
-    save = partial(save_result, results_dir, run_date)
-
-    def run(name: str) -> tuple[str, int]:
-        return name, save(name, checks[name](limits)).count()
-
-    found = dict(run_together(spark, *(partial(run, name) for name in checks)))
-    failed = {name: rows for name, rows in found.items() if rows and name != REPORT_ONLY}
+    found = save_findings(spark, results_dir, run_date, checks)
     lines = [
         F.struct(
             F.lit(number).alias("check_no"),
             F.lit(name).alias("check_name"),
             F.lit(rows).cast("long").alias("violations"),
-            F.lit(name not in failed).alias("passed"),
+            F.lit(_passed(name, rows)).alias("passed"),
         )
         for number, (name, rows) in enumerate(found.items())
     ]
-    summary = save("summary", spark.tvf.inline(F.array(*lines)))
-    if assertion and failed:
-        raise ChecksFailed(failed)
+    summary = save_result(results_dir, run_date, SUMMARY, spark.tvf.inline(F.array(*lines)))
+    if assertion:
+        require_passed(found)
     return summary
+
+
+def _passed(name: str, rows: int) -> bool:
+    return rows == 0 or name == REPORT_ONLY

@@ -10,11 +10,14 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.checks.suite import ChecksFailed
+from eventmart.models.consent import withdrawn_visitors
 from eventmart.periods import DateWindow, days_before
-from eventmart.plans.actions import ACTION_TAGS, TAGS, run_actions
+from eventmart.plans.actions import ACTION_TAGS, TAGS, run_actions, run_schedule
+from eventmart.plans.erasure import erase_visitors
 from eventmart.plans.merging import apply_new_deliveries
 from eventmart.plans.overwrite import OutOfOrderRun, catch_up
 from eventmart.plans.publishing import publish_checked
+from eventmart.plans.reports import REPORTS, STANDARD_REPORTS, build_reports
 from eventmart.plans.settings import Settings
 from eventmart.plans.two_tier import load_history, refresh_model
 from eventmart.plans.warehouse import TABLE_CLUSTERING, Warehouse
@@ -22,6 +25,7 @@ from eventmart.runtime import build_session
 from eventmart.sources.logs import read_runs
 from eventmart.streaming import events, monitors, sessions
 from eventmart.streaming.landing import Landing
+from eventmart.tables import files
 from eventmart.tables.compaction import compact
 from eventmart.tables.dated import UnfinishedLoad
 
@@ -89,6 +93,30 @@ def _run(options: argparse.Namespace) -> None:
         summary.orderBy("check_no").show(truncate=False)
 
 
+def _schedule(options: argparse.Namespace) -> None:
+    run_schedule(build_session(), options.settings).orderBy("check_no").show(truncate=False)
+
+
+def _build(options: argparse.Namespace) -> None:
+    names = options.report or list(STANDARD_REPORTS)
+    build_reports(Warehouse(build_session(), options.settings.target), names)
+    print(f"built {', '.join(names)}")
+
+
+def _erase(options: argparse.Namespace) -> None:
+    spark = build_session()
+    tables = Warehouse(spark, options.settings.target)
+    for path in filter(None, (tables.root, options.visitors)):
+        if not files.exists(spark, path):
+            raise FileNotFoundError(f"there is nothing at {path}")
+    if options.withdrawn:
+        visitors = withdrawn_visitors(tables.mart.read_all())
+    else:
+        visitors = spark.read.parquet(options.visitors)
+    for name, counts in erase_visitors(tables, visitors).items():
+        print(f"{name}: erased {sum(counts.values())} rows in {len(counts)} partitions")
+
+
 def _load_history(options: argparse.Namespace) -> None:
     spark, settings = build_session(), options.settings
     feeds = settings.feeds(spark).as_of(settings.run_date)
@@ -166,7 +194,20 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, "refresh the tables and validate them", needs_settings=True)
     run.add_argument("--action", action="append", default=[], choices=ACTION_TAGS)
     run.add_argument("--tag", action="append", default=[], choices=TAGS)
-    run.add_argument("--assert", dest="assertion", action="store_true", help="fail on violations")
+
+    due = add("schedule", _schedule, "refresh or backfill as due, then check", needs_settings=True)
+    for checked in (run, due):
+        checked.add_argument(
+            "--assert", dest="assertion", action="store_true", help="fail on violations"
+        )
+
+    build = add("build", _build, "build reports from the stored mart", needs_settings=True)
+    build.add_argument("--report", action="append", choices=REPORTS, help="default: the standard 7")
+
+    erase = add("erase", _erase, "erase visitors from all tables for good", needs_settings=True)
+    who = erase.add_mutually_exclusive_group(required=True)
+    who.add_argument("--visitors", metavar="PATH", help="a Parquet table with user_pseudo_id")
+    who.add_argument("--withdrawn", action="store_true", help="all who withdrew their consent")
 
     add("load-history", _load_history, "rebuild the mart and its models", needs_settings=True)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.dates import week_start
-from eventmart.functions.events import is_granted, present, revenue
+from eventmart.functions.events import is_denied, is_granted, present, revenue
 from eventmart.models.visitors import look_up_visitor, visitor_bucket
 from eventmart.operators.timeline import Running, with_running
 from eventmart.tables.partitioned import PartitionedTable
@@ -16,14 +16,9 @@ def consent_periods(mart: DataFrame) -> DataFrame:
     Of several states at one instant the smallest text counts, so a denial beats a grant.
     """
     visitor, time = ["user_pseudo_id"], ["event_timestamp"]
-    states = (
-        mart.where(present(*visitor, *time, "analytics_storage_consent"))
-        .groupBy(*time, *visitor)
-        .agg(F.min("analytics_storage_consent").alias("consent"))
-    )
     previous = Running(F.max, F.struct(*time, "consent"))
     changes = (
-        with_running(states, visitor, time, {"previous": previous})
+        with_running(_states(mart), visitor, time, {"previous": previous})
         .where("consent IS DISTINCT FROM previous.consent")
         .drop("previous")
     )
@@ -37,6 +32,16 @@ def consent_periods(mart: DataFrame) -> DataFrame:
     )
 
 
+def withdrawn_visitors(mart: DataFrame) -> DataFrame:
+    """The visitors with a granted period whose current one is denied. Needs no sorting."""
+    visitors = _states(mart).groupBy("user_pseudo_id")
+    outcomes = visitors.agg(
+        F.bool_or(is_granted("consent")).alias("ever_granted"),
+        F.max_by(is_denied("consent"), "event_timestamp").alias("now_denied"),
+    )
+    return outcomes.where("ever_granted AND now_denied").select("user_pseudo_id")
+
+
 def store_consent_history(table: PartitionedTable, mart: DataFrame) -> None:
     """Replace the contents of a visitor table with the mart's consent periods."""
     periods = consent_periods(mart).withColumn("visitor_bucket", visitor_bucket())
@@ -64,3 +69,9 @@ def consent_reconciliation(mart: DataFrame) -> DataFrame:
         F.sum(F.when(granted, revenue()).otherwise(0.0)).alias("revenue_granted"),
         (F.count_if(~granted) / F.count("*")).alias("hidden_share"),
     )
+
+
+def _states(mart: DataFrame) -> DataFrame:
+    instant = ("event_timestamp", "user_pseudo_id")
+    known = mart.where(present(*instant, "analytics_storage_consent"))
+    return known.groupBy(*instant).agg(F.min("analytics_storage_consent").alias("consent"))

@@ -34,36 +34,48 @@ def look_up_visitor(table: PartitionedTable, visitor: str) -> DataFrame:
     return table.read_all().where(in_bucket & (F.col("user_pseudo_id") == visitor))
 
 
-def cohort_days(mart: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def cohort_days(mart: DataFrame, first_seen: DataFrame | None = None) -> DataFrame:
     """Each visitor's active dates, with the ``cohort_date`` on which they were first seen.
 
-    ``earlier`` holds this model's rows for the dates before those in ``mart``, so that an
+    ``first_seen`` holds the :func:`first_visits` of the dates before those in ``mart``, so that an
     increment needs no old events.
     """
     days = mart.where(present("user_pseudo_id")).select("user_pseudo_id", "event_date").distinct()
-    first_seen = F.min("event_date").over(Window.partitionBy("user_pseudo_id"))
-    days = days.withColumn("cohort_date", first_seen)
-    if earlier is None:
+    earliest = F.min("event_date").over(Window.partitionBy("user_pseudo_id"))
+    days = days.withColumn("cohort_date", earliest)
+    if first_seen is None:
         return days
-    debuts = earlier.where("event_date = cohort_date")
-    known = debuts.select("user_pseudo_id", F.col("cohort_date").alias("known_since"))
+    known = first_seen.select("user_pseudo_id", F.col("event_date").alias("known_since"))
     continued = days.join(known, "user_pseudo_id", "left")
     return continued.withColumn("cohort_date", F.least("known_since", "cohort_date"))[days.columns]
 
 
+def first_visits(days: DataFrame) -> DataFrame:
+    """One row for each visitor who is new in these :func:`cohort_days`, on their cohort's date."""
+    return days.where("event_date = cohort_date").drop("cohort_date")
+
+
 def cohort_retention(mart: DataFrame) -> DataFrame:
     """Active visitors by the date they were first seen and the days since."""
     return retention_of(cohort_days(mart))
 
 
-def retention_of(days: DataFrame) -> DataFrame:
-    """The same as :func:`cohort_retention`, from the rows of :func:`cohort_days`."""
-    return (
+def retention_of(days: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The same as :func:`cohort_retention`, from the rows of :func:`cohort_days`.
+
+    ``earlier`` holds this model's rows for the dates before, which give older cohorts their size.
+    """
+    counts = (
         days.groupBy("cohort_date", F.datediff("event_date", "cohort_date").alias("days_since"))
         .agg(F.count("*").alias("active_visitors"))
         .withColumn("cohort_size", F.max("active_visitors").over(Window.partitionBy("cohort_date")))
-        .withColumn("retention", F.col("active_visitors") / F.col("cohort_size"))
     )
+    if earlier is not None:
+        sizes = earlier.where("days_since = 0").selectExpr("cohort_date", "cohort_size AS known")
+        size = F.coalesce("known", "cohort_size")
+        counts = counts.join(sizes, "cohort_date", "left").withColumn("cohort_size", size)
+    retention = F.col("active_visitors") / F.col("cohort_size")
+    return counts.drop("known").withColumn("retention", retention)
 
 
 def active_visitors(mart: DataFrame, windows: Sequence[int] = ACTIVITY_WINDOWS) -> DataFrame:

@@ -1,16 +1,15 @@
 """One entry point for a scheduled run: refresh the chosen tables, then validate."""
 
 from collections.abc import Callable, Collection
+from datetime import UTC
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.audits.exports import schema_drift
-from eventmart.checks.cost import cost_overruns
-from eventmart.checks.suite import run_checks, save_result
-from eventmart.functions.dates import utc_date
-from eventmart.periods import DateWindow, days_before
+from eventmart.checks.suite import require_passed, run_checks, save_findings
+from eventmart.periods import days_before, end_of_day
 from eventmart.plans.checkpoint import append_new_days
+from eventmart.plans.monitoring import new_drift, new_overruns
 from eventmart.plans.overwrite import backfill, refresh_recent
 from eventmart.plans.settings import Settings
 from eventmart.plans.two_tier import MODELS, SESSIONS_ONLY, refresh_model, refresh_tiers
@@ -30,6 +29,7 @@ ACTION_TAGS = {
     "sessions": ("refresh", "daily", "two-tier", "business-model"),
     "funnel": ("refresh", "daily", "two-tier", "business-model"),
     "lifetime_value": ("refresh", "daily", "two-tier", "business-model"),
+    "cohorts": ("refresh", "daily", "two-tier", "business-model"),
     "backfill": ("refresh", "monthly"),
     "backfill_tiers": (),
     "drift": (),
@@ -37,6 +37,7 @@ ACTION_TAGS = {
     "validate": ("validation", "daily"),
 }
 TAGS = sorted(set().union(*ACTION_TAGS.values()))
+ALL_CHECKS = ("drift", "overrun", "validate")
 
 
 def choose_actions(
@@ -60,12 +61,26 @@ def choose_actions(
     ]
 
 
+def due_refreshes(settings: Settings) -> list[str]:
+    """The run date's actions on the mart and its models: the monthly backfill, or an increment."""
+    if settings.run_date.day == settings.backfill_day:
+        return ["backfill_tiers"]
+    return ["mart", *settings.models]
+
+
+def run_schedule(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The job for every day: the refresh that is due, then every check that has its input."""
+    checks = [name for name in ALL_CHECKS if name != "overrun" or settings.job_history]
+    return run_actions(spark, settings, [*due_refreshes(settings), *checks])
+
+
 def run_actions(
     spark: SparkSession, settings: Settings, names: Collection[str] = (), tags: Collection[str] = ()
 ) -> DataFrame | None:
     """Run the chosen actions and return the checks' summary if they include ``validate``.
 
-    Tables that do not depend on each other are refreshed side by side.
+    Tables that do not depend on each other are refreshed side by side. Drift and overruns, if
+    chosen, are part of that summary, and fail an asserted run like any other check.
     """
     chosen = choose_actions(names, tags, settings.models)
     if "overrun" in chosen and not settings.job_history:
@@ -74,14 +89,16 @@ def run_actions(
     refreshes = _refreshes(feeds, tables, settings, chosen)
     run_together(spark, *(refreshes[name] for name in chosen if name in refreshes))
 
-    save = partial(save_result, tables.check_results, settings.run_date)
     jobs = _job_history(spark, settings) if {"overrun", "validate"}.intersection(chosen) else None
+    further = {}
     if "drift" in chosen:
-        save("drift", schema_drift(feeds.both(), settings.run_date))
+        further["schema_drift"] = new_drift(feeds, tables, settings.run_date)
     if "overrun" in chosen:
-        today = DateWindow.ending(settings.run_date, 0).covers(utc_date("creation_time"))
-        save("overrun", cost_overruns(jobs, settings.thresholds).where(today))
+        further["cost_overrun"] = new_overruns(jobs, tables, settings.run_date, settings.thresholds)
     if "validate" not in chosen:
+        found = save_findings(spark, tables.check_results, settings.run_date, further)
+        if settings.assertion:
+            require_passed(found)
         return None
     return run_checks(
         tables.mart,
@@ -92,15 +109,18 @@ def run_actions(
         now=settings.now,
         limits=settings.thresholds,
         assertion=settings.assertion,
+        further=further,
     )
 
 
 def _job_history(spark: SparkSession, settings: Settings) -> DataFrame | None:
-    """The warehouse's table of jobs if the folder has one, and otherwise its Spark event logs."""
+    """The jobs up to today, from the folder's table of jobs or else from its Spark event logs."""
     if not (folder := settings.job_history):
         return None
     has_table = files.exists(spark, f"{folder}/warehouse_jobs.parquet")
-    return (read_jobs if has_table else read_job_history)(spark, folder)
+    jobs = (read_jobs if has_table else read_job_history)(spark, folder)
+    today = max(settings.run_date, settings.now.astimezone(UTC).date())
+    return jobs.where(jobs.creation_time <= end_of_day(today))
 
 
 def _refreshes(

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 
 from eventmart.operators.flatten import flatten, rejected
 from eventmart.periods import DateWindow, days_before
+from eventmart.plans.erased import without_erased
 from eventmart.plans.overwrite import quarantine_of
 from eventmart.runtime import run_together
 from eventmart.schema import CHECKPOINT_LAYOUT
@@ -37,7 +38,7 @@ def append_new_days(
     was_stopped = table.unfinished_from() is not None
     with table.loading_from(next_checkpoint(table, run_date, test_mode)) as start:
         window = DateWindow(start, run_date)
-        deliveries = feeds.as_of(run_date).daily(window)
+        deliveries = without_erased(feeds.as_of(run_date).daily(window), table)
         rows = flatten(deliveries, window).select(*CHECKPOINT_LAYOUT)
         run_together(
             table.spark,

@@ -13,6 +13,7 @@ from eventmart.operators.dedup import SORTABLE_EVENT_KEY, in_time_span_of, pick_
 from eventmart.operators.flatten import flatten, rejected
 from eventmart.operators.joins import join_null_safe
 from eventmart.periods import instant_from_micros
+from eventmart.plans.erased import without_erased
 from eventmart.runtime import run_together
 from eventmart.schema import MART_LAYOUT
 from eventmart.sources.feeds import Feeds
@@ -40,6 +41,7 @@ def merge_winners(
 
     An incoming row replaces the stored one unless that comes first by ``precedence``.
     """
+    deliveries = without_erased(deliveries, table)
 
     def merge() -> list[str]:
         events = pick_winners(flatten(deliveries), layout)

@@ -21,6 +21,7 @@ from eventmart.periods import (
     end_of_day,
     instant_from_micros,
 )
+from eventmart.plans.erased import without_erased
 from eventmart.runtime import run_together
 from eventmart.schema import BACKFILL_LAYOUT, MART_LAYOUT
 from eventmart.sources.feeds import Feeds
@@ -47,14 +48,18 @@ def overwrite_window(
     refuse_going_back(table, window)
     with table.loading_from(window.start) as start:
         window = DateWindow(start, window.end)
-        deliveries = feeds.both(window)
+        deliveries = without_erased(feeds.both(window), table)
         *_, run_date = run_together(
             table.spark,
             lambda: table.replace_window(pick_winners(flatten(deliveries, window), layout), start),
             lambda: quarantine_of(table).replace_window(rejected(deliveries, window), start),
             lambda: window.end or _date_of_load(feeds, deliveries),
         )
-        table.notes.update(latest_run_date=run_date and run_date.isoformat())
+        previous = run_date and latest_run(table, days_before(run_date, 1))
+        table.notes.update(
+            latest_run_date=run_date and run_date.isoformat(),
+            previous_run_date=previous and previous.isoformat(),
+        )
 
 
 def rebuild(feeds: Feeds, table: DateTable, layout: Sequence[str] = MART_LAYOUT) -> None:
@@ -112,10 +117,16 @@ def catch_up(
     return window
 
 
+def latest_run(table: DateTable, until: date = date.max) -> date | None:
+    """The date of the table's latest run or load up to ``until``. It remembers the last two."""
+    noted = filter(None, map(table.notes.get, ("latest_run_date", "previous_run_date")))
+    return next((day for day in map(date.fromisoformat, noted) if day <= until), None)
+
+
 def refuse_going_back(table: DateTable, window: DateWindow) -> None:
     """A run clears all dates after its own, and later runs would not reach back to refill them."""
-    latest = table.notes.get("latest_run_date")
-    if latest and window.end and window.end < date.fromisoformat(latest):
+    latest = latest_run(table)
+    if latest and window.end and window.end < latest:
         raise OutOfOrderRun(
             f"{table.path} was refreshed on {latest}; use a longer lookback to reload {window.end}"
         )

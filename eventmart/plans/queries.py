@@ -6,15 +6,16 @@ have gone on the given dates, and returns what is stored afterwards.
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.audits.differences import TableState, changes_by_date
-from eventmart.checks.suite import run_checks
+from eventmart.checks.suite import SUMMARY, results_table, run_checks
 from eventmart.functions.dates import date_literal
 from eventmart.functions.params import param_count
+from eventmart.models.consent import withdrawn_visitors
 from eventmart.operators.flatten import flatten, unnest
 from eventmart.periods import (
     BACKFILL_LOOKBACK_DAYS,
@@ -23,17 +24,20 @@ from eventmart.periods import (
     DateWindow,
     days_before,
 )
-from eventmart.plans import checkpoint, merging, overwrite, two_tier
-from eventmart.plans.actions import run_actions
+from eventmart.plans import checkpoint, merging, overwrite, reports, two_tier
+from eventmart.plans.actions import due_refreshes, run_actions, run_schedule
 from eventmart.plans.comparison import compare_strategies
+from eventmart.plans.erasure import erase_visitors
 from eventmart.plans.publishing import publish_checked
 from eventmart.plans.rehearsal import (
     BACKFILL_RUNS,
     CHECKPOINT_RUNS,
     MART_RUNS,
     OVERWRITE_RUNS,
+    SCHEDULED_RUNS,
     fresh_start,
     play_two_tiers,
+    settings_on,
 )
 from eventmart.plans.settings import Settings
 from eventmart.plans.warehouse import Warehouse
@@ -42,6 +46,7 @@ from eventmart.schema import CHECKPOINT_LAYOUT, FLAT_COLUMNS, MART_LAYOUT, OVERW
 from eventmart.sources.event_log import read_job_history, recording
 from eventmart.sources.feeds import FeedTables, ShardFolders
 from eventmart.sources.logs import read_jobs, read_runs
+from eventmart.tables.dated import DateTable
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,11 +127,83 @@ def two_tier_refresh(
 def business_models_refresh(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = MART_RUNS
 ) -> DataFrame:
-    """The lifetime-value table after all models were loaded and then refreshed from one mart."""
-    _, tables = play_two_tiers(spark, data_dir, run_dates, list(two_tier.MODELS))
+    """The lifetime-value table after three models were loaded and then refreshed from one mart."""
+    models = ("sessions", "funnel", "lifetime_value")
+    _, tables = play_two_tiers(spark, data_dir, run_dates, models)
     return tables.lifetime_value.read_all()
 
 
+def cohort_refresh(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = MART_RUNS
+) -> DataFrame:
+    """The cohort table after a history load and one-day increments."""
+    _, tables = play_two_tiers(spark, data_dir, run_dates, ["cohorts"])
+    return tables.cohorts.read_all().drop("event_date")
+
+
+def scheduled_refresh(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = SCHEDULED_RUNS
+) -> DataFrame:
+    """Totals per date of the mart and its four models after each of the schedule's last two runs.
+
+    By default the last is a monthly backfill, so the two show what backdated events change.
+    """
+    models = tuple(two_tier.MODELS)
+    _, tables = play_two_tiers(spark, data_dir, run_dates[:1], models)
+    states = []
+    for run_date in run_dates[1:]:
+        settings = settings_on(run_date, data_dir, tables, models)
+        run_actions(spark, settings, due_refreshes(settings))
+        if run_date in run_dates[-2:]:
+            totals = _model_totals(tables).select(date_literal(run_date).alias("run_date"), "*")
+            states.append(materialize(totals))
+    return reduce(DataFrame.union, states)
+
+
+def monitored_refresh(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = MART_RUNS
+) -> DataFrame:
+    """The log of the ten checks that follow each refresh of the two tiers."""
+    _, tables = play_two_tiers(spark, data_dir, run_dates[:1])
+    for run_date in run_dates[1:]:
+        run_schedule(spark, settings_on(run_date, data_dir, tables))
+    log = results_table(spark, tables.check_results, SUMMARY).read_all()
+    return log.select("run_date", "check_name", "violations", "passed")
+
+
+def mart_models_build(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = MART_RUNS
+) -> DataFrame:
+    """Control totals of the standard reports, built and stored from the maintained mart."""
+    _, tables = play_two_tiers(spark, data_dir, run_dates, models=())
+    reports.build_reports(tables)
+    totals = (reports.control_totals(tables, name) for name in reports.STANDARD_REPORTS)
+    return reduce(DataFrame.union, totals)
+
+
+def visitor_erasure(
+    spark: SparkSession, data_dir: str, loaded_on: date = MART_RUNS[1], run_date: date = REPORT_DATE
+) -> DataFrame:
+    """Per date, the rows erased for withdrawn consent, and those stored after the next run."""
+    feeds, tables = play_two_tiers(spark, data_dir, [loaded_on])
+    loaded_dates = materialize(tables.mart.read_all().select("event_date").distinct())
+    removed = erase_visitors(tables, withdrawn_visitors(tables.mart.read_all()))
+    two_tier.refresh_tiers(feeds, tables, run_date)
+
+    def erased(table: str, name: str) -> DataFrame:
+        counts = [(date.fromisoformat(day), rows) for day, rows in removed[table].items()]
+        return spark.createDataFrame(counts, f"event_date DATE, {name} BIGINT")
+
+    return _side_by_side(
+        loaded_dates,
+        erased("mart", "events_erased"),
+        erased("sessions", "sessions_erased"),
+        _per_date(tables.mart, events=F.count("*")),
+        _per_date(tables.sessions, session_rows=F.count("*")),
+        _per_date(tables.mart, visitors=F.count_distinct("user_pseudo_id")),
+    )
+
+
 def backfill_two_tier(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = MART_RUNS
 ) -> DataFrame:
@@ -300,3 +377,39 @@ def strategy_cost_comparison(
     with configured(spark, PRUNABLE_TIMESTAMPS):
         shards.write(FeedTables(spark, data_dir).both())
     return compare_strategies(shards, new_folder(spark, "trial"), run_date)
+
+
+def _model_totals(tables: Warehouse) -> DataFrame:
+    def sum_where(column: str, condition: str) -> Column:
+        return F.sum(F.when(F.expr(condition), F.col(column)))
+
+    return _side_by_side(
+        _per_date(tables.mart, events=F.count("*")),
+        _per_date(tables.sessions, session_rows=F.count("*")),
+        _per_date(
+            tables.funnel, funnel_purchases=sum_where("sessions_total", "step_name = 'purchase'")
+        ),
+        _per_date(
+            tables.lifetime_value,
+            revenue=F.sum("revenue"),
+            lifetime_revenue=F.sum("lifetime_revenue"),
+        ),
+        _per_date(
+            tables.cohorts,
+            new_visitors=sum_where("active_visitors", "days_since = 0"),
+            returning_visitors=sum_where("active_visitors", "days_since > 0"),
+        ),
+    )
+
+
+def _per_date(table: DateTable, **measures: Column) -> DataFrame:
+    named = (measure.alias(name) for name, measure in measures.items())
+    return table.read_all().groupBy("event_date").agg(*named)
+
+
+def _side_by_side(*totals: DataFrame) -> DataFrame:
+    """One row for each date of any of the frames, with 0 for the measures that lack it."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), totals)
+    measures = stacked.drop("event_date").columns
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures)
+    return stacked.groupBy("event_date").agg(*sums)

@@ -1,12 +1,13 @@
 """Rehearsing refresh plans: past runs played again into a warehouse of their own."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from eventmart.periods import REPORT_DATE
+from eventmart.periods import REPORT_DATE, REPORT_TIME
 from eventmart.plans import two_tier
+from eventmart.plans.settings import Settings
 from eventmart.plans.warehouse import Warehouse
 from eventmart.runtime import new_folder
 from eventmart.sources.feeds import Feeds, FeedTables
@@ -17,6 +18,7 @@ CHECKPOINT_RUNS = (date(2024, 1, 15), date(2024, 1, 28), REPORT_DATE)
 BACKFILL_RUNS = (date(2024, 1, 1), REPORT_DATE)
 # The first of these loads all history.
 MART_RUNS = (date(2024, 1, 26), date(2024, 1, 28), REPORT_DATE)
+SCHEDULED_RUNS = (*MART_RUNS, date(2024, 2, 1))
 
 
 def fresh_start(spark: SparkSession, data_dir: str) -> tuple[Feeds, Warehouse]:
@@ -25,6 +27,14 @@ def fresh_start(spark: SparkSession, data_dir: str) -> tuple[Feeds, Warehouse]:
     return feeds, Warehouse(spark, new_folder(spark, "warehouse"))
 
 
+def settings_on(
+    run_date: date, data_dir: str, tables: Warehouse, models: Sequence[str] = two_tier.SESSIONS_ONLY
+) -> Settings:
+    """The default settings, with the clock at noon on a past run date."""
+    now = datetime.combine(run_date, REPORT_TIME.timetz())
+    return Settings(data_dir, tables.root, job_history=data_dir, now=now, models=models)
+
+
 def play_two_tiers(
     spark: SparkSession,
     data_dir: str,

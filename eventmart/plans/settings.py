@@ -35,6 +35,7 @@ class Settings:
     lookback_days: int = LOOKBACK_DAYS
     backfill_lookback_days: int = BACKFILL_LOOKBACK_DAYS
     model_lookback_days: int = MODEL_LOOKBACK_DAYS
+    backfill_day: int = 1
     models: Sequence[str] = SESSIONS_ONLY
     checkpoint_test_mode: bool = False
     assertion: bool = False
@@ -45,6 +46,8 @@ class Settings:
             raise ValueError(f"source_layout must be one of {sorted(SOURCE_LAYOUTS)}")
         if min(self.lookback_days, self.backfill_lookback_days, self.model_lookback_days) < 0:
             raise ValueError("a lookback cannot be negative")
+        if not 1 <= self.backfill_day <= 28:
+            raise ValueError("backfill_day must be a day that every month has")
         if unknown := set(self.models).difference(MODELS):
             raise ValueError(f"unknown models {sorted(unknown)}; choose from {list(MODELS)}")
         if self.now.tzinfo is None:

@@ -6,17 +6,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventmart.models.funnel import conversion_funnel
 from eventmart.models.revenue import lifetime_value
 from eventmart.models.sessions import session_facts
-from eventmart.models.visitors import cohort_days
+from eventmart.models.visitors import cohort_days, first_visits, retention_of
 from eventmart.operators.dedup import pick_winners
 from eventmart.operators.flatten import flatten, unnest
 from eventmart.periods import ALL_DATES, LOOKBACK_DAYS, MODEL_LOOKBACK_DAYS, DateWindow, days_before
 from eventmart.plans.overwrite import overwrite_window, refuse_going_back
 from eventmart.plans.warehouse import Warehouse
-from eventmart.runtime import run_together
+from eventmart.runtime import materialize, run_together
 from eventmart.schema import MART_LAYOUT
 from eventmart.sources.feeds import Feeds
 from eventmart.tables.dated import DateTable
@@ -27,12 +28,24 @@ def _rows_before(table: DateTable, start: date | None) -> DataFrame | None:
     return table.read(date.min, days_before(start, 1)) if has_history else None
 
 
+def _lifetime_value(events: DataFrame, warehouse: Warehouse, start: date | None) -> DataFrame:
+    return lifetime_value(unnest(events), _rows_before(warehouse.lifetime_value, start))
+
+
+def _cohorts(events: DataFrame, warehouse: Warehouse, start: date | None) -> DataFrame:
+    """The cohort rows by active date. New visitors are noted in ``first_seen`` on the way."""
+    days = materialize(cohort_days(events, _rows_before(warehouse.first_seen, start)))
+    warehouse.first_seen.replace_window(first_visits(days), start)
+    rows = retention_of(days, _rows_before(warehouse.cohorts, start))
+    return rows.withColumn("event_date", F.date_add("cohort_date", "days_since"))
+
+
 # By table name: how a model turns the mart's rows from a start date on into its own.
-MODELS: dict[str, Callable[[DataFrame, DateTable, date | None], DataFrame]] = {
-    "sessions": lambda events, table, start: session_facts(events),
-    "funnel": lambda events, table, start: conversion_funnel(events),
-    "lifetime_value": lambda events, *since: lifetime_value(unnest(events), _rows_before(*since)),
-    "cohorts": lambda events, *since: cohort_days(events, _rows_before(*since)),
+MODELS: dict[str, Callable[[DataFrame, Warehouse, date | None], DataFrame]] = {
+    "sessions": lambda events, warehouse, start: session_facts(events),
+    "funnel": lambda events, warehouse, start: conversion_funnel(events),
+    "lifetime_value": _lifetime_value,
+    "cohorts": _cohorts,
 }
 SESSIONS_ONLY = ("sessions",)
 
@@ -102,4 +115,4 @@ def _run(
 def _write_model(warehouse: Warehouse, model: str, start: date | None) -> None:
     table = warehouse.table(model)
     events = warehouse.mart.read(start or date.min)
-    table.replace_window(MODELS[model](events, table, start), start)
+    table.replace_window(MODELS[model](events, warehouse, start), start)

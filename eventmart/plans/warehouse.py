@@ -17,7 +17,8 @@ TABLE_CLUSTERING = {
     "sessions": "session_source",
     "funnel": "step_no",
     "lifetime_value": "user_pseudo_id",
-    "cohorts": "user_pseudo_id",
+    "cohorts": "days_since",
+    "first_seen": "user_pseudo_id",
     "published": "event_name",
     "held": "event_name",
 }
@@ -43,6 +44,7 @@ class Warehouse:
     funnel = _shortcut("funnel")
     lifetime_value = _shortcut("lifetime_value")
     cohorts = _shortcut("cohorts")
+    first_seen = _shortcut("first_seen")
     published = _shortcut("published")
     held = _shortcut("held")
 

@@ -8,6 +8,7 @@ import pytest
 from eventmart.checks.suite import results_table
 from eventmart.cli import main, ready_made_queries
 from eventmart.plans.actions import choose_actions, run_actions
+from eventmart.plans.reports import stored_reports
 from eventmart.plans.settings import Settings
 from eventmart.runtime import shared_folder
 from eventmart.sources.logs import RUN_SCHEMA
@@ -121,6 +122,14 @@ def test_a_cluster_never_gets_a_local_temporary_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_the_schedule_and_the_reports_run_from_the_command_line(settings_file, tables, capsys):
+    assert main(["build", settings_file]) == 2
+    assert main(["schedule", settings_file, "--run-date", str(TODAY), "--assert"]) == 3
+    assert "schema_drift: 1" in capsys.readouterr().err
+    assert main(["build", settings_file, "--report", "active_visitors"]) == 0
+    assert stored_reports(tables) == ["active_visitors"]
+
+
 def test_one_action_backfills_the_mart_and_its_models(settings_file, tables, tmp_path):
     write_deliveries(tmp_path / "in/events_20240110/a.parquet", [delivery(-20, "backdated", 20)])
     command = ["run", settings_file, "--run-date", str(TODAY), "--tag", "two-tier"]
@@ -135,8 +144,8 @@ def test_drift_and_overruns_are_saved_only_when_asked_for(spark, sample_dir, tab
     run_actions(spark, settings, ["drift", "overrun"])
     overruns = f"FROM ({statement('checks', 'check_cost_overrun')})"
     expected = {
-        "drift": statement("audits", "schema_drift"),
-        "overrun": f"{overruns} WHERE epoch(creation_time) >= {moment(TODAY).timestamp()}",
+        "schema_drift": statement("audits", "schema_drift"),
+        "cost_overrun": f"{overruns} WHERE epoch(creation_time) >= {moment(TODAY).timestamp()}",
     }
     for name, sql in expected.items():
         saved = results_table(spark, tables.check_results, name).read_all().drop("run_date")

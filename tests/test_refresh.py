@@ -4,7 +4,6 @@ import pytest
 
 from eventmart.checks.suite import run_checks
 from eventmart.models import queries
-from eventmart.models.visitors import retention_of
 from eventmart.operators.flatten import unnest
 from eventmart.plans import checkpoint, merging, overwrite, two_tier
 from eventmart.plans.publishing import publish_checked
@@ -277,7 +276,7 @@ def test_cohorts_grow_by_the_day_and_models_run_on_the_stored_mart(spark, tmp_pa
     two_tier.refresh_tiers(feeds, tables, TODAY, models=["cohorts"])
     from_feeds = queries.cohort_retention(spark, feeds.root)
     from_mart = queries.cohort_retention(spark, tables.root)
-    assert_same_rows(retention_of(tables.cohorts.read_all()), from_feeds)
+    assert_same_rows(tables.cohorts.read_all().drop("event_date"), from_feeds)
     assert_same_rows(from_mart, from_feeds)
     assert earlier < data_files(tables.cohorts)
     assert all(tables.mart.path in file for file in from_mart.inputFiles())
