@@ -8,7 +8,7 @@ lose a link between two members of a bucket:
 2. A set leaves if too few of its shingles occur in any other star. That ends the buckets which
    only a common passage brought together.
 3. What remains is cut into blocks of bounded size, and tasks compare two blocks at a time. Only
-   this step is quadratic, and only in texts that all but match one another.
+   this step is quadratic, and only in the texts of one bucket that all but match one another.
 """
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.chunks import offsets, ranges
+from eventmart.llm.tiling import TILE, plan_tiles
 from eventmart.operators.components import connected_components
 from eventmart.operators.joins import attach_totals
 from eventmart.runtime import materialize
@@ -38,13 +39,12 @@ def confirmed_components(
     if hopeful.isEmpty():
         return stars.toDF("node", "component")
     meetings = _across_stars(unsettled.join(hopeful, "node", "semi"))
-    clusters = connected_components(meetings.select("node", "first").distinct().toDF("a", "b"))
-    tiles = _tiles(hopeful.join(clusters, "node"), block_shingles).join(sets, "node")
+    tiles = plan_tiles(hopeful, meetings, block_shingles).join(sets, "node")
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, min_percent)
 
-    bridges = tiles.groupBy("component", "low", "high").applyInArrow(link_tile, "a long, b long")
+    bridges = tiles.groupBy(*TILE).applyInArrow(link_tile, "a long, b long")
     joined = stars.join(connected_components(bridges).toDF("star", "component"), "star", "left")
     return joined.select("node", F.coalesce("component", "star").alias("component"))
 
@@ -93,36 +93,6 @@ def _hopeful(sets: DataFrame, unsettled: DataFrame, min_percent: int) -> DataFra
     return shared.where(best_case).drop("count")
 
 
-def _tiles(nodes: DataFrame, block_shingles: int) -> DataFrame:
-    """Put each node in a ``block`` of its ``component``, and list that block's tiles.
-
-    A tile is a pair of blocks, ``low`` and ``high``. The largest star gets the last blocks to
-    itself, and these need not meet one another.
-    """
-    nodes = materialize(nodes)
-    largest = F.max(F.struct("size", "star"))
-    layout = (
-        nodes.groupBy("component", "star")
-        .agg(F.sum("size").alias("size"))
-        .groupBy("component")
-        .agg(
-            largest["star"].alias("main"),
-            F.ceil(largest["size"] / block_shingles).alias("main_blocks"),
-            F.ceil((F.sum("size") - largest["size"]) / block_shingles).alias("other_blocks"),
-        )
-    )
-    in_main, draw = F.col("star") == F.col("main"), F.xxhash64("node")
-    others, mains = F.col("other_blocks"), F.col("main_blocks")
-    block = F.when(in_main, others + F.pmod(draw, mains)).otherwise(F.pmod(draw, others))
-    partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + mains) - 1)
-    return (
-        attach_totals(nodes, layout, "component")
-        .select("component", "node", "star", block.alias("block"), F.explode(partners))
-        .withColumns({"low": F.least("block", "col"), "high": F.greatest("block", "col")})
-        .drop("col")
-    )
-
-
 def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     """Enough links between stars to connect every similar pair across the tile's two blocks."""
     sets = tile["shingles"].combine_chunks()

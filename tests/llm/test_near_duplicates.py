@@ -77,7 +77,7 @@ def test_loose_groups_chains_and_odd_rows_match_brute_force(spark):
 
 
 def test_mass_copies_and_common_passages_never_reach_the_pairwise_step(spark, monkeypatch):
-    monkeypatch.setattr(verification, "_tiles", lambda *_: pytest.fail("pairs were compared"))
+    monkeypatch.setattr(verification, "plan_tiles", lambda *_: pytest.fail("pairs were compared"))
     texts = [
         *[prose(1, 50)] * 1000,
         *(f"{prose(2, 200)} page {number}" for number in range(1000)),
