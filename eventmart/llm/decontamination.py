@@ -33,6 +33,9 @@ _LEAKS = (
     " answer_overlap: double, first_word: long>>"
 )
 
+# The arrays of a BlockMaxIndex, its items, and the stride of the passages that suit their length.
+_Index = tuple[dict, pa.Table, int]
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -91,10 +94,11 @@ def find_leaks(
     space are ignored. Passages cover texts of any length, and overlap so that an item always lies
     whole in one. Null and empty texts hold nothing, and a repeated item counts once.
 
-    A broadcast index holds items of similar length, with about ``index_words`` words at most. More
-    items mean more indexes, each with its own pass over the documents, and the same result.
+    An index holds items of similar length. One pass over the documents serves as many indexes as
+    fit a broadcast of about ``index_words`` words; more items mean more passes and the same result.
     """
-    searches = [_search(index, rules) for index in _indexes(items, rules, index_words)]
+    bundles = _bundles(_indexes(items, rules, index_words), index_words)
+    searches = [_search(docs.sparkSession.sparkContext.broadcast(one), rules) for one in bundles]
     passes = [
         docs.select(*identity(), F.inline(leaks)) for leaks in searches or [F.array().cast(_LEAKS)]
     ]
@@ -129,7 +133,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
     return look_up(packed(docs), leaks).where("count IS NULL").select("row.*")
 
 
-def _indexes(items: DataFrame, rules: LeakRules, index_words: int) -> Iterator[Broadcast]:
+def _indexes(items: DataFrame, rules: LeakRules, index_words: int) -> Iterator[tuple[int, _Index]]:
+    """Each index, after the number of words that it is expected to hold."""
     entries = materialize(
         items.select("item_id", "question", "answer")
         .distinct()
@@ -140,43 +145,66 @@ def _indexes(items: DataFrame, rules: LeakRules, index_words: int) -> Iterator[B
     fitting = F.pow(F.lit(2), F.ceil(F.log2(F.size("terms")))).cast("int")
     stride = F.greatest(fitting, F.lit(_SHORTEST_STRIDE))
     weighted = materialize(with_term_weights(entries).withColumn("stride", stride))
-    for length, words in weighted.groupBy("stride").agg(F.sum(F.size("terms"))).collect():
+    for length, words in sorted(weighted.groupBy("stride").agg(F.sum(F.size("terms"))).collect()):
         parts = -(-words // index_words)
         for part in range(parts):
             chosen = (F.col("stride") == length) & (F.pmod(F.xxhash64("entry"), parts) == part)
             table = weighted.where(chosen).drop("terms").toArrow()
             if table.num_rows:
-                yield items.sparkSession.sparkContext.broadcast(_build_index(table, length))
+                yield words // parts, _build_index(table, length)
+
+
+def _bundles(indexes: Iterator[tuple[int, _Index]], index_words: int) -> Iterator[list[_Index]]:
+    bundle, held = [], 0
+    for words, index in indexes:
+        if bundle and held + words > index_words:
+            yield bundle
+            bundle, held = [], 0
+        bundle.append(index)
+        held += words
+    if bundle:
+        yield bundle
 
 
-def _build_index(table: pa.Table, stride: int) -> tuple[dict, pa.Table, int]:
+def _build_index(table: pa.Table, stride: int) -> _Index:
     weights = table["weights"].combine_chunks()
     words, values = (field.to_numpy() for field in weights.flatten().flatten())
     index = BlockMaxIndex.build(weights.value_parent_indices().to_numpy(), words, values)
     return vars(index), table.select(["item_id", "question", "answer"]), stride
 
 
-def _search(shared: Broadcast, rules: LeakRules) -> Column:
-    """The leaks in ``text`` of the items in one index."""
+def _search(bundle: Broadcast, rules: LeakRules) -> Column:
+    """The leaks in ``text`` of the items in a bundle of indexes."""
     coder = _term_coder()
 
     def search(texts: pa.Array) -> list[list[tuple]]:
-        arrays, items, stride = shared.value
         words, bounds = coder(texts)
-        best = [{} for _ in range(len(texts))]
-        retrieved = _retrieve(BlockMaxIndex(**arrays), words, bounds, stride, rules.min_bm25_share)
-        for text, start, entry, share in retrieved:
-            passage = words[bounds[text] : bounds[text + 1]][start : start + 2 * stride].tolist()
-            item_id, *parts = (column[entry].as_py() for column in items.columns)
-            overlaps = [rules.overlap(part, passage) for part in parts]
-            if rules.confirm(*overlaps):
-                leak = (sum(overlaps), share, -start), (item_id, share, *overlaps, start)
-                best[text][entry] = max(leak, best[text].get(entry, leak), key=lambda one: one[0])
-        return [[leak for _, leak in leaks.values()] for leaks in best]
+        leaks = [[] for _ in range(len(texts))]
+        for index in bundle.value:
+            for text, leak in _verified(index, words, bounds, rules):
+                leaks[text].append(leak)
+        return leaks
 
     return per_text(search, _LEAKS)
 
 
+def _verified(
+    index: _Index, words: np.ndarray, bounds: np.ndarray, rules: LeakRules
+) -> list[tuple[int, tuple]]:
+    """The text and its best passage, for each item of one index that a text holds."""
+    arrays, items, stride = index
+    best = {}
+    retrieved = _retrieve(BlockMaxIndex(**arrays), words, bounds, stride, rules.min_bm25_share)
+    for text, start, entry, share in retrieved:
+        passage = words[bounds[text] : bounds[text + 1]][start : start + 2 * stride].tolist()
+        item_id, *parts = (column[entry].as_py() for column in items.columns)
+        overlaps = [rules.overlap(part, passage) for part in parts]
+        if rules.confirm(*overlaps):
+            leak = (sum(overlaps), share, -start), (item_id, share, *overlaps, start)
+            best[text, entry] = max(leak, best.get((text, entry), leak), key=lambda one: one[0])
+    return [(text, leak) for (text, _), (_, leak) in best.items()]
+
+
 def _retrieve(
     index: BlockMaxIndex, words: np.ndarray, bounds: np.ndarray, stride: int, min_share: float
 ) -> Iterator[tuple[int, int, int, float]]:
