@@ -1,4 +1,4 @@
-"""Laying out the exact comparison of sets as tiles that each fit a task.
+"""Laying out the exact comparison of sets as tiles that each fit a task and share the work evenly.
 
 An *arena* is a group of sets that are all compared with one another. It is cut into blocks, and a
 tile is a pair of them. Buckets that share members make one arena, so that two sets which meet in
@@ -6,6 +6,8 @@ many bands are compared once. A long chain of small buckets would then cost its
 wherever that moves fewer shingles, each bucket is an arena of its own.
 """
 
+from math import ceil, sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from eventmart.runtime import materialize
 
 TILE = ("arena", "low", "high")
 
+_TILES_PER_TASK = 2
+# Smaller blocks would cost more in shuffling than they save in waiting.
+_FEWEST_BLOCK_SETS = 64
+
 
 def plan_tiles(nodes: DataFrame, meetings: DataFrame, block_shingles: int) -> DataFrame:
     """A row for each ``node`` in each ``TILE``, with its ``star`` and its ``block``.
@@ -24,7 +30,11 @@ def plan_tiles(nodes: DataFrame, meetings: DataFrame, block_shingles: int) -> Da
     to one star. An arena's largest star gets the last blocks to itself, and these need not meet.
     """
     seats, sizes = _arenas(nodes, meetings, block_shingles)
-    mains, others = (_blocks(side, block_shingles) for side in ("main", "other"))
+    block_sets = _even_block(sizes)
+    mains, others = (
+        F.greatest(_blocks(side, block_shingles), F.ceil(F.col(f"{side}_sets") / block_sets))
+        for side in ("main", "other")
+    )
     in_main, draw = F.col("star") == F.col("main"), F.xxhash64("node")
     block = F.when(in_main, others + F.pmod(draw, mains)).otherwise(F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + mains) - 1)
@@ -59,15 +69,28 @@ def _arenas(
 
 def _sizes(seats: DataFrame, *keys: str) -> DataFrame:
     """Each group's largest star, ``main``, and how much it and the other stars hold."""
-    stars = seats.groupBy(*keys, "star").agg(F.sum("size").alias("size"))
-    largest = F.max(F.struct("size", "star"))
+    stars = seats.groupBy(*keys, "star").agg(
+        F.sum("size").alias("size"), F.count("*").alias("sets")
+    )
+    largest = F.max(F.struct("size", "star", "sets"))
     return stars.groupBy(*keys).agg(
         largest["star"].alias("main"),
-        largest["size"].alias("main_size"),
-        (F.sum("size") - largest["size"]).alias("other_size"),
+        *(largest[name].alias(f"main_{name}") for name in ("size", "sets")),
+        *((F.sum(name) - largest[name]).alias(f"other_{name}") for name in ("size", "sets")),
     )
 
 
 def _blocks(side: str, block_shingles: int) -> Column:
     """How many blocks an arena's main star, or its others, need in order to fit in memory."""
     return F.ceil(F.col(f"{side}_size") / block_shingles)
+
+
+def _even_block(sizes: DataFrame) -> int:
+    """The sets per block at which no tile holds more than its share of all comparisons.
+
+    Memory alone would let one task compare a hundred thousand short texts with one another.
+    """
+    others = F.col("other_sets")
+    pairs = sizes.agg(F.sum(others * (others / 2 + F.col("main_sets")))).first()[0] or 0
+    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(ceil(sqrt(pairs / (_TILES_PER_TASK * tasks))), _FEWEST_BLOCK_SETS)

@@ -50,3 +50,10 @@ def test_a_hot_star_is_cut_up_and_meets_only_the_strangers(spark):
     assert set(product(strangers, range(3, 900))) <= compared(tiles)
     assert max(len(low | high) for low, high in tiles) < 60
     assert sets_moved(tiles) < 1_000
+
+
+def test_many_short_texts_are_spread_over_tasks_though_they_fit_in_one(spark, many_slices):
+    tiles = tiles_of(spark, [range(800)], block_shingles=10**6)
+    assert set(combinations(range(800), 2)) <= compared(tiles)
+    assert len(tiles) >= many_slices
+    assert max(len(low | high) for low, high in tiles) < 200
