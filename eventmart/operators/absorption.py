@@ -3,12 +3,12 @@
 The chances x solve (I - P) x = b, where P holds the shares of the transitions and b those of
 outright success. The solver is BiCGSTAB (van der Vorst, 1992), which also settles nearly closed
 loops in a few passes. Its vectors are the columns of a table with a row per state, a product with
-the matrix is a join and an aggregate, and only dot products are collected.
+the matrix is a join and an aggregate, and only dot products are collected, in the same job.
 """
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventmart.operators.joins import attach_totals
@@ -44,7 +44,7 @@ def success_chance(
     # The solver's own residual drifts, so it starts again from the true one until that is small.
     for attempt in passes:
         vectors = _with_product(_improve(vectors, shares, tolerance, attempt, passes), shares, "x")
-        vectors = vectors.selectExpr("state", "weight", "b", "x", "b - product AS r")
+        vectors = materialize(vectors.selectExpr("state", "weight", "b", "x", "b - product AS r"))
         if _largest(vectors, "r") <= tolerance:
             break
     chance = F.round(F.least(F.greatest("x", F.lit(0.0)), F.lit(1.0)), 13)
@@ -65,15 +65,15 @@ def _improve(
     x, r, p, v, s, t = map(F.col, "xrpvst")
     goal = tolerance * _largest(vectors, "r")
     vectors = vectors.withColumn("p", r)
-    for _ in passes:
+    for _ in passes if goal else ():
         vectors = _with_product(vectors, shares, "p").withColumnRenamed("product", "v")
-        rho, shadow_v = _sums(vectors, shadow * r, shadow * v)
+        vectors, (rho, shadow_v) = _with_sums(vectors, shadow * r, shadow * v)
         if not (rho and shadow_v):
             break
         alpha = rho / shadow_v
         vectors = vectors.withColumns({"x": x + alpha * p, "s": r - alpha * v})
         vectors = _with_product(vectors, shares, "s").withColumnRenamed("product", "t")
-        s_s, t_s, t_t, shadow_t = _sums(vectors, s * s, t * s, t * t, shadow * t)
+        vectors, (s_s, t_s, t_t, shadow_t) = _with_sums(vectors, s * s, t * s, t * t, shadow * t)
         if s_s**0.5 <= goal or not t_s:
             break
         omega, beta = t_s / t_t, -shadow_t / shadow_v
@@ -89,11 +89,15 @@ def _with_product(vectors: DataFrame, shares: DataFrame, name: str) -> DataFrame
     onward = shares.join(values, "next_state").selectExpr("state", f"-share * {name} AS product")
     terms = vectors.withColumn("product", F.col(name)).unionByName(onward, allowMissingColumns=True)
     sums = [F.expr(f"sum({column}) AS {column}") for column in terms.columns if column != "state"]
-    return materialize(terms.groupBy("state").agg(*sums))
+    return terms.groupBy("state").agg(*sums)
 
 
-def _sums(vectors: DataFrame, *terms: Column) -> tuple[float | None, ...]:
-    return vectors.agg(*map(F.sum, terms)).first()
+def _with_sums(vectors: DataFrame, *terms: Column) -> tuple[DataFrame, list[float | None]]:
+    """Materialize the vectors, and add up each term while their rows are being written."""
+    sums = {f"sum_{number}": F.sum(term) for number, term in enumerate(terms)}
+    seen = Observation()
+    stored = materialize(vectors.observe(seen, *(sums[name].alias(name) for name in sums)))
+    return stored, [seen.get[name] for name in sums]
 
 
 def _largest(vectors: DataFrame, name: str) -> float:

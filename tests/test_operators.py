@@ -121,3 +121,10 @@ def test_a_trail_does_not_take_a_pass_per_step(spark):
     steps = Counter(pairwise([*map(str, range(200)), True]))
     chances = solve_walks(spark, steps, max_passes=3)
     assert chances == dict.fromkeys(map(str, range(200)), 1.0)
+
+
+def test_walks_without_any_success_or_any_step(spark):
+    steps = Counter([("a", "b"), ("b", "a"), ("a", False), ("b", False)])
+    assert solve_walks(spark, steps) == {"a": 0.0, "b": 0.0}
+    nothing = spark.createDataFrame([], "state string, next_state string, weight long, won long")
+    assert success_chance(nothing).collect() == []
