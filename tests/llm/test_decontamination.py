@@ -3,7 +3,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from eventmart.llm.bm25 import BlockMaxIndex, with_term_weights
@@ -107,11 +106,11 @@ def test_only_the_leaking_rows_go_among_odd_rows_and_items(spark):
 
 def test_items_of_any_length_share_one_pass_while_they_fit_the_broadcast(spark):
     texts = [prose(50 + number, length) for number, length in enumerate([20, 100, 200, 700])]
-    benchmark = spark.createDataFrame(pa.table({"item_id": range(4), "text": texts}))
+    items = benchmark(spark, list(enumerate(texts)))
     rows = [(number, f"{prose(60 + number, 300)} {text}") for number, text in enumerate(texts)]
     docs = documents(spark, [*rows, (8, " ".join(texts)), (9, prose(70, 900))])
     expected = sorted([(item, item) for item in range(4)] + [(8, item) for item in range(4)])
     for index_words, one_pass in [(2_000, True), (800, False)]:
-        leaks = find_leaks(docs, completion_items(benchmark), index_words=index_words)
+        leaks = find_leaks(docs, items, index_words=index_words)
         assert ("Union" not in leaks._jdf.queryExecution().analyzed().toString()) == one_pass
         assert sorted(leaks.select("doc_id", "item_id").collect()) == expected
