@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.dates import storage_date
 from eventmart.functions.params import param_count
+from eventmart.operators.spread import Spread
 from eventmart.schema import DAILY, EVENT_KEY, FLAT_COLUMNS, INTRADAY, RECORD_FIELDS, WHOLE_RECORDS
+from eventmart.tables.partitioned import TASK
 
 # The event key with its most selective column first, so that sorts seldom compare any text.
 SORTABLE_EVENT_KEY = ("event_timestamp", *(name for name in EVENT_KEY if name != "event_timestamp"))
@@ -50,11 +52,22 @@ def winner_order(columns: Sequence[str]) -> list[Column | str]:
 
 
 def pick_winners(
-    flat: DataFrame, columns: Sequence[str] = FLAT_COLUMNS, within: Sequence[str] = ()
+    flat: DataFrame,
+    columns: Sequence[str] = FLAT_COLUMNS,
+    within: Sequence[str] = (),
+    spread: Spread | None = None,
 ) -> DataFrame:
-    """``columns`` of the winning version of each event, or of each event ``within`` a group."""
-    keys = (*SORTABLE_EVENT_KEY, *within)
-    return first_per_key(flat, keys, winner_order(columns)).select(*columns)
+    """``columns`` of the winning version of each event, or of each event ``within`` a group.
+
+    With a ``spread`` the winners also carry their ``TASK``, and need no shuffle to be written.
+    """
+    keys, order = (*SORTABLE_EVENT_KEY, *within), winner_order(columns)
+    if spread is None:
+        return first_per_key(flat, keys, order).select(*columns)
+    if spread.heavy_events:
+        heavy = spread.is_heavy_event()
+        flat = flat.where(~heavy).unionByName(first_per_key(flat.where(heavy), keys, order))
+    return first_per_key(spread.gather(flat), (*keys, TASK), order).select(*columns, TASK)
 
 
 def in_time_span_of(events: DataFrame) -> Column:

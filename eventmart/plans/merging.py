@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventmart.operators.dedup import SORTABLE_EVENT_KEY, in_time_span_of, pick_winners
 from eventmart.operators.flatten import flatten, rejected
 from eventmart.operators.joins import join_null_safe
+from eventmart.operators.spread import plan_spread
 from eventmart.periods import instant_from_micros
 from eventmart.plans.erased import without_erased
 from eventmart.runtime import run_together
@@ -44,8 +45,9 @@ def merge_winners(
     deliveries = without_erased(deliveries, table)
 
     def merge() -> list[str]:
-        events = pick_winners(flatten(deliveries), layout)
-        return upsert(table, events, SORTABLE_EVENT_KEY, precedence, in_time_span_of)
+        flat = flatten(deliveries)
+        events = pick_winners(flat, layout, spread=plan_spread(flat))
+        return upsert(table, events, SORTABLE_EVENT_KEY, precedence, in_time_span_of, _gathered)
 
     def set_aside() -> None:
         batch_quarantine_of(table).append_once(rejected(deliveries), batch_id)
@@ -85,6 +87,11 @@ def dates_at_stake(feeds: Feeds, table: DateTable) -> list[str]:
     return table.partitions_of(join_null_safe(stored, events, SORTABLE_EVENT_KEY, "semi"))
 
 
+def _gathered(versions: DataFrame) -> DataFrame:
+    spread = plan_spread(versions)
+    return spread.gather(versions) if spread else versions
+
+
 def _new_deliveries(feeds: Feeds, table: DateTable) -> DataFrame:
     applied = table.notes.get("applied_until_micros")
     return (feeds if applied is None else feeds.after(instant_from_micros(applied))).both()

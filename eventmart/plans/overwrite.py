@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.dedup import pick_winners
 from eventmart.operators.flatten import flatten, rejected
+from eventmart.operators.spread import plan_spread
 from eventmart.periods import (
     ALL_DATES,
     BACKFILL_LOOKBACK_DAYS,
@@ -49,9 +50,14 @@ def overwrite_window(
     with table.loading_from(window.start) as start:
         window = DateWindow(start, window.end)
         deliveries = without_erased(feeds.both(window), table)
+
+        def load() -> None:
+            flat = flatten(deliveries, window)
+            table.replace_window(pick_winners(flat, layout, spread=plan_spread(flat)), start)
+
         *_, run_date = run_together(
             table.spark,
-            lambda: table.replace_window(pick_winners(flatten(deliveries, window), layout), start),
+            load,
             lambda: quarantine_of(table).replace_window(rejected(deliveries, window), start),
             lambda: window.end or _date_of_load(feeds, deliveries),
         )

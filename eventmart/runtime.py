@@ -3,10 +3,11 @@
 import re
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -33,6 +34,17 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ADVISED_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
+# Events take many times their Parquet size in memory, so a task that sorts much more would spill.
+SORTED_SCAN_BYTES = 16 * 1024**2
+# In a shuffle they take about this many times their Parquet size.
+SHUFFLE_GROWTH = 4
+
+# Per session, the number of open ``small_scans`` blocks and what restores its setting after them.
+_small_scans: dict[SparkSession, tuple[int, ExitStack]] = {}
+_small_scans_lock = threading.Lock()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """The active session as it is, or else a new one with the recommended settings."""
@@ -87,13 +99,31 @@ def on_every_core(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` are made from is less than adaptive execution gives one task."""
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A session setting such as ``64m``, in bytes."""
+    number, unit = re.match(r"(\d+)([kmgt]?)", spark.conf.get(name).lower()).groups()
+    return int(number) << 10 * " kmgt".index(unit)
+
+
+def fits_one_task(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether all that ``rows`` are made from, times ``growth``, is less than one task's share."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(at).stats().sizeInBytes() for at in range(sources.size()))
-    advised = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes").lower()
-    number, unit = re.match(r"(\d+)([kmgt]?)", advised).groups()
-    return sum(int(str(size)) for size in sizes) < int(number) << 10 * " kmgt".index(unit)
+    advised = size_setting(rows.sparkSession, ADVISED_TASK_SIZE)
+    return sum(int(str(size)) for size in sizes) * growth < advised
+
+
+def comes_grouped(rows: DataFrame, column: str) -> bool:
+    """Whether a large input lies so well by ``column`` that partitioning by it needs no shuffle.
+
+    That is so if the write would make at most two files for each task and each value.
+    """
+    if fits_one_task(rows, SHUFFLE_GROWTH):
+        return False
+    pieces = rows.select(column).withColumn("_split", F.spark_partition_id()).distinct()
+    allowed = 2 * (F.count_distinct("_split") + F.count_distinct(column))
+    with small_scans(rows.sparkSession):
+        return pieces.agg(F.count("*") <= allowed).first()[0]
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -125,6 +155,28 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def small_scans(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs of the block read files in pieces that a task can sort in memory.
+
+    Blocks of several threads may overlap; the session gets its own setting back after the last.
+    """
+    with _small_scans_lock:
+        blocks, restore = _small_scans.get(spark, (0, ExitStack()))
+        if not blocks and size_setting(spark, SCAN_SIZE) > SORTED_SCAN_BYTES:
+            restore.enter_context(configured(spark, {SCAN_SIZE: str(SORTED_SCAN_BYTES)}))
+        _small_scans[spark] = blocks + 1, restore
+    try:
+        yield
+    finally:
+        with _small_scans_lock:
+            blocks, restore = _small_scans.pop(spark)
+            if blocks > 1:
+                _small_scans[spark] = blocks - 1, restore
+            else:
+                restore.close()
+
+
 @contextmanager
 def described_as(spark: SparkSession, description: str) -> Iterator[None]:
     """Label the Spark jobs started in the block, as they appear in the event log.

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from eventmart.functions.dates import format_compact_date, parse_compact_date
 from eventmart.periods import ALL_DATES, DateWindow, end_of_day
-from eventmart.runtime import no_rows
+from eventmart.runtime import comes_grouped, no_rows, small_scans
 from eventmart.schema import DAILY, EXPORT_SCHEMA, INTRADAY, delivery_schema, widen
 from eventmart.tables import files
 
@@ -162,8 +162,11 @@ class ShardFolders(Feeds):
             prefix.otherwise(SHARD_PREFIXES[INTRADAY]), format_compact_date(F.col("shard_date"))
         )
         rows = deliveries.withColumn("shard", shard).drop("shard_date", "export_type")
+        if not comes_grouped(rows, "shard"):
+            rows = rows.hint("rebalance", "shard")
         with files.working_folder(self.spark, f"{self.root}/_incoming") as folder:
-            rows.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
+            with small_scans(self.spark):
+                rows.write.partitionBy("shard").parquet(folder)
             for name in files.list_names(self.spark, folder):
                 if name.startswith("shard="):
                     target = f"{self.root}/{name.removeprefix('shard=')}"

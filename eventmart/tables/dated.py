@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventmart.periods import DateWindow
 from eventmart.tables import files
-from eventmart.tables.partitioned import PartitionedTable
+from eventmart.tables.partitioned import TASK, PartitionedTable
 
 
 class UnfinishedLoad(RuntimeError):
@@ -60,7 +60,7 @@ class DateTable(PartitionedTable):
         else:
             self.notes.update(swap={"from": first, "old_files": None})
         self.replace(rows, self.dates_in(window), declare=start is not None)
-        schema = rows.schema.toNullable() if start is None else self.schema()
+        schema = rows.drop(TASK).schema.toNullable() if start is None else self.schema()
         self.notes.update(swap=None, schema=schema.jsonValue())
 
     def unfinished_from(self) -> date | None:

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.joins import join_null_safe
 from eventmart.tables.deltas import Combine
-from eventmart.tables.partitioned import CHANGED_PARTITIONS, PartitionedTable
+from eventmart.tables.partitioned import CHANGED_PARTITIONS, TASK, PartitionedTable
 
 # Given the incoming rows, a filter that keeps at least the stored rows with one of their keys.
 Narrow = Callable[[DataFrame], Column]
+# May shuffle rows so that each key lies in one ``TASK``, from which it can be written as it is.
+Gather = Callable[[DataFrame], DataFrame]
 
 
 def upsert(
@@ -24,13 +26,15 @@ def upsert(
     keys: Sequence[str],
     precedence: Sequence[Column | str] = (),
     narrow: Narrow | None = None,
+    gather: Gather | None = None,
 ) -> list[str]:
     """Insert rows with a new key and let the others replace their match; return what was written.
 
     Both sides hold one row per key, nulls being equal. The stored row stays if it sorts strictly
     first by ``precedence`` or equals the incoming one, and a partition in which nothing changes
     is left alone. Unless the partition column is among the ``keys``, a match may be in any
-    partition; ``narrow`` then spares most of that search.
+    partition; ``narrow`` then spares most of that search. With ``gather``, one shuffle does for
+    both ranking and writing.
     """
     # A merge that stopped halfway can be repeated: what it had appended now counts as a match.
     table.declare(incoming.schema)
@@ -45,7 +49,7 @@ def upsert(
         stored = table.read_partitions(searched).where(narrow(incoming) if narrow else F.lit(True))
         rewritten = []
         if contested := _meeting_places(table, stored, incoming, keys):
-            rewritten = _contest(table, contested, incoming, keys, precedence)
+            rewritten = _contest(table, contested, incoming, keys, precedence, gather)
         if extended := set(receiving).difference(contested):
             table.append(incoming.where(table.is_in(extended)))
     return sorted(extended.union(rewritten))
@@ -75,14 +79,18 @@ def _contest(
     incoming: DataFrame,
     keys: Sequence[str],
     precedence: Sequence[Column | str],
+    gather: Gather | None,
 ) -> list[str]:
     """Rank the stored and incoming rows of these partitions, and rewrite those that change."""
     stored = table.read_partitions(partitions)
     challengers = incoming.where(table.is_in(partitions)).withColumn("_new", F.lit(True))
     versions = stored.withColumn("_new", F.lit(False)).unionByName(
-        challengers, allowMissingColumns=True
+        challengers.drop(TASK), allowMissingColumns=True
     )
-    ranking = Window.partitionBy(*keys).orderBy(*precedence, F.desc("_new"))
+    if gather:
+        versions = gather(versions)
+    task = [TASK] if TASK in versions.columns else []
+    ranking = Window.partitionBy(*keys, *task).orderBy(*precedence, F.desc("_new"))
     values = F.struct(*stored.columns)
     winners = versions.withColumns(
         {"_rank": F.row_number().over(ranking), "_loser": F.lead(values).over(ranking)}
@@ -90,7 +98,7 @@ def _contest(
     differs = F.col("_new") & ~values.eqNullSafe(F.col("_loser"))
     entered_and_left = F.array(table.partition_by, F.col("_loser")[table.partition_by])
     changes = F.when(differs, entered_and_left).alias(CHANGED_PARTITIONS)
-    return table.rewrite(winners.select(*stored.columns, changes))
+    return table.rewrite(winners.select(*stored.columns, *task, changes))
 
 
 def _meeting_places(

@@ -10,19 +10,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventmart.runtime import described_as, fits_one_task, no_rows
+from eventmart.runtime import described_as, fits_one_task, no_rows, small_scans
 from eventmart.schema import retyped_fields, widen
 from eventmart.tables import files
 from eventmart.tables.notes import Notes
 
 # Rows that carry this column choose their own files: one per partition and value, at most.
 FILE_NUMBER = "_file_number"
+# Rows that carry this column are grouped by partition already, and are written without a shuffle.
+TASK = "_task"
 # In a rewrite, this column lists the partitions that a row makes a difference to.
 CHANGED_PARTITIONS = "_changed_partitions"
 # The values of the clustering columns are hashed into this many groups, which seldom share a file.
 CLUSTER_GROUPS = 128
 
 
+def in_place(rows: DataFrame) -> DataFrame:
+    """Mark rows whose tasks each hold few partitions, so that a write does not shuffle them."""
+    return rows.withColumn(TASK, F.spark_partition_id())
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table partitioned on a date or a small integer, with its files sorted by ``cluster_by``.
@@ -96,6 +103,7 @@ class PartitionedTable:
 
     def declare(self, schema: StructType) -> None:
         """Create the table if it is missing, and add the columns that it does not have yet."""
+        schema = StructType([field for field in schema if field.name != TASK])
         stored = self.notes.get("schema")
         if stored is None and self.partitions():
             raise FileExistsError(f"{self.path} holds partitions that belong to something else")
@@ -115,6 +123,8 @@ class PartitionedTable:
         """The rows spread over tasks and sorted as the table's files hold them."""
         if FILE_NUMBER in rows.columns:
             spread = rows.repartition(self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
+        elif TASK in rows.columns:
+            spread = rows.drop(TASK)
         elif not self.cluster_by or fits_one_task(rows):
             # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
             spread = rows.hint("rebalance", self.partition_by)
@@ -167,7 +177,7 @@ class PartitionedTable:
         rows' ``CHANGED_PARTITIONS`` column are replaced. Either way they are returned.
         """
         with files.working_folder(self.spark, f"{self.path}/_rewrites") as folder:
-            rows.write.parquet(folder)
+            self._save(rows, folder)
             if partitions is None:
                 saved = self.spark.read.schema(rows.schema).parquet(folder)
                 named = saved.select(F.explode(CHANGED_PARTITIONS).alias(self.partition_by))
@@ -185,7 +195,7 @@ class PartitionedTable:
     def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Keep rows as Parquet during the block, so each pass reads only the columns it needs."""
         with files.working_folder(self.spark, f"{self.path}/_rewrites") as folder:
-            rows.write.parquet(folder)
+            self._save(rows, folder)
             yield self.spark.read.schema(rows.schema).parquet(folder)
 
     def recover(self) -> None:
@@ -197,6 +207,10 @@ class PartitionedTable:
             self._swap_in(self._saved_rows(partitions), partitions)
         self.notes.update(pending_rewrite=None)
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        with small_scans(self.spark):
+            rows.write.parquet(folder)
+
     def _saved_rows(self, partitions: Collection[str]) -> DataFrame:
         pending = self.notes.get("pending_rewrite")
         reader = self.spark.read.schema(StructType.fromJson(pending["schema"]))
@@ -225,7 +239,7 @@ class PartitionedTable:
             self.declare(rows.schema)
         writer = rows.write.partitionBy(self.partition_by).options(**options).mode(mode)
         name = self.label or self.path.rstrip("/").rpartition("/")[2]
-        with described_as(self.spark, f"{mode} {name}"):
+        with described_as(self.spark, f"{mode} {name}"), small_scans(self.spark):
             writer.parquet(self.path)
 
     def _overwrite_with_no_rows(self, folder: str) -> None:
