@@ -24,6 +24,7 @@ from tests.shuffles import TASK_ROWS, large_inputs
 LOADING_QUERIES = [
     "strategy_cost_comparison",
     "deep_backfill",
+    "scheduled_refresh",
 ]
 
 
