@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.functions.dates import storage_date
 from eventmart.operators.joins import join_null_safe
-from eventmart.runtime import materialize, no_rows
+from eventmart.runtime import materialize, no_rows, small_scans
 from eventmart.tables import files
 from eventmart.tables.dated import DateTable
 
@@ -37,7 +37,8 @@ class StreamJob(ABC):
 
     def drain(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        with small_scans(self.spark):
+            self.start(stream, availableNow=True).awaitTermination()
         if files.list_names(self.spark, self.root) == ["progress"]:
             # Nothing has ever arrived. An empty batch creates the tables, so they can be read.
             self.apply(self.prepare(no_rows(self.spark, stream.schema)), 0)

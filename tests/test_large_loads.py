@@ -25,6 +25,7 @@ LOADING_QUERIES = [
     "strategy_cost_comparison",
     "deep_backfill",
     "scheduled_refresh",
+    "stream_mart_upsert",
 ]
 
 
