@@ -26,6 +26,7 @@ LOADING_QUERIES = [
     "deep_backfill",
     "scheduled_refresh",
     "stream_mart_upsert",
+    "backfill_two_tier",
 ]
 
 
