@@ -27,6 +27,7 @@ LOADING_QUERIES = [
     "scheduled_refresh",
     "stream_mart_upsert",
     "backfill_two_tier",
+    "run_all_actions",
 ]
 
 
