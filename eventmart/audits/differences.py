@@ -11,19 +11,25 @@ from eventmart.models.sessions import session_facts
 from eventmart.operators.dedup import SORTABLE_EVENT_KEY
 from eventmart.operators.joins import join_null_safe
 from eventmart.schema import EVENT_KEY, FLAT_COLUMNS
+from eventmart.tables.partitioned import TASK
 
 
 def drift(
     incremental: DataFrame, rebuilt: DataFrame, columns: Sequence[str] = FLAT_COLUMNS
 ) -> DataFrame:
-    """Events that an incrementally kept table has ``missing``, ``extra`` or ``stale``."""
-    keys = (*SORTABLE_EVENT_KEY, "event_date")
+    """Events that an incrementally kept table has ``missing``, ``extra`` or ``stale``.
+
+    Sides that both carry a ``TASK`` must have it from the same spread, and are not shuffled again.
+    """
+    task = {TASK}.intersection(incremental.columns, rebuilt.columns)
+    keys = (*SORTABLE_EVENT_KEY, "event_date", *task)
     compared = sorted(set(columns).difference(keys))
     pairs = join_null_safe(
         incremental.select(*keys, F.struct(*compared).alias("kept")),
         rebuilt.select(*keys, F.struct(*compared).alias("fresh")),
         keys,
         "full",
+        never_null=task,
     ).where("kept IS DISTINCT FROM fresh")
     status = F.when(F.isnull("kept"), "missing").when(F.isnull("fresh"), "extra").otherwise("stale")
     changed = [F.expr(f"if(kept.{name} <=> fresh.{name}, NULL, '{name}')") for name in compared]

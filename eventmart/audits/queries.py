@@ -6,12 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.audits import arrivals, differences, exports, json_fields, tracking
+from eventmart.operators.flatten import flatten
 from eventmart.operators.queries import mart_view
+from eventmart.operators.spread import plan_spread
 from eventmart.periods import REPORT_DATE
 from eventmart.plans.overwrite import quarantine_of
 from eventmart.plans.queries import source_mart
 from eventmart.plans.rehearsal import MART_RUNS, play_two_tiers
-from eventmart.runtime import new_folder
+from eventmart.runtime import new_folder, small_scans, store
 from eventmart.schema import FLAT_COLUMNS
 from eventmart.sources.feeds import FeedTables
 from eventmart.sources.json_lines import read_lines
@@ -76,8 +78,11 @@ def incremental_drift_audit(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = MART_RUNS
 ) -> DataFrame:
     """The events by which a mart kept by rolling overwrites differs from a full rebuild."""
-    rebuilt = mart_view(spark, data_dir, *FLAT_COLUMNS)
-    return differences.drift(source_mart(spark, data_dir, run_dates), rebuilt)
+    spread = plan_spread(flatten(FeedTables(spark, data_dir).both()))
+    rebuilt = mart_view(spark, data_dir, *FLAT_COLUMNS, spread=spread)
+    kept = source_mart(spark, data_dir, run_dates)
+    with small_scans(spark):
+        return store(differences.drift(spread.gather(kept) if spread else kept, rebuilt))
 
 
 def stale_sessions_audit(

@@ -1,6 +1,6 @@
 """Equi-joins in which nulls match, and lookups that tolerate a hot key."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,21 @@ from eventmart.runtime import materialize
 
 
 def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    never_null: Collection[str] = (),
 ) -> DataFrame:
-    """Like ``left.join(right, keys, how)``, but a null key matches a null key."""
+    """Like ``left.join(right, keys, how)``, but a null key matches a null key.
+
+    Keys in ``never_null`` are compared plainly, which lets Spark reuse a partitioning by them.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    condition = [
+        F.col(key) == F.col(alias) if key in never_null else F.col(key).eqNullSafe(F.col(alias))
+        for key, alias in aliases.items()
+    ]
     joined = left.join(right.withColumnsRenamed(aliases), condition, how)
     if how in ("right", "full"):
         joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})

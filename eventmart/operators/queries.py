@@ -9,6 +9,7 @@ from eventmart.functions.dates import date_literal, format_compact_date, parse_c
 from eventmart.functions.params import integer_param, param_count, text_param
 from eventmart.operators.dedup import contested_events, in_time_span_of, pick_winners
 from eventmart.operators.flatten import PROVENANCE, flatten, unnest
+from eventmart.operators.spread import Spread
 from eventmart.periods import (
     ALL_DATES,
     BACKFILL_LOOKBACK_DAYS,
@@ -22,18 +23,24 @@ from eventmart.tables.dated import DateTable
 
 
 def mart_view(
-    spark: SparkSession, data_dir: str, *columns: str, dates: DateWindow = ALL_DATES
+    spark: SparkSession,
+    data_dir: str,
+    *columns: str,
+    dates: DateWindow = ALL_DATES,
+    spread: Spread | None = None,
 ) -> DataFrame:
     """The event mart's date, key and ``columns``.
 
     If ``data_dir`` is a warehouse, its stored mart is read. Otherwise the mart is computed from
     the feeds there. Asking for some ``dates`` gives exactly the mart's rows of those dates, at a
     cost that follows them: of other dates, only the key and arrival of possible rivals are read.
+    With a ``spread`` the rows lie in its tasks.
     """
     wanted = list(dict.fromkeys(("event_date", *EVENT_KEY, *columns)))
     stored = DateTable(spark, f"{data_dir}/mart")
     if stored.exists():
-        return unnest(stored.read_partitions(stored.dates_in(dates))).select(*wanted)
+        events = unnest(stored.read_partitions(stored.dates_in(dates))).select(*wanted)
+        return spread.gather(events) if spread else events
     deliveries = FeedTables(spark, data_dir).both()
     versions = flatten(deliveries, dates)
     if dates != ALL_DATES:
@@ -41,7 +48,7 @@ def mart_view(
         # Between versions of different dates, nothing beyond these columns ever decides.
         rivals = rivals.select("event_date", *EVENT_KEY, "export_type", "exported_at")
         versions = versions.unionByName(rivals, allowMissingColumns=True)
-    return pick_winners(versions, wanted).where(dates.covers())
+    return pick_winners(versions, wanted, spread=spread).where(dates.covers())
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ LOADING_QUERIES = [
     "stream_mart_upsert",
     "backfill_two_tier",
     "run_all_actions",
+    "incremental_drift_audit",
 ]
 
 
@@ -95,3 +96,10 @@ def test_overlapping_blocks_of_small_scans_restore_the_setting_after_the_last(sp
             later.enter_context(small_scans(spark))
         assert size_setting(spark, SCAN_SIZE) == SORTED_SCAN_BYTES < usual
     assert size_setting(spark, SCAN_SIZE) == usual
+
+
+def test_a_drift_audit_shuffles_each_side_once(spark, awkward_dir, tmp_path):
+    with large_inputs(spark, tmp_path) as log:
+        ready_made_queries()["incremental_drift_audit"](spark, awkward_dir, [TODAY]).collect()
+    (comparison,) = log.plans_with("FullOuter")
+    assert comparison.count(") Exchange") == 2
