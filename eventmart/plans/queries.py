@@ -41,7 +41,15 @@ from eventmart.plans.rehearsal import (
 )
 from eventmart.plans.settings import Settings
 from eventmart.plans.warehouse import Warehouse
-from eventmart.runtime import PRUNABLE_TIMESTAMPS, configured, described_as, materialize, new_folder
+from eventmart.runtime import (
+    PRUNABLE_TIMESTAMPS,
+    configured,
+    described_as,
+    materialize,
+    new_folder,
+    small_scans,
+    store,
+)
 from eventmart.schema import CHECKPOINT_LAYOUT, FLAT_COLUMNS, MART_LAYOUT, OVERWRITE_LAYOUT
 from eventmart.sources.event_log import read_job_history, recording
 from eventmart.sources.feeds import FeedTables, ShardFolders
@@ -284,9 +292,10 @@ def changed_dates_refresh(
             rows=unnest(mart.read_partitions(at_stake)).select(*FLAT_COLUMNS),
         )
 
-    before = TableState(*map(materialize, state()))
+    before = TableState(*map(store, state()))
     merging.apply_new_deliveries(feeds, mart)
-    return changes_by_date(before, state())
+    with small_scans(spark):
+        return store(changes_by_date(before, state()))
 
 
 def add_column_refresh(

@@ -29,6 +29,7 @@ LOADING_QUERIES = [
     "backfill_two_tier",
     "run_all_actions",
     "incremental_drift_audit",
+    "changed_dates_refresh",
 ]
 
 
