@@ -14,7 +14,10 @@ from eventmart.plans.reports import build_reports, stored_reports
 from eventmart.plans.warehouse import TABLE_CLUSTERING, Warehouse
 from eventmart.runtime import run_together
 from eventmart.tables import files
-from eventmart.tables.partitioned import PartitionedTable
+from eventmart.tables.partitioned import PartitionedTable, in_place
+
+# A list of up to this many ids is sent to every task, so that a sweep shuffles no stored row.
+BROADCAST_IDS = 1_000_000
 
 
 def erase_visitors(warehouse: Warehouse, visitors: DataFrame) -> dict[str, dict[str, int]]:
@@ -30,7 +33,9 @@ def erase_visitors(warehouse: Warehouse, visitors: DataFrame) -> dict[str, dict[
     erased = erased_visitors(warehouse.spark, warehouse.root)
     _add_to_list(erased, visitors)
     tables = _tables_with_visitors(warehouse)
-    sweeps = [partial(_sweep, table, erased.read_all()) for table in tables.values()]
+    listed = erased.read_all()
+    is_short = listed.count() <= BROADCAST_IDS
+    sweeps = [partial(_sweep, table, listed, is_short) for table in tables.values()]
     removed = dict(zip(tables, run_together(warehouse.spark, *sweeps)))
     if erased.notes.get("awaiting_reports"):
         if reports := stored_reports(warehouse):
@@ -64,11 +69,14 @@ def _tables_with_visitors(warehouse: Warehouse) -> dict[str, PartitionedTable]:
     }
 
 
-def _sweep(table: PartitionedTable, visitors: DataFrame) -> dict[str, int]:
+def _sweep(table: PartitionedTable, visitors: DataFrame, is_short: bool) -> dict[str, int]:
     """Find the partitions at stake from the visitor column alone, and rewrite just those."""
     table.recover()
+    if is_short:
+        visitors = F.broadcast(visitors)
     found = match_visitors(table.read_all(), visitors, "semi")
     counts = dict(found.groupBy(F.col(table.partition_by).cast("string")).count().collect())
     if counts:
-        table.rewrite(match_visitors(table.read_partitions(counts), visitors, "anti"), counts)
+        kept = match_visitors(table.read_partitions(counts), visitors, "anti")
+        table.rewrite(in_place(kept) if is_short else kept, counts)
     return counts

@@ -11,14 +11,14 @@ from eventmart.cli import ready_made_queries
 from eventmart.operators.dedup import pick_winners
 from eventmart.operators.flatten import flatten
 from eventmart.operators.spread import plan_spread
-from eventmart.plans import checkpoint, overwrite
+from eventmart.plans import checkpoint, erasure, overwrite
 from eventmart.runtime import SCAN_SIZE, SORTED_SCAN_BYTES, size_setting, small_scans
 from eventmart.schema import MART_LAYOUT
 from eventmart.sources.feeds import FeedTables, ShardFolders
 from eventmart.statements import statement
 from eventmart.tables.partitioned import TASK
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import TODAY, data_files, day, delivery, write_feeds
+from tests.rows import TODAY, data_files, day, delivery, values, write_feeds
 from tests.shuffles import TASK_ROWS, large_inputs
 
 LOADING_QUERIES = [
@@ -30,6 +30,7 @@ LOADING_QUERIES = [
     "run_all_actions",
     "incremental_drift_audit",
     "changed_dates_refresh",
+    "visitor_erasure",
 ]
 
 
@@ -104,3 +105,15 @@ def test_a_drift_audit_shuffles_each_side_once(spark, awkward_dir, tmp_path):
         ready_made_queries()["incremental_drift_audit"](spark, awkward_dir, [TODAY]).collect()
     (comparison,) = log.plans_with("FullOuter")
     assert comparison.count(") Exchange") == 2
+
+
+@pytest.mark.parametrize("is_short", [True, False])
+def test_a_short_list_is_erased_in_place(spark, tables, tmp_path, monkeypatch, is_short):
+    rows = [delivery(0, visitor) for visitor in ("ann", "zoe", None)]
+    overwrite.rebuild(write_feeds(spark, tmp_path / "feeds", rows), tables.mart)
+    monkeypatch.setattr(erasure, "BROADCAST_IDS", int(is_short))
+    with large_inputs(spark, tmp_path) as log:
+        erasure.erase_visitors(tables, spark.sql("SELECT 'zoe' AS user_pseudo_id"))
+    assert bool(log.plans_with("page_location", ") Exchange")) != is_short
+    assert values(tables.mart.read_all(), "user_pseudo_id") == [None, "ann"]
+    assert tables.mart.schema().names == list(MART_LAYOUT)
