@@ -31,6 +31,7 @@ LOADING_QUERIES = [
     "incremental_drift_audit",
     "changed_dates_refresh",
     "visitor_erasure",
+    "merge_upsert",
 ]
 
 
