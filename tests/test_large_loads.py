@@ -32,6 +32,7 @@ LOADING_QUERIES = [
     "changed_dates_refresh",
     "visitor_erasure",
     "merge_upsert",
+    "mart_models_build",
 ]
 
 
