@@ -8,6 +8,7 @@ from eventmart.checks.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from eventmart.periods import ALL_DATES, DateWindow
 from eventmart.runtime import materialize, run_together
 from eventmart.tables.dated import DateTable
+from eventmart.tables.partitioned import in_place
 
 
 def publish_checked(
@@ -42,7 +43,7 @@ def publish_checked(
     failing_rows = staged.read_partitions(failing).join(F.broadcast(failures), "event_date")
     run_together(
         staged.spark,
-        lambda: published.replace(passing_rows),
-        lambda: held.replace(failing_rows, dates),
+        lambda: published.replace(in_place(passing_rows)),
+        lambda: held.replace(in_place(failing_rows), dates),
     )
     return verdicts

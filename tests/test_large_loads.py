@@ -11,7 +11,7 @@ from eventmart.cli import ready_made_queries
 from eventmart.operators.dedup import pick_winners
 from eventmart.operators.flatten import flatten
 from eventmart.operators.spread import plan_spread
-from eventmart.plans import checkpoint, erasure, overwrite
+from eventmart.plans import checkpoint, erasure, overwrite, publishing
 from eventmart.runtime import SCAN_SIZE, SORTED_SCAN_BYTES, size_setting, small_scans
 from eventmart.schema import MART_LAYOUT
 from eventmart.sources.feeds import FeedTables, ShardFolders
@@ -33,6 +33,7 @@ LOADING_QUERIES = [
     "visitor_erasure",
     "merge_upsert",
     "mart_models_build",
+    "validated_publish",
 ]
 
 
@@ -119,3 +120,13 @@ def test_a_short_list_is_erased_in_place(spark, tables, tmp_path, monkeypatch, i
     assert bool(log.plans_with("page_location", ") Exchange")) != is_short
     assert values(tables.mart.read_all(), "user_pseudo_id") == [None, "ann"]
     assert tables.mart.schema().names == list(MART_LAYOUT)
+
+
+def test_publishing_shuffles_no_event(spark, tables, tmp_path):
+    feeds = write_feeds(spark, tmp_path / "feeds", [delivery(0), delivery(-1, None)])
+    overwrite.rebuild(feeds, tables.mart)
+    with large_inputs(spark, tmp_path) as log:
+        publishing.publish_checked(tables.mart, tables.published, tables.held)
+    assert log.plans_with("page_location") and not log.plans_with("page_location", ") Exchange")
+    assert_same_rows(tables.published.read_all(), tables.mart.read(TODAY))
+    assert values(tables.held.read_all(), "event_date") == [day(-1)]
