@@ -34,6 +34,7 @@ LOADING_QUERIES = [
     "merge_upsert",
     "mart_models_build",
     "validated_publish",
+    "scan_job_history",
 ]
 
 
