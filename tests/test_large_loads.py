@@ -35,6 +35,7 @@ LOADING_QUERIES = [
     "mart_models_build",
     "validated_publish",
     "scan_job_history",
+    "session_facts",
 ]
 
 
