@@ -36,6 +36,7 @@ LOADING_QUERIES = [
     "validated_publish",
     "scan_job_history",
     "session_facts",
+    "check_suite",
 ]
 
 
