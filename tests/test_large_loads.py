@@ -38,6 +38,7 @@ LOADING_QUERIES = [
     "session_facts",
     "check_suite",
     "full_refresh",
+    "stale_sessions_audit",
 ]
 
 
