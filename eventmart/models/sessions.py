@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.dates import seconds_between
-from eventmart.functions.events import engagement_millis, is_event, is_granted, present
+from eventmart.functions.events import is_event, is_granted, present
 from eventmart.operators.dedup import first_per_key
 from eventmart.operators.joins import join_null_safe
 from eventmart.operators.timeline import Running, with_running
@@ -40,16 +40,18 @@ def session_facts(mart: DataFrame, source_change: Literal["row", "session"] = "r
     if source_change not in ("row", "session"):
         raise ValueError(f"source_change must be 'row' or 'session', got {source_change!r}")
     granted, view, purchase = is_granted(), is_event("page_view"), is_event("purchase")
-    millis = engagement_millis()
+    # Summed exactly, so that a row does not depend on the order in which its hits are stored.
+    millis = F.col("engagement_time_msec").cast("decimal(20, 0)")
+    granted_millis = F.when(granted, millis).otherwise(0)
     facts = mart.groupBy(*SESSION_ROW_KEY).agg(
         mixes_anonymous_and_identified().alias("has_registration_mid_session"),
         F.lit(False).alias("has_source_change"),
         F.count_if(granted & view).alias("page_views"),
         F.count_if(granted & purchase).alias("purchases"),
-        (F.sum(F.when(granted, millis).otherwise(0)) / 1000).alias("engagement_time_sec"),
+        (F.sum(granted_millis).cast("double") / 1000).alias("engagement_time_sec"),
         F.count_if(view).alias("page_views_total"),
         F.count_if(purchase).alias("purchases_total"),
-        (F.sum(millis) / 1000).alias("engagement_time_sec_total"),
+        (F.sum(millis).cast("double") / 1000).alias("engagement_time_sec_total"),
         F.min("event_timestamp").alias("session_start_timestamp"),
         F.max("event_timestamp").alias("session_end_timestamp"),
         F.bool_or("is_active_user").alias("is_active_session"),
