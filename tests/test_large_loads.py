@@ -39,6 +39,7 @@ LOADING_QUERIES = [
     "check_suite",
     "full_refresh",
     "stale_sessions_audit",
+    "business_models_refresh",
 ]
 
 
