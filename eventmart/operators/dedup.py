@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.dates import storage_date
 from eventmart.functions.params import param_count
+from eventmart.operators.flatten import param_columns
 from eventmart.operators.spread import Spread
 from eventmart.schema import DAILY, EVENT_KEY, FLAT_COLUMNS, INTRADAY, RECORD_FIELDS, WHOLE_RECORDS
 from eventmart.tables.partitioned import TASK
@@ -38,17 +39,9 @@ def winner_order(columns: Sequence[str]) -> list[Column | str]:
     so far look the same to the caller, and the rest need not be read or shuffled.
     """
     records = [name for name in WHOLE_RECORDS if name in columns]
-    in_record = {
-        name: path for name, path in RECORD_FIELDS.items() if path.partition(".")[0] in records
-    }
-    compared = [name for name in FLAT_COLUMNS if name not in EVENT_KEY]
     if "event_params" in columns:
         records = [param_count(F.col("event_params")), "event_params", *records]
-    else:
-        while compared and compared[-1] not in (*columns, *in_record):
-            compared.pop()
-    flat_values = [in_record.get(name, name) for name in compared]
-    return ["export_type", F.desc("exported_at"), *flat_values, *records]
+    return ["export_type", F.desc("exported_at"), *_compared_values(columns), *records]
 
 
 def pick_winners(
@@ -67,7 +60,13 @@ def pick_winners(
     if spread.heavy_events:
         heavy = spread.is_heavy_event()
         flat = flat.where(~heavy).unionByName(first_per_key(flat.where(heavy), keys, order))
-    return first_per_key(spread.gather(flat), (*keys, TASK), order).select(*columns, TASK)
+    compared = (path.partition(".")[0] for path in _compared_values(columns))
+    # Where the parameters travel whole, their values are looked up again and not sent twice.
+    looked_up = param_columns() if "event_params" in columns else {}
+    sent = {*keys, *columns, *compared, "event_date", "export_type", "exported_at"} - set(looked_up)
+    versions = spread.gather(flat.select(*(name for name in flat.columns if name in sent)))
+    winners = first_per_key(versions.withColumns(looked_up), (*keys, TASK), order)
+    return winners.select(*columns, TASK)
 
 
 def in_time_span_of(events: DataFrame) -> Column:
@@ -115,3 +114,15 @@ def contested_events(flat: DataFrame, columns: Sequence[str]) -> DataFrame:
     return events.where("daily_copies + intraday_copies > 1").select(
         *EVENT_KEY, "daily_copies", "intraday_copies", "winner.shown.*"
     )
+
+
+def _compared_values(columns: Sequence[str]) -> list[str]:
+    """The flat values that break ties, by their path where their record is among ``columns``."""
+    in_record = {
+        name: path for name, path in RECORD_FIELDS.items() if path.partition(".")[0] in columns
+    }
+    compared = [name for name in FLAT_COLUMNS if name not in EVENT_KEY]
+    if "event_params" not in columns:
+        while compared and compared[-1] not in (*columns, *in_record):
+            compared.pop()
+    return [in_record.get(name, name) for name in compared]

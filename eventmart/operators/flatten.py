@@ -27,14 +27,22 @@ PROVENANCE = ("export_type", "shard_date", "exported_at")
 
 
 @cache
-def _derived_columns() -> dict[str, Column]:
+def param_columns() -> dict[str, Column]:
+    """The flat columns that are looked up in ``event_params``."""
     params = F.col("event_params")
+    return {
+        **{key: text_param(params, key) for key in TEXT_PARAMS},
+        **{key: integer_param(params, key) for key in INTEGER_PARAMS},
+    }
+
+
+@cache
+def _derived_columns() -> dict[str, Column]:
     intraday_date = F.when(F.col("export_type") == INTRADAY, F.col("shard_date"))
     return {
         "event_date": intraday_date.otherwise(parse_compact_date(F.col("event_date"))),
         **{name: F.col(path) for name, path in (NESTED_FIELDS | RECORD_FIELDS).items()},
-        **{key: text_param(params, key) for key in TEXT_PARAMS},
-        **{key: integer_param(params, key) for key in INTEGER_PARAMS},
+        **param_columns(),
     }
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.dates import storage_date
+from eventmart.operators.packing import packed_during
 from eventmart.runtime import ADVISED_TASK_SIZE, SHUFFLE_GROWTH, fits_one_task, size_setting
 from eventmart.schema import EVENT_KEY
 from eventmart.tables.partitioned import CLUSTER_GROUPS, TASK
@@ -62,18 +63,26 @@ class Spread:
         return _event().isin(*self.heavy_events)
 
     def gather(self, events: DataFrame) -> DataFrame:
-        """Shuffle flat rows so that all versions of an event are in one task, named in ``TASK``."""
+        """Shuffle flat rows so that all versions of an event are in one task, named in ``TASK``.
+
+        Texts travel together, so pass in only the columns that are needed.
+        """
         draw = F.when(_visitor().isin(*self.heavy_visitors), _event()).otherwise(_visitor())
         number = F.col("_first") + F.pmod(draw, F.col("_rows"))
         task = F.coalesce(number / self.task_rows, F.pmod(draw, F.lit(self.tasks))).cast("int")
         steady = [name for name in events.columns if name not in (*_PER_HIT, TASK)]
         changing = [name for name in _PER_HIT if name in events.columns]
         # The broadcast side is bounded by the days and the groups of names, not by the rows.
-        return (
+        placed = (
             events.withColumns(_day_and_group())
             .join(F.broadcast(self.stretches), ["_day", "_group"], "left")
-            .select(task.alias(TASK), *steady, *changing)
-            .sortWithinPartitions(_visitor(), "event_timestamp")
+            .select(task.alias(TASK), _visitor().alias("_visitor"), *steady, *changing)
+        )
+        return packed_during(placed, self._send).drop("_visitor")
+
+    def _send(self, placed: DataFrame) -> DataFrame:
+        return (
+            placed.sortWithinPartitions("_visitor", "event_timestamp")
             # Always true, but it keeps the optimizer from dropping the sort ahead of a join.
             .where(F.spark_partition_id() >= 0)
             .repartitionById(self.tasks, TASK)
