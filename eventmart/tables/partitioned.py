@@ -23,6 +23,8 @@ TASK = "_task"
 CHANGED_PARTITIONS = "_changed_partitions"
 # The values of the clustering columns are hashed into this many groups, which seldom share a file.
 CLUSTER_GROUPS = 128
+# Tables are compressed with Zstandard unless the session names a codec in this setting.
+CODEC = "spark.sql.parquet.compression.codec"
 
 
 def in_place(rows: DataFrame) -> DataFrame:
@@ -233,6 +235,9 @@ class PartitionedTable:
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partition_by}={partition}"
 
+    def _codec(self) -> str:
+        return self.spark.conf.get(CODEC, "zstd")
+
     def _write(self, rows: DataFrame, mode: str, options: dict, declare: bool = True) -> None:
         rows = self.arrange(rows)
         if declare:
@@ -240,7 +245,7 @@ class PartitionedTable:
         writer = rows.write.partitionBy(self.partition_by).options(**options).mode(mode)
         name = self.label or self.path.rstrip("/").rpartition("/")[2]
         with described_as(self.spark, f"{mode} {name}"), small_scans(self.spark):
-            writer.parquet(self.path)
+            writer.parquet(self.path, compression=self._codec())
 
     def _overwrite_with_no_rows(self, folder: str) -> None:
         # A dynamic overwrite skips partitions that get no rows, so these need a static one.

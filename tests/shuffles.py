@@ -1,6 +1,8 @@
 """Treating small inputs as large ones, and seeing from the event log how they were moved."""
 
 import json
+import re
+import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -10,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from eventmart.runtime import configured
 from eventmart.sources.event_log import recording
+from tests.rows import day, delivery, micros, param, write_feeds
 
 SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
 # The events that a task of this size is given.
@@ -31,6 +34,31 @@ class Log:
         assert self.plans_with(*load), "nothing was loaded"
         assert not self.plans_with(*load, "REBALANCE"), "winners were shuffled again to be written"
 
+    def assert_texts_travel_packed(self) -> None:
+        sent = re.findall(r"\) Exchange\nInput .*_task#.*", "\n".join(self.plans))
+        assert sent, "no events were shuffled"
+        assert not re.search("user_pseudo_id|page_location|event_params", "".join(sent))
+
+
+def write_busy_days(spark: SparkSession, folder: Path, jobs_from: str) -> str:
+    """Write a job history and overlapping feeds of a few days, just enough to count as large."""
+    # The control characters in these addresses are made up for the tests.
+    pages = ["/", "", None, "/a\x1fb", "\x1e", '/"é"']
+    hits = [
+        delivery(
+            offset,
+            f"visitor {number % 20}",
+            event_name="page_view" if number % 7 else "purchase",
+            event_timestamp=micros(day(offset)) + number,
+            event_params=[param("ga_session_id", number=1), param("page_location", page)],
+        )
+        for offset in (-40, -5, -3, 0)
+        for number, page in enumerate(pages * 30)
+    ]
+    feeds = write_feeds(spark, folder, hits[::2], hits[::3])
+    shutil.copy(Path(jobs_from, "warehouse_jobs.parquet"), folder)
+    return feeds.root
+
 
 @contextmanager
 def large_inputs(spark: SparkSession, scratch: Path) -> Iterator[Log]:
