@@ -17,6 +17,7 @@ from tests.shuffles import large_inputs, write_busy_days
 LOADING_QUERIES = [
     "deep_backfill",
     "backfill_two_tier",
+    "run_all_actions",
 ]
 
 
