@@ -11,7 +11,7 @@ from eventmart.functions.dates import date_literal
 from eventmart.models import queries as models
 from eventmart.plans.overwrite import latest_run
 from eventmart.plans.warehouse import Warehouse
-from eventmart.runtime import run_together
+from eventmart.runtime import run_together, small_scans
 from eventmart.schema import SESSION_KEY
 from eventmart.tables.dated import DateTable
 
@@ -54,7 +54,9 @@ def build_reports(warehouse: Warehouse, names: Collection[str] = tuple(STANDARD_
         table = report_table(warehouse, name, rows.columns[0])
         table.replace_window(rows.withColumn(table.partition_by, as_of), None)
 
-    run_together(warehouse.spark, *(partial(build, name) for name in set(names)))
+    # Some models sort the mart's rows in steps of their own, before their table is written.
+    with small_scans(warehouse.spark):
+        run_together(warehouse.spark, *(partial(build, name) for name in set(names)))
 
 
 def report_table(warehouse: Warehouse, name: str, *cluster_by: str) -> DateTable:

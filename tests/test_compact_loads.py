@@ -7,7 +7,8 @@ import pytest
 
 import eventmart
 from eventmart.cli import ready_made_queries
-from eventmart.runtime import configured
+from eventmart.plans import reports
+from eventmart.runtime import SCAN_SIZE, SORTED_SCAN_BYTES, configured, size_setting
 from eventmart.statements import statement
 from eventmart.tables.partitioned import CODEC
 from tests.compare import assert_matches_sql
@@ -18,6 +19,7 @@ LOADING_QUERIES = [
     "deep_backfill",
     "backfill_two_tier",
     "run_all_actions",
+    "mart_models_build",
 ]
 
 
@@ -38,3 +40,14 @@ def test_tables_use_zstandard_unless_the_session_names_a_codec(spark, tables, se
         tables.mart.append(mart(spark, {}))
     (file,) = data_files(tables.mart)
     assert pq.read_metadata(file).row_group(0).column(0).compression == codec
+
+
+def test_every_step_of_a_report_reads_the_mart_in_small_pieces(spark, tables, monkeypatch):
+    def scan_size(session, root):
+        return session.sql(f"SELECT {size_setting(session, SCAN_SIZE)} AS size")
+
+    tables.mart.append(mart(spark, {}))
+    monkeypatch.setitem(reports.REPORTS, "scan_size", scan_size)
+    reports.build_reports(tables, ["scan_size"])
+    (size,) = reports.read_report(tables, "scan_size").first()
+    assert size == SORTED_SCAN_BYTES < size_setting(spark, SCAN_SIZE)
