@@ -20,6 +20,7 @@ LOADING_QUERIES = [
     "backfill_two_tier",
     "run_all_actions",
     "mart_models_build",
+    "scan_job_history",
 ]
 
 
