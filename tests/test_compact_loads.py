@@ -21,6 +21,7 @@ LOADING_QUERIES = [
     "run_all_actions",
     "mart_models_build",
     "scan_job_history",
+    "session_facts",
 ]
 
 
