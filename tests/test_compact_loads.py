@@ -22,6 +22,7 @@ LOADING_QUERIES = [
     "mart_models_build",
     "scan_job_history",
     "session_facts",
+    "check_suite",
 ]
 
 
