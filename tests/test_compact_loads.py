@@ -23,6 +23,7 @@ LOADING_QUERIES = [
     "scan_job_history",
     "session_facts",
     "check_suite",
+    "full_refresh",
 ]
 
 
