@@ -10,11 +10,10 @@ from eventmart.operators.flatten import flatten, rejected
 from eventmart.periods import DateWindow, days_before
 from eventmart.plans.erased import without_erased
 from eventmart.plans.overwrite import quarantine_of
-from eventmart.runtime import comes_grouped, run_together
+from eventmart.runtime import run_together
 from eventmart.schema import CHECKPOINT_LAYOUT
 from eventmart.sources.feeds import Feeds
 from eventmart.tables.dated import DateTable
-from eventmart.tables.partitioned import in_place
 
 TEST_MODE_DAYS = 5
 
@@ -40,9 +39,7 @@ def append_new_days(
     with table.loading_from(next_checkpoint(table, run_date, test_mode)) as start:
         window = DateWindow(start, run_date)
         deliveries = without_erased(feeds.as_of(run_date).daily(window), table)
-        rows = flatten(deliveries, window).select(*CHECKPOINT_LAYOUT)
-        if comes_grouped(rows, table.partition_by):
-            rows = in_place(rows)
+        rows = table.in_place_if_grouped(flatten(deliveries, window).select(*CHECKPOINT_LAYOUT))
         run_together(
             table.spark,
             # All that a stopped append left lies from the checkpoint on, so this discards it.

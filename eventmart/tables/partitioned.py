@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventmart.runtime import described_as, fits_one_task, no_rows, small_scans
+from eventmart.runtime import comes_grouped, described_as, fits_one_task, no_rows, small_scans
 from eventmart.schema import retyped_fields, widen
 from eventmart.tables import files
 from eventmart.tables.notes import Notes
@@ -121,6 +121,13 @@ class PartitionedTable:
     def cluster_group(self) -> Column:
         return F.pmod(F.xxhash64(F.lit(0), *self.cluster_by), F.lit(CLUSTER_GROUPS))
 
+    def in_place_if_grouped(self, rows: DataFrame) -> DataFrame:
+        """Spare a large batch the write's shuffle if it lies by partition already.
+
+        Finding out takes a pass over the partition column, so this suits rows read from files.
+        """
+        return in_place(rows) if comes_grouped(rows, self.partition_by) else rows
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows spread over tasks and sorted as the table's files hold them."""
         if FILE_NUMBER in rows.columns:

@@ -7,11 +7,14 @@ import pytest
 
 import eventmart
 from eventmart.cli import ready_made_queries
+from eventmart.operators.flatten import flatten
 from eventmart.plans import reports
 from eventmart.runtime import SCAN_SIZE, SORTED_SCAN_BYTES, configured, size_setting
+from eventmart.schema import MART_LAYOUT
+from eventmart.sources.feeds import FeedTables
 from eventmart.statements import statement
 from eventmart.tables.partitioned import CODEC
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import data_files, mart
 from tests.shuffles import large_inputs, write_busy_days
 
@@ -55,3 +58,13 @@ def test_every_step_of_a_report_reads_the_mart_in_small_pieces(spark, tables, mo
     reports.build_reports(tables, ["scan_size"])
     (size,) = reports.read_report(tables, "scan_size").first()
     assert size == SORTED_SCAN_BYTES < size_setting(spark, SCAN_SIZE)
+
+
+@pytest.mark.parametrize("scattered", [False, True])
+def test_a_batch_is_shuffled_only_if_scattered(spark, awkward_dir, tables, tmp_path, scattered):
+    batch = flatten(FeedTables(spark, awkward_dir).daily()).select(*MART_LAYOUT)
+    with large_inputs(spark, tmp_path) as log:
+        rows = tables.mart.in_place_if_grouped(batch.repartition(16) if scattered else batch)
+        tables.mart.replace_window(rows, None)
+    assert bool(log.plans_with("REBALANCE")) == scattered
+    assert_same_rows(tables.mart.read_all(), batch)
