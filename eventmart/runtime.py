@@ -38,8 +38,8 @@ ADVISED_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
 # Events take many times their Parquet size in memory, so a task that sorts much more would spill.
 SORTED_SCAN_BYTES = 16 * 1024**2
-# In a shuffle they take about this many times their Parquet size.
-SHUFFLE_GROWTH = 4
+# In a shuffle by key they take about this many times their size in Parquet with Zstandard.
+SHUFFLE_GROWTH = 6
 
 # Per session, the number of open ``small_scans`` blocks and what restores its setting after them.
 _small_scans: dict[SparkSession, tuple[int, ExitStack]] = {}

@@ -218,7 +218,7 @@ class PartitionedTable:
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         with small_scans(self.spark):
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression=self._codec())
 
     def _saved_rows(self, partitions: Collection[str]) -> DataFrame:
         pending = self.notes.get("pending_rewrite")

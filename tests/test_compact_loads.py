@@ -8,6 +8,7 @@ import pytest
 import eventmart
 from eventmart.cli import ready_made_queries
 from eventmart.operators.flatten import flatten
+from eventmart.operators.spread import plan_spread
 from eventmart.plans import reports
 from eventmart.runtime import SCAN_SIZE, SORTED_SCAN_BYTES, configured, size_setting
 from eventmart.schema import MART_LAYOUT
@@ -23,6 +24,7 @@ LOADING_QUERIES = [
     "scheduled_refresh",
     "backfill_two_tier",
     "run_all_actions",
+    "merge_upsert",
     "mart_models_build",
     "scan_job_history",
     "session_facts",
@@ -51,6 +53,21 @@ def test_tables_use_zstandard_unless_the_session_names_a_codec(spark, tables, se
     assert pq.read_metadata(file).row_group(0).column(0).compression == codec
 
 
+def test_staged_rows_are_compressed_like_their_table(spark, tables):
+    with tables.merged.staged(mart(spark, {})):
+        files = Path(tables.merged.path).glob("_rewrites/**/*.parquet")
+        filled = [footer for footer in map(pq.read_metadata, files) if footer.num_rows]
+    assert [footer.row_group(0).column(0).compression for footer in filled] == ["ZSTD"]
+
+
+def test_stored_rows_count_as_large_once_their_shuffle_would_outgrow_a_task(spark, tables):
+    tables.merged.append(mart(spark, {}))
+    (file,) = data_files(tables.merged)
+    task_size = str(5 * file.stat().st_size)
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size}):
+        assert plan_spread(tables.merged.read_all())
+
+
 def test_every_step_of_a_report_reads_the_mart_in_small_pieces(spark, tables, monkeypatch):
     def scan_size(session, root):
         return session.sql(f"SELECT {size_setting(session, SCAN_SIZE)} AS size")
