@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.events import is_granted, present
@@ -10,36 +10,35 @@ from eventmart.operators.timeline import SLICE, cut_into_slices, one_task_per_sl
 from eventmart.schema import SESSION_KEY
 
 SHOPPING_STEPS = ("page_view", "view_item", "add_to_cart", "begin_checkout", "purchase")
+# From about this many hits in a day on, a session is too long to be gathered in one row.
+LONG_SESSION_HITS = 2**15
 
+# How many of its hits the sample then holds.
+_LONG_SAMPLE = 32
 _SESSION_DAY = (*SESSION_KEY, "event_date")
 _MEASURES = ("sessions", "sessions_total")
 
 
-def conversion_funnel(mart: DataFrame, steps: Sequence[str] = SHOPPING_STEPS) -> DataFrame:
+def conversion_funnel(
+    mart: DataFrame, steps: Sequence[str] = SHOPPING_STEPS, *, stored: bool = False
+) -> DataFrame:
     """Per date and step, the sessions that got that far: on consented hits, and on all hits.
 
     Steps at the same instant count as being in order. A huge session's hits are never gathered in
-    one place: each slice of them is reduced to a small table of "enters having reached step i,
-    leaves having reached step j", and only those tables, one per task at most, are chained.
+    one place but cut into slices, which takes three shuffles and a checkpoint. A ``stored`` mart is
+    cheap to read again, so its long sessions are looked for first and the rest take one shuffle.
     """
     if not steps or len(set(steps)) < len(steps):
         raise ValueError("a funnel needs at least one step, and no step twice")
-    order = ("event_timestamp", "step", "event_bundle_sequence_id")
-    hits = cut_into_slices(_step_hits(mart, steps), _SESSION_DAY, order)
-    slices = _progress_per_slice(one_task_per_slice(hits), len(steps))
-    chain = F.sort_array(F.collect_list(F.struct(SLICE, *_MEASURES)))
-    sessions = slices.groupBy(*_SESSION_DAY).agg(chain.alias("chain"))
-
-    def furthest_step(measure: str):
-        return F.aggregate("chain", F.lit(0), lambda step, part: F.get(part[measure], step))
+    progress = _progress_by_length if stored else _progress_in_slices
+    sessions = progress(_step_hits(mart, steps), len(steps))
 
     def step_row(number: int, name: str):
         counts = [F.count_if(F.col(measure) >= number).alias(measure) for measure in _MEASURES]
         return F.struct(F.lit(number).alias("step_no"), F.lit(name).alias("step_name"), *counts)
 
     return (
-        sessions.select("event_date", *(furthest_step(name).alias(name) for name in _MEASURES))
-        .groupBy("event_date")
+        sessions.groupBy("event_date")
         .agg(F.array(*(step_row(*step) for step in enumerate(steps, 1))).alias("steps"))
         .where("steps[0].sessions_total > 0")
         .select("event_date", F.inline("steps"))
@@ -59,6 +58,50 @@ def _step_hits(mart: DataFrame, steps: Sequence[str]) -> DataFrame:
     )
 
 
+def _progress_by_length(hits: DataFrame, last_step: int) -> DataFrame:
+    """Each session's furthest steps. The sample only chooses the way; both give the same result."""
+    session = F.xxhash64(*_SESSION_DAY)
+    sampled = hits.where(F.rand(0) < _LONG_SAMPLE / LONG_SESSION_HITS).groupBy(session).count()
+    long_sessions = [key for key, _ in sampled.where(F.col("count") >= _LONG_SAMPLE).collect()]
+    if not long_sessions:
+        return _progress_at_once(hits)
+    is_long = session.isin(*long_sessions)
+    sliced = _progress_in_slices(hits.where(is_long), last_step)
+    return _progress_at_once(hits.where(~is_long)).unionByName(sliced)
+
+
+def _progress_at_once(hits: DataFrame) -> DataFrame:
+    """Each session's furthest steps, from a list of its hits."""
+    path = F.sort_array(F.collect_list(F.struct("event_timestamp", "step", *_MEASURES)))
+
+    def furthest_step(measure: str):
+        def advance(step: Column, hit: Column) -> Column:
+            return F.when(hit[measure] == step + 1, step + 1).otherwise(step)
+
+        return F.aggregate("path", F.lit(0), advance).alias(measure)
+
+    sessions = hits.groupBy(*_SESSION_DAY).agg(path.alias("path"))
+    return sessions.select("event_date", *map(furthest_step, _MEASURES))
+
+
+def _progress_in_slices(hits: DataFrame, last_step: int) -> DataFrame:
+    """Each session's furthest steps, however many hits it has.
+
+    Each slice of them is reduced to a small table of "enters having reached step i, leaves having
+    reached step j", and only those tables, one per task at most, are chained.
+    """
+    order = ("event_timestamp", "step", "event_bundle_sequence_id")
+    sliced = cut_into_slices(hits, _SESSION_DAY, order)
+    slices = _progress_per_slice(one_task_per_slice(sliced), last_step)
+    chain = F.sort_array(F.collect_list(F.struct(SLICE, *_MEASURES)))
+
+    def furthest_step(measure: str):
+        return F.aggregate("chain", F.lit(0), lambda step, part: F.get(part[measure], step))
+
+    sessions = slices.groupBy(*_SESSION_DAY).agg(chain.alias("chain"))
+    return sessions.select("event_date", *(furthest_step(name).alias(name) for name in _MEASURES))
+
+
 def _progress_per_slice(hits: DataFrame, last_step: int) -> DataFrame:
     """Per slice and measure, an array that maps the step reached before it to the one after it."""
 

@@ -43,7 +43,7 @@ def _cohorts(events: DataFrame, warehouse: Warehouse, start: date | None) -> Dat
 # By table name: how a model turns the mart's rows from a start date on into its own.
 MODELS: dict[str, Callable[[DataFrame, Warehouse, date | None], DataFrame]] = {
     "sessions": lambda events, warehouse, start: session_facts(events),
-    "funnel": lambda events, warehouse, start: conversion_funnel(events),
+    "funnel": lambda events, warehouse, start: conversion_funnel(events, stored=True),
     "lifetime_value": _lifetime_value,
     "cohorts": _cohorts,
 }
